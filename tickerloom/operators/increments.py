@@ -1,0 +1,55 @@
+"""Finding the stored rows that an update of some symbols' histories has to look at."""
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.operators.rows import stack_results, tag_rows
+from tickerloom.schemas import DAY_KEY
+
+# Calendar days of stored history that are read ahead of a typical arrival: about 80 trading days.
+LOOKBACK_DAYS = 120
+
+
+def touched_history(
+    versions: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+    arrivals: DataFrame,
+    enough: str,
+) -> DataFrame:
+    """The current stored rows of the symbols in ``arrivals``, as far back as each one needs.
+
+    Most arrivals are new days, for which recent rows suffice, and a date filter prunes the scan to
+    those. ``enough`` is an SQL aggregate that tests a symbol's recent rows; it may use
+    ``changed_from``, the symbol's earliest arrival. Only the symbols that fail the test, because of
+    an old correction or a sparse history, have the rest of their history fetched and shuffled.
+
+    Args:
+        versions: All stored rows.
+        resolve: Reduces stored rows to one per symbol and day.
+        arrivals: The new rows, which are read more than once.
+        enough: See above.
+    """
+    touched = arrivals.groupBy("symbol").agg(F.min("date").alias("changed_from"))
+    typical = touched.agg(F.percentile_approx("changed_from", 0.5)).first()[0]
+    if typical is None:
+        return resolve(versions.limit(0))
+    is_recent = F.col("date") >= typical - timedelta(days=LOOKBACK_DAYS)
+
+    recent = resolve(versions.where(is_recent).join(touched, "symbol"))
+    served = recent.groupBy("symbol").agg(F.expr(enough).alias("enough")).where("enough")
+    unserved = touched.join(served, "symbol", "left_anti")
+    older = resolve(versions.where(~is_recent).join(unserved, "symbol"))
+    return recent.unionByName(older).drop("changed_from")
+
+
+def merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The row with the highest ``row_id`` per symbol and day, and whether any row ``arrived``."""
+    both = stack_results([tag_rows(stored, arrived=False), tag_rows(arrivals, arrived=True)])
+    values = [name for name in both.columns if name not in (*DAY_KEY, "arrived")]
+    return both.groupBy(*DAY_KEY).agg(
+        *(F.expr(f"max_by({name}, row_id) AS {name}") for name in values),
+        F.bool_or("arrived").alias("arrived"),
+    )
