@@ -11,6 +11,8 @@ from tickerloom.plans.inputs import read_scores
 from tickerloom.schemas import DAY_KEY
 from tickerloom.sources.warehouse import Warehouse
 
+__all__ = ["calibration_curve", "recalibrate_probabilities", "approx_score_deciles"]
+
 # A sketched decile lies within 1 / DECILE_ACCURACY of its rank, as a share of all scores.
 DECILE_ACCURACY = 500
 

@@ -11,6 +11,14 @@ from tickerloom.operators import evaluation
 from tickerloom.plans.inputs import read_scores
 from tickerloom.schemas import DAY_KEY
 
+__all__ = [
+    "holdout_metrics",
+    "rolling_fold_metrics",
+    "roc_curve",
+    "pooled_roc_curve",
+    "approx_roc_auc",
+]
+
 
 def holdout_metrics(
     spark: SparkSession,

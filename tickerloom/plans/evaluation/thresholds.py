@@ -16,6 +16,13 @@ from tickerloom.operators.evaluation import (
 from tickerloom.plans.inputs import read_scores
 from tickerloom.schemas import METRICS
 
+__all__ = [
+    "best_thresholds",
+    "tuned_threshold_metrics",
+    "tuned_confusion_matrix",
+    "threshold_forward_check",
+]
+
 
 def best_thresholds(
     spark: SparkSession, data_dir: str, train_end: date = TRAIN_END, eval_end: date = EVAL_END

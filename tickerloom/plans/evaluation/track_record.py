@@ -11,6 +11,8 @@ from tickerloom.operators.voting import CALL, attach_forecast_week, logged_ballo
 from tickerloom.plans.inputs import read_prices
 from tickerloom.sources.warehouse import scan_table
 
+__all__ = ["weekly_call_track_record"]
+
 MONDAY_TO_FRIDAY = 4
 
 

@@ -21,6 +21,14 @@ from tickerloom.plans.inputs import read_features, read_prices
 from tickerloom.schemas import DAY_KEY, LABEL
 from tickerloom.sources.warehouse import Warehouse
 
+__all__ = [
+    "build_model_features",
+    "forward_direction_labels",
+    "split_class_weights",
+    "feature_period_stats",
+    "label_leak_audit",
+]
+
 
 def build_model_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild and return the feature table: 31 model inputs and the day's direction."""

@@ -17,6 +17,8 @@ from tickerloom.schemas import DAY_KEY
 from tickerloom.sources.macro_feed import decode_series, parse_macro_payload
 from tickerloom.sources.warehouse import Warehouse, scan_table
 
+__all__ = ["merge_market_panel", "sentiment_to_next_bar", "macro_asof_join", "macro_point_in_time"]
+
 
 def merge_market_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild and return the panel: prices and indicators with same-day sentiment and macro values."""

@@ -21,6 +21,13 @@ from tickerloom.session import in_parallel
 from tickerloom.sources.quarantine import screened_prices, screened_sentiment
 from tickerloom.sources.warehouse import Warehouse, scan_payloads, scan_table
 
+__all__ = [
+    "predict_latest_week",
+    "combine_weekly_calls",
+    "score_price_history",
+    "landing_to_weekly_calls",
+]
+
 
 def predict_latest_week(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the predictions for each symbol's last seven trading days."""

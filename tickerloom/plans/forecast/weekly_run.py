@@ -35,6 +35,8 @@ from tickerloom.schemas import METRICS
 from tickerloom.session import in_parallel
 from tickerloom.sources.warehouse import ResumableRun, Warehouse
 
+__all__ = ["weekly_forecast_run", "model_diagnostics_run"]
+
 
 def weekly_forecast_run(
     spark: SparkSession,

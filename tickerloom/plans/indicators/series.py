@@ -5,6 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import indicators
 from tickerloom.plans.inputs import read_bars
 
+__all__ = [
+    "simple_moving_average",
+    "exponential_moving_average",
+    "relative_strength_index",
+    "macd_lines",
+    "slow_stochastic",
+    "average_true_range",
+    "bollinger_bands",
+]
+
 CLOSE = ("close",)
 RANGE = ("high", "low", "close")
 

@@ -24,6 +24,8 @@ from tickerloom.sources.table import Table
 from tickerloom.sources.updates import days_to_update
 from tickerloom.sources.warehouse import Warehouse, scan_table
 
+__all__ = ["price_table_from_bars", "incremental_indicator_update"]
+
 # The longest window needs this many usable bars ahead of the first row that changes.
 ENOUGH_BARS = f"count_if(date < changed_from AND {IS_USABLE}) >= {AVERAGE_SPAN - 1}"
 

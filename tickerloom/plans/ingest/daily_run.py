@@ -19,6 +19,8 @@ from tickerloom.sources.quarantine import screened_macro
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse, scan_table
 
+__all__ = ["daily_ingest_run"]
+
 LANDINGS = {"prices": "price_payloads", "sentiment": "sentiment_payloads", "macro": "macro_payloads"}
 LOAD_KEY = ("feed", "run_date")
 LEDGER_SCHEMA = "feed string, run_date date, payloads bigint, rows_added bigint"

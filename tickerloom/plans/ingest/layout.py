@@ -8,6 +8,8 @@ from tickerloom.schemas import DAY_KEY, PRICE_VALUES
 from tickerloom.sources.symbol_tables import append_by_symbol, union_symbols
 from tickerloom.sources.warehouse import Warehouse, scan_table
 
+__all__ = ["compact_price_store", "union_symbol_tables"]
+
 
 def compact_price_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the price store with one row per symbol and day, each history in date order.

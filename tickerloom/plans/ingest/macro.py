@@ -16,6 +16,8 @@ from tickerloom.sources.quarantine import screened_macro
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse, scan_table
 
+__all__ = ["monthly_macro_ingest", "macro_history_backfill"]
+
 NO_OBSERVATION = "no macro payload holds an observation"
 
 

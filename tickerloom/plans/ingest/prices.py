@@ -19,6 +19,14 @@ from tickerloom.sources.quarantine import screened_prices
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse, scan_payloads
 
+__all__ = [
+    "daily_price_ingest",
+    "decode_price_history",
+    "decode_indicator_history",
+    "price_history_backfill",
+    "price_corrections_upsert",
+]
+
 # A run loads the last finished trading day, the one before its own date.
 LAG_DAYS = 1
 

@@ -18,6 +18,8 @@ from tickerloom.sources.sentiment_feed import decode_answers, latest_records, pa
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse, scan_payloads
 
+__all__ = ["daily_sentiment_ingest", "sentiment_history_upsert"]
+
 
 def daily_sentiment_ingest(
     spark: SparkSession,

@@ -18,6 +18,8 @@ from tickerloom.plans.inputs import read_features
 from tickerloom.schemas import MACRO_VALUES, MODEL_INPUTS, SENTIMENT_VALUES
 from tickerloom.sources.warehouse import Warehouse
 
+__all__ = ["walk_forward_refit", "penalty_search", "feed_ablation"]
+
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 INPUT_SETS = {
     "prices": tuple(name for name in MODEL_INPUTS if name not in SENTIMENT_VALUES),

@@ -18,6 +18,13 @@ from tickerloom.schemas import DAY_KEY, LABEL, METRICS, MODEL_INPUTS
 from tickerloom.session import cached
 from tickerloom.sources.warehouse import Warehouse
 
+__all__ = [
+    "train_direction_models",
+    "evaluate_direction_models",
+    "train_next_day_models",
+    "pooled_direction_model",
+]
+
 
 def train_direction_models(
     spark: SparkSession,

@@ -8,6 +8,8 @@ from tickerloom.sources.price_feed import FEEDS, decode_feeds, listed_days, shar
 from tickerloom.sources.quarantine import screened, screened_sentiment
 from tickerloom.sources.warehouse import Warehouse, scan_payloads
 
+__all__ = ["validate_price_payloads", "validate_sentiment_payloads", "indicator_join_losses"]
+
 
 def validate_price_payloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

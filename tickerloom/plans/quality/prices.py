@@ -11,6 +11,8 @@ from tickerloom.schemas import DAY_KEY
 from tickerloom.session import cached
 from tickerloom.sources.warehouse import Warehouse, scan_table
 
+__all__ = ["quarantine_bad_bars", "vendor_indicator_check"]
+
 FIRST_BROKEN_RULE = """
     CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing_price'
          WHEN least(open, high, low, close) <= 0 THEN 'non_positive_price'

@@ -12,6 +12,13 @@ from tickerloom.operators.windows import history
 from tickerloom.schemas import DAY_KEY, PRICE_VALUES
 from tickerloom.sources.warehouse import scan_table
 
+__all__ = [
+    "duplicate_load_audit",
+    "approx_feed_coverage",
+    "missing_trading_days",
+    "sentiment_join_coverage",
+]
+
 # Base-2 logarithm of the number of HyperLogLog buckets; the standard error is 0.8%.
 SKETCH_SIZE = 14
 

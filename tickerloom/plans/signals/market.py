@@ -10,6 +10,13 @@ from tickerloom.operators.windows import history, ma_crossover, next_day_directi
 from tickerloom.plans.inputs import read_bars, read_prices
 from tickerloom.schemas import DAY_KEY, SIGNALS
 
+__all__ = [
+    "signals_from_bars",
+    "ma_crossover_events",
+    "signal_hit_rates",
+    "approx_indicator_quantiles",
+]
+
 # Computed indicators that are closer than this count as equal.
 NOISE = 1e-7
 

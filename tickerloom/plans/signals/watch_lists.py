@@ -19,6 +19,8 @@ from tickerloom.plans.inputs import read_prices
 from tickerloom.schemas import DAY_KEY, SIGNALS
 from tickerloom.sources.warehouse import scan_table
 
+__all__ = ["watch_list_signal_screen", "watch_list_freshness"]
+
 
 def watch_list_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest close and signals for each watch list entry that has prices."""

@@ -13,6 +13,8 @@ from tickerloom.sources.sentiment_feed import latest_records, parse_sentiment_pa
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
+__all__ = ["stream_price_ingest", "stream_sentiment_ingest", "stream_macro_ingest"]
+
 VINTAGE_SCHEMA = "indicator string, date date, initial_value double, latest_value double"
 
 

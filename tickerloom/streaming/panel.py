@@ -22,6 +22,8 @@ from tickerloom.schemas import DAY_KEY, MACRO_VALUES, PRICE_VALUES, SENTIMENT_VA
 from tickerloom.sources.warehouse import Warehouse, scan_table
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
+__all__ = ["stream_market_panel", "stream_live_predictions"]
+
 DAY_SCHEMA = (
     f"symbol string, date date, {value_columns(PRICE_VALUES)}, "
     "sentiment_score double, news_count bigint"

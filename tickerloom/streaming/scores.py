@@ -11,6 +11,8 @@ from tickerloom.session import cached
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
+__all__ = ["stream_weekly_accuracy", "stream_weekly_vote"]
+
 ACCURACY_SCHEMA = (
     "symbol string, week_start date, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double"
 )

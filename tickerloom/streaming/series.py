@@ -17,6 +17,8 @@ from tickerloom.sources.updates import days_to_update
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
+__all__ = ["stream_window_features", "stream_indicator_state"]
+
 FEATURE_SCHEMA = (
     "symbol string, date date, row_id bigint, close double, moving_avg_7_day double, "
     "moving_avg_30_day double, prev_close double, prev_close_2 double, prev_close_3 double, "
