@@ -7,6 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import land
+from tests.odd_market import write_odd_market
+from tickerloom.schemas import INPUT_SCHEMAS
 from tickerloom.session import get_session
 
 
@@ -44,6 +47,19 @@ def small_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_market(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_SCHEMAS:
+        land(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")
