@@ -89,7 +89,7 @@ def test_later_rows_and_other_symbols_do_not_affect_a_model(spark, tiny_dir):
     models = train_direction_models(spark, tiny_dir)
     symbol = models.orderBy(models.n_train.desc()).first().symbol
     alone = fit_models(read_features(spark, tiny_dir).where(f"symbol = '{symbol}'"), TRAIN_END)
-    assert_same(alone, models.where(models.symbol == symbol))
+    assert_same(alone.select(*models.columns), models.where(models.symbol == symbol))
 
 
 def test_a_penalty_is_required(spark, tiny_dir):
@@ -99,7 +99,7 @@ def test_a_penalty_is_required(spark, tiny_dir):
 
 def test_evaluation_agrees_with_the_stored_models(spark, data_dir, features, out_dir):
     report = evaluate_direction_models(spark, data_dir, out_dir, now=at("2025-03-30")).toArrow().to_pylist()
-    models = {row.symbol: row for row in Warehouse(spark, out_dir).table("models").read().collect()}
+    models = {row.symbol: row for row in Warehouse(spark, out_dir).table("direction_models").read().collect()}
     holdout = between(features[features.symbol.isin(models)], TRAIN_END, EVAL_END).groupby("symbol")
     assert len({row["model_id"] for row in report}) == len(report) == holdout.ngroups
     for row in report:

@@ -34,12 +34,15 @@ def test_a_version_wins_whole_even_with_nulls(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_does_not_change_a_join(spark, how):
+def test_salting_splits_only_busy_symbols_and_changes_no_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     entries = [(number, "HOT" if number % 3 else f"S{number % 7}") for number in range(300)]
     entries = frame(spark, "id int, symbol string", entries)
     facts = frame(spark, "symbol string, fact int", [("HOT", 1), ("S1", 2), ("ABSENT", 3)])
-    salted = joins.lookup_by_symbol(entries, facts, "id", how, rows_per_salt=10)
+    salted = joins.lookup_by_symbol(entries, facts, how)
     assert_same(salted, entries.join(facts, "symbol", how))
+    parts = joins.salt_busy_symbols(entries).toPandas().groupby("symbol").salt.nunique()
+    assert parts.pop("HOT") == 10 and set(parts) == {1}
 
 
 def test_an_offer_counts_from_its_day_until_a_higher_one_is_known(spark):

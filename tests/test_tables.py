@@ -102,7 +102,7 @@ def test_a_plain_parquet_store_is_carried_over(spark, tmp_path):
 
 def test_scratch_folders_lie_under_the_shared_checkpoint_folder():
     def stand_in(master, folder):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)
         return SimpleNamespace(conf={session.CHECKPOINT_DIR: folder}, sparkContext=context)
 
     assert session.scratch_dir(stand_in("yarn", "hdfs:///shared/")).startswith("hdfs:///shared/tickerloom-")

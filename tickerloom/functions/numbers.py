@@ -14,6 +14,11 @@ def nan_to_null(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def is_finite_sql(value: str) -> str:
+    """The test of ``nan_to_null`` as SQL text, which is far quicker to build for many columns."""
+    return f"abs({value}) < double('inf')"
+
+
 def safe_number(text: Column) -> Column:
     """Text as a finite double, or null if it is no decimal number."""
     return F.when(text.rlike(DECIMAL_TEXT), nan_to_null(text.try_cast("double")))

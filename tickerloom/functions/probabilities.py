@@ -9,12 +9,13 @@ from tickerloom.defaults import THRESHOLD
 PROBABILITY_FLOOR = 1e-15
 
 
-def predicted_prob(probs: Column | str, label: Column | int) -> Column:
+def predicted_prob(probs: Column, label: Column | int) -> Column:
     """Probability of the first entry with this label in a (label, prob) list; null if none."""
-    return F.get(F.filter(probs, lambda entry: entry["label"] == label), 0)["prob"]
+    position = F.array_position(probs["label"], label).cast("int")
+    return F.get(probs["prob"], position - 1)
 
 
-def prob_up(probs: Column | str) -> Column:
+def prob_up(probs: Column) -> Column:
     """Probability of a rise in a (label, prob) list."""
     return predicted_prob(probs, 1)
 

@@ -55,7 +55,7 @@ def apply_calibration(scored: DataFrame, maps: DataFrame) -> DataFrame:
     """The scored rows of the symbols that have a map, with their ``calibrated_prob``."""
     step = f"greatest(1, size(filter(steps, step -> step.cell <= {_cell()})))"
     return (
-        lookup_by_symbol(scored, maps, spread_by=", ".join(scored.columns))
+        lookup_by_symbol(scored, maps)
         .withColumn("calibrated_prob", F.expr(f"element_at(steps, {step}).share"))
         .select(*scored.columns, "calibrated_prob")
     )

@@ -38,7 +38,7 @@ AREA_ACCURACY = 10_000
 
 def logged_probabilities(log: DataFrame) -> DataFrame:
     """The rows of a score log that give a rise a probability from 0 to 1, as ``prob_up``."""
-    return log.withColumn("prob_up", prob_up("probs")).where("prob_up BETWEEN 0 AND 1").drop("probs")
+    return log.withColumn("prob_up", prob_up(log.probs)).where("prob_up BETWEEN 0 AND 1").drop("probs")
 
 
 def usable_scores(log: DataFrame, *keep: str) -> DataFrame:
@@ -128,7 +128,7 @@ def best_threshold(points: DataFrame) -> DataFrame:
 def with_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The scored rows of the symbols that have a ``threshold``, with it."""
     per_symbol = thresholds.select("symbol", "threshold")
-    return lookup_by_symbol(scored, per_symbol, spread_by=", ".join(scored.columns))
+    return lookup_by_symbol(scored, per_symbol)
 
 
 def outcome_counts(threshold: str | float = THRESHOLD) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import signals
-from tickerloom.functions.numbers import fill_zero
+from tickerloom.functions.numbers import fill_zero, is_finite_sql
 from tickerloom.operators import windows
 from tickerloom.schemas import DAY_KEY, LABEL, MODEL_INPUTS
 
@@ -67,8 +67,9 @@ def select_model_inputs(features: DataFrame, with_label: bool) -> DataFrame:
 
 
 def input_vector(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
-    """The inputs as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in inputs)})")
+    """The inputs as one array of doubles, each finite or null."""
+    numbers = [f"double({name})" for name in inputs]
+    return F.expr(f"array({', '.join(f'if({is_finite_sql(x)}, {x}, null)' for x in numbers)})")
 
 
 def input_values(features: DataFrame, *keep: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Finding the stored rows that an update of some symbols' histories has to look at."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import broadcast_if_small
 from tickerloom.operators.rows import stack_results, tag_rows
 from tickerloom.schemas import DAY_KEY
+from tickerloom.session import checkpointed
 
 # Calendar days of stored history that are read ahead of a typical arrival: about 80 trading days.
 LOOKBACK_DAYS = 120
@@ -22,27 +23,30 @@ def touched_history(
     """The current stored rows of the symbols in ``arrivals``, as far back as each one needs.
 
     Most arrivals are new days, for which recent rows suffice, and a date filter prunes the scan to
-    those. ``enough`` is an SQL aggregate that tests a symbol's recent rows; it may use
-    ``changed_from``, the symbol's earliest arrival. Only the symbols that fail the test, because of
-    an old correction or a sparse history, have the rest of their history fetched and shuffled.
+    those. Only the symbols for which they are not enough, because of an old correction or a sparse
+    history, have the rest of their history fetched and shuffled.
 
     Args:
         versions: All stored rows.
         resolve: Reduces stored rows to one per symbol and day.
         arrivals: The new rows, which are read more than once.
-        enough: See above.
+        enough: An SQL aggregate that tests a symbol's recent rows. It may use ``changed_from``,
+            the date of the symbol's earliest arrival.
     """
-    touched = arrivals.groupBy("symbol").agg(F.min("date").alias("changed_from"))
-    typical = touched.agg(F.percentile_approx("changed_from", 0.5)).first()[0]
-    if typical is None:
-        return resolve(versions.limit(0))
-    is_recent = F.col("date") >= typical - timedelta(days=LOOKBACK_DAYS)
-
-    recent = resolve(versions.where(is_recent).join(touched, "symbol"))
-    served = recent.groupBy("symbol").agg(F.expr(enough).alias("enough")).where("enough")
-    unserved = touched.join(served, "symbol", "left_anti")
-    older = resolve(versions.where(~is_recent).join(unserved, "symbol"))
-    return recent.unionByName(older).drop("changed_from")
+    touched = checkpointed(arrivals.groupBy("symbol").agg(F.min("date").alias("changed_from")))
+    count, typical = touched.agg(F.count("*"), F.percentile_approx("changed_from", 0.5)).first()
+    is_recent = F.col("date") >= F.date_sub(F.lit(typical), LOOKBACK_DAYS)
+
+    def rows_of(symbols: DataFrame, period: Column) -> DataFrame:
+        return resolve(versions.where(period).join(symbols, "symbol", "left_semi"))
+
+    touched_side = broadcast_if_small(touched, count)
+    recent = checkpointed(rows_of(touched_side, is_recent))
+    tested = recent.join(touched_side, "symbol").groupBy("symbol").agg(F.expr(enough).alias("enough"))
+    unserved = checkpointed(touched.join(tested.where("enough"), "symbol", "left_anti"))
+    if not (count := unserved.count()):
+        return recent
+    return recent.unionByName(rows_of(broadcast_if_small(unserved, count), ~is_recent))
 
 
 def merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

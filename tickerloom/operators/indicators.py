@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerloom.functions.numbers import fill_zero
 from tickerloom.operators import recurrences
 from tickerloom.operators.recurrences import Columns
 from tickerloom.operators.rows import stack_results
-from tickerloom.operators.windows import full_average, history, last_rows
-from tickerloom.schemas import DAY_KEY, INDICATORS, PRICE_VALUES, value_columns
+from tickerloom.operators.windows import full_average, has_rows, history, last_rows, so_far
+from tickerloom.schemas import BAR_VALUES, DAY_KEY, PRICE_VALUES, value_columns
 
 # Spans in bars: the conventional ones, and those of the vendor's stored indicators.
 AVERAGE_SPAN = 50
@@ -79,7 +80,7 @@ def stochastic(bars: DataFrame, spans: tuple[int, int, int] = STOCHASTIC_SPANS)
     lowest, highest = F.min("low").over(frame), F.max("high").over(frame)
     position = F.coalesce(F.try_divide(100 * (bars.close - lowest), highest - lowest), F.lit(50.0))
     return (
-        bars.withColumn("fast_k", F.when(F.count("close").over(frame) == range_span, position))
+        bars.withColumn("fast_k", F.when(has_rows(range_span), position))
         .withColumn("stochastic_k", full_average("fast_k", k_span))
         .withColumn("stochastic_d", full_average("stochastic_k", d_span))
         .drop("fast_k")
@@ -114,20 +115,23 @@ def price_table(indicators: DataFrame, *extra: str) -> DataFrame:
 
 
 def refresh_history(days: DataFrame) -> DataFrame:
-    """Bring rows of ``HISTORY_SCHEMA`` up to date after some of their bars have ``arrived``.
+    """Bring current bars, some of which have just ``arrived``, into the shape of ``HISTORY_SCHEMA``.
 
     Every row from a symbol's first arrival on is marked ``affected`` and computed anew, carrying
     on from the stored values of the row before. So ``days`` need not reach back to the first bar:
     ``AVERAGE_SPAN - 1`` usable bars ahead of the first arrival are enough. An unusable arrival is
     returned without indicators, so that it can overwrite the bar that it corrects.
     """
-    marked = days.withColumn("affected", F.bool_or("arrived").over(history()))
-    stale = {name: F.expr(f"if(affected, null, {name})") for name in ("bars", *INDICATORS, *CARRIED)}
-    first_number = F.coalesce(F.first("bars").over(history()), F.lit(1))
-    numbered = usable_bars(marked.withColumns(stale)).withColumn(
-        "bars", first_number + F.row_number().over(history()) - 1
+    bar = (*DAY_KEY, "row_id", *BAR_VALUES)
+    stored = [name for name in ("bars", "ema", "macd_signal", "atr", *CARRIED) if name in days.columns]
+    affected = F.bool_or("arrived").over(so_far()) if stored else F.lit(True)
+    marked = days.withColumn("affected", affected).selectExpr(
+        *bar, "affected", *(f"if(affected, null, {name}) AS {name}" for name in stored)
     )
-    return stack_results([with_indicators(numbered), marked.where(f"arrived AND NOT ({IS_USABLE})")])
+    skipped = fill_zero(F.first("bars").over(so_far()) - 1) if stored else 0
+    numbered = usable_bars(marked).withColumn("bars", F.row_number().over(history()) + skipped)
+    voided = days.where(f"arrived AND NOT ({IS_USABLE})").selectExpr(*bar, "true AS affected")
+    return stack_results([with_indicators(numbered), voided])
 
 
 def _per_history(bars: DataFrame, *steps: Callable[[Columns], Columns]) -> DataFrame:

@@ -14,39 +14,36 @@ ROWS_PER_SALT = 50_000
 # less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
+# A list of symbols up to this length takes a few tens of megabytes.
+MAX_BROADCAST_SYMBOLS = 1_000_000
+
+
+def broadcast_if_small(symbols: DataFrame, count: int) -> DataFrame:
+    """Mark a list of symbols for broadcast if its counted length allows; else it is shuffled."""
+    return F.broadcast(symbols) if count <= MAX_BROADCAST_SYMBOLS else symbols
+
 
 def new_rows_only(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored. Repeats of a stored key shrink before the join."""
     return incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def lookup_by_symbol(
-    rows: DataFrame,
-    per_symbol: DataFrame,
-    spread_by: str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Join a table with one row per symbol to rows among which a few symbols may dominate.
+def lookup_by_symbol(rows: DataFrame, per_symbol: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per symbol to distinct rows among which a few symbols may dominate.
 
-    The rows of each busy symbol are salted by the hash of ``spread_by``, and only that symbol's
-    lookup row is copied to match. The salt depends on the data alone, so a retried task sends
-    every row to the same place. ``how`` is ``inner`` or ``left``.
+    The rows of each busy symbol are salted, and only that symbol's lookup row is copied to match.
+    ``how`` is ``inner`` or ``left``.
     """
-    busiest = F.broadcast(
-        rows.groupBy("symbol")
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"), "symbol")
-        .limit(HOT_KEYS)
-    )
+    copied = _with_salt(per_symbol, rows, "explode(sequence(0L, nvl(salts, 1) - 1))")
+    return salt_busy_symbols(rows).join(copied, ["symbol", "salt"], how).drop("salt")
 
-    def salted(df: DataFrame, salt: str) -> DataFrame:
-        return df.join(busiest, "symbol", "left").withColumn("salt", F.expr(salt)).drop("salts")
 
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), nvl(salts, 1))")
-    copied = salted(per_symbol, "explode(sequence(0L, nvl(salts, 1) - 1))")
-    return spread.join(copied, ["symbol", "salt"], how).drop("salt")
+def salt_busy_symbols(rows: DataFrame) -> DataFrame:
+    """Add a ``salt`` that cuts each busy symbol into parts of about ``ROWS_PER_SALT`` rows.
+
+    It is a hash of the row, not a random number, so a retried task sends every row the same way.
+    """
+    return _with_salt(rows, rows, f"pmod(xxhash64({', '.join(rows.columns)}), nvl(salts, 1))")
 
 
 def asof_join(rows: DataFrame, offers: DataFrame, key: str, rank: Sequence[str]) -> DataFrame:
@@ -69,3 +66,16 @@ def asof_join(rows: DataFrame, offers: DataFrame, key: str, rank: Sequence[str])
         .where("offer_rank IS NULL")
         .select(*rows.columns, "offer.*")
     )
+
+
+def _with_salt(df: DataFrame, counted: DataFrame, salt: str) -> DataFrame:
+    """Add a salt that may use ``salts``, a busy symbol's number of parts among the counted rows."""
+    busiest = (
+        counted.groupBy("symbol")
+        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"), "symbol")
+        .limit(HOT_KEYS)
+    )
+    marked = df.join(F.broadcast(busiest), "symbol", "left")
+    return marked.withColumn("salt", F.expr(salt)).drop("salts")

@@ -78,8 +78,8 @@ def _measure(rows: DataFrame, columns: list[list[int]], width: int) -> _Problem:
         rows.selectExpr("is_up", "posexplode_outer(inputs) AS (slot, value)")
         .groupBy("slot")
         .agg(
-            F.expr("avg(value) FILTER (WHERE abs(value) < double('inf')) AS mean"),
-            F.expr("stddev_pop(value) FILTER (WHERE abs(value) < double('inf')) AS deviation"),
+            F.expr("avg(value) AS mean"),
+            F.expr("stddev_pop(value) AS deviation"),
             F.expr("count_if(is_up) AS n_up"),
             F.expr("count_if(NOT is_up) AS n_down"),
         )

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 # A slice spans about 0.14% of its values' size.
 SLICES_PER_DOUBLING = 512
 
-# Added to a double's base-2 logarithm, this gives a positive number.
-EXPONENT_OFFSET = 1100
+# The base-2 logarithm of any finite double but zero lies within plus or minus this.
+MAX_EXPONENT = 1100
 
 
 def magnitude_slice(value: str) -> Column:
     """An order-preserving slice number for doubles of any sign and size."""
-    steps = f"rint((log2(abs({value})) + {EXPONENT_OFFSET}) * {SLICES_PER_DOUBLING})"
-    return F.expr(f"nvl(signum({value}) * {steps}, 0D)")
+    steps = f"(least(log2(abs({value})), {MAX_EXPONENT}) + {MAX_EXPONENT}) * {SLICES_PER_DOUBLING}"
+    return F.expr(f"nvl(int(signum({value}) * {steps}), 0)")
 
 
 def probability_slice() -> Column:
@@ -42,32 +42,32 @@ def running_counts(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     These are ``ups_reached`` and ``downs_reached``, and ``n_up`` and ``n_down``.
     """
-    sliced = levels.withColumn("slice", probability_slice())
-    from_top = _running(keys, F.desc("slice"))
-    whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*_sums(["ups", "downs"]))
-        .withColumns(
-            {
-                "ups_reached": F.sum("ups").over(from_top) - F.col("ups"),
-                "downs_reached": F.sum("downs").over(from_top) - F.col("downs"),
-                "n_up": F.sum("ups").over(whole),
-                "n_down": F.sum("downs").over(whole),
-            }
-        )
-        .drop("ups", "downs")
+    best_first = Window.partitionBy(*keys, "slice").orderBy(F.desc("prob_up"))
+    in_slice = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sliced = levels.withColumn("slice", probability_slice()).withColumns(
+        {
+            "own_ups": F.sum("ups").over(in_slice),
+            "own_downs": F.sum("downs").over(in_slice),
+            "next_level": F.lead("prob_up").over(best_first),
+        }
     )
-    in_slice = _running([*keys, "slice"], F.desc("prob_up"))
-    return (
-        sliced.join(offsets, [*keys, "slice"])
-        .withColumns(
-            {
-                "ups_reached": F.col("ups_reached") + F.sum("ups").over(in_slice),
-                "downs_reached": F.col("downs_reached") + F.sum("downs").over(in_slice),
-            }
-        )
-        .drop("slice")
+    slices = Window.partitionBy(*keys).orderBy(F.desc("slice"))
+    higher = slices.rowsBetween(Window.unboundedPreceding, -1)
+    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sliced.where("next_level IS NULL").select(
+        *keys,
+        "slice",
+        F.sum("own_ups").over(higher).alias("higher_ups"),
+        F.sum("own_downs").over(higher).alias("higher_downs"),
+        F.sum("own_ups").over(whole).alias("n_up"),
+        F.sum("own_downs").over(whole).alias("n_down"),
+    )
+    return sliced.join(offsets, [*keys, "slice"]).selectExpr(
+        *levels.columns,
+        "own_ups + nvl(higher_ups, 0) AS ups_reached",
+        "own_downs + nvl(higher_downs, 0) AS downs_reached",
+        "n_up",
+        "n_down",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_midnight
+from tickerloom.functions.numbers import is_finite_sql
 from tickerloom.schemas import DAY_KEY
 
 
@@ -17,9 +18,7 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every double column."""
     return df.selectExpr(
         *(
-            f"if(abs(`{name}`) < double('inf'), `{name}`, null) AS `{name}`"
-            if kind == "double"
-            else f"`{name}`"
+            f"if({is_finite_sql(name)}, {name}, null) AS {name}" if kind == "double" else name
             for name, kind in df.dtypes
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.defaults import THRESHOLD
 from tickerloom.functions.dates import utc_date
+from tickerloom.functions.numbers import is_finite_sql
 from tickerloom.functions.probabilities import (
     label_probabilities,
     predicted_direction,
@@ -52,26 +53,28 @@ def _prepare(models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFra
                 int(array_position(array({names}), t.feature)) - 1 AS slot,
                 t.mean AS mean, t.scale AS scale, t.weight AS weight)),
             t -> t.slot >= 0 AND t.scale != 0
-                AND {_finite("t.mean")} AND {_finite("t.scale")} AND {_finite("t.weight")})
+                AND {is_finite_sql("t.mean")} AND {is_finite_sql("t.scale")} AND {is_finite_sql("t.weight")})
     """
-    intercept = f"if({_finite('intercept')}, intercept, 0D)"
+    intercept = f"if({is_finite_sql('intercept')}, intercept, 0D)"
     return models.withColumns({"intercept": F.expr(intercept), "terms": F.expr(terms)})
 
 
 def _score(rows: DataFrame, threshold: Column | float, inputs: Sequence[str]) -> DataFrame:
-    log_odds = f"""
-        aggregate(terms, intercept, (total, t) -> total
-            + if({_finite("inputs[t.slot]")}, t.weight * (inputs[t.slot] - t.mean) / t.scale, 0D))
-    """
+    def effect(term: str) -> str:
+        return f"nvl({term}.weight * (inputs[{term}.slot] - {term}.mean) / {term}.scale, 0D)"
+
+    # Spelt out, the usual number of terms is compiled; Spark interprets the fold over any others.
+    usual = " + ".join(effect(f"get(terms, {position})") for position in range(len(inputs)))
+    others = f"slice(terms, {len(inputs) + 1}, size(terms))"
+    fold = f"aggregate({others}, usual, (total, t) -> total + {effect('t')})"
+    log_odds = f"intercept + if(size(terms) > {len(inputs)}, {fold}, usual)"
     up = F.col("prob_up")
     return (
         rows.withColumn("inputs", input_vector(inputs))
-        .withColumn("prob_up", F.expr(f"1 / (1 + exp(-{log_odds}))"))
-        .withColumns({PREDICTION: predicted_direction(up, threshold), PROBABILITIES: label_probabilities(up)})
-        .withColumn("predicted_prob", predicted_prob(PROBABILITIES, F.col(PREDICTION)))
-        .drop("inputs", "intercept", "terms")
+        .withColumn("usual", F.expr(usual))
+        .withColumn("prob_up", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+        .drop("inputs", "usual", "intercept", "terms")
+        .withColumn(PREDICTION, predicted_direction(up, threshold))
+        .withColumn(PROBABILITIES, label_probabilities(up))
+        .withColumn("predicted_prob", predicted_prob(F.col(PROBABILITIES), F.col(PREDICTION)))
     )
-
-
-def _finite(value: str) -> str:
-    return f"abs({value}) < double('inf')"

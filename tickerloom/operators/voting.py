@@ -39,15 +39,20 @@ def logged_ballots(probabilities: DataFrame, keys: Sequence[str] = ("symbol",))
     return latest.withColumn(PREDICTION, predicted_direction(latest.prob_up))
 
 
+def majority(vote_sum: Column) -> Column:
+    """1 if more days voted up than down, else -1: a tie is a call for down."""
+    return F.when(vote_sum > 0, 1).otherwise(-1)
+
+
 def weekly_vote(
     predictions: DataFrame, keys: Sequence[str] = ("symbol",), *extra: Column
 ) -> DataFrame:
-    """Each group's call: 1 if more days vote up than down, else -1. ``extra`` adds aggregates."""
+    """Each group's tally and call. ``extra`` adds further aggregates."""
     tally = predictions.groupBy(*keys).agg(
         F.expr("max(date) AS last_date"),
         F.expr("count(*) AS votes"),
         F.expr(f"sum({PREDICTION}) AS vote_sum"),
-        F.expr(f"if(sum({PREDICTION}) > 0, 1, -1) AS {CALL}"),
+        majority(F.sum(PREDICTION)).alias(CALL),
         *extra,
     )
     return tally.withColumn("direction_label", direction_label(tally[CALL]))

@@ -4,6 +4,7 @@ Frames count rows, that is trading days, whatever the gaps between dates. They a
 partitioning and order, so any number of them costs a single shuffle and sort.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,10 +26,14 @@ def last_rows(span: int) -> WindowSpec:
     return history().rowsBetween(1 - span, Window.currentRow)
 
 
+def so_far() -> WindowSpec:
+    """This row and all before it."""
+    return history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def forward_fill(value: Column | str, default: float = 0.0) -> Column:
     """The latest non-null value so far, however old; ``default`` before the first."""
-    so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.lit(default))
+    return F.coalesce(F.last(value, ignorenulls=True).over(so_far()), F.lit(default))
 
 
 def moving_average(value: Column | str, span: int) -> Column:
@@ -38,8 +43,14 @@ def moving_average(value: Column | str, span: int) -> Column:
 
 def full_average(value: Column | str, span: int) -> Column:
     """Mean of the last ``span`` values; null unless all of them exist."""
-    frame = last_rows(span)
-    return F.when(F.count(value).over(frame) == span, F.avg(value).over(frame))
+    # Letting a missing value poison the sum is much cheaper than counting every frame as well.
+    total = F.sum(F.coalesce(value, F.lit(math.nan))).over(last_rows(span))
+    return F.when(has_rows(span), F.nanvl(total, F.lit(None)) / span)
+
+
+def has_rows(span: int) -> Column:
+    """Whether the history is at least ``span`` rows long by this row."""
+    return F.row_number().over(history()) >= span
 
 
 def lagged_closes() -> dict[str, Column]:

@@ -10,6 +10,7 @@ from tickerloom.functions.probabilities import predicted_direction
 from tickerloom.operators.evaluation import (
     best_threshold,
     confusion_matrix,
+    evaluate_at_threshold,
     roc_points,
     with_thresholds,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "tuned_threshold_metrics",
     "tuned_confusion_matrix",
     "threshold_forward_check",
+    "tuned_forward_metrics",
 ]
 
 
@@ -65,5 +67,13 @@ def threshold_forward_check(
     )
 
 
+def tuned_forward_metrics(
+    spark: SparkSession, data_dir: str, train_end: date = TRAIN_END, eval_end: date = EVAL_END
+) -> DataFrame:
+    """Each symbol's six metrics after the hold-out, at the threshold that was tuned on it."""
+    tuned = _tuned(spark, data_dir, train_end, eval_end)
+    return evaluate_at_threshold(read_scores(spark, data_dir, after=eval_end), tuned).drop("n_up")
+
+
 def _tuned(spark: SparkSession, data_dir: str, train_end: date, eval_end: date) -> DataFrame:
     return best_threshold(roc_points(read_scores(spark, data_dir, train_end, eval_end)))

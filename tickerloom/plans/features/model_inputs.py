@@ -16,7 +16,7 @@ from tickerloom.operators.features import (
     with_close_features,
 )
 from tickerloom.operators.ranking import areas_under_roc, magnitude_slice
-from tickerloom.operators.rows import drop_null_rows, filter_period
+from tickerloom.operators.rows import filter_period
 from tickerloom.plans.inputs import read_features, read_prices
 from tickerloom.schemas import DAY_KEY, LABEL
 from tickerloom.sources.warehouse import Warehouse
@@ -25,6 +25,7 @@ __all__ = [
     "build_model_features",
     "forward_direction_labels",
     "split_class_weights",
+    "model_training_set",
     "feature_period_stats",
     "label_leak_audit",
 ]
@@ -59,6 +60,18 @@ def split_class_weights(
     return class_weights(time_split(labelled, train_end, eval_end))
 
 
+def model_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_end: date = TRAIN_END,
+    eval_end: date = EVAL_END,
+) -> DataFrame:
+    """Store and return what any other trainer needs: inputs, label, split flag and class weight."""
+    split = time_split(read_features(spark, data_dir, through=eval_end), train_end, eval_end)
+    return Warehouse(spark, out_dir).table("training_set").replace(class_weights(split))
+
+
 def feature_period_stats(
     spark: SparkSession, data_dir: str, train_end: date = TRAIN_END, eval_end: date = EVAL_END
 ) -> DataFrame:
@@ -91,15 +104,13 @@ def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     days = read_features(spark, data_dir).withColumns(
         {"same_day": F.col(LABEL), "next_day": windows.next_day_direction()}
     )
-    levels = (
-        drop_null_rows(input_values(days, *targets), "value")
-        .groupBy("slot", "value")
-        .agg(
-            *(F.expr(f"count_if({target} = 1) AS {target}_ups") for target in targets),
-            *(F.expr(f"count_if({target} = -1) AS {target}_downs") for target in targets),
-        )
-    )
     classes = {target: (f"{target}_ups", f"{target}_downs") for target in targets}
+    counts = (
+        F.expr(f"count(value) FILTER (WHERE {target} = {direction}) AS {name}")
+        for target in targets
+        for direction, name in zip((1, -1), classes[target], strict=True)
+    )
+    levels = input_values(days, *targets).groupBy("slot", "value").agg(*counts)
     areas = areas_under_roc(levels, ["slot"], "value", magnitude_slice("value"), classes)
     rows = ", ".join(f"'{target}', {ups} + {downs}, {target}" for target, (ups, downs) in classes.items())
     return areas.select(input_name().alias("feature"), F.expr(f"stack(2, {rows}) AS (target, n, roc_auc)"))

@@ -1,15 +1,5 @@
 -- Each symbol's last seven days scored by its latest model.
--- uses: model_input_values, model_terms
-WITH models AS (
-    SELECT * FROM direction_models QUALIFY version_id = max(version_id) OVER (PARTITION BY symbol)
-), recent AS (
-    SELECT * FROM model_input_values
-    QUALIFY dense_rank() OVER (PARTITION BY symbol ORDER BY date DESC) <= 7
-)
-SELECT symbol, date, version_id,
-       1 / (1 + exp(-if(isfinite(intercept), intercept, 0)
-                    - coalesce(sum(weight * (value - mean) / scale) FILTER (isfinite(value)), 0)))
-           AS prob_up,
-       if(prob_up >= 0.5, 1, -1) AS predicted_price_direction
-FROM recent JOIN models USING (symbol) LEFT JOIN model_terms USING (version_id, feature)
-GROUP BY symbol, date, version_id, intercept
+-- uses: latest_model_scores
+SELECT * EXCLUDE (price_direction)
+FROM latest_model_scores
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) <= 7

@@ -5,14 +5,15 @@ WITH in_force AS (
     FROM build_model_features JOIN direction_models USING (symbol)
     WHERE make_timestamp(epoch_us(trained_at))::DATE < date
     GROUP BY symbol, date
+), summed AS (
+    SELECT symbol, date, version_id, price_direction, intercept,
+           sum(weight * (value - mean) / scale ORDER BY position) FILTER (isfinite(value)) AS effect
+    FROM model_input_values
+    JOIN in_force USING (symbol, date)
+    LEFT JOIN model_terms USING (version_id, feature)
+    GROUP BY ALL
 )
 SELECT symbol, date, version_id,
-       1 / (1 + exp(-if(isfinite(intercept), intercept, 0)
-                    - coalesce(sum(weight * (value - mean) / scale) FILTER (isfinite(value)), 0)))
-           AS prob_up,
-       if(prob_up >= 0.5, 1, -1) AS predicted_price_direction,
-       price_direction
-FROM model_input_values
-JOIN in_force USING (symbol, date)
-LEFT JOIN model_terms USING (version_id, feature)
-GROUP BY symbol, date, version_id, intercept, price_direction
+       1 / (1 + exp(-if(isfinite(intercept), intercept, 0) - coalesce(effect, 0))) AS prob_up,
+       if(prob_up >= 0.5, 1, -1) AS predicted_price_direction, price_direction
+FROM summed

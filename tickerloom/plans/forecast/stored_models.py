@@ -3,9 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tickerloom.defaults import FORECAST_RUN_DATE, LANDING_RUN_DATE
-from tickerloom.operators.scoring import PREDICTION, PROBABILITIES, predict_asof
+from pyspark.sql import functions as F
+
+from tickerloom.defaults import (
+    EVAL_END,
+    FORECAST_RUN_DATE,
+    LANDING_RUN_DATE,
+    THRESHOLD,
+    TRAIN_END,
+    VOTING_DAYS,
+)
+from tickerloom.operators.evaluation import best_threshold, roc_points
+from tickerloom.operators.scoring import PROBABILITIES, predict_direction
 from tickerloom.operators.voting import (
     CALL_COLUMNS,
     attach_forecast_week,
@@ -13,18 +22,19 @@ from tickerloom.operators.voting import (
     weekly_forecast,
     weekly_vote,
 )
+from tickerloom.operators.windows import history, latest_rows
 from tickerloom.plans.ingest.prices import merge_prices
 from tickerloom.plans.ingest.sentiment import merge_sentiment
 from tickerloom.plans.inputs import read_features, read_models
-from tickerloom.schemas import DAY_KEY, LABEL
-from tickerloom.session import in_parallel
+from tickerloom.plans.models.training import score_holdout
+from tickerloom.session import checkpointed, in_parallel
 from tickerloom.sources.quarantine import screened_prices, screened_sentiment
-from tickerloom.sources.warehouse import Warehouse, scan_payloads, scan_table
+from tickerloom.sources.warehouse import Warehouse, scan_payloads
 
 __all__ = [
     "predict_latest_week",
     "combine_weekly_calls",
-    "score_price_history",
+    "tuned_weekly_calls",
     "landing_to_weekly_calls",
 ]
 
@@ -46,11 +56,32 @@ def combine_weekly_calls(
     return warehouse.table("weekly_calls").replace(calls)
 
 
-def score_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trading day scored by the model version that was in force on it."""
-    versions = scan_table(spark, data_dir, "direction_models")
-    scored = predict_asof(read_features(spark, data_dir), versions)
-    return scored.select(*DAY_KEY, "version_id", "prob_up", PREDICTION, LABEL)
+def tuned_weekly_calls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = FORECAST_RUN_DATE,
+    train_end: date = TRAIN_END,
+    eval_end: date = EVAL_END,
+) -> DataFrame:
+    """Publish and return calls whose days vote at each model's own tuned ``threshold``.
+
+    The threshold is the one with the largest Youden's J on the model's hold-out days, or the
+    default where those do not hold both classes.
+    """
+    models = read_models(spark, data_dir)
+    features = read_features(spark, data_dir)
+    is_latest = F.isnull(F.lead("date", VOTING_DAYS).over(history()))
+    needed = is_latest | ((features.date > train_end) & (features.date <= eval_end))
+    days = checkpointed(features.withColumn("needed", needed).where("needed"))
+
+    tuned = best_threshold(roc_points(score_holdout(days, models, train_end, eval_end)))
+    with_threshold = models.join(tuned.select("symbol", "threshold"), "symbol", "left")
+    predictions = predict_direction(
+        latest_rows(days, VOTING_DAYS), with_threshold.fillna({"threshold": THRESHOLD}), F.col("threshold")
+    )
+    calls = attach_forecast_week(weekly_vote(predictions, ["symbol", "threshold"]), run_date)
+    return Warehouse(spark, out_dir).table("tuned_calls").replace(calls.select(*CALL_COLUMNS, "threshold"))
 
 
 def landing_to_weekly_calls(

@@ -31,8 +31,6 @@ from tickerloom.operators.voting import (
 )
 from tickerloom.plans.features.panel import read_panel
 from tickerloom.plans.models.training import evaluation_report, fit_models, score_holdout
-from tickerloom.schemas import METRICS
-from tickerloom.session import in_parallel
 from tickerloom.sources.warehouse import ResumableRun, Warehouse
 
 __all__ = ["weekly_forecast_run", "model_diagnostics_run"]
@@ -52,14 +50,17 @@ def weekly_forecast_run(
 
     The calls appear in one step at the very end, so readers never see those of only some symbols.
     """
-    run = _run(spark, out_dir, "forecast", run_date, train_end, eval_end, symbols and sorted(symbols), attempt)
+    run_id = _run_id("forecast", run_date, symbols, train_end, eval_end, attempt)
+    run = ResumableRun(Warehouse(spark, out_dir), run_id)
     features, models = _train(run, data_dir, train_end, symbols)
-    run.stage(
-        "evaluations",
-        lambda: evaluation_report(score_holdout(features, models, train_end, eval_end), train_end),
+    holdout = partial(score_holdout, features, models, train_end, eval_end)
+    scored = run.stages(
+        {
+            "evaluations": lambda: evaluation_report(holdout(), train_end),
+            "predictions": lambda: predict_latest_days(features, models),
+        }
     )
-    predictions = run.stage("predictions", lambda: predict_latest_days(features, models))
-    votes = run.stage("weekly_votes", lambda: weekly_vote(predictions))
+    votes = run.stage("weekly_votes", lambda: weekly_vote(scored["predictions"]))
     return run.stage("weekly_calls", lambda: attach_forecast_week(votes, run_date).select(*CALL_COLUMNS))
 
 
@@ -79,29 +80,32 @@ def model_diagnostics_run(
     The reports are the ROC points, the reliability table, the metrics per fold, and the metrics and
     confusion matrix at the tuned threshold. Returns each symbol's threshold and outcome counts.
     """
-    run = _run(spark, out_dir, "diagnostics", run_date, train_end, eval_end, symbols and sorted(symbols), attempt)
+    run_id = _run_id("diagnostics", run_date, symbols, train_end, eval_end, *folds, attempt)
+    run = ResumableRun(Warehouse(spark, out_dir), run_id)
     features, models = _train(run, data_dir, train_end, symbols)
     trained = models.where("status = 'trained'")
     stored = run.stage("holdout_scores", lambda: score_holdout(features, trained, train_end, eval_end))
     scored = stored.repartition("symbol")
     points = evaluation.roc_points(scored)
-    tuned = run.stage("tuned_thresholds", lambda: evaluation.best_threshold(points))
-    reports = {
-        "roc_points": evaluation.roc_curve(points),
-        "reliability": calibration_curve(scored),
-        "fold_metrics": evaluation.rolling_evaluation(scored, folds, FOLD_THRESHOLD),
-        "tuned_metrics": tuned.select("symbol", "threshold", "n", *METRICS),
-        "confusion_matrix": evaluation.confusion_matrix(tuned),
-    }
-    in_parallel(spark, *(partial(run.warehouse.table(name).replace, rows) for name, rows in reports.items()))
+    reports = run.stages(
+        {
+            "roc_points": lambda: evaluation.roc_curve(points),
+            "tuned_metrics": lambda: evaluation.best_threshold(points),
+            "reliability": lambda: calibration_curve(scored),
+            "fold_metrics": lambda: evaluation.rolling_evaluation(scored, folds, FOLD_THRESHOLD),
+        }
+    )
+    tuned = reports["tuned_metrics"]
+    run.stage("confusion_matrix", lambda: evaluation.confusion_matrix(tuned))
     return tuned.select(
         "symbol", "n_up", "n_down", "threshold", "youden_j", *evaluation.OUTCOMES, "accuracy", "roc_auc"
     )
 
 
-def _run(spark: SparkSession, out_dir: str | None, job: str, run_date: date, *settings: object) -> ResumableRun:
-    digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
-    return ResumableRun(Warehouse(spark, out_dir), f"{job}-{run_date}-{digest}")
+def _run_id(job: str, run_date: date, symbols: Sequence[str] | None, *settings: object) -> str:
+    universe = None if symbols is None else sorted(set(symbols))
+    digest = hashlib.sha256(repr((universe, settings)).encode()).hexdigest()
+    return f"{job}-{run_date}-{digest[:16]}"
 
 
 def _train(
@@ -110,4 +114,4 @@ def _train(
     """The stages that both jobs share; returns the stored features and models."""
     panel = run.stage("panel", lambda: read_panel(run.warehouse.spark, data_dir, symbols))
     features = run.stage("features", lambda: build_features(panel))
-    return features, run.stage("models", lambda: fit_models(features, train_end))
+    return features, run.stage("direction_models", lambda: fit_models(features, train_end))

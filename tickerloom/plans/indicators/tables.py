@@ -1,7 +1,5 @@
 """Stored tables of all twelve indicators, built in full or kept current."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +47,9 @@ def incremental_indicator_update(
     in_update = bars.loaded_at >= utc_midnight(loaded_from)
     table = indicator_history(Warehouse(spark, out_dir))
     if not table.exists():
-        with refreshed_history(table, bars.where(~in_update)) as rows:
-            table.replace(rows)
+        table.replace(refreshed_history(table, bars.where(~in_update)))
     before = table.current()
-    with refreshed_history(table, bars.where(in_update)) as rows:
-        rewritten = table.upsert(rows.where("affected"))
+    rewritten = table.upsert(refreshed_history(table, bars.where(in_update)).where("affected"))
     both = stack_results([tag_rows(before, affected=False), tag_rows(rewritten, affected=True)])
     updated = price_table(latest_per_key(both, DAY_KEY, "affected"), "affected")
     return updated.select(*DAY_KEY, "close", *INDICATORS, "affected")
@@ -64,8 +60,6 @@ def indicator_history(warehouse: Warehouse) -> Table:
     return warehouse.table("indicator_history", HISTORY_SCHEMA, DAY_KEY, order=["date"])
 
 
-@contextmanager
-def refreshed_history(table: Table, bars: DataFrame) -> Iterator[DataFrame]:
-    """The rows that newly loaded bars affect, recomputed, and the stored rows leading up to them."""
-    with days_to_update(table, current_bars(bars), ENOUGH_BARS) as days:
-        yield refresh_history(days)
+def refreshed_history(table: Table, bars: DataFrame) -> DataFrame:
+    """The rows that newly loaded bars affect, recomputed, and the stored rows ahead of them."""
+    return refresh_history(days_to_update(table, current_bars(bars), ENOUGH_BARS))

@@ -13,7 +13,7 @@ from tickerloom.operators.rows import fetched_between, spread_small_scan, stack_
 from tickerloom.plans.ingest.macro import append_first_seen
 from tickerloom.plans.ingest.prices import load_prices
 from tickerloom.plans.ingest.sentiment import load_sentiment
-from tickerloom.session import cached, in_parallel
+from tickerloom.session import checkpointed, in_parallel
 from tickerloom.sources.macro_feed import latest_observation
 from tickerloom.sources.quarantine import screened_macro
 from tickerloom.sources.table import Table
@@ -47,19 +47,20 @@ def daily_ingest_run(
         feed: fetched_between(scan_table(spark, data_dir, table), first_run_date, last_run_date)
         for feed, table in LANDINGS.items()
     }
-    with cached(new_rows_only(_due_loads(landed), ledger.read(), LOAD_KEY)) as pending:
-        # At most three rows per calendar day.
-        loads = pending.select(*LOAD_KEY).collect()
-        for step in batched(sorted({load.run_date for load in loads}), dates_per_step):
-            run = {
-                feed: partial(_load, feed, landed[feed], dates, warehouse)
-                for feed in LANDINGS
-                if (dates := [day for name, day in loads if name == feed and day in step])
-            }
-            macro = run.pop("macro", None)
-            added = in_parallel(spark, *run.values()) + ([macro()] if macro else [])
-            finished = pending.where(F.col("run_date").between(step[0], step[-1]))
-            ledger.upsert(finished.join(stack_results(added), list(LOAD_KEY), "left").fillna(0))
+    pending = checkpointed(new_rows_only(_due_loads(landed), ledger.read(), LOAD_KEY))
+    # At most three rows per calendar day.
+    loads = pending.select(*LOAD_KEY).collect()
+    for step in batched(sorted({load.run_date for load in loads}), dates_per_step):
+        due = {
+            feed: partial(_load, feed, landed[feed], dates, warehouse)
+            for feed in LANDINGS
+            if (dates := [day for name, day in loads if name == feed and day in step])
+        }
+        added = in_parallel(spark, *(load for feed, load in due.items() if feed != "macro"))
+        if "macro" in due:
+            added.append(due["macro"]())
+        finished = pending.where(F.col("run_date").between(step[0], step[-1]))
+        ledger.upsert(finished.join(stack_results(added), list(LOAD_KEY), "left").fillna(0))
     return ledger.read()
 
 

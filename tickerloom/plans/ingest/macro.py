@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.merging import as_store_rows
-from tickerloom.operators.rows import require_rows
+from tickerloom.operators.panel import macro_observations
+from tickerloom.operators.rows import require_rows, stack_results
 from tickerloom.operators.versions import earliest_per_key, latest_per_key
 from tickerloom.schemas import MACRO_SERIES, MACRO_VALUES, SERIES_KEY
 from tickerloom.sources.macro_feed import decode_series, latest_observation, parse_macro_payload
@@ -49,7 +50,9 @@ def macro_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def append_first_seen(observations: DataFrame, store: Table, *arrival: str) -> None:
     """Append the first observation, by the ``arrival`` columns, of each series and date not stored."""
-    store.append_if_absent(_sparse_rows(earliest_per_key(observations, SERIES_KEY, *arrival)))
+    # Rows carried over from plain Parquet name no series; their values tell which ones they hold.
+    stored = stack_results([store.read(), macro_observations(store.read())]) if store.exists() else None
+    store.append_if_absent(_sparse_rows(earliest_per_key(observations, SERIES_KEY, *arrival)), stored)
     store.ensure()
 
 

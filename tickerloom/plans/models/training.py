@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.defaults import EVAL_END, PENALTY, TRAIN_END
-from tickerloom.functions.dates import evaluation_time, iso_date
+from tickerloom.functions.dates import evaluation_time, iso_date, utc_midnight
 from tickerloom.operators import training
 from tickerloom.operators.evaluation import evaluate_models
 from tickerloom.operators.features import NEXT_LABEL, next_day_split
 from tickerloom.operators.pooled import train_pooled_models
-from tickerloom.operators.rows import filter_period
+from tickerloom.operators.rows import filter_period, tag_rows
 from tickerloom.operators.scoring import predict_direction
 from tickerloom.plans.inputs import read_features
 from tickerloom.schemas import DAY_KEY, LABEL, METRICS, MODEL_INPUTS
@@ -35,7 +35,8 @@ def train_direction_models(
 ) -> DataFrame:
     """Train, store and return one class-weighted logistic model of the day's direction per symbol."""
     models = fit_models(read_features(spark, data_dir, through=train_end), train_end, penalty)
-    return Warehouse(spark, out_dir).table("models").replace(models)
+    stored = Warehouse(spark, out_dir).table("direction_models").replace(models)
+    return stored.drop("version_id", "trained_at")
 
 
 def evaluate_direction_models(
@@ -49,7 +50,7 @@ def evaluate_direction_models(
     """Train and store the models, then store and return their metrics on the hold-out days."""
     warehouse = Warehouse(spark, out_dir)
     with cached(read_features(spark, data_dir, through=eval_end)) as features:
-        models = warehouse.table("models").replace(fit_models(features, train_end))
+        models = warehouse.table("direction_models").replace(fit_models(features, train_end))
         report = evaluation_report(score_holdout(features, models, train_end, eval_end), train_end, now)
         return warehouse.table("evaluations").replace(report)
 
@@ -85,8 +86,14 @@ def pooled_direction_model(
 
 
 def fit_models(features: DataFrame, train_end: date, penalty: float = PENALTY) -> DataFrame:
-    """Each symbol's model of the same day's direction, from its rows through ``train_end``."""
-    return training.train_direction_models(filter_period(features, through=train_end), LABEL, penalty)
+    """Each symbol's model of the same day's direction, from its rows through ``train_end``.
+
+    Models are numbered and dated by that day, the last one they saw, so that the jobs which score
+    with stored versions can use them too.
+    """
+    models = training.train_direction_models(filter_period(features, through=train_end), LABEL, penalty)
+    version_id = F.lit(f"{train_end:%Y%m%d}").cast("bigint")
+    return tag_rows(models, version_id=version_id, trained_at=utc_midnight(train_end))
 
 
 def score_holdout(features: DataFrame, models: DataFrame, train_end: date, eval_end: date) -> DataFrame:

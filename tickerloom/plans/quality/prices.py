@@ -7,11 +7,12 @@ from tickerloom.operators.indicators import AVERAGE_SPAN, BAND_SPAN
 from tickerloom.operators.versions import current_bars
 from tickerloom.operators.windows import full_average
 from tickerloom.plans.inputs import read_prices
-from tickerloom.schemas import DAY_KEY
+from tickerloom.schemas import DAY_KEY, PRICE_VALUES
 from tickerloom.session import cached
-from tickerloom.sources.warehouse import Warehouse, scan_table
+from tickerloom.sources.price_feed import decode_feeds, join_indicators
+from tickerloom.sources.warehouse import Warehouse, scan_payloads, scan_table
 
-__all__ = ["quarantine_bad_bars", "vendor_indicator_check"]
+__all__ = ["quarantine_bad_bars", "vendor_indicator_check", "price_restatements"]
 
 FIRST_BROKEN_RULE = """
     CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing_price'
@@ -54,3 +55,15 @@ def vendor_indicator_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(compared.difference > VENDOR_TOLERANCE * F.abs("vendor")).alias("rows_off"),
         F.max("difference").alias("max_difference"),
     )
+
+
+def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored value that the latest landed payload states differently, with both numbers.
+
+    This shows what merging the payloads would overwrite, before anything is changed.
+    """
+    fetched = join_indicators(decode_feeds(scan_payloads(spark, data_dir, "price_payloads")))
+    both = read_prices(spark, data_dir).alias("stored").join(fetched.alias("fetched"), list(DAY_KEY))
+    pairs = ", ".join(f"'{name}', double(stored.{name}), double(fetched.{name})" for name in PRICE_VALUES)
+    values = f"stack({len(PRICE_VALUES)}, {pairs}) AS (field, stored_value, fetched_value)"
+    return both.selectExpr(*DAY_KEY, values).where("stored_value IS DISTINCT FROM fetched_value")

@@ -9,17 +9,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.defaults import FRESHNESS_RUN_DATE
+from tickerloom.defaults import FORECAST_RUN_DATE, FRESHNESS_RUN_DATE
 from tickerloom.functions.symbols import ticker_to_symbol
 from tickerloom.operators.features import with_signals
 from tickerloom.operators.joins import lookup_by_symbol
 from tickerloom.operators.rows import drop_null_rows, filter_period, stack_results
+from tickerloom.operators.voting import CALL_COLUMNS, weekly_forecast
 from tickerloom.operators.windows import history
-from tickerloom.plans.inputs import read_prices
+from tickerloom.plans.inputs import read_features, read_models, read_prices
 from tickerloom.schemas import DAY_KEY, SIGNALS
 from tickerloom.sources.warehouse import scan_table
 
-__all__ = ["watch_list_signal_screen", "watch_list_freshness"]
+__all__ = ["watch_list_signal_screen", "watch_list_weekly_calls", "watch_list_freshness"]
 
 
 def watch_list_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +31,19 @@ def watch_list_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("next_date IS NULL")
         .select(*DAY_KEY, "close", *SIGNALS)
     )
-    screen = lookup_by_symbol(read_entries(spark, data_dir), latest, spread_by="list_id")
+    screen = lookup_by_symbol(_entries(spark, data_dir), latest)
     return screen.select("list_id", *latest.columns)
 
 
+def watch_list_weekly_calls(
+    spark: SparkSession, data_dir: str, run_date: date = FORECAST_RUN_DATE
+) -> DataFrame:
+    """Next week's call for each watch list entry that has one, with the tally behind it."""
+    calls = weekly_forecast(read_features(spark, data_dir), read_models(spark, data_dir), run_date)
+    shown = (*CALL_COLUMNS, "last_date", "votes", "vote_sum")
+    return lookup_by_symbol(_entries(spark, data_dir), calls).select("list_id", *shown)
+
+
 def watch_list_freshness(
     spark: SparkSession, data_dir: str, run_date: date = FRESHNESS_RUN_DATE
 ) -> DataFrame:
@@ -49,11 +59,11 @@ def watch_list_freshness(
         ]
     )
     latest = days.groupBy("symbol").agg(*(F.max(name).alias(name) for name in dates))
-    entries = lookup_by_symbol(read_entries(spark, data_dir), latest, spread_by="list_id", how="left")
+    entries = lookup_by_symbol(_entries(spark, data_dir), latest, how="left")
     has_yesterday = entries.last_price_date.eqNullSafe(yesterday).alias("has_yesterday")
     return entries.select("list_id", "symbol", *dates, has_yesterday)
 
 
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct watch list entries that name a symbol."""
     return drop_null_rows(scan_table(spark, data_dir, "watch_lists"), "symbol").distinct()

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -19,6 +19,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -31,18 +32,31 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tickerloom").config(map=merged).getOrCreate()
 
 
-def scratch_dir(spark: SparkSession) -> str:
-    """A new folder name under ``spark.checkpoint.dir``, which all executors share.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which all executors can reach.
 
     Only a local session may go without that setting; it is then given a temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="tickerloom-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/tickerloom-{uuid.uuid4().hex}"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """The name of a new folder inside the shared one."""
+    return f"{shared_dir(spark)}/tickerloom-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they outlive any executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 @contextmanager
@@ -71,8 +85,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps side by side, wait for all of them and return their results."""
+@contextmanager
+def alongside(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run independent steps while the block runs; leaving it waits for them and raises their errors."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield running
+    for step in running:
+        step.result()
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results."""
+    with alongside(spark, *steps) as running:
+        return [step.result() for step in running]

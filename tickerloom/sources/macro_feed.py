@@ -8,33 +8,35 @@ from tickerloom.functions.json_values import strict_json
 from tickerloom.functions.numbers import safe_number
 from tickerloom.schemas import MACRO_SERIES
 
-ORIGIN = ("indicator", "fetch_id", "fetched_at")
+STATUS = "CASE WHEN entries IS NULL THEN 'invalid' WHEN size(entries) = 0 THEN 'empty' ELSE 'ok' END"
 
 
 def decode_series(payloads: DataFrame) -> DataFrame:
     """The answers for the known series, with their dated ``entries`` and a ``status``.
 
     An answer is ``invalid`` without a data list, ``empty`` without a dated entry, else ``ok``.
-    An entry has a ``date``, a ``value`` that is null unless it is a finite decimal number, and a
-    ``priority`` that is higher the earlier it is listed.
     """
-
-    def read(entry: Column, position: Column) -> Column:
-        return F.struct(
-            safe_date(F.try_variant_get(entry, "$.date", "string")).alias("date"),
+    entries = F.transform(
+        _data_list(payloads.payload),
+        lambda entry, position: F.struct(
+            safe_date(entry["date"]).alias("date"),
             F.negative(position).alias("priority"),
-            safe_number(F.try_variant_get(entry, "$.value", "string")).alias("value"),
-        )
-
-    data = strict_json(F.col("payload"), "struct<data: array<variant>>")["data"]
-    dated = F.filter(F.transform(data, read), lambda entry: F.isnotnull(entry["date"]))
-    known = payloads.where(F.col("indicator").isin(*MACRO_SERIES))
-    status = "CASE WHEN entries IS NULL THEN 'invalid' WHEN size(entries) = 0 THEN 'empty' ELSE 'ok' END"
-    return known.withColumn("entries", dated).withColumn("status", F.expr(status))
+            entry["value"].alias("value"),
+        ),
+    )
+    return (
+        payloads.where(payloads.indicator.isin(*MACRO_SERIES))
+        .withColumn("entries", F.filter(entries, lambda entry: F.isnotnull(entry["date"])))
+        .withColumn("status", F.expr(STATUS))
+    )
 
 
 def parse_macro_payload(decoded: DataFrame) -> DataFrame:
-    """One row per entry of the decoded answers."""
+    """One row per entry of the decoded answers.
+
+    ``value`` is null unless it is a finite decimal number, and ``priority`` is higher the earlier
+    an entry is listed.
+    """
     return _rows_of(decoded, "entries")
 
 
@@ -43,6 +45,18 @@ def latest_observation(decoded: DataFrame) -> DataFrame:
     return _rows_of(decoded, "array(array_max(entries))")
 
 
+def _data_list(text: Column) -> Column:
+    """The date and value texts of an answer's data list; both null for an entry that is no object."""
+    regular = strict_json(text, "struct<data: array<struct<date: string, value: string>>>")["data"]
+    # Only a list with such an entry needs the slower second attempt.
+    mixed = F.transform(
+        strict_json(text, "struct<data: array<variant>>")["data"],
+        lambda entry: entry.try_cast("struct<date: string, value: string>"),
+    )
+    return F.coalesce(regular, mixed)
+
+
 def _rows_of(decoded: DataFrame, entries: str) -> DataFrame:
     # The outer form keeps Catalyst from adding an emptiness filter that would parse again.
-    return decoded.selectExpr(*ORIGIN, f"inline_outer({entries})").where("date IS NOT NULL")
+    rows = decoded.selectExpr("indicator", "fetch_id", "fetched_at", f"inline_outer({entries})")
+    return rows.where("date IS NOT NULL").withColumn("value", safe_number(rows.value))

@@ -6,9 +6,10 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.schemas import INPUT_SCHEMAS
-from tickerloom.session import cached
+from tickerloom.session import alongside, cached
 from tickerloom.sources.macro_feed import decode_series
 from tickerloom.sources.price_feed import FEEDS, decode_feeds
 from tickerloom.sources.sentiment_feed import decode_answers
@@ -35,17 +36,17 @@ def quarantine(warehouse: Warehouse, landing: str) -> Table:
 def screened_prices(
     payloads: DataFrame, warehouse: Warehouse, only_day: Column | None = None
 ) -> AbstractContextManager[DataFrame]:
-    """Decoded price payloads, after those with a bad feed have been set aside."""
+    """Decoded price payloads; those with a bad feed are set aside."""
     return screened(decode_feeds(payloads, only_day=only_day), warehouse, "price_payloads", FEEDS)
 
 
 def screened_sentiment(payloads: DataFrame, warehouse: Warehouse) -> AbstractContextManager[DataFrame]:
-    """Decoded sentiment answers, after the failed ones have been set aside."""
+    """Decoded sentiment answers; the failed ones are set aside."""
     return screened(decode_answers(payloads), warehouse, "sentiment_payloads", ["payload"])
 
 
 def screened_macro(payloads: DataFrame, warehouse: Warehouse) -> AbstractContextManager[DataFrame]:
-    """Decoded macro answers, after those without data have been set aside."""
+    """Decoded macro answers; those without data are set aside."""
     return screened(decode_series(payloads), warehouse, "macro_payloads", ["payload"])
 
 
@@ -59,9 +60,15 @@ def screened(
     """
     is_rejected, _ = REJECTIONS[landing]
     slim = decoded.withColumns({name: F.expr(f"if({is_rejected}, {name}, null)") for name in texts})
+    table = quarantine(warehouse, landing)
+    rejected = slim.where(is_rejected).select(*StructType.fromDDL(table.schema).names)
     with cached(slim):
-        table = quarantine(warehouse, landing)
-        set_aside = table.append_if_absent(slim.where(is_rejected).dropDuplicates(["fetch_id"]))
-        if set_aside.inputFiles():
-            log.warning("rejected %s were added to %s", landing, table.path)
-        yield slim.drop(*texts)
+        count = rejected.count()
+
+        def set_aside() -> None:
+            if count:
+                log.warning("%d rows of %s are rejected; see %s", count, landing, table.path)
+                table.append_if_absent(rejected.distinct())
+
+        with alongside(warehouse.spark, set_aside):
+            yield slim.drop(*texts)

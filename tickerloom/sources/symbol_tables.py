@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.joins import salt_busy_symbols
 from tickerloom.operators.rows import normalize_names, rename_feed_columns
 from tickerloom.schemas import PRICE_VALUES
 from tickerloom.session import default_settings
@@ -39,14 +40,15 @@ TABLE_PREFIX = "prices_"
 def append_by_symbol(prices: DataFrame, root: str) -> None:
     """Append each row to its symbol's folder under ``root``, creating folders as needed.
 
-    Rebalancing gives a symbol one file per write, and lets Spark split an oversized symbol.
+    An ordinary symbol gets one file per write; a busy one is split over several tasks.
     """
+    gathered = salt_busy_symbols(prices).hint("rebalance", "symbol", "salt")
     routed = (
-        rename_feed_columns(prices, dict(zip(PRICE_VALUES, LOADER_NAMES, strict=True)))
+        rename_feed_columns(gathered, dict(zip(PRICE_VALUES, LOADER_NAMES, strict=True)))
         .withColumn("table", F.concat(F.lit(TABLE_PREFIX), F.url_encode("symbol")))
         .to(StructType.fromDDL(SCHEMA))
     )
-    routed.hint("rebalance", "table").write.mode("append").partitionBy("table").parquet(root)
+    routed.write.mode("append").partitionBy("table").parquet(root)
 
 
 def union_symbols(spark: SparkSession, root: str) -> DataFrame:

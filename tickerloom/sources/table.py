@@ -62,7 +62,8 @@ class Table:
         """One row per key, in its latest version."""
         batches = self._batches()
         rows = self._scan(batches)
-        return self.resolve(rows) if len(batches) > 1 else rows.drop(BATCH)
+        unique = self.version == BATCH and len(batches) <= 1
+        return rows.drop(BATCH) if unique else self.resolve(rows)
 
     def versions(self) -> DataFrame:
         """Every stored row with its batch number, to be narrowed down before ``resolve``."""

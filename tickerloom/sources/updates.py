@@ -1,25 +1,20 @@
 """Reading just enough of a per-symbol history table to apply new rows to it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from tickerloom.operators.increments import merge_arrivals, touched_history
-from tickerloom.session import cached
+from tickerloom.operators.rows import tag_rows
+from tickerloom.session import checkpointed
 from tickerloom.sources.table import Table
 
 
-@contextmanager
-def days_to_update(table: Table, arrivals: DataFrame, enough: str) -> Iterator[DataFrame]:
+def days_to_update(table: Table, arrivals: DataFrame, enough: str) -> DataFrame:
     """The arrivals, one per symbol and day, merged with the stored rows that surround them.
 
     Rows are flagged as ``arrived`` or not. ``enough`` is explained at ``touched_history``.
     """
     if not table.exists():
-        yield merge_arrivals(table.read(), arrivals)
-        return
-    with cached(arrivals):
-        stored = touched_history(table.versions(), table.resolve, arrivals, enough)
-        with cached(merge_arrivals(stored, arrivals)) as days:
-            yield days
+        return tag_rows(arrivals, arrived=True)
+    arrivals = checkpointed(arrivals)
+    stored = touched_history(table.versions(), table.resolve, arrivals, enough)
+    return merge_arrivals(stored, arrivals)

@@ -4,13 +4,14 @@ A data folder holds each input as plain Parquet, ``NAME.parquet``, or as a ``Tab
 wrote, ``NAME/``. One job's output folder can therefore be the next job's data folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.rows import spread_small_scan
 from tickerloom.schemas import DAY_KEY, INPUT_SCHEMAS, SERIES_KEY, TICKER_KEY
-from tickerloom.session import scratch_dir
+from tickerloom.session import in_parallel, scratch_dir
 from tickerloom.sources import files
 from tickerloom.sources.table import BATCH, Table
 
@@ -85,6 +86,17 @@ class ResumableRun:
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace a table with ``build()`` and return it. Later stages follow any rebuilt one."""
-        table = self.warehouse.table(name)
-        self._resuming = self._resuming and table.written_by(self.run_id)
-        return table.read() if self._resuming else table.replace(build(), self.run_id)
+        return self.stages({name: build})[name]
+
+    def stages(self, builds: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Run stages that do not depend on each other side by side."""
+        tables = {name: self.warehouse.table(name) for name in builds}
+        done = {name for name in builds if self._resuming and tables[name].written_by(self.run_id)}
+        self._resuming = done == set(builds)
+
+        def finish(name: str) -> DataFrame:
+            table = tables[name]
+            return table.read() if name in done else table.replace(builds[name](), self.run_id)
+
+        results = in_parallel(self.warehouse.spark, *(partial(finish, name) for name in builds))
+        return dict(zip(builds, results, strict=True))

@@ -5,8 +5,6 @@ every version of its sentiment. Instead both streams are stacked, and one aggreg
 and day keeps the latest row of either side.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +61,7 @@ def stream_live_predictions(
         has_history = inputs.exists()
         arrivals = inputs.upsert(latest_per_key(rows, SIDE_KEY, "row_id"))
         if has_history:
-            resolve = partial(_trading_days, keys=(*DAY_KEY, "changed_from"))
-            days = touched_history(inputs.read(), resolve, arrivals, ENOUGH_DAYS)
+            days = touched_history(inputs.read(), _trading_days, arrivals, ENOUGH_DAYS)
         else:
             days = _trading_days(arrivals)
         latest = latest_rows(build_features(days), 1)
@@ -81,9 +78,9 @@ def _both_sides(job: StreamJob) -> DataFrame:
     return stack_results([tag_rows(prices, is_price=True), tag_rows(news, is_price=False)])
 
 
-def _trading_days(sides: DataFrame, keys: tuple[str, ...] = DAY_KEY) -> DataFrame:
+def _trading_days(sides: DataFrame) -> DataFrame:
     """Each symbol and day that has a price row, with the latest values of both sides."""
-    latest = sides.groupBy(*keys).agg(
+    latest = sides.groupBy(*DAY_KEY).agg(
         F.expr("bool_or(is_price) AS traded"),
         *(F.expr(f"max_by({name}, if(is_price, row_id, null)) AS {name}") for name in PRICE_VALUES),
         *(F.expr(f"max_by({name}, if(is_price, null, row_id)) AS {name}") for name in SENTIMENT_VALUES),

@@ -38,9 +38,9 @@ def stream_window_features(
     features = job.warehouse.table("window_features", FEATURE_SCHEMA, DAY_KEY, order=["date"])
 
     def repair(prices: DataFrame) -> None:
-        with days_to_update(features, current_prices(prices, ["close"]), ENOUGH_CLOSES) as days:
-            within_reach = F.bool_or("arrived").over(last_rows(LONG_AVERAGE_ROWS))
-            features.upsert(with_close_features(days.withColumn("due", within_reach)).where("due"))
+        days = days_to_update(features, current_prices(prices, ["close"]), ENOUGH_CLOSES)
+        within_reach = F.bool_or("arrived").over(last_rows(LONG_AVERAGE_ROWS))
+        features.upsert(with_close_features(days.withColumn("due", within_reach)).where("due"))
 
     job.run(job.read("daily_prices").select(*DAY_KEY, "row_id", "close"), repair)
     return features.current().drop("row_id")
@@ -55,7 +55,7 @@ def stream_indicator_state(
     state = job.warehouse.table("indicator_state", STATE_SCHEMA, ["symbol"])
 
     def advance(bars: DataFrame) -> None:
-        with refreshed_history(history, bars) as refreshed, cached(refreshed):
+        with cached(refreshed_history(history, bars)) as refreshed:
             history.upsert(refreshed.where("affected"))
             state.upsert(latest_per_key(refreshed, ["symbol"], "bars"))
 
