@@ -51,7 +51,9 @@ def descend(features: pd.DataFrame, actual: pd.Series, penalty: float) -> dict:
     momentum = 1 - 2 * np.sqrt(rate * penalty) / (1 + np.sqrt(rate * penalty))
     point = ahead = np.zeros(len(ridge))
     while True:
-        gradient = design.T @ (weights * ((1 + np.tanh(design @ ahead / 2)) / 2 - rose)) + ridge * ahead
+        gradient = design.T @ (
+            weights * ((1 + np.tanh(design @ ahead / 2)) / 2 - rose)
+        ) + ridge * ahead
         if np.abs(gradient).max() < 1e-9:
             break
         point, previous = ahead - rate * gradient, point

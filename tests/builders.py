@@ -35,7 +35,10 @@ def weekdays(first: str, count: int) -> list[date]:
 def arrow(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows, as tuples or as dictionaries that may leave columns out, under a DDL schema."""
     typed = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(typed.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(typed.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(named, typed)
 
 
@@ -56,8 +59,16 @@ def price_payload(
     fetch_id: int, symbol: str, fetched_at: str, values: Mapping[str, Any], **feeds: str | None
 ) -> dict[str, Any]:
     """A payload in which every field lists ``values`` by day, but for the feeds given as text."""
-    regular = {feed: json.dumps(dict.fromkeys(fields, values)) for feed, fields in FEED_FIELDS.items()}
-    return {"fetch_id": fetch_id, "symbol": symbol, "fetched_at": at(fetched_at), **regular, **feeds}
+    regular = {
+        feed: json.dumps(dict.fromkeys(fields, values)) for feed, fields in FEED_FIELDS.items()
+    }
+    return {
+        "fetch_id": fetch_id,
+        "symbol": symbol,
+        "fetched_at": at(fetched_at),
+        **regular,
+        **feeds,
+    }
 
 
 @contextmanager

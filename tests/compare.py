@@ -20,7 +20,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in INPUT_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(parts)).create_view(name)
     return connection
 
 
@@ -31,21 +32,23 @@ def expected(data_dir: str, name: str) -> pa.Table:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that small floating-point differences do not change."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_order)
+    columns = (column.to_pylist() for column in _arrow(result).columns)
+    return sorted(zip(*columns, strict=True), key=_order)
 
 
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Both results have the same columns, types and rows, in any order."""
-    left, right = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
-    assert [(field.name, field.type) for field in left.schema] == [
-        (field.name, field.type) for field in right.schema
-    ]
+    left, right = _arrow(actual), _arrow(wanted)
+    assert (left.schema.names, left.schema.types) == (right.schema.names, right.schema.types)
     assert left.num_rows == right.num_rows
     for got, want in zip(rows(left), rows(right), strict=True):
         assert got == want or _close(got, want), f"{left.column_names}\n{got}\n{want}"
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(got: Any, want: Any) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         return math.isclose(got, want, rel_tol=TOLERANCE, abs_tol=TOLERANCE)

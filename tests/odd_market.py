@@ -34,7 +34,22 @@ BROKEN_JSON = (
     '{"a": {}}}',
     "{'a': {}}",
 )
-SCORE_TEXTS = ("0.5", " -0.25 ", "1e-2", "+.5", "1.", "", None, "None", "nan", "inf", "1e999", "0,4", "1d", "0x1p-1")
+SCORE_TEXTS = (
+    "0.5",
+    " -0.25 ",
+    "1e-2",
+    "+.5",
+    "1.",
+    "",
+    None,
+    "None",
+    "nan",
+    "inf",
+    "1e999",
+    "0,4",
+    "1d",
+    "0x1p-1",
+)
 
 
 def write_odd_market(folder: Path) -> str:
@@ -77,7 +92,12 @@ def _prices(chance: random.Random) -> Rows:
             for _ in range(4 if symbol == "HOT" else chance.choice((1, 1, 1, 2))):
                 close = 20.1 if symbol == "FLAT" else max(0.0, close + chance.randint(-8, 8) / 8)
                 reach = 0 if symbol == "FLAT" else chance.choice((0, 0.5, 1, -0.25))
-                values = {"open": close, "high": close + reach, "low": close - reach, "close": close}
+                values = {
+                    "open": close,
+                    "high": close + reach,
+                    "low": close - reach,
+                    "close": close,
+                }
                 values |= {name: close + chance.randint(-2, 2) for name in INDICATORS}
                 values |= {name: chance.choice((-1.0, -0.0, 0.0, 2.0)) for name in INDICATORS[1:4]}
                 for name in ("rsi", "stochastic_k", "stochastic_d"):
@@ -87,13 +107,16 @@ def _prices(chance: random.Random) -> Rows:
                     "symbol": symbol,
                     "date": today,
                     "volume": _often(chance, chance.randint(0, 2**33), (None, -1, 0)),
-                    "loaded_at": at(f"{today}T00:00") + timedelta(_often(chance, 1, (40, 170), 0.01)),
+                    "loaded_at": at(f"{today}T00:00") + timedelta(
+                        _often(chance, 1, (40, 170), 0.01)
+                    ),
                     **{name: _often(chance, value, odd) for name, value in values.items()},
                 }
 
 
 def _ticker(chance: random.Random) -> str:
-    return chance.choice([*SYMBOLS, "UNLISTED"]) + _often(chance, ".US", ("", ".US.US", "xUS", ".US "), 0.3)
+    symbol = chance.choice([*SYMBOLS, "UNLISTED"])
+    return symbol + _often(chance, ".US", ("", ".US.US", "xUS", ".US "), 0.3)
 
 
 def _sentiment(chance: random.Random) -> Rows:
@@ -110,7 +133,9 @@ def _sentiment(chance: random.Random) -> Rows:
 
 def _macro(chance: random.Random) -> Rows:
     for month in ("2024-10-01", "2024-11-01", "2025-01-01", "2025-02-03") * 3:
-        values = {name: _often(chance, chance.randint(1, 99) / 4, rate=0.5) for name in MACRO_VALUES}
+        values = {
+            name: _often(chance, chance.randint(1, 99) / 4, rate=0.5) for name in MACRO_VALUES
+        }
         yield {"date": day(month), "loaded_at": at("2025-03-01T00:00"), **values}
 
 
@@ -121,7 +146,9 @@ def _scores(chance: random.Random) -> Rows:
         up = 0.5 if symbol == "FLAT" else _often(chance, chance.random(), crowded, 0.5)
         up = _often(chance, up, (*UNKNOWN, -0.1, 1.1))
         probs = [{"label": -1, "prob": 0.3}, {"label": 1, "prob": up}, {"label": 1, "prob": 0.9}]
-        run = at("2025-02-02T23:59:59") + timedelta(7 * chance.randint(0, 8), chance.choice((0, 0, 1)))
+        run = at("2025-02-02T23:59:59") + timedelta(
+            7 * chance.randint(0, 8), chance.choice((0, 0, 1))
+        )
         yield {
             "symbol": symbol,
             "date": day("2025-01-27") + timedelta(chance.randint(0, 45)),
@@ -143,7 +170,9 @@ def _models(chance: random.Random) -> Rows:
         yield {
             "symbol": symbol,
             "intercept": _often(chance, chance.gauss(0, 1), (math.nan, math.inf), 0.2),
-            "terms": [term(name) for name in chance.choices(features, k=chance.choice((0, 20, 40)))],
+            "terms": [
+                term(name) for name in chance.choices(features, k=chance.choice((0, 20, 40)))
+            ],
             "trained_at": at(f"{chance.choice(DAYS[-60::6])}T{chance.choice(('00:00', '23:59'))}"),
         }
 
@@ -159,12 +188,22 @@ def _price_payloads(chance: random.Random) -> Rows:
         listed: dict[str, Any] = {"latest": 1, "2025-02-30": 1, "2025-4-1": 1}
         for today in (last - timedelta(back) for back in range(8) if chance.random() < 0.95):
             millis = int(at(f"{today}T00:00").timestamp()) * 1000 + chance.choice((0, 86_399_999))
-            value = _often(chance, chance.randint(-40, 400) / 8, (None, "12.5", True, [1], 7, 1e30), 0.2)
+            value = _often(
+                chance, chance.randint(-40, 400) / 8, (None, "12.5", True, [1], 7, 1e30), 0.2
+            )
             listed[chance.choice((str(today), str(millis)))] = value
         return listed
 
-    texts = [*BROKEN_JSON, "[]", '[{"RSI": {}}]', '{"RSI": []}', " {} ", '{"Spare": {"2025-03-30": 1}}']
-    for damage in [*({chance.choice(FEEDS): text} for text in texts), {"rsi": "", "ema": "3"}, *[{}] * 30]:
+    texts = [
+        *BROKEN_JSON,
+        "[]",
+        '[{"RSI": {}}]',
+        '{"RSI": []}',
+        " {} ",
+        '{"Spare": {"2025-03-30": 1}}',
+    ]
+    damages = [{chance.choice(FEEDS): text} for text in texts] + [{"rsi": "", "ema": "3"}]
+    for damage in damages + [{}] * 30:
         fetched = day("2025-03-30") + timedelta(chance.randint(0, 3))
         instant = f"{fetched}T{chance.choice(('00:00', '23:59:59'))}"
         varied = {feed: price_payload(0, "", instant, cells(fetched))[feed] for feed in FEEDS}
@@ -175,9 +214,13 @@ def _sentiment_payloads(chance: random.Random) -> Rows:
     def record(fetched: date) -> str:
         today = fetched - timedelta(chance.choice((0, 0, 2, 3, 4)))
         fields = {
-            "date": _often(chance, f'"{today}"', ("null", '"2025-13-01"', "20250330", f'" {today}"'), 0.2),
+            "date": _often(
+                chance, f'"{today}"', ("null", '"2025-13-01"', "20250330", f'" {today}"'), 0.2
+            ),
             "count": chance.choice(("1", "2", "7", "-1", "3.0", '"3"', "null", "true", "1e2")),
-            "normalized": chance.choice(("0.5", "0.50", "-0", "4e-05", '"n/a"', "null", "[1]", "false")),
+            "normalized": chance.choice(
+                ("0.5", "0.50", "-0", "4e-05", '"n/a"', "null", "[1]", "false")
+            ),
             "note": json.dumps('said "normalized": 1, twice'),
         }
         present = [f'"{name}" :\n{text}' for name, text in fields.items() if chance.random() < 0.9]
@@ -189,11 +232,22 @@ def _sentiment_payloads(chance: random.Random) -> Rows:
         pairs = (f"{json.dumps(name)}: [{text}]" for name, text in zip(tickers, lists, strict=True))
         return f"{{{', '.join(pairs)}}}"
 
-    odd = (*BROKEN_JSON, "[]", " [1, {}] ", "[1,", "{}", '{"A": []}', '{"A": [null]}', '{"A": [{}, 1]}')
+    odd = (
+        *BROKEN_JSON,
+        "[]",
+        " [1, {}] ",
+        "[1,",
+        "{}",
+        '{"A": []}',
+        '{"A": [null]}',
+        '{"A": [{}, 1]}',
+    )
     for position in range(len(odd) + 40):
         fetched = day("2025-03-30") + timedelta(chance.randint(0, 2))
         yield {
-            "http_status": chance.choice((200, 200, 200, 399, 400)) if position >= len(odd) else 200,
+            "http_status": chance.choice(
+                (200, 200, 200, 399, 400)
+            ) if position >= len(odd) else 200,
             "payload": odd[position] if position < len(odd) else answer(fetched),
             "fetched_at": at(f"{fetched}T{chance.choice(('00:00', '23:59:59'))}"),
         }

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests.brute_force import area_under_roc, rank_distance
 from tests.builders import day, frame
 from tests.compare import assert_same, duck, expected, rows
 from tickerloom.defaults import EVAL_END, TRAIN_END, Fold
@@ -12,7 +13,6 @@ from tickerloom.plans.evaluation.metrics import approx_roc_auc
 from tickerloom.plans.quality.stores import approx_feed_coverage
 from tickerloom.plans.signals.market import approx_indicator_quantiles
 from tickerloom.schemas import METRICS
-from tests.brute_force import area_under_roc, rank_distance
 
 SCORED = "symbol string, date date, prob_up double, actual int"
 WORKED = [(0.9, 1), (0.8, 1), (0.7, -1), (0.6, 1), (0.6, -1), (0.2, -1)]
@@ -44,7 +44,8 @@ def test_hand_worked_threshold(spark):
 def test_exactly_tied_thresholds_go_to_the_highest(spark):
     # As doubles, 1 - 2/3 exceeds 1/3 - 0.
     alternating = [(0.9, 1), (0.8, -1), (0.7, 1), (0.6, -1), (0.5, 1), (0.4, -1)]
-    assert evaluation.best_threshold(evaluation.roc_points(scored(spark, alternating))).first().threshold == 0.9
+    points = evaluation.roc_points(scored(spark, alternating))
+    assert evaluation.best_threshold(points).first().threshold == 0.9
 
 
 def test_one_class_has_no_area_and_no_threshold(spark):
@@ -59,21 +60,24 @@ def test_overlapping_folds_each_count_a_day(spark):
     folds = [Fold(day("2025-02-01"), day("2025-02-03")), Fold(day("2025-02-02"), day("2025-02-09"))]
     folds.append(Fold(day("2025-02-03"), day("2025-02-09")))
     tested = evaluation.rolling_evaluation(scored(spark, WORKED), folds, 0.75)
-    assert rows(tested.select("train_end", "accuracy")) == [(fold.train_end, 5 / 6) for fold in folds[:2]]
+    assert rows(tested.select("train_end", "accuracy")) == [
+        (fold.train_end, 5 / 6) for fold in folds[:2]
+    ]
     with pytest.raises(ValueError, match="must end after"):
         Fold(day("2025-02-03"), day("2025-02-03"))
 
 
 def test_quantile_bins_have_interpolated_edges(spark):
     binned = calibration.quantile_bins(scored(spark, [(n / 20, 1) for n in range(1, 14)]))
-    assert [row.bin for row in binned.orderBy("prob_up").collect()] == [0, 0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 9, 9]
+    bins = [row.bin for row in binned.orderBy("prob_up").collect()]
+    assert bins == [0, 0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 9, 9]
 
 
 def test_slices_keep_order_and_split_crowded_scores(spark):
     log_odds = np.random.default_rng(1).normal(0, 8, 20_000)
     values = [0.0, 5e-324, 1.0, *(1 / (1 + np.exp(-log_odds))).tolist()]
     levels = frame(spark, "prob_up double", [(value,) for value in set(values)])
-    slices = levels.select("prob_up", ranking.probability_slice().alias("slice")).orderBy("prob_up").toPandas()
+    slices = levels.withColumn("slice", ranking.probability_slice()).orderBy("prob_up").toPandas()
     assert slices["slice"].is_monotonic_increasing
     assert slices["slice"].value_counts().max() < 20
 
@@ -84,7 +88,8 @@ def test_the_estimated_area_holds_its_bound_when_scores_tie_or_crowd(spark, spre
     actual = chance.choice([1, -1], 60_000)
     up = 1 / (1 + np.exp(-spread * (chance.normal(size=len(actual)) + actual / 2)))
     up[::3] = 0.5
-    estimate = evaluation.estimate_roc_auc(scored(spark, zip(up.tolist(), actual.tolist(), strict=True)), ["symbol"]).first()
+    scores = scored(spark, zip(up.tolist(), actual.tolist(), strict=True))
+    estimate = evaluation.estimate_roc_auc(scores, ["symbol"]).first()
     assert estimate.n_up == (actual == 1).sum()
     assert estimate.roc_auc == pytest.approx(area_under_roc(actual, up), abs=0.002)
 
@@ -95,7 +100,8 @@ def test_estimated_areas_per_run(spark, data_dir):
     assert len(estimates) == runs.ngroups
     for estimate in estimates:
         run = runs.get_group(estimate.run_date)
-        assert (estimate.n_up, estimate.n_down) == ((run.actual == 1).sum(), (run.actual == -1).sum())
+        assert estimate.n_up == (run.actual == 1).sum()
+        assert estimate.n_down == (run.actual == -1).sum()
         assert estimate.roc_auc == pytest.approx(area_under_roc(run.actual, run.prob_up), abs=0.002)
 
 
@@ -112,7 +118,9 @@ def test_estimated_deciles(spark, data_dir):
 
 def test_estimated_daily_quantiles(spark, data_dir):
     inputs = expected(data_dir, "model_input_values").to_pandas().dropna()
-    measured = inputs[inputs.feature.isin(["volume", "rsi", "band_position", "relative_volatility"])]
+    measured = inputs[
+        inputs.feature.isin(["volume", "rsi", "band_position", "relative_volatility"])
+    ]
     groups = dict(iter(measured.groupby(["date", "feature"]).value))
     quantiles = approx_indicator_quantiles(spark, data_dir).collect()
     assert len(quantiles) == len(groups)
@@ -133,7 +141,8 @@ def test_estimated_coverage(spark, data_dir):
         GROUP BY ALL
         """
     )
-    for got, want in zip(rows(approx_feed_coverage(spark, data_dir)), rows(exact.to_arrow_table()), strict=True):
+    estimated = rows(approx_feed_coverage(spark, data_dir))
+    for got, want in zip(estimated, rows(exact.to_arrow_table()), strict=True):
         assert got[:3] == want[:3]
         assert got[3:] == pytest.approx(want[3:], rel=0.05, abs=2)
 
@@ -155,9 +164,8 @@ def test_recalibration_keeps_order_and_beats_both_baselines(spark, data_dir):
 
     learnt = result[(result.date > TRAIN_END) & (result.date <= EVAL_END)]
     rose = (learnt.actual == 1).astype(float)
-    errors = [
-        ((guess - rose) ** 2).mean()
-        for guess in (learnt.calibrated_prob, learnt.prob_up, rose.groupby(learnt.symbol).transform("mean"))
-    ]
+    own_share = rose.groupby(learnt.symbol).transform("mean")
+    guesses = (learnt.calibrated_prob, learnt.prob_up, own_share)
+    errors = [((guess - rose) ** 2).mean() for guess in guesses]
     assert learnt.calibrated_prob.mean() == pytest.approx(rose.mean())
     assert errors[0] < min(errors[1:])

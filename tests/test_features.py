@@ -5,7 +5,11 @@ import pytest
 from tests.builders import at, day, land, weekdays
 from tests.compare import rows
 from tickerloom.plans.features.model_inputs import build_model_features, label_leak_audit
-from tickerloom.plans.features.panel import macro_asof_join, merge_market_panel, sentiment_to_next_bar
+from tickerloom.plans.features.panel import (
+    macro_asof_join,
+    merge_market_panel,
+    sentiment_to_next_bar,
+)
 
 LOADED = at("2025-02-10")
 DAYS = weekdays("2025-01-28", 5)
@@ -17,7 +21,11 @@ def week_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("week")
     closes = zip(DAYS, (10.0, 11.0, 12.0, 12.0, 9.0), strict=True)
     prices = [{"symbol": "A", "date": today, "close": close} for today, close in closes]
-    land(folder, "daily_prices", [{"row_id": n, "loaded_at": LOADED, **row} for n, row in enumerate(prices)])
+    land(
+        folder,
+        "daily_prices",
+        [{"row_id": n, "loaded_at": LOADED, **row} for n, row in enumerate(prices)],
+    )
     news = [(DAYS[1], 9, "0.9"), (DAYS[1], 2, "0.5"), (DAYS[2], 1, ""), (DAYS[3], None, "None")]
     news += [(SATURDAY, 3, "1"), (DAYS[4], 1, "-0.25")]
     land(folder, "news_sentiment", [(n, "A.US", *row, LOADED) for n, row in enumerate(news)])
@@ -40,7 +48,8 @@ def test_hand_worked_features(spark, week_dir):
 
 
 def test_macro_values_reach_only_their_own_date_unless_carried(spark, week_dir):
-    exact, carried = by_date(merge_market_panel(spark, week_dir)), by_date(macro_asof_join(spark, week_dir))
+    exact = by_date(merge_market_panel(spark, week_dir))
+    carried = by_date(macro_asof_join(spark, week_dir))
     assert exact["consumer_price_index"] == [None, 300, None, None, None]
     assert carried["consumer_price_index"] == [None, 300, 300, 300, 301]
     assert carried["unemployment_rate"] == [None, None, None, None, 4]

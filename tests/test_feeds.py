@@ -38,8 +38,11 @@ def test_the_latest_fetch_supplies_the_whole_bar(spark):
 
 
 def test_bad_feeds_are_named_in_order(spark):
-    payload = price_payload(1, "A", FETCHED, {}, ema='{"EMA": null}', price=None, macd="{}", atr="[]")
-    assert price_feed.decode_feeds(price_payloads(spark, payload)).first().bad_feeds == "price,atr,ema"
+    payload = price_payload(
+        1, "A", FETCHED, {}, ema='{"EMA": null}', price=None, macd="{}", atr="[]"
+    )
+    decoded = price_feed.decode_feeds(price_payloads(spark, payload))
+    assert decoded.first().bad_feeds == "price,atr,ema"
 
 
 def test_decades_of_history_are_decoded_whole(spark):
@@ -53,7 +56,9 @@ def test_scores_keep_their_spelling_and_absence_differs_from_null(spark):
     fields = ['"count": 4, "normalized": 0.50', '"count": 3.0, "normalized": 4e-05', '"desk": 1']
     fields += ['"count": null, "normalized": null', '"count": "3", "normalized": true']
     records = [f'{{"date": "2025-01-0{number + 1}", {text}}}' for number, text in enumerate(fields)]
-    parsed = sentiment_feed.parse_sentiment_payload(answers(spark, f'{{"A.US": [{",".join(records)}]}}'))
+    parsed = sentiment_feed.parse_sentiment_payload(
+        answers(spark, f'{{"A.US": [{",".join(records)}]}}')
+    )
     assert [row[1:] for row in rows(parsed.select("date", "news_count", "sentiment_score"))] == [
         (4, "0.50"),
         (None, "4e-05"),
@@ -91,7 +96,11 @@ def test_answer_statuses(spark):
 def test_the_latest_macro_entry_counts_even_without_a_value(spark):
     entries = [("2025-01-01", "300.5"), ("2025-02-01", "."), ("2025-02-01", "7"), ("bad", "1")]
     body = json.dumps({"data": [{"date": listed, "value": value} for listed, value in entries]})
-    listed = [(1, "CPI", body, at(FETCHED)), (2, "OTHER", body, at(FETCHED)), (3, "CPI", "{}", at(FETCHED))]
+    listed = [
+        (1, "CPI", body, at(FETCHED)),
+        (2, "OTHER", body, at(FETCHED)),
+        (3, "CPI", "{}", at(FETCHED)),
+    ]
     decoded = macro_feed.decode_series(frame(spark, INPUT_SCHEMAS["macro_payloads"], listed))
     assert rows(decoded.select("fetch_id", "status")) == [(1, "ok"), (3, "invalid")]
     latest = macro_feed.latest_observation(decoded).select("fetch_id", "date", "value")

@@ -56,14 +56,20 @@ def test_feed_keys_name_utc_days(check):
 
 
 def test_dates_ignore_the_session_time_zone(check):
-    cases = [(at("2025-03-30T00:00"), day("2025-03-30")), (at("1969-12-31T23:59"), day("1969-12-31"))]
+    cases = [
+        (at("2025-03-30T00:00"), day("2025-03-30")),
+        (at("1969-12-31T23:59"), day("1969-12-31")),
+    ]
     check(dates.utc_date, ["timestamp"], cases)
     check(dates.iso_date, ["date"], [(day("2025-03-02"), "2025-03-02")])
 
 
 def test_next_week_runs_from_monday_to_friday(check):
     sunday, monday = day("2025-03-02"), day("2025-03-03")
-    cases = [(sunday, [monday, day("2025-03-07")]), (monday, [day("2025-03-10"), day("2025-03-14")])]
+    cases = [
+        (sunday, [monday, day("2025-03-07")]),
+        (monday, [day("2025-03-10"), day("2025-03-14")]),
+    ]
     check(lambda today: F.array(*dates.next_week_bounds(today)), ["date"], cases)
 
 
@@ -112,7 +118,9 @@ def test_tolerance_treats_noise_as_equality(check):
 
 def test_a_flat_day_counts_as_up(check):
     check(signals.price_direction, ["double"] * 2, [(5.0, 5.0, 1), (4.0, 5.0, -1), (5.0, None, -1)])
-    check(signals.later_direction, ["double"] * 2, [(5.0, 5.0, 1), (5.0, 4.0, -1), (5.0, None, None)])
+    check(
+        signals.later_direction, ["double"] * 2, [(5.0, 5.0, 1), (5.0, 4.0, -1), (5.0, None, None)]
+    )
 
 
 def test_the_first_entry_for_a_rise_gives_its_probability(check):

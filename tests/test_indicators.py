@@ -1,11 +1,10 @@
 """Indicators on hand-worked cases, and their incremental update."""
 
-import pyarrow.compute as pc
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-import numpy as np
 
 from tests.builders import at, day, frame, land, stopped_while_writing, weekdays
 from tests.compare import assert_same, expected
@@ -57,21 +56,29 @@ def test_a_price_that_never_moves(spark):
 def test_a_recurrence_can_carry_on_from_any_bar(closes, known):
     close = np.array(closes)
     prices = {"high": close + 1, "low": close - 1, "close": close}
-    steps = {recurrences.ema: (5,), recurrences.rsi: (4,), recurrences.atr: (4,), recurrences.macd: (3, 6, 4)}
+    steps = {
+        recurrences.ema: (5,),
+        recurrences.rsi: (4,),
+        recurrences.atr: (4,),
+        recurrences.macd: (3, 6, 4),
+    }
     for step, spans in steps.items():
         whole = step(prices, *spans)
-        head = {name: np.where(np.arange(len(close)) < known, whole[name], np.nan) for name in whole}
+        head = {
+            name: np.where(np.arange(len(close)) < known, whole[name], np.nan) for name in whole
+        }
         for name, values in step(prices | head, *spans).items():
             np.testing.assert_array_equal(values, whole[name])
 
 
-def test_later_bars_and_other_symbols_change_nothing(spark, small_dir, tmp_path):
-    stored = pq.read_table(f"{small_dir}/price_bars.parquet")
-    symbol = pc.mode(stored["symbol"].combine_chunks().dictionary_encode().indices)[0]["mode"]
-    symbol, cut = stored["symbol"].unique()[symbol.as_py()].as_py(), day("2025-01-15")
-    alone = land(tmp_path, "price_bars", stored.filter((pc.field("symbol") == symbol) & (pc.field("date") <= cut)))
-    whole = price_table_from_bars(spark, small_dir)
-    assert_same(price_table_from_bars(spark, alone), whole.where((whole.symbol == symbol) & (whole.date <= cut)))
+def test_later_bars_and_other_symbols_change_nothing(spark, odd_dir, tmp_path):
+    cut = day("2025-01-31")
+    early = [("symbol", "=", "HOT"), ("date", "<=", cut)]
+    own_bars = pq.read_table(f"{odd_dir}/price_bars.parquet", filters=early)
+    alone = price_table_from_bars(spark, land(tmp_path, "price_bars", own_bars))
+    whole = price_table_from_bars(spark, odd_dir)
+    assert not alone.isEmpty()
+    assert_same(alone, whole.where(f"symbol = 'HOT' AND date <= '{cut}'"))
 
 
 @pytest.fixture
@@ -83,7 +90,9 @@ def corrected_dir(spark, tmp_path):
         return (row_id, symbol, days[number], 50.0, 60.0, 40.0, close, 100, at(loaded))
 
     symbols = ("NEW_DAY", "OLD_FIX", "VOIDED", "UNTOUCHED")
-    history = [bar(n, name, n, 45.0 + n * 7 % 11, "2025-02-28") for name in symbols for n in range(325)]
+    history = [
+        bar(n, name, n, 45.0 + n * 7 % 11, "2025-02-28") for name in symbols for n in range(325)
+    ]
     update = [
         bar(1001, "NEW_DAY", 325, 51.0, "2025-03-01"),
         bar(1002, "OLD_FIX", 60, 41.0, "2025-03-01"),
@@ -96,7 +105,11 @@ def test_an_update_rewrites_only_what_it_affects(spark, corrected_dir, out_dir):
     result = incremental_indicator_update(spark, corrected_dir, out_dir)
     assert_same(result, expected(corrected_dir, "incremental_indicator_update"))
     rewritten = indicator_history(Warehouse(spark, out_dir)).versions().where("batch > 0")
-    assert dict(rewritten.groupBy("symbol").count().collect()) == {"NEW_DAY": 1, "OLD_FIX": 265, "VOIDED": 5}
+    assert dict(rewritten.groupBy("symbol").count().collect()) == {
+        "NEW_DAY": 1,
+        "OLD_FIX": 265,
+        "VOIDED": 5,
+    }
 
 
 def test_an_update_can_be_stopped_and_applied_twice(spark, corrected_dir, out_dir):

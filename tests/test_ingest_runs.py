@@ -7,16 +7,20 @@ import pytest
 
 from tests.builders import at, day, land, price_payload, stopped_while_writing
 from tests.compare import assert_same, expected, rows
+from tickerloom.operators.versions import current_sentiment
 from tickerloom.plans.features.panel import merge_market_panel
 from tickerloom.plans.ingest.daily_run import daily_ingest_run
 from tickerloom.plans.ingest.layout import compact_price_store, union_symbol_tables
 from tickerloom.plans.ingest.macro import monthly_macro_ingest
-from tickerloom.plans.ingest.prices import daily_price_ingest, price_corrections_upsert, price_history_backfill
+from tickerloom.plans.ingest.prices import (
+    daily_price_ingest,
+    price_corrections_upsert,
+    price_history_backfill,
+)
 from tickerloom.plans.ingest.sentiment import daily_sentiment_ingest, sentiment_history_upsert
 from tickerloom.plans.inputs import read_features
 from tickerloom.plans.quality.payloads import validate_price_payloads, validate_sentiment_payloads
 from tickerloom.plans.quality.prices import quarantine_bad_bars
-from tickerloom.operators.versions import current_sentiment
 from tickerloom.sources.quarantine import quarantine
 from tickerloom.sources.symbol_tables import LOADER_NAMES
 from tickerloom.sources.warehouse import STORE_KEYS, Warehouse, scan_table
@@ -33,7 +37,9 @@ def test_single_runs_and_repeats_add_up_to_one_catch_up(spark, odd_dir, out_dir,
     second = FIRST_RUN + timedelta(1)
     assert job(spark, odd_dir, out_dir, second, second).select("date").distinct().count() == 1
     job(spark, odd_dir, out_dir, last_run_date=second)
-    assert_same(job(spark, odd_dir, out_dir, first_run_date=second), expected(odd_dir, job.__name__))
+    assert_same(
+        job(spark, odd_dir, out_dir, first_run_date=second), expected(odd_dir, job.__name__)
+    )
 
 
 def test_a_day_without_payloads(spark, odd_dir, out_dir):
@@ -54,7 +60,9 @@ def test_a_day_without_payloads(spark, odd_dir, out_dir):
         (sentiment_history_upsert, "news_sentiment", 1),
     ],
 )
-def test_a_stopped_load_completes_and_a_repeated_one_writes_nothing(spark, odd_dir, out_dir, job, store, writes_before):
+def test_a_stopped_load_completes_and_a_repeated_one_writes_nothing(
+    spark, odd_dir, out_dir, job, store, writes_before
+):
     source = stored_files(odd_dir)
     with stopped_while_writing(store, after=writes_before):
         job(spark, odd_dir, out_dir)
@@ -74,36 +82,74 @@ def test_the_daily_run_resumes_to_the_same_stores_and_ledger(spark, odd_dir, tmp
     assert_same(daily_ingest_run(spark, odd_dir, broken), wanted)
     for name in STORE_KEYS:
         assert_same(scan_table(spark, broken, name), scan_table(spark, unbroken, name))
-    assert merge_market_panel(spark, broken).count() == expected(odd_dir, "daily_price_ingest").num_rows
+    panel = merge_market_panel(spark, broken)
+    assert panel.count() == expected(odd_dir, "daily_price_ingest").num_rows
 
 
 def test_macro_waits_for_the_other_loads_of_its_day(spark, tmp_path, out_dir):
     first = "2025-04-01T08:00"
     land(tmp_path, "price_payloads", [price_payload(1, "A", first, {"2025-03-31": 1})])
     land(tmp_path, "sentiment_payloads", [])
-    data_dir = land(tmp_path, "macro_payloads", [(1, "CPI", '{"data": [{"date": "2025-02-01"}]}', at(first))])
+    data_dir = land(
+        tmp_path, "macro_payloads", [(1, "CPI", '{"data": [{"date": "2025-02-01"}]}', at(first))]
+    )
     with stopped_while_writing("daily_prices"):
         daily_ingest_run(spark, data_dir, out_dir)
     assert not Warehouse(spark, out_dir).store("macro_indicators").exists()
-    assert rows(daily_ingest_run(spark, data_dir, out_dir).select("feed", "rows_added")) == [("macro", 1), ("prices", 1)]
+    ledger = daily_ingest_run(spark, data_dir, out_dir)
+    assert rows(ledger.select("feed", "rows_added")) == [("macro", 1), ("prices", 1)]
+
+
+def test_a_payload_that_lands_after_its_run_is_still_loaded(spark, tmp_path, out_dir):
+    land(tmp_path, "sentiment_payloads", [])
+    data_dir = land(tmp_path, "macro_payloads", [])
+    for fetch_id, symbol in enumerate("AB"):
+        payload = price_payload(fetch_id, symbol, "2025-04-02T08:00", {"2025-04-01": 1})
+        land(tmp_path, "price_payloads", [payload])
+        ledger = daily_ingest_run(spark, data_dir, out_dir)
+    assert rows(ledger) == [("prices", day("2025-04-02"), 2, 2)]
+
+
+def test_macro_values_stored_as_plain_parquet_are_not_loaded_again(spark, tmp_path):
+    month, fetched = day("2025-02-01"), at("2025-04-01")
+    body = '{"data": [{"date": "2025-02-01", "value": "7"}]}'
+    land(tmp_path, "macro_indicators", [(1, month, 300.0, None, None, fetched)])
+    answers = [(2, "CPI", body, fetched), (3, "UNEMPLOYMENT", body, fetched)]
+    root = land(tmp_path, "macro_payloads", answers)
+    assert rows(monthly_macro_ingest(spark, root, root)) == [(month, 300, 7, None)]
+    assert scan_table(spark, root, "macro_indicators").count() == 2
 
 
 def test_a_fetched_record_outranks_other_spellings_even_if_unchanged(spark, tmp_path, out_dir):
     today, loaded = day("2025-03-28"), at("2025-03-30")
-    land(tmp_path, "news_sentiment", [(900, "A.US", today, 1, "0.5", loaded), (901, "A", today, 2, "-1", loaded)])
+    land(
+        tmp_path,
+        "news_sentiment",
+        [(900, "A.US", today, 1, "0.5", loaded), (901, "A", today, 2, "-1", loaded)],
+    )
     body = '{"A.US": [{"date": "2025-03-28", "count": 1, "normalized": 0.5}]}'
-    merged = sentiment_history_upsert(spark, land(tmp_path, "sentiment_payloads", [(5, 200, body, loaded)]), out_dir)
+    merged = sentiment_history_upsert(
+        spark, land(tmp_path, "sentiment_payloads", [(5, 200, body, loaded)]), out_dir
+    )
     assert {row.action for row in merged.collect()} == {"unchanged"}
-    assert rows(current_sentiment(scan_table(spark, out_dir, "news_sentiment"))) == [("A", today, 0.5, 1)]
+    assert rows(
+        current_sentiment(scan_table(spark, out_dir, "news_sentiment"))
+    ) == [("A", today, 0.5, 1)]
 
 
 @pytest.mark.parametrize(
     ("job", "landing", "reason"),
-    [(validate_price_payloads, "price_payloads", "bad_feeds"), (validate_sentiment_payloads, "sentiment_payloads", "status")],
+    [
+        (validate_price_payloads, "price_payloads", "bad_feeds"),
+        (validate_sentiment_payloads, "sentiment_payloads", "status"),
+    ],
 )
-def test_rejected_payloads_are_set_aside_unchanged_and_once(spark, odd_dir, out_dir, job, landing, reason):
+def test_rejected_payloads_are_set_aside_unchanged_and_once(
+    spark, odd_dir, out_dir, job, landing, reason
+):
     job(spark, odd_dir, out_dir)
-    failed = job(spark, odd_dir, out_dir).where("status IN ('invalid', 'http_error')").select("fetch_id", reason)
+    report = job(spark, odd_dir, out_dir)
+    failed = report.where("status IN ('invalid', 'http_error')").select("fetch_id", reason)
     wanted = scan_table(spark, odd_dir, landing).distinct().join(failed, "fetch_id")
     assert_same(quarantine(Warehouse(spark, out_dir), landing).read(), wanted)
 
@@ -125,4 +171,8 @@ def test_compaction_in_place_orders_histories_and_changes_no_feature(spark, odd_
 
 def test_symbol_tables_use_the_loaders_names(spark, odd_dir, out_dir):
     union_symbol_tables(spark, odd_dir, out_dir)
-    assert spark.read.parquet(f"{out_dir}/symbol_tables/table=prices_A.B").columns == ["date", *LOADER_NAMES]
+    own_table = spark.read.parquet(f"{out_dir}/symbol_tables/table=prices_A.B")
+    assert own_table.columns == [
+        "date",
+        *LOADER_NAMES,
+    ]

@@ -14,7 +14,12 @@ from tests.compare import assert_same, expected
 from tickerloom.defaults import EVAL_END, FOLD_THRESHOLD, PENALTY, TRAIN_END, WEEKLY_FOLDS
 from tickerloom.operators import logistic, training
 from tickerloom.plans.inputs import read_features
-from tickerloom.plans.models.experiments import INPUT_SETS, feed_ablation, penalty_search, walk_forward_refit
+from tickerloom.plans.models.experiments import (
+    INPUT_SETS,
+    feed_ablation,
+    penalty_search,
+    walk_forward_refit,
+)
 from tickerloom.plans.models.training import (
     evaluate_direction_models,
     fit_models,
@@ -38,7 +43,8 @@ def features(data_dir):
     """Feature rows from DuckDB, with macro values, the next day's label and its split."""
     keys = ["symbol", "date"]
     days = expected(data_dir, "build_model_features").to_pandas().sort_values(keys)
-    days = days.merge(expected(data_dir, "forward_direction_labels").to_pandas()[[*keys, "next_day_direction"]])
+    labels = expected(data_dir, "forward_direction_labels").to_pandas()
+    days = days.merge(labels[[*keys, "next_day_direction"]])
     days = days.merge(expected(data_dir, "macro_asof_join").to_pandas()[[*keys, *MACRO_VALUES]])
     next_date = days.groupby("symbol").date.shift(-1, fill_value=day("2999-01-01"))
     return days.assign(trains=days.next_day_direction.notna() & (next_date <= TRAIN_END))
@@ -53,9 +59,13 @@ def test_the_solver_agrees_with_mllib(spark):
     inputs = chance.normal(size=(300, 4))
     is_up = inputs[:, 0] - inputs[:, 1] + chance.normal(size=300) > 0.8
     fit = logistic.fit(inputs, is_up, PENALTY)
-    rows = pd.DataFrame({"inputs": fit.scaling.design(inputs)[:, 1:].tolist(), "label": is_up * 1.0})
+    rows = pd.DataFrame(
+        {"inputs": fit.scaling.design(inputs)[:, 1:].tolist(), "label": is_up * 1.0}
+    )
     rows["weight"] = np.where(is_up, 1 / is_up.sum(), 1 / (~is_up).sum())
-    mllib = LogisticRegression(regParam=PENALTY, standardization=False, weightCol="weight", tol=1e-12)
+    mllib = LogisticRegression(
+        regParam=PENALTY, standardization=False, weightCol="weight", tol=1e-12
+    )
     model = mllib.fit(spark.createDataFrame(rows).withColumn("features", array_to_vector("inputs")))
     assert fit.coefficients == pytest.approx([model.intercept, *model.coefficients], abs=1e-5)
 
@@ -81,8 +91,10 @@ def test_each_symbol_gets_the_optimal_model(spark, data_dir, features):
             assert (np.where(up >= 0.5, 1, -1) == days[LABEL]).all()
         else:
             assert model.status == "trained" and all(term.scale > 0 for term in model.terms)
-            assert up == pytest.approx(probabilities(descend(days[INPUTS], days[LABEL], PENALTY), days), abs=1e-5)
-            assert math.log(2) >= model.train_log_loss == pytest.approx(balanced_loss(days[LABEL], up))
+            best = descend(days[INPUTS], days[LABEL], PENALTY)
+            assert up == pytest.approx(probabilities(best, days), abs=1e-5)
+            assert model.train_log_loss == pytest.approx(balanced_loss(days[LABEL], up))
+            assert model.train_log_loss <= math.log(2)
 
 
 def test_later_rows_and_other_symbols_do_not_affect_a_model(spark, tiny_dir):
@@ -98,8 +110,10 @@ def test_a_penalty_is_required(spark, tiny_dir):
 
 
 def test_evaluation_agrees_with_the_stored_models(spark, data_dir, features, out_dir):
-    report = evaluate_direction_models(spark, data_dir, out_dir, now=at("2025-03-30")).toArrow().to_pylist()
-    models = {row.symbol: row for row in Warehouse(spark, out_dir).table("direction_models").read().collect()}
+    evaluated = evaluate_direction_models(spark, data_dir, out_dir, now=at("2025-03-30"))
+    report = evaluated.toArrow().to_pylist()
+    stored = Warehouse(spark, out_dir).table("direction_models").read()
+    models = {row.symbol: row for row in stored.collect()}
     holdout = between(features[features.symbol.isin(models)], TRAIN_END, EVAL_END).groupby("symbol")
     assert len({row["model_id"] for row in report}) == len(report) == holdout.ngroups
     for row in report:
@@ -114,14 +128,22 @@ def test_evaluation_agrees_with_the_stored_models(spark, data_dir, features, out
 def test_models_do_well_on_days_they_never_saw(spark, small_dir):
     assert train_direction_models(spark, small_dir).toPandas().train_log_loss.median() < 0.4
     assert evaluate_direction_models(spark, small_dir).toPandas().roc_auc.median() > 0.8
-    assert walk_forward_refit(spark, small_dir).where("n_train >= 100").toPandas().accuracy.mean() > 0.75
+    refits = walk_forward_refit(spark, small_dir).where("n_train >= 100")
+    assert refits.toPandas().accuracy.mean() > 0.75
+
+
+def test_next_day_models_fit_their_training_days(spark, small_dir):
+    days = train_next_day_models(spark, small_dir).where("is_training_data").toPandas()
+    areas = [area_under_roc(own.next_direction, own.prob_up) for _, own in days.groupby("symbol")]
+    assert np.median(areas) > 0.6
 
 
 def test_each_fold_is_tested_by_a_model_of_its_own_past(spark, data_dir, features):
     wanted = {}
     for symbol, days in features.groupby("symbol"):
         for fold in WEEKLY_FOLDS:
-            train, test = days[days.date <= fold.train_end], between(days, fold.train_end, fold.test_end)
+            train = days[days.date <= fold.train_end]
+            test = between(days, fold.train_end, fold.test_end)
             if train[LABEL].nunique() == 2 and len(test):
                 up = probabilities(descend(train[INPUTS], train[LABEL], PENALTY), test)
                 accuracy = (np.where(up >= FOLD_THRESHOLD, 1, -1) == test[LABEL]).mean()
@@ -138,7 +160,9 @@ def test_penalty_search_finds_each_optimum_and_marks_the_best(spark, data_dir, f
         if train[LABEL].nunique() < 2 or holdout.empty:
             continue
         compared += 1
-        tried = results.get_group(symbol).sort_values(["holdout_log_loss", "penalty"], ascending=[True, False])
+        tried = results.get_group(symbol).sort_values(
+            ["holdout_log_loss", "penalty"], ascending=[True, False]
+        )
         assert tried.is_best.tolist() == [True, False, False, False]
         for row in tried.itertuples():
             model = descend(train[INPUTS], train[LABEL], row.penalty)
@@ -165,21 +189,27 @@ def test_next_day_models_learn_only_from_what_was_known(spark, data_dir, feature
 def test_the_pooled_model_is_the_optimum(spark, data_dir, features):
     train = features[features.date <= TRAIN_END]
     best = descend(train[INPUTS], train[LABEL], PENALTY)
-    wanted = {term["feature"]: (term["mean"], term["scale"], term["weight"]) for term in best["terms"]}
+    wanted = {
+        term["feature"]: (term["mean"], term["scale"], term["weight"]) for term in best["terms"]
+    }
     got = {row.feature: row[1:] for row in pooled_direction_model(spark, data_dir).collect()}
     assert got.pop("intercept") == (None, None, pytest.approx(best["intercept"], abs=1e-5))
     assert got == {name: pytest.approx(parts, rel=1e-9, abs=1e-5) for name, parts in wanted.items()}
 
 
 def test_the_pooled_model_on_constant_inputs_and_on_one_class(spark, tmp_path):
-    def prices(name, closes):
-        days = enumerate(zip(weekdays("2025-01-06", len(closes)), closes, strict=True))
-        listed = [{"row_id": n, "symbol": "A", "date": today, "close": close, "rsi": 50.0} for n, (today, close) in days]
-        return land(tmp_path / name, "news_sentiment", []) and land(tmp_path / name, "daily_prices", listed)
-
-    terms = {row.feature: row[1:] for row in pooled_direction_model(spark, prices("mixed", [3.0, 4.0, 2.0])).collect()}
+    def terms_for(name, closes):
+        prices = [
+            {"row_id": 1, "symbol": "A", "date": today, "close": close, "rsi": 50.0}
+            for today, close in zip(weekdays("2025-01-06", len(closes)), closes, strict=True)
+        ]
+        land(tmp_path / name, "news_sentiment", [])
+        model = pooled_direction_model(spark, land(tmp_path / name, "daily_prices", prices))
+        return {row.feature: row[1:] for row in model.collect()}
+
+    terms = terms_for("mixed", [3.0, 4.0, 2.0])
     assert len(terms) == 32 and terms["rsi"] == (50, 0, 0) and terms["atr"] == (None, None, 0)
-    assert pooled_direction_model(spark, prices("falling", [3.0, 2.0, 1.0])).isEmpty()
+    assert terms_for("falling", [3.0, 2.0, 1.0]) == {}
 
 
 def test_feed_ablation_fits_and_tests_each_set_of_inputs(spark, data_dir, features):

@@ -20,9 +20,14 @@ def test_names_with_dots_and_spaces(spark):
 
 
 def test_date_and_symbol_filters(spark):
-    df = frame(spark, "symbol string, date date", [(name, today) for name in "Aa" for today in JANUARY])
+    df = frame(
+        spark, "symbol string, date date", [(name, today) for name in "Aa" for today in JANUARY]
+    )
     period = row_operators.filter_period(df, JANUARY[1], JANUARY[3])
-    assert rows(row_operators.filter_symbols(period, ["A"])) == [("A", JANUARY[2]), ("A", JANUARY[3])]
+    assert rows(row_operators.filter_symbols(period, ["A"])) == [
+        ("A", JANUARY[2]),
+        ("A", JANUARY[3]),
+    ]
     yesterday = row_operators.filter_run_date(df, JANUARY[5], lag_days=1)
     assert {row.date for row in yesterday.collect()} == {JANUARY[4]}
 
@@ -47,15 +52,26 @@ def test_salting_splits_only_busy_symbols_and_changes_no_join(spark, monkeypatch
 
 def test_an_offer_counts_from_its_day_until_a_higher_one_is_known(spark):
     days = frame(spark, "symbol string, date date", [("A", today) for today in JANUARY[:5]])
-    offers = [("A", JANUARY[1], 5), ("A", JANUARY[1], 4), ("A", JANUARY[2], 3), ("A", JANUARY[4], 6)]
-    offers = frame(spark, "symbol string, known_from date, version int", [*offers, ("B", JANUARY[0], 9)])
+    offers = [
+        ("A", JANUARY[1], 5),
+        ("A", JANUARY[1], 4),
+        ("A", JANUARY[2], 3),
+        ("A", JANUARY[4], 6),
+    ]
+    offers = frame(
+        spark, "symbol string, known_from date, version int", [*offers, ("B", JANUARY[0], 9)]
+    )
     joined = joins.asof_join(days, offers, "symbol", ["version"]).orderBy("date")
     assert [row.version for row in joined.collect()] == [None, 5, 5, 5, 6]
 
 
 def test_short_histories_vote_whole_and_a_tie_is_down(spark):
     votes = {"TIED": [1, -1] * 3, "SHORT": [1], "LONG": [-1] * 6 + [1] * 4}
-    listed = [(name, today, vote) for name in votes for today, vote in zip(JANUARY, votes[name], strict=False)]
+    listed = [
+        (name, today, vote)
+        for name in votes
+        for today, vote in zip(JANUARY, votes[name], strict=False)
+    ]
     predictions = frame(spark, "symbol string, date date, predicted_price_direction int", listed)
     calls = weekly_vote(latest_rows(predictions, 7)).select("symbol", "votes", "direction_label")
     assert rows(calls) == [("LONG", 7, "up"), ("SHORT", 1, "up"), ("TIED", 6, "down")]

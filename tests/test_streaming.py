@@ -19,7 +19,11 @@ STREAMS = {
     "stream_sentiment_ingest": (["sentiment_payloads"], [], "news_sentiment"),
     "stream_macro_ingest": (["macro_payloads"], [], "macro_vintages"),
     "stream_market_panel": (["daily_prices", "news_sentiment"], ["macro_indicators"], "live_panel"),
-    "stream_live_predictions": (["daily_prices", "news_sentiment"], ["direction_models"], "live_predictions"),
+    "stream_live_predictions": (
+        ["daily_prices", "news_sentiment"],
+        ["direction_models"],
+        "live_predictions",
+    ),
     "stream_window_features": (["daily_prices"], ["news_sentiment"], "window_features"),
     "stream_indicator_state": (["price_bars"], [], "indicator_state"),
     "stream_weekly_accuracy": (["direction_scores"], [], "weekly_accuracy"),
@@ -49,7 +53,8 @@ def test_order_batches_repeats_and_a_stop_change_nothing(spark, odd_dir, tmp_pat
         for table in followed:
             whole = pq.read_table(f"{odd_dir}/{table}.parquet")
             order = np.random.default_rng(4).permutation(len(whole))
-            land(tmp_path, table, whole.take(order[int(start * len(whole)) : int(end * len(whole))]))
+            part = order[int(start * len(whole)) : int(end * len(whole))]
+            land(tmp_path, table, whole.take(part))
 
     deliver(0.0, 0.4)
     deliver(0.3, 0.7)
@@ -61,10 +66,19 @@ def test_order_batches_repeats_and_a_stop_change_nothing(spark, odd_dir, tmp_pat
 
 def test_a_correction_repairs_only_the_rows_within_its_reach(spark, tmp_path, out_dir):
     land(tmp_path, "news_sentiment", [])
-    stream_window_features(spark, land(tmp_path, "daily_prices", histories("NEW", "ALSO", "OLD", "SAME")), out_dir)
-    arrivals = [price(1000, "NEW", 300, 1.0), price(1001, "ALSO", 300, 1.0), price(1002, "OLD", 40, None)]
+    stream_window_features(
+        spark, land(tmp_path, "daily_prices", histories("NEW", "ALSO", "OLD", "SAME")), out_dir
+    )
+    arrivals = [
+        price(1000, "NEW", 300, 1.0),
+        price(1001, "ALSO", 300, 1.0),
+        price(1002, "OLD", 40, None),
+    ]
     data_dir = land(tmp_path, "daily_prices", arrivals)
-    assert_same(stream_window_features(spark, data_dir, out_dir), expected(data_dir, "stream_window_features"))
+    assert_same(
+        stream_window_features(spark, data_dir, out_dir),
+        expected(data_dir, "stream_window_features"),
+    )
     repaired = Warehouse(spark, out_dir).table("window_features").versions().where("batch > 0")
     assert dict(repaired.groupBy("symbol").count().collect()) == {"NEW": 1, "ALSO": 1, "OLD": 30}
 
@@ -77,11 +91,16 @@ def test_withdrawn_sentiment_falls_back_on_a_much_older_score(spark, tmp_path, o
     data_dir = land(tmp_path, "news_sentiment", news)
     assert stream_live_predictions(spark, data_dir, out_dir).first().predicted_price_direction == 1
     land(tmp_path, "news_sentiment", [(3, "A.US", DAYS[298], 1, "n/a", LOADED)])
-    assert stream_live_predictions(spark, data_dir, out_dir).first().prob_up == pytest.approx(1 / (1 + np.e))
+    prediction = stream_live_predictions(spark, data_dir, out_dir).first()
+    assert prediction.prob_up == pytest.approx(1 / (1 + np.e))
 
 
 def test_a_symbol_disappears_with_its_last_usable_bar(spark, tmp_path, out_dir):
-    data_dir = land(tmp_path, "price_bars", [price(1, "A", 0, 5.0), price(2, "B", 0, 5.0), price(3, "B", 1, 6.0)])
+    data_dir = land(
+        tmp_path,
+        "price_bars",
+        [price(1, "A", 0, 5.0), price(2, "B", 0, 5.0), price(3, "B", 1, 6.0)],
+    )
     assert stream_indicator_state(spark, data_dir, out_dir).count() == 2
     land(tmp_path, "price_bars", [price(4, "A", 0, None), price(5, "B", 1, None)])
     state = stream_indicator_state(spark, data_dir, out_dir).collect()

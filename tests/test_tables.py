@@ -28,7 +28,10 @@ def amounts(spark):
 def test_a_missing_table_reads_as_empty_and_can_be_created(table):
     assert not table.exists() and table.read().collect() == []
     table.ensure()
-    assert Table(table.spark, table.path).read().dtypes == [("name", "string"), ("amount", "bigint")]
+    assert Table(table.spark, table.path).read().dtypes == [
+        ("name", "string"),
+        ("amount", "bigint"),
+    ]
 
 
 def test_a_missing_table_without_a_schema_cannot_be_read(spark, tmp_path):
@@ -95,7 +98,9 @@ def test_a_resumed_run_rebuilds_everything_after_a_stale_stage(spark, out_dir, a
 
 
 def test_a_plain_parquet_store_is_carried_over(spark, tmp_path):
-    root = land(tmp_path, "news_sentiment", [(1, "A.US", day("2025-01-02"), 3, "0.5", at("2025-01-02"))])
+    root = land(
+        tmp_path, "news_sentiment", [(1, "A.US", day("2025-01-02"), 3, "0.5", at("2025-01-02"))]
+    )
     assert Warehouse(spark, root).store("news_sentiment").exists()
     assert scan_table(spark, root, "news_sentiment").count() == 1
 
@@ -105,7 +110,9 @@ def test_scratch_folders_lie_under_the_shared_checkpoint_folder():
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)
         return SimpleNamespace(conf={session.CHECKPOINT_DIR: folder}, sparkContext=context)
 
-    assert session.scratch_dir(stand_in("yarn", "hdfs:///shared/")).startswith("hdfs:///shared/tickerloom-")
+    assert session.scratch_dir(stand_in("yarn", "hdfs:///shared/")).startswith(
+        "hdfs:///shared/tickerloom-"
+    )
     with pytest.raises(ValueError, match=session.CHECKPOINT_DIR):
         session.scratch_dir(stand_in("yarn", None))
 

@@ -8,7 +8,11 @@ import pytest
 from tests.builders import day, stopped_while_writing
 from tests.compare import assert_same, expected, rows
 from tickerloom.defaults import TRAIN_END
-from tickerloom.plans.forecast.stored_models import combine_weekly_calls, landing_to_weekly_calls, predict_latest_week
+from tickerloom.plans.forecast.stored_models import (
+    combine_weekly_calls,
+    landing_to_weekly_calls,
+    predict_latest_week,
+)
 from tickerloom.plans.forecast.weekly_run import model_diagnostics_run, weekly_forecast_run
 from tickerloom.sources.warehouse import Warehouse
 
@@ -22,14 +26,18 @@ def vote(directions):
     return 1 if directions.sum() > 0 else -1
 
 
-def test_calls_follow_the_stored_predictions_and_mostly_the_true_days(spark, small_dir, out_dir, stored):
+def test_calls_follow_the_stored_predictions_and_mostly_the_true_days(
+    spark, small_dir, out_dir, stored
+):
     calls = weekly_forecast_run(spark, small_dir, out_dir).toPandas().set_index("symbol")
     features = expected(small_dir, "build_model_features").to_pandas().sort_values("date")
     n_train = features[features.date <= TRAIN_END].groupby("symbol").size()
     made = calls.predicted_weekly_direction
     assert sorted(calls.index) == sorted(n_train.index)
-    assert made.to_dict() == stored("predictions").groupby("symbol").predicted_price_direction.agg(vote).to_dict()
-    assert (set(calls.start_date), set(calls.end_date)) == ({day("2025-03-31")}, {day("2025-04-04")})
+    predicted = stored("predictions").groupby("symbol").predicted_price_direction
+    assert made.to_dict() == predicted.agg(vote).to_dict()
+    assert set(calls.start_date) == {day("2025-03-31")}
+    assert set(calls.end_date) == {day("2025-04-04")}
     true_votes = features.groupby("symbol").tail(7).groupby("symbol").price_direction.agg(vote)
     seasoned = n_train.index[n_train >= 100]
     assert (made[seasoned] == true_votes[seasoned]).mean() >= 2 / 3
@@ -45,23 +53,26 @@ def test_a_stopped_forecast_publishes_nothing_and_resumes_where_it_stopped(spark
 
 def test_another_run_date_or_universe_is_another_run(spark, odd_dir, out_dir):
     weekly_forecast_run(spark, odd_dir, out_dir, symbols=["HOT"])
-    calls = weekly_forecast_run(spark, odd_dir, out_dir, run_date=day("2025-03-31"), symbols=["A.B"])
+    calls = weekly_forecast_run(
+        spark, odd_dir, out_dir, run_date=day("2025-03-31"), symbols=["A.B"]
+    )
     assert rows(calls.select("symbol", "start_date")) == [("A.B", day("2025-04-07"))]
 
 
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
 def test_diagnostics_agree_with_their_stored_reports(spark, request, data, out_dir, stored):
     summary = model_diagnostics_run(spark, request.getfixturevalue(data), out_dir).collect()
-    reports = {
-        name: stored(name).groupby("symbol")
-        for name in ("roc_points", "reliability", "fold_metrics", "tuned_metrics", "confusion_matrix")
-    }
+    names = ("roc_points", "reliability", "fold_metrics", "tuned_metrics", "confusion_matrix")
+    reports = {name: stored(name).groupby("symbol") for name in names}
     assert len(summary) == (reports["roc_points"].youden_j.count() > 0).sum() > 0
     for row in summary:
-        roc, reliability, folds, metrics, confusion = (report.get_group(row.symbol) for report in reports.values())
+        roc, reliability, folds, metrics, confusion = (
+            report.get_group(row.symbol) for report in reports.values()
+        )
         roc = roc.sort_values("threshold", ascending=False)
         best = roc[np.isclose(roc.youden_j, roc.youden_j.max())].iloc[0]
-        assert (row.threshold, row.tp, row.fp) == (best.threshold, best.true_positives, best.false_positives)
+        assert row.threshold == best.threshold
+        assert (row.tp, row.fp) == (best.true_positives, best.false_positives)
         assert (row.tp + row.fn, row.fp + row.tn) == (row.n_up, row.n_down) and row.youden_j >= 0
         assert row.roc_auc == pytest.approx(np.trapezoid([0, *roc.recall], [0, *roc.fpr]))
         assert reliability.n.sum() == metrics.n.item() == row.n_up + row.n_down >= folds.n.sum()
@@ -76,6 +87,13 @@ def test_stored_predictions_list_both_probabilities(spark, odd_dir, out_dir, sto
         assert listed == {1: row.prob_up, -1: 1 - row.prob_up}
 
 
+def test_freshly_trained_models_serve_the_jobs_that_only_score(spark, odd_dir, out_dir):
+    for name in ("daily_prices", "news_sentiment"):
+        Warehouse(spark, out_dir).working_copy(name, odd_dir)
+    calls = weekly_forecast_run(spark, odd_dir, out_dir)
+    assert_same(combine_weekly_calls(spark, out_dir), calls)
+
+
 def test_new_calls_replace_the_published_ones(spark, odd_dir, out_dir, stored):
     combine_weekly_calls(spark, odd_dir, out_dir)
     combine_weekly_calls(spark, odd_dir, out_dir, run_date=day("2025-04-02"))
@@ -87,7 +105,15 @@ def test_the_landing_run_survives_stops(spark, odd_dir, out_dir, stored):
         landing_to_weekly_calls(spark, odd_dir, out_dir)
     with stopped_while_writing("weekly_calls"):
         landing_to_weekly_calls(spark, odd_dir, out_dir)
-    tables = ("daily_prices", "news_sentiment", "rejected_price_payloads", "rejected_sentiment_payloads")
+    tables = (
+        "daily_prices",
+        "news_sentiment",
+        "rejected_price_payloads",
+        "rejected_sentiment_payloads",
+    )
     sizes = [len(stored(name)) for name in tables]
-    assert_same(landing_to_weekly_calls(spark, odd_dir, out_dir), expected(odd_dir, "landing_to_weekly_calls"))
+    assert_same(
+        landing_to_weekly_calls(spark, odd_dir, out_dir),
+        expected(odd_dir, "landing_to_weekly_calls"),
+    )
     assert [len(stored(name)) for name in tables] == sizes

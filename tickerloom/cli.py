@@ -71,7 +71,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.annotation is Pace:
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
-        command.add_argument("--interval", help='keep running, and look for files every "5 minutes", say')
+        command.add_argument("--interval", help="keep running at this pace, e.g. '5 minutes'")
     elif parameter.default is parameter.empty:
         command.add_argument(flag, required=True, **READERS[parameter.annotation])
     else:

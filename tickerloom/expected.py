@@ -13,7 +13,7 @@ USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def expected_sql(name: str) -> str:
-    """The query in ``NAME.sql``, with the files that it uses in front as common table expressions."""
+    """The query in ``NAME.sql``, preceded by the files it uses as common table expressions."""
     texts: dict[str, str] = {}
 
     def include(entry: str) -> None:

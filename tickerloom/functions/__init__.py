@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and work with or without ANSI mode."""
+"""Column expressions, built from Spark's own functions. They work with or without ANSI mode."""

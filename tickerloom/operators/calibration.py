@@ -10,6 +10,7 @@ from tickerloom.operators.ranking import running_counts, score_levels
 # Scores are counted into this many cells before a map is learnt, which bounds the rows that any
 # symbol brings to a task. A map therefore cannot tell apart scores within 0.00001 of each other.
 CELLS = 100_000
+CELL = f"bigint(rint(prob_up * {CELLS}))"
 
 
 def quantile_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
@@ -26,7 +27,7 @@ def quantile_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def reliability_stats(binned: DataFrame) -> DataFrame:
-    """Per symbol and bin: ``n``, the mean probability ``avg_pred`` and share of rises ``frac_pos``."""
+    """Per symbol and bin: ``n``, mean probability ``avg_pred`` and share of rises ``frac_pos``."""
     return binned.groupBy("symbol", "bin").agg(
         F.expr("sum(ups + downs) AS n"),
         F.expr("sum(prob_up * (ups + downs)) / sum(ups + downs) AS avg_pred"),
@@ -42,9 +43,9 @@ def calibration_curve(scored: DataFrame, bins: int = 10) -> DataFrame:
 def learn_calibration(scored: DataFrame) -> DataFrame:
     """An isotonic map for each symbol with both classes: the best-fitting rising step function.
 
-    ``steps`` lists, in order, the ``cell`` at which each step begins and the ``share`` of rises in it.
+    ``steps`` lists, in order, each step's first ``cell`` and its ``share`` of rises.
     """
-    cells = scored.groupBy("symbol", F.expr(f"{_cell()} AS cell")).agg(
+    cells = scored.groupBy("symbol", F.expr(f"{CELL} AS cell")).agg(
         F.expr("count_if(actual = 1) AS ups"), F.expr("count(*) AS n")
     )
     schema = "symbol string, steps array<struct<cell: bigint, share: double>>"
@@ -53,7 +54,7 @@ def learn_calibration(scored: DataFrame) -> DataFrame:
 
 def apply_calibration(scored: DataFrame, maps: DataFrame) -> DataFrame:
     """The scored rows of the symbols that have a map, with their ``calibrated_prob``."""
-    step = f"greatest(1, size(filter(steps, step -> step.cell <= {_cell()})))"
+    step = f"greatest(1, size(filter(steps, step -> step.cell <= {CELL})))"
     return (
         lookup_by_symbol(scored, maps)
         .withColumn("calibrated_prob", F.expr(f"element_at(steps, {step}).share"))
@@ -61,10 +62,6 @@ def apply_calibration(scored: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
-def _cell() -> str:
-    return f"bigint(rint(prob_up * {CELLS}))"
-
-
 def _pool_adjacent_violators(cells: pa.Table) -> pa.Table:
     """Merge neighbouring cells of one symbol until the share of rises only goes up."""
     ordered = cells.sort_by("cell").to_pydict()

@@ -38,7 +38,8 @@ AREA_ACCURACY = 10_000
 
 def logged_probabilities(log: DataFrame) -> DataFrame:
     """The rows of a score log that give a rise a probability from 0 to 1, as ``prob_up``."""
-    return log.withColumn("prob_up", prob_up(log.probs)).where("prob_up BETWEEN 0 AND 1").drop("probs")
+    scores = log.withColumn("prob_up", prob_up(log.probs)).drop("probs")
+    return scores.where("prob_up BETWEEN 0 AND 1")
 
 
 def usable_scores(log: DataFrame, *keep: str) -> DataFrame:
@@ -55,14 +56,14 @@ def evaluate_models(
     levels = score_levels(scored, keys).withColumns(
         {"tp": F.col("ups") * called_up, "fp": F.col("downs") * called_up, "loss": _level_loss()}
     )
-    totals = areas_under_roc(levels, keys, "prob_up", probability_slice(), {"roc_auc": ("ups", "downs")})
-    counted = totals.selectExpr("*", "downs - fp AS tn", "ups - tp AS fn")
+    counted = _sum_with_area(levels, keys).selectExpr("*", "downs - fp AS tn", "ups - tp AS fn")
     return _with_metrics(counted).select(*keys, "n", "n_up", *METRICS)
 
 
 def evaluate_at_threshold(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The metrics of each symbol at its own ``threshold``."""
-    return evaluate_models(with_thresholds(scored, thresholds), ["symbol", "threshold"], F.col("threshold"))
+    rows = with_thresholds(scored, thresholds)
+    return evaluate_models(rows, ["symbol", "threshold"], F.col("threshold"))
 
 
 def rolling_evaluation(scored: DataFrame, folds: Sequence[Fold], threshold: float) -> DataFrame:
@@ -101,8 +102,8 @@ def roc_curve(points: DataFrame) -> DataFrame:
 
 def youden_index(counts: DataFrame) -> DataFrame:
     """Add ``recall``, the false positive rate ``fpr`` and their difference, ``youden_j``."""
-    rates = counts.selectExpr("*", "try_divide(tp, tp + fn) AS recall", "try_divide(fp, fp + tn) AS fpr")
-    return rates.selectExpr("*", "recall - fpr AS youden_j")
+    recall, fpr = F.expr("try_divide(tp, tp + fn)"), F.expr("try_divide(fp, fp + tn)")
+    return counts.withColumns({"recall": recall, "fpr": fpr, "youden_j": recall - fpr})
 
 
 def best_threshold(points: DataFrame) -> DataFrame:
@@ -112,17 +113,18 @@ def best_threshold(points: DataFrame) -> DataFrame:
     tie. The result has the point's outcome counts, rates and all six metrics.
     """
     scaled_j = exact_product(points.tp, points.n_down) - exact_product(points.fp, points.n_up)
+    merit = F.struct(scaled_j, "threshold")
     best = (
         points.where("n_up > 0 AND n_down > 0")
         .groupBy("symbol")
         .agg(
-            F.max_by(F.struct("threshold", *OUTCOMES), F.struct(scaled_j, "threshold")).alias("best"),
+            F.max_by(F.struct("threshold", *OUTCOMES), merit).alias("best"),
             F.sum(_level_loss()).alias("loss"),
             F.expr("sum(downs * (tp - ups / 2)) / max(double(n_up) * n_down) AS roc_auc"),
         )
         .select("symbol", "best.*", "loss", "roc_auc")
     )
-    return youden_index(_with_metrics(best).drop("recall"))
+    return youden_index(_with_metrics(best))
 
 
 def with_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -173,8 +175,13 @@ def estimate_roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("sum(if(position = 0 AND actual = -1, n, 0)) AS n_down"),
         )
     )
-    areas = areas_under_roc(levels, keys, "prob_up", probability_slice(), {"roc_auc": ("ups", "downs")})
-    return areas.select(*keys, "n_up", "n_down", "roc_auc")
+    return _sum_with_area(levels, keys).select(*keys, "n_up", "n_down", "roc_auc")
+
+
+def _sum_with_area(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum each group's score levels, and add their ``roc_auc``."""
+    classes = {"roc_auc": ("ups", "downs")}
+    return areas_under_roc(levels, keys, "prob_up", probability_slice(), classes)
 
 
 def _level_loss() -> Column:

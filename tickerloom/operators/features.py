@@ -46,15 +46,17 @@ def with_close_features(days: DataFrame) -> DataFrame:
 
 def with_signals(prices: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Add the eight trading signals to rows that hold a close and the twelve indicators."""
-    close, lower, upper = prices.close, prices.lower_band, prices.upper_band
+    close, histogram = prices.close, prices.macd_histogram
+    lower, middle, upper = prices.lower_band, prices.middle_band, prices.upper_band
+    k, d = prices.stochastic_k, prices.stochastic_d
     return prices.withColumns(
         {
-            "band_position": signals.band_position(close, lower, prices.middle_band, upper, tolerance),
+            "band_position": signals.band_position(close, lower, middle, upper, tolerance),
             "band_signal": signals.band_signal(close, lower, upper, tolerance),
-            "macd_signal_direction": signals.macd_signal_direction(prices.macd_histogram, tolerance),
+            "macd_signal_direction": signals.macd_signal_direction(histogram, tolerance),
             "macd_trend": signals.macd_trend(prices.macd, prices.macd_signal, tolerance),
             "rsi_signal": signals.rsi_signal(prices.rsi, tolerance),
-            "stoch_signal": signals.stoch_signal(prices.stochastic_k, prices.stochastic_d, tolerance),
+            "stoch_signal": signals.stoch_signal(k, d, tolerance),
             "ma_crossover": windows.ma_crossover(tolerance),
             "relative_volatility": signals.relative_volatility(prices.atr, close, tolerance),
         }
@@ -83,13 +85,13 @@ def input_name() -> Column:
 
 
 def time_split(days: DataFrame, train_end: date, eval_end: date) -> DataFrame:
-    """Add ``is_training_data``: true through ``train_end``, false through ``eval_end``, then null."""
+    """Add ``is_training_data``: true up to ``train_end``, false up to ``eval_end``, then null."""
     flag = F.when(days.date <= train_end, True).when(days.date <= eval_end, False)
     return days.withColumn("is_training_data", flag)
 
 
 def next_day_split(features: DataFrame, train_end: date) -> DataFrame:
-    """Add the next day's direction, and ``is_training_data`` where that was known by ``train_end``."""
+    """Add the next day's direction, and ``is_training_data`` if it was known by ``train_end``."""
     direction = windows.next_day_direction()
     known_in_time = F.isnotnull(direction) & (F.lead("date").over(windows.history()) <= train_end)
     return features.withColumns({NEXT_LABEL: direction, "is_training_data": known_in_time})

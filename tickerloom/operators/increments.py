@@ -42,8 +42,9 @@ def touched_history(
 
     touched_side = broadcast_if_small(touched, count)
     recent = checkpointed(rows_of(touched_side, is_recent))
-    tested = recent.join(touched_side, "symbol").groupBy("symbol").agg(F.expr(enough).alias("enough"))
-    unserved = checkpointed(touched.join(tested.where("enough"), "symbol", "left_anti"))
+    per_symbol = recent.join(touched_side, "symbol").groupBy("symbol")
+    served = per_symbol.agg(F.expr(enough).alias("enough")).where("enough")
+    unserved = checkpointed(touched.join(served, "symbol", "left_anti"))
     if not (count := unserved.count()):
         return recent
     return recent.unionByName(rows_of(broadcast_if_small(unserved, count), ~is_recent))

@@ -115,7 +115,7 @@ def price_table(indicators: DataFrame, *extra: str) -> DataFrame:
 
 
 def refresh_history(days: DataFrame) -> DataFrame:
-    """Bring current bars, some of which have just ``arrived``, into the shape of ``HISTORY_SCHEMA``.
+    """Complete current bars, of which some have just ``arrived``, to rows of ``HISTORY_SCHEMA``.
 
     Every row from a symbol's first arrival on is marked ``affected`` and computed anew, carrying
     on from the stored values of the row before. So ``days`` need not reach back to the first bar:
@@ -123,7 +123,8 @@ def refresh_history(days: DataFrame) -> DataFrame:
     returned without indicators, so that it can overwrite the bar that it corrects.
     """
     bar = (*DAY_KEY, "row_id", *BAR_VALUES)
-    stored = [name for name in ("bars", "ema", "macd_signal", "atr", *CARRIED) if name in days.columns]
+    resumable = ("bars", "ema", "macd_signal", "atr", *CARRIED)
+    stored = [name for name in resumable if name in days.columns]
     affected = F.bool_or("arrived").over(so_far()) if stored else F.lit(True)
     marked = days.withColumn("affected", affected).selectExpr(
         *bar, "affected", *(f"if(affected, null, {name}) AS {name}" for name in stored)

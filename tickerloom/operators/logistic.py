@@ -62,13 +62,14 @@ class Fit:
 
     def as_row(self, names: Sequence[str]) -> dict[str, Any]:
         """The model's stored columns, with a term for each input that varies."""
-        parts = zip(names, self.scaling.mean, self.scaling.deviation, self.coefficients[1:], strict=True)
+        intercept, *weights = self.coefficients
+        parts = zip(names, self.scaling.mean, self.scaling.deviation, weights, strict=True)
         terms = [
             {"feature": name, "mean": mean, "scale": deviation, "weight": weight}
             for name, mean, deviation, weight in parts
             if deviation >= MIN_DEVIATION
         ]
-        return {"intercept": self.coefficients[0], "terms": terms, "train_log_loss": self.log_loss}
+        return {"intercept": intercept, "terms": terms, "train_log_loss": self.log_loss}
 
 
 def fit(inputs: np.ndarray, is_up: np.ndarray, penalty: float, start: Fit | None = None) -> Fit:

@@ -76,8 +76,9 @@ def merge_outcome(
 def _compare(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Add to incoming rows their key's current ``stored_id`` and the ``action`` that they amount to."""
-    current = latest_per_key(null_non_finite(stored.select(*keys, "row_id", *values)), keys, "row_id")
+    """Add to incoming rows their key's current ``stored_id`` and the ``action`` they amount to."""
+    versions = null_non_finite(stored.select(*keys, "row_id", *values))
+    current = latest_per_key(versions, keys, "row_id")
     packed = f"struct({', '.join(values)})"
     action = f"""
         CASE WHEN stored_id IS NULL THEN 'inserted'

@@ -7,6 +7,7 @@ takes some eight scans, where a quasi-Newton solver needs dozens on inputs as co
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.defaults import PENALTY
 from tickerloom.operators import logistic
-from tickerloom.operators.features import input_vector
-from tickerloom.operators.rows import drop_null_rows
-from tickerloom.operators.training import input_matrix
+from tickerloom.operators.training import input_matrix, labelled_inputs
 from tickerloom.schemas import TERMS_TYPE
 from tickerloom.session import cached
 
@@ -29,19 +28,27 @@ POOLED_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class _Problem:
-    """What a task must know to evaluate the models: their design columns, and row statistics."""
+class _Model:
+    """One set of inputs: their slots in a row's vector, and its part of the joint coefficients."""
+
+    name: str
+    slots: dict[str, int]
+    block: slice
+
+    @property
+    def columns(self) -> list[int]:
+        """Its columns of the design matrix, the intercept's first."""
+        return [0, *(1 + slot for slot in self.slots.values())]
+
+
+@dataclass(frozen=True)
+class _Population:
+    """What tasks must know about all training rows to standardise and weigh their own."""
 
-    columns: list[list[int]]
     scaling: logistic.Scaling
     n_up: int
     n_down: int
 
-    def blocks(self) -> list[slice]:
-        """Where each model's coefficients lie in the joint vector."""
-        ends = np.cumsum([len(columns) for columns in self.columns])
-        return [slice(end - len(own), end) for end, own in zip(ends, self.columns, strict=True)]
-
 
 def train_pooled_models(
     training: DataFrame,
@@ -54,25 +61,22 @@ def train_pooled_models(
     Every input gets a term. One that is constant or always null has weight 0.
     """
     inputs = list(dict.fromkeys(name for names in input_sets.values() for name in names))
-    labelled = drop_null_rows(training, label).select(
-        input_vector(inputs).alias("inputs"), F.expr(f"{label} = 1 AS is_up")
-    )
-    columns = [[0, *(1 + inputs.index(name) for name in names)] for names in input_sets.values()]
-    models = []
-    with cached(labelled) as rows:
-        problem = _measure(rows, columns, len(inputs))
-        if problem.n_up and problem.n_down:
-            fits = _solve(rows, problem, penalty)
-            models = [
-                _model_row(name, input_sets[name], problem, own, *fit)
-                for name, own, fit in zip(input_sets, columns, fits, strict=True)
-            ]
+    models, start = [], 0
+    for name, own in input_sets.items():
+        block = slice(start, start + 1 + len(own))
+        models.append(_Model(name, {feature: inputs.index(feature) for feature in own}, block))
+        start = block.stop
+
+    with cached(labelled_inputs(training, label, inputs).select("inputs", "is_up")) as rows:
+        population = _measure(rows, len(inputs))
+        has_both_classes = population.n_up and population.n_down
+        fitted = list(_fit(rows, population, models, penalty)) if has_both_classes else []
     schema = StructType.fromDDL(POOLED_SCHEMA)
-    table = pa.Table.from_pylist(models, to_arrow_schema(schema))
+    table = pa.Table.from_pylist(fitted, to_arrow_schema(schema))
     return training.sparkSession.createDataFrame(table, schema)
 
 
-def _measure(rows: DataFrame, columns: list[list[int]], width: int) -> _Problem:
+def _measure(rows: DataFrame, width: int) -> _Population:
     """Count the classes and find each input's mean and deviation; one row per input comes back."""
     stats = (
         rows.selectExpr("is_up", "posexplode_outer(inputs) AS (slot, value)")
@@ -89,84 +93,70 @@ def _measure(rows: DataFrame, columns: list[list[int]], width: int) -> _Problem:
     for row in stats:
         moments[:, row.slot] = row.mean, row.deviation
     n_up, n_down = (stats[0].n_up, stats[0].n_down) if stats else (0, 0)
-    return _Problem(columns, logistic.Scaling(*moments), n_up, n_down)
+    return _Population(logistic.Scaling(*moments), n_up, n_down)
 
 
-def _solve(rows: DataFrame, problem: _Problem, penalty: float) -> list[tuple[np.ndarray, float]]:
-    """Each model's coefficients and training loss, found as one block-diagonal problem."""
-    blocks = problem.blocks()
-    penalties = np.concatenate([logistic.penalties_for(len(own) - 1, penalty) for own in problem.columns])
-    last_point, last_parts = np.zeros(len(penalties)), []
+def _fit(
+    rows: DataFrame, population: _Population, models: Sequence[_Model], penalty: float
+) -> Iterator[dict[str, Any]]:
+    """Solve all models as one block-diagonal problem, and yield a row of ``POOLED_SCHEMA`` each."""
+    penalties = np.concatenate([logistic.penalties_for(len(one.slots), penalty) for one in models])
+    scans = []
 
     def evaluate(point: np.ndarray) -> logistic.Curvature:
-        nonlocal last_point, last_parts
-        last_point, last_parts = point, _scan(rows, problem, point)
-        losses, gradients, hessians = zip(*last_parts, strict=True)
-        hessian = np.zeros((len(point), len(point)))
-        for block, own in zip(blocks, hessians, strict=True):
-            hessian[block, block] = own
-        return sum(losses), np.concatenate(gradients), hessian
-
-    best = logistic.minimise(evaluate, penalties, last_point)
-    # The final step is so small that its effect on the loss follows from the gradient.
-    return [
-        (best[block], loss + gradient @ (best - last_point)[block])
-        for block, (loss, gradient, _) in zip(blocks, last_parts, strict=True)
-    ]
+        parts = _scan(rows, population, models, point)
+        scans.append((point, parts))
+        losses, gradients, hessians = zip(*parts, strict=True)
+        joint = np.zeros((len(point), len(point)))
+        for model, hessian in zip(models, hessians, strict=True):
+            joint[model.block, model.block] = hessian
+        return sum(losses), np.concatenate(gradients), joint
+
+    best = logistic.minimise(evaluate, penalties, np.zeros(len(penalties)))
+    last_point, last_parts = scans[-1]
+    means, scales = (
+        pa.array(values, from_pandas=True).to_pylist()
+        for values in (population.scaling.mean, population.scaling.deviation)
+    )
+    for model, (loss, gradient, _) in zip(models, last_parts, strict=True):
+        intercept, *weights = best[model.block]
+        yield {
+            "input_set": model.name,
+            "n_train": population.n_up + population.n_down,
+            "intercept": intercept,
+            "terms": [
+                {"feature": feature, "mean": means[slot], "scale": scales[slot], "weight": weight}
+                for (feature, slot), weight in zip(model.slots.items(), weights, strict=True)
+            ],
+            # The final step is so small that the gradient gives its effect without another scan.
+            "train_log_loss": loss + gradient @ (best - last_point)[model.block],
+        }
 
 
-def _scan(rows: DataFrame, problem: _Problem, point: np.ndarray) -> list[logistic.Curvature]:
+def _scan(
+    rows: DataFrame, population: _Population, models: Sequence[_Model], point: np.ndarray
+) -> list[logistic.Curvature]:
     """Every model's loss, gradient and Hessian over all rows."""
-    widths = [len(own) for own in problem.columns]
+    widths = [len(model.columns) for model in models]
     sizes = [1 + width + width**2 for width in widths]
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(sum(sizes))
         for batch in batches:
-            design = problem.scaling.design(input_matrix(batch["inputs"]))
+            design = population.scaling.design(input_matrix(batch["inputs"]))
             is_up = batch["is_up"].to_numpy(zero_copy_only=False)
-            weights = logistic.balancing_weights(is_up, problem.n_up, problem.n_down)
-            sums += np.concatenate(
-                [
-                    np.ravel(part)
-                    for own, block in zip(problem.columns, problem.blocks(), strict=True)
-                    for part in logistic.curvature(design[:, own], is_up, weights, point[block])
-                ]
+            weights = logistic.balancing_weights(is_up, population.n_up, population.n_down)
+            parts = (
+                logistic.curvature(design[:, model.columns], is_up, weights, point[model.block])
+                for model in models
             )
+            sums += np.concatenate([np.ravel(values) for part in parts for values in part])
         yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
-    cells = rows.mapInArrow(reduce_partition, "cell bigint, value double").groupBy("cell").sum("value")
-    totals = np.array([value for _, value in sorted(cells.collect())])
+    partial_sums = rows.mapInArrow(reduce_partition, "cell bigint, value double")
+    cells = partial_sums.groupBy("cell").sum("value").collect()
+    totals = np.array([value for _, value in sorted(cells)])
     return [
         (flat[0], flat[1 : 1 + width], flat[1 + width :].reshape(width, width))
         for flat, width in zip(np.split(totals, np.cumsum(sizes)[:-1]), widths, strict=True)
     ]
-
-
-def _model_row(
-    name: str,
-    inputs: Sequence[str],
-    problem: _Problem,
-    columns: list[int],
-    coefficients: np.ndarray,
-    loss: float,
-) -> dict:
-    def known(values: np.ndarray, column: int) -> float | None:
-        return None if np.isnan(values[column - 1]) else values[column - 1]
-
-    terms = [
-        {
-            "feature": feature,
-            "mean": known(problem.scaling.mean, column),
-            "scale": known(problem.scaling.deviation, column),
-            "weight": weight,
-        }
-        for feature, column, weight in zip(inputs, columns[1:], coefficients[1:], strict=True)
-    ]
-    return {
-        "input_set": name,
-        "n_train": problem.n_up + problem.n_down,
-        "intercept": coefficients[0],
-        "terms": terms,
-        "train_log_loss": loss,
-    }

@@ -55,7 +55,7 @@ def _exponential(values: np.ndarray, span: int, known: np.ndarray | None) -> np.
 
 
 def _smooth(values: np.ndarray, span: int, rate: float, known: np.ndarray | None) -> np.ndarray:
-    """Start at the mean of the first ``span`` values, then move by ``rate`` towards each next one."""
+    """Start at the mean of the first ``span`` values, then move by ``rate`` towards each next."""
     result = np.full(len(values), np.nan) if known is None else known.copy()
     if np.isnan(result).all():
         first = np.flatnonzero(~np.isnan(values))[:span]

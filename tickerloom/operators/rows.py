@@ -44,7 +44,9 @@ def filter_symbols(df: DataFrame, symbols: Collection[str] | None) -> DataFrame:
     return df if symbols is None else df.where(F.col("symbol").isin(list(symbols)))
 
 
-def filter_period(df: DataFrame, after: date | None = None, through: date | None = None) -> DataFrame:
+def filter_period(
+    df: DataFrame, after: date | None = None, through: date | None = None
+) -> DataFrame:
     """Keep the rows with ``after < date <= through``; either end may be open."""
     if after is not None:
         df = df.where(F.col("date") > after)

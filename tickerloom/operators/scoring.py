@@ -47,13 +47,13 @@ def predict_asof(features: DataFrame, versions: DataFrame) -> DataFrame:
 def _prepare(models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Once per model: point each term at its input's slot, and drop the terms that add nothing."""
     names = ", ".join(f"'{name}'" for name in inputs)
+    finite = " AND ".join(is_finite_sql(part) for part in ("t.mean", "t.scale", "t.weight"))
     terms = f"""
         filter(
             transform(terms, t -> struct(
                 int(array_position(array({names}), t.feature)) - 1 AS slot,
                 t.mean AS mean, t.scale AS scale, t.weight AS weight)),
-            t -> t.slot >= 0 AND t.scale != 0
-                AND {is_finite_sql("t.mean")} AND {is_finite_sql("t.scale")} AND {is_finite_sql("t.weight")})
+            t -> t.slot >= 0 AND t.scale != 0 AND {finite})
     """
     intercept = f"if({is_finite_sql('intercept')}, intercept, 0D)"
     return models.withColumns({"intercept": F.expr(intercept), "terms": F.expr(terms)})

@@ -129,6 +129,12 @@ def compare_penalties(
     return _per_symbol(filter_period(features, through=eval_end), LABEL, compare, columns)
 
 
+def labelled_inputs(features: DataFrame, label: str, inputs: Sequence[str]) -> DataFrame:
+    """The rows that have a label, cut down to their key, the vector ``inputs`` and ``is_up``."""
+    vector, is_up = input_vector(inputs).alias("inputs"), F.expr(f"{label} = 1 AS is_up")
+    return drop_null_rows(features, label).select(*DAY_KEY, vector, is_up)
+
+
 def input_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long input vectors as a matrix, with NaN for null."""
     flat = pa.chunked_array(vectors).combine_chunks().flatten()
@@ -144,14 +150,14 @@ def _per_symbol(
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("date")
-        days = _Days(group["date"].to_numpy(), input_matrix(group["inputs"]), group["is_up"].to_numpy())
+        inputs = input_matrix(group["inputs"])
+        days = _Days(group["date"].to_numpy(), inputs, group["is_up"].to_numpy())
         symbol = group["symbol"][0].as_py()
         return pa.Table.from_pylist([{"symbol": symbol, **row} for row in work(days)], arrow_schema)
 
-    labelled = drop_null_rows(features, label).select(
-        *DAY_KEY, input_vector().alias("inputs"), F.expr(f"{label} = 1 AS is_up")
+    return labelled_inputs(features, label, MODEL_INPUTS).groupBy("symbol").applyInArrow(
+        run, schema
     )
-    return labelled.groupBy("symbol").applyInArrow(run, schema)
 
 
 def _require_positive(penalties: Sequence[float]) -> None:

@@ -48,7 +48,9 @@ def sentiment_by_symbol(sentiment: DataFrame) -> DataFrame:
 
 def current_sentiment(sentiment: DataFrame) -> DataFrame:
     """The latest ``sentiment_score`` and ``news_count`` of each symbol and day."""
-    rows = sentiment_by_symbol(sentiment).select(*DAY_KEY, "row_id", "sentiment_score", "news_count")
+    rows = sentiment_by_symbol(sentiment).select(
+        *DAY_KEY, "row_id", "sentiment_score", "news_count"
+    )
     return latest_per_key(rows, DAY_KEY, "row_id").drop("row_id")
 
 
@@ -58,7 +60,9 @@ def current_models(models: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["symbol"], "version_id")
 
 
-def _pick_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str], pick: str) -> DataFrame:
+def _pick_per_key(
+    df: DataFrame, keys: Sequence[str], version: Sequence[str], pick: str
+) -> DataFrame:
     # One aggregate per column, unlike one over a struct, can be hashed and lets columns be pruned.
     order = version[0] if len(version) == 1 else f"struct({', '.join(version)})"
     values = [name for name in df.columns if name not in keys]

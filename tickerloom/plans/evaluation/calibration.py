@@ -35,7 +35,7 @@ def recalibrate_probabilities(
     train_end: date = TRAIN_END,
     eval_end: date = EVAL_END,
 ) -> DataFrame:
-    """Learn and store an isotonic map per symbol on the hold-out, and apply it to all its scores."""
+    """Learn and store an isotonic map on each symbol's hold-out, and apply it to all its scores."""
     learnt = calibration.learn_calibration(read_scores(spark, data_dir, train_end, eval_end))
     maps = Warehouse(spark, out_dir).table("calibration_maps").replace(learnt)
     return calibration.apply_calibration(read_scores(spark, data_dir, keep=DAY_KEY), maps)

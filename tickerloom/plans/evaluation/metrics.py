@@ -39,7 +39,8 @@ def rolling_fold_metrics(
     threshold: float = FOLD_THRESHOLD,
 ) -> DataFrame:
     """Each symbol's metrics in consecutive test windows, without retraining in between."""
-    return evaluation.rolling_evaluation(read_scores(spark, data_dir, keep=DAY_KEY), folds, threshold)
+    scores = read_scores(spark, data_dir, keep=DAY_KEY)
+    return evaluation.rolling_evaluation(scores, folds, threshold)
 
 
 def roc_curve(
@@ -66,4 +67,5 @@ def pooled_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market-wide area under the ROC curve of each scoring run, from quantile sketches."""
     scores = read_scores(spark, data_dir, keep=["scored_at"])
-    return evaluation.estimate_roc_auc(scores.withColumn("run_date", utc_date("scored_at")), ["run_date"])
+    runs = scores.withColumn("run_date", utc_date("scored_at"))
+    return evaluation.estimate_roc_auc(runs, ["run_date"])

@@ -15,7 +15,8 @@ WITH folds AS (
     FROM tested
     GROUP BY ALL
 ), paired AS (
-    SELECT symbol, train_end, test_start, test_end, avg((sign(up.prob_up - down.prob_up) + 1) / 2) AS roc_auc
+    SELECT symbol, train_end, test_start, test_end,
+           avg((sign(up.prob_up - down.prob_up) + 1) / 2) AS roc_auc
     FROM tested up JOIN tested down USING (symbol, train_end, test_start, test_end)
     WHERE up.actual = 1 AND down.actual = -1
     GROUP BY ALL

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.defaults import EVAL_END, TRAIN_END
+from tickerloom.defaults import EVAL_END, THRESHOLD, TRAIN_END
 from tickerloom.functions.probabilities import predicted_direction
 from tickerloom.operators.evaluation import (
     best_threshold,
@@ -57,13 +57,14 @@ def threshold_forward_check(
     """
     tuned = _tuned(spark, data_dir, train_end, eval_end)
     later = with_thresholds(read_scores(spark, data_dir, after=eval_end), tuned)
-    predictions = {
-        "accuracy_tuned": predicted_direction(later.prob_up, later.threshold),
-        "accuracy_default": predicted_direction(later.prob_up),
-    }
+
+    def accuracy(threshold: Column | float) -> Column:
+        return F.avg((predicted_direction(later.prob_up, threshold) == later.actual).cast("int"))
+
     return later.groupBy("symbol", "threshold").agg(
         F.count("*").alias("n"),
-        *(F.avg((made == later.actual).cast("int")).alias(name) for name, made in predictions.items()),
+        accuracy(later.threshold).alias("accuracy_tuned"),
+        accuracy(THRESHOLD).alias("accuracy_default"),
     )
 
 

@@ -23,8 +23,9 @@ def weekly_call_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     into each symbol's closes by date, so both are found in one pass.
     """
     run = ("symbol", "run_date")
-    log = scan_table(spark, data_dir, "direction_scores").withColumn("run_date", utc_date("scored_at"))
-    votes = weekly_vote(logged_ballots(logged_probabilities(log), run), run)
+    scores = logged_probabilities(scan_table(spark, data_dir, "direction_scores"))
+    ballots = logged_ballots(scores.withColumn("run_date", utc_date("scored_at")), run)
+    votes = weekly_vote(ballots, run)
     calls = attach_forecast_week(votes, votes.run_date).select(*run, "start_date", "end_date", CALL)
 
     closes = drop_null_rows(read_prices(spark, data_dir, ["close"]), "close")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.defaults import EVAL_END, TRAIN_END
+from tickerloom.functions.reshaping import stacked
 from tickerloom.functions.signals import later_direction
 from tickerloom.operators import windows
 from tickerloom.operators.features import (
@@ -31,7 +32,9 @@ __all__ = [
 ]
 
 
-def build_model_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_model_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild and return the feature table: 31 model inputs and the day's direction."""
     return Warehouse(spark, out_dir).table("features").replace(read_features(spark, data_dir))
 
@@ -76,7 +79,8 @@ def feature_period_stats(
     spark: SparkSession, data_dir: str, train_end: date = TRAIN_END, eval_end: date = EVAL_END
 ) -> DataFrame:
     """A profile of every model input per symbol in the training, hold-out and later periods."""
-    period = "CASE is_training_data WHEN true THEN 'train' WHEN false THEN 'holdout' ELSE 'later' END"
+    trains = F.col("is_training_data")
+    period = F.when(trains, "train").when(~trains, "holdout").otherwise("later")
     split = time_split(read_features(spark, data_dir), train_end, eval_end)
     statistics = {
         "n": "count(value)",
@@ -90,7 +94,7 @@ def feature_period_stats(
         input_values(split, "symbol", "is_training_data")
         .groupBy("symbol", "is_training_data", "slot")
         .agg(*(F.expr(f"{statistic} AS {name}") for name, statistic in statistics.items()))
-        .select("symbol", F.expr(period).alias("period"), input_name().alias("feature"), *statistics)
+        .select("symbol", period.alias("period"), input_name().alias("feature"), *statistics)
     )
 
 
@@ -112,5 +116,5 @@ def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     levels = input_values(days, *targets).groupBy("slot", "value").agg(*counts)
     areas = areas_under_roc(levels, ["slot"], "value", magnitude_slice("value"), classes)
-    rows = ", ".join(f"'{target}', {ups} + {downs}, {target}" for target, (ups, downs) in classes.items())
-    return areas.select(input_name().alias("feature"), F.expr(f"stack(2, {rows}) AS (target, n, roc_auc)"))
+    rows = {target: (f"{ups} + {downs}", target) for target, (ups, downs) in classes.items()}
+    return areas.select(input_name().alias("feature"), stacked(rows, "target", "n", "roc_auc"))

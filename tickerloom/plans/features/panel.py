@@ -21,11 +21,13 @@ __all__ = ["merge_market_panel", "sentiment_to_next_bar", "macro_asof_join", "ma
 
 
 def merge_market_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild and return the panel: prices and indicators with same-day sentiment and macro values."""
+    """Rebuild and return the panel: each price row with its day's sentiment and macro values."""
     return Warehouse(spark, out_dir).table("panel").replace(read_panel(spark, data_dir))
 
 
-def read_panel(spark: SparkSession, data_dir: str, symbols: Collection[str] | None = None) -> DataFrame:
+def read_panel(
+    spark: SparkSession, data_dir: str, symbols: Collection[str] | None = None
+) -> DataFrame:
     """The panel of all symbols, or of a fixed universe, from the three stores."""
     return merge_panel(
         filter_symbols(scan_table(spark, data_dir, "daily_prices"), symbols),
@@ -49,8 +51,9 @@ def with_latest_macro(days: DataFrame, data_dir: str) -> DataFrame:
     """Add to trading days each macro series' latest stored value dated on or before them."""
     spark = days.sparkSession
     stored = macro_observations(scan_table(spark, data_dir, "macro_indicators"))
-    releases = stored.selectExpr("indicator", "date AS known_from", "date AS observed", "row_id", "value")
-    return join_macro_asof(days, scan_table(spark, data_dir, "daily_prices"), releases, ["observed", "row_id"])
+    releases = stored.withColumn("known_from", stored.date).withColumnRenamed("date", "observed")
+    prices = scan_table(spark, data_dir, "daily_prices")
+    return join_macro_asof(days, prices, releases, ["observed", "row_id"])
 
 
 def macro_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,16 +39,21 @@ __all__ = [
 ]
 
 
-def predict_latest_week(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_latest_week(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store and return the predictions for each symbol's last seven trading days."""
     predictions = predict_latest_days(read_features(spark, data_dir), read_models(spark, data_dir))
     return Warehouse(spark, out_dir).table("predictions").replace(predictions).drop(PROBABILITIES)
 
 
 def combine_weekly_calls(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = FORECAST_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = FORECAST_RUN_DATE,
 ) -> DataFrame:
-    """Store each symbol's vote, then publish and return all calls for the week after the run date."""
+    """Store each symbol's vote, then publish and return all calls for the week after the run."""
     warehouse = Warehouse(spark, out_dir)
     predictions = predict_latest_days(read_features(spark, data_dir), read_models(spark, data_dir))
     votes = warehouse.table("weekly_votes").replace(weekly_vote(predictions))
@@ -76,16 +81,19 @@ def tuned_weekly_calls(
     days = checkpointed(features.withColumn("needed", needed).where("needed"))
 
     tuned = best_threshold(roc_points(score_holdout(days, models, train_end, eval_end)))
-    with_threshold = models.join(tuned.select("symbol", "threshold"), "symbol", "left")
-    predictions = predict_direction(
-        latest_rows(days, VOTING_DAYS), with_threshold.fillna({"threshold": THRESHOLD}), F.col("threshold")
-    )
-    calls = attach_forecast_week(weekly_vote(predictions, ["symbol", "threshold"]), run_date)
-    return Warehouse(spark, out_dir).table("tuned_calls").replace(calls.select(*CALL_COLUMNS, "threshold"))
+    thresholds = tuned.select("symbol", "threshold")
+    voters = models.join(thresholds, "symbol", "left").fillna({"threshold": THRESHOLD})
+    predictions = predict_direction(latest_rows(days, VOTING_DAYS), voters, F.col("threshold"))
+    votes = weekly_vote(predictions, ["symbol", "threshold"])
+    calls = attach_forecast_week(votes, run_date).select(*CALL_COLUMNS, "threshold")
+    return Warehouse(spark, out_dir).table("tuned_calls").replace(calls)
 
 
 def landing_to_weekly_calls(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = LANDING_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = LANDING_RUN_DATE,
 ) -> DataFrame:
     """Merge all landed prices and sentiment into the stores, then publish and return the calls.
 
@@ -95,14 +103,17 @@ def landing_to_weekly_calls(
 
     def update_prices() -> None:
         store = warehouse.working_copy("daily_prices", data_dir)
-        with screened_prices(scan_payloads(spark, data_dir, "price_payloads"), warehouse) as decoded:
+        payloads = scan_payloads(spark, data_dir, "price_payloads")
+        with screened_prices(payloads, warehouse) as decoded:
             merge_prices(decoded, store)
 
     def update_sentiment() -> None:
         store = warehouse.working_copy("news_sentiment", data_dir)
-        with screened_sentiment(scan_payloads(spark, data_dir, "sentiment_payloads"), warehouse) as decoded:
+        payloads = scan_payloads(spark, data_dir, "sentiment_payloads")
+        with screened_sentiment(payloads, warehouse) as decoded:
             merge_sentiment(decoded, store)
 
     in_parallel(spark, update_prices, update_sentiment)
-    calls = weekly_forecast(read_features(spark, warehouse.root), read_models(spark, data_dir), run_date)
+    features = read_features(spark, warehouse.root)
+    calls = weekly_forecast(features, read_models(spark, data_dir), run_date)
     return warehouse.table("weekly_calls").replace(calls.select(*CALL_COLUMNS, "last_date"))

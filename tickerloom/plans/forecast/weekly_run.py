@@ -61,7 +61,8 @@ def weekly_forecast_run(
         }
     )
     votes = run.stage("weekly_votes", lambda: weekly_vote(scored["predictions"]))
-    return run.stage("weekly_calls", lambda: attach_forecast_week(votes, run_date).select(*CALL_COLUMNS))
+    calls = attach_forecast_week(votes, run_date)
+    return run.stage("weekly_calls", lambda: calls.select(*CALL_COLUMNS))
 
 
 def model_diagnostics_run(
@@ -84,8 +85,8 @@ def model_diagnostics_run(
     run = ResumableRun(Warehouse(spark, out_dir), run_id)
     features, models = _train(run, data_dir, train_end, symbols)
     trained = models.where("status = 'trained'")
-    stored = run.stage("holdout_scores", lambda: score_holdout(features, trained, train_end, eval_end))
-    scored = stored.repartition("symbol")
+    holdout = partial(score_holdout, features, trained, train_end, eval_end)
+    scored = run.stage("holdout_scores", holdout).repartition("symbol")
     points = evaluation.roc_points(scored)
     reports = run.stages(
         {
@@ -97,9 +98,8 @@ def model_diagnostics_run(
     )
     tuned = reports["tuned_metrics"]
     run.stage("confusion_matrix", lambda: evaluation.confusion_matrix(tuned))
-    return tuned.select(
-        "symbol", "n_up", "n_down", "threshold", "youden_j", *evaluation.OUTCOMES, "accuracy", "roc_auc"
-    )
+    point = ("threshold", "youden_j", *evaluation.OUTCOMES)
+    return tuned.select("symbol", "n_up", "n_down", *point, "accuracy", "roc_auc")
 
 
 def _run_id(job: str, run_date: date, symbols: Sequence[str] | None, *settings: object) -> str:

@@ -50,7 +50,9 @@ def slow_stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.stochastic(read_bars(spark, data_dir, RANGE)).drop(*RANGE)
 
 
-def average_true_range(spark: SparkSession, data_dir: str, span: int = indicators.ATR_SPAN) -> DataFrame:
+def average_true_range(
+    spark: SparkSession, data_dir: str, span: int = indicators.ATR_SPAN
+) -> DataFrame:
     """Each bar's true range and its smoothed average."""
     return indicators.atr(read_bars(spark, data_dir, RANGE), span).drop(*RANGE)
 
@@ -62,4 +64,5 @@ def bollinger_bands(
     deviations: float = indicators.BAND_DEVIATIONS,
 ) -> DataFrame:
     """The mean of the last ``span`` closes, with a band on either side."""
-    return indicators.bollinger_bands(read_bars(spark, data_dir, CLOSE), span, deviations).drop(*CLOSE)
+    bars = read_bars(spark, data_dir, CLOSE)
+    return indicators.bollinger_bands(bars, span, deviations).drop(*CLOSE)

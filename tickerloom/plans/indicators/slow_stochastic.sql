@@ -1,7 +1,8 @@
 -- The stochastic oscillator over 5 bars, averaged over 3 bars once and twice.
 -- uses: usable_bars
 WITH ranges AS (
-    SELECT symbol, date, bar, close, min(low) OVER recent AS lowest, max(high) OVER recent AS highest
+    SELECT symbol, date, bar, close, min(low) OVER recent AS lowest,
+           max(high) OVER recent AS highest
     FROM usable_bars
     WINDOW recent AS (PARTITION BY symbol ORDER BY date ROWS 4 PRECEDING)
 ), slow AS (

@@ -15,7 +15,8 @@ WITH RECURSIVE moves AS (
            w.ema + if(m.bar <= 50, 1 / m.bar, 2 / 51) * (m.close - w.ema),
            w.fast + if(m.bar <= 12, 1 / m.bar, 2 / 13) * (m.close - w.fast) AS next_fast,
            w.slow + if(m.bar <= 26, 1 / m.bar, 2 / 27) * (m.close - w.slow) AS next_slow,
-           w.signal + CASE WHEN m.bar < 26 THEN 0 WHEN m.bar <= 34 THEN 1 / (m.bar - 25) ELSE 2 / 10 END
+           w.signal + CASE WHEN m.bar < 26 THEN 0 WHEN m.bar <= 34 THEN 1 / (m.bar - 25)
+               ELSE 2 / 10 END
                * (next_fast - next_slow - w.signal),
            w.gain + (m.rise - w.gain) / least(m.bar - 1, 14),
            w.loss + (m.fall - w.loss) / least(m.bar - 1, 14),

@@ -28,8 +28,10 @@ __all__ = ["price_table_from_bars", "incremental_indicator_update"]
 ENOUGH_BARS = f"count_if(date < changed_from AND {IS_USABLE}) >= {AVERAGE_SPAN - 1}"
 
 
-def price_table_from_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return bars with all twelve indicators, from each symbol's first complete bar on."""
+def price_table_from_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store and return the bars for which all twelve indicators exist, with those indicators."""
     table = price_table(with_indicators(read_bars(spark, data_dir)))
     return Warehouse(spark, out_dir).table("computed_prices").replace(table)
 

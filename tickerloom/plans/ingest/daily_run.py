@@ -1,5 +1,6 @@
 """The daily run: prices and sentiment every day, then the macro series on the first of a month."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 from itertools import batched
@@ -7,21 +8,23 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import utc_date
+from tickerloom.functions.dates import utc_date, utc_midnight
 from tickerloom.operators.joins import new_rows_only
 from tickerloom.operators.rows import fetched_between, spread_small_scan, stack_results, tag_rows
-from tickerloom.plans.ingest.macro import append_first_seen
+from tickerloom.plans.ingest.macro import load_macro
 from tickerloom.plans.ingest.prices import load_prices
 from tickerloom.plans.ingest.sentiment import load_sentiment
 from tickerloom.session import checkpointed, in_parallel
-from tickerloom.sources.macro_feed import latest_observation
-from tickerloom.sources.quarantine import screened_macro
-from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse, scan_table
 
 __all__ = ["daily_ingest_run"]
 
-LANDINGS = {"prices": "price_payloads", "sentiment": "sentiment_payloads", "macro": "macro_payloads"}
+# Each feed's landing table and loader.
+LOADS = {
+    "prices": ("price_payloads", load_prices),
+    "sentiment": ("sentiment_payloads", load_sentiment),
+    "macro": ("macro_payloads", load_macro),
+}
 LOAD_KEY = ("feed", "run_date")
 LEDGER_SCHEMA = "feed string, run_date date, payloads bigint, rows_added bigint"
 
@@ -36,35 +39,30 @@ def daily_ingest_run(
 ) -> DataFrame:
     """Run every load that is due and not yet finished, and return the ledger of finished loads.
 
-    A load is due for a run date if payloads were fetched on that UTC day. A backlog is worked off
-    in date order, ``dates_per_step`` run dates at a time; a step is one pass per feed and leaves
-    the same stores as running its dates one by one. A step enters the ledger after its loads, which
-    skip stored rows, so a stopped run can simply be started again.
+    A load is due for a run date if payloads were fetched on that UTC day, and again if more have
+    landed since. A backlog is worked off in date order, ``dates_per_step`` run dates at a time; a
+    step is one pass per feed and leaves the same stores as running its dates one by one. It enters
+    the ledger after its loads, which skip stored rows, so a stopped run can just be started again.
     """
     warehouse = Warehouse(spark, out_dir)
     ledger = warehouse.table("ingest_ledger", LEDGER_SCHEMA, LOAD_KEY)
     landed = {
         feed: fetched_between(scan_table(spark, data_dir, table), first_run_date, last_run_date)
-        for feed, table in LANDINGS.items()
+        for feed, (table, _) in LOADS.items()
     }
-    pending = checkpointed(new_rows_only(_due_loads(landed), ledger.read(), LOAD_KEY))
+    unfinished = new_rows_only(_due_loads(landed), ledger.current(), [*LOAD_KEY, "payloads"])
+    pending = checkpointed(unfinished)
     # At most three rows per calendar day.
-    loads = pending.select(*LOAD_KEY).collect()
-    for step in batched(sorted({load.run_date for load in loads}), dates_per_step):
-        due = {
-            feed: partial(_load, feed, landed[feed], dates, warehouse)
-            for feed in LANDINGS
-            if (dates := [day for name, day in loads if name == feed and day in step])
-        }
-        added = in_parallel(spark, *(load for feed, load in due.items() if feed != "macro"))
-        if "macro" in due:
-            added.append(due["macro"]())
-        finished = pending.where(F.col("run_date").between(step[0], step[-1]))
-        ledger.upsert(finished.join(stack_results(added), list(LOAD_KEY), "left").fillna(0))
-    return ledger.read()
-
-
-def _due_loads(landed: dict[str, DataFrame]) -> DataFrame:
+    loads = set(pending.select(*LOAD_KEY).collect())
+    for step in batched(sorted({run_date for _, run_date in loads}), dates_per_step):
+        dates = {feed: [day for day in step if (feed, day) in loads] for feed in LOADS}
+        added = _run_step(landed, dates, warehouse)
+        finished = pending.where(pending.run_date.between(step[0], step[-1]))
+        ledger.upsert(finished.join(added, list(LOAD_KEY), "left").fillna(0))
+    return ledger.current()
+
+
+def _due_loads(landed: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and run date, the number of distinct payloads."""
     fetches = stack_results(
         tag_rows(payloads.select("fetch_id", utc_date("fetched_at").alias("run_date")), feed=feed)
@@ -74,29 +72,33 @@ def _due_loads(landed: dict[str, DataFrame]) -> DataFrame:
     return due.groupBy(*LOAD_KEY).agg(F.count_distinct("fetch_id").alias("payloads"))
 
 
+def _run_step(
+    landed: Mapping[str, DataFrame], dates: Mapping[str, list[date]], warehouse: Warehouse
+) -> DataFrame:
+    """Load prices and sentiment side by side, then macro, each for its own run dates."""
+
+    def load(feed: str) -> DataFrame:
+        return _load(feed, landed[feed], dates[feed], warehouse)
+
+    daily = [partial(load, feed) for feed in ("prices", "sentiment") if dates[feed]]
+    added = in_parallel(warehouse.spark, *daily)
+    if dates["macro"]:
+        added.append(load("macro"))
+    return stack_results(added)
+
+
 def _load(feed: str, payloads: DataFrame, dates: list[date], warehouse: Warehouse) -> DataFrame:
     """Load one feed for some run dates, and return the ``rows_added`` per run date.
 
     They are counted in the store, by the fetch that each row came from, so that the count is the
     same whether this attempt wrote them or an earlier one that was stopped.
     """
-    due = payloads.where(utc_date("fetched_at").isin(dates))
-    loader = {"prices": load_prices, "sentiment": load_sentiment, "macro": _load_macro}[feed]
-    store = loader(spread_small_scan(due), warehouse, min(dates), max(dates))
-    fetches = due.selectExpr("fetch_id AS row_id", "fetched_at AS loaded_at").distinct()
-    stored = store.read().withColumn("fetched_at", F.col("loaded_at"))
-    per_fetch = fetched_between(stored, min(dates), max(dates)).groupBy(*fetches.columns).count()
-    counted = (
-        per_fetch.join(fetches, fetches.columns)
-        .groupBy(utc_date("loaded_at").alias("run_date"))
-        .agg(F.sum("count").alias("rows_added"))
-    )
-    return tag_rows(counted, feed=feed)
+    _, loader = LOADS[feed]
+    due = fetched_between(payloads, dates[0], dates[-1]).where(utc_date("fetched_at").isin(dates))
+    stored = loader(spread_small_scan(due), warehouse).read()
 
-
-def _load_macro(payloads: DataFrame, warehouse: Warehouse, first: date, last: date) -> Table:
-    store = warehouse.store("macro_indicators")
-    with screened_macro(fetched_between(payloads, first, last), warehouse) as decoded:
-        offered = latest_observation(decoded).withColumn("run_date", utc_date("fetched_at"))
-        append_first_seen(offered, store, "run_date", "fetch_id")
-    return store
+    fetches = due.selectExpr("fetch_id AS row_id", "fetched_at AS loaded_at").distinct()
+    recent = stored.where(stored.loaded_at >= utc_midnight(dates[0]))
+    per_fetch = recent.groupBy(*fetches.columns).count().join(fetches, fetches.columns)
+    per_run = per_fetch.groupBy(utc_date("loaded_at").alias("run_date"))
+    return tag_rows(per_run.agg(F.sum("count").alias("rows_added")), feed=feed)

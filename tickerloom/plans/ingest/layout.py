@@ -11,7 +11,9 @@ from tickerloom.sources.warehouse import Warehouse, scan_table
 __all__ = ["compact_price_store", "union_symbol_tables"]
 
 
-def compact_price_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_price_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rewrite the price store with one row per symbol and day, each history in date order.
 
     ``rows_removed`` counts the older versions and copies of each row. With ``out_dir`` equal to
@@ -27,7 +29,9 @@ def compact_price_store(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.replace(sort_series(compacted)).drop("loaded_at")
 
 
-def union_symbol_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def union_symbol_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append every price row to its symbol's own table, and return all those tables as one."""
     root = f"{Warehouse(spark, out_dir).root}/symbol_tables"
     append_by_symbol(null_non_finite(scan_table(spark, data_dir, "daily_prices")), root)

@@ -7,9 +7,11 @@ fill its place beside the others.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import utc_date
+from tickerloom.operators.joins import new_rows_only
 from tickerloom.operators.merging import as_store_rows
 from tickerloom.operators.panel import macro_observations
-from tickerloom.operators.rows import require_rows, stack_results
+from tickerloom.operators.rows import require_rows
 from tickerloom.operators.versions import earliest_per_key, latest_per_key
 from tickerloom.schemas import MACRO_SERIES, MACRO_VALUES, SERIES_KEY
 from tickerloom.sources.macro_feed import decode_series, latest_observation, parse_macro_payload
@@ -22,7 +24,9 @@ __all__ = ["monthly_macro_ingest", "macro_history_backfill"]
 NO_OBSERVATION = "no macro payload holds an observation"
 
 
-def monthly_macro_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_macro_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load each answer's latest observation unless it is stored, and return the store by date.
 
     The value first fetched for a date is the one that stays. An answer without data is set aside.
@@ -33,26 +37,45 @@ def monthly_macro_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     warehouse = Warehouse(spark, out_dir)
     store = warehouse.store("macro_indicators")
     with screened_macro(scan_table(spark, data_dir, "macro_payloads"), warehouse) as decoded:
-        append_first_seen(require_rows(latest_observation(decoded), NO_OBSERVATION), store, "fetch_id")
+        offered = require_rows(latest_observation(decoded), NO_OBSERVATION)
+        _append_first_seen(offered, store, "fetch_id")
     return _by_date(store.read())
 
 
-def macro_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def macro_history_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild the macro store from whole series, each value in its latest revision.
 
     Raises:
         ValueError: If no answer holds any observation; the store is then left as it is.
     """
     entries = parse_macro_payload(decode_series(scan_table(spark, data_dir, "macro_payloads")))
-    revised = latest_per_key(require_rows(entries, NO_OBSERVATION), SERIES_KEY, "fetch_id", "priority")
-    return _by_date(Warehouse(spark, out_dir).store("macro_indicators").replace(_sparse_rows(revised)))
+    store = Warehouse(spark, out_dir).store("macro_indicators")
+    require_rows(entries, NO_OBSERVATION)
+    revised = latest_per_key(entries, SERIES_KEY, "fetch_id", "priority")
+    return _by_date(store.replace(_sparse_rows(revised)))
 
 
-def append_first_seen(observations: DataFrame, store: Table, *arrival: str) -> None:
-    """Append the first observation, by the ``arrival`` columns, of each series and date not stored."""
-    # Rows carried over from plain Parquet name no series; their values tell which ones they hold.
-    stored = stack_results([store.read(), macro_observations(store.read())]) if store.exists() else None
-    store.append_if_absent(_sparse_rows(earliest_per_key(observations, SERIES_KEY, *arrival)), stored)
+def load_macro(payloads: DataFrame, warehouse: Warehouse) -> Table:
+    """Load answers run by run, in the order of their fetch dates, and return the store.
+
+    Unlike ``monthly_macro_ingest`` this accepts that they may offer nothing.
+    """
+    store = warehouse.store("macro_indicators")
+    with screened_macro(payloads, warehouse) as decoded:
+        offered = latest_observation(decoded).withColumn("run_date", utc_date("fetched_at"))
+        _append_first_seen(offered, store, "run_date", "fetch_id")
+    return store
+
+
+def _append_first_seen(offered: DataFrame, store: Table, *arrival: str) -> None:
+    """Append, for each series and date not stored, the first offer by the ``arrival`` columns."""
+    first_seen = earliest_per_key(offered, SERIES_KEY, *arrival)
+    if store.exists():
+        # Rows carried over from plain Parquet name no series; their values tell which they hold.
+        first_seen = new_rows_only(first_seen, macro_observations(store.read()), SERIES_KEY)
+    store.append_if_absent(_sparse_rows(first_seen))
     store.ensure()
 
 

@@ -18,7 +18,8 @@ WITH known (feed, field, name) AS (
     FROM price_feeds JOIN known USING (feed)
     WHERE good
 ), cells AS (
-    SELECT * EXCLUDE (days), unnest(json_keys(days)) AS key, unnest(json_extract(days, '$.*')) AS cell
+    SELECT * EXCLUDE (days), unnest(json_keys(days)) AS key,
+           unnest(json_extract(days, '$.*')) AS cell
     FROM fields
 )
 SELECT fetch_id, symbol, run_date, feed, name,

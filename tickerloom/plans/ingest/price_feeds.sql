@@ -10,5 +10,6 @@ WITH feeds AS (
 )
 SELECT *,
        json_type(document) = 'OBJECT'
-           AND len(list_filter(json_type(document, '$.*'), lambda kind: kind != 'OBJECT')) = 0 AS good
+           AND len(list_filter(json_type(document, '$.*'), lambda kind: kind != 'OBJECT')) = 0
+           AS good
 FROM parsed

@@ -1,13 +1,14 @@
 """Loading prices and the vendor's indicators."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_date
+from tickerloom.operators.joins import new_rows_only
 from tickerloom.operators.merging import as_store_rows, merge_outcome, price_changes
-from tickerloom.operators.rows import fetched_between, filter_period, sort_series
+from tickerloom.operators.rows import fetched_between, sort_series
 from tickerloom.schemas import BAR_VALUES, DAY_KEY, PRICE_VALUES
 from tickerloom.sources.price_feed import (
     decode_feeds,
@@ -44,24 +45,24 @@ def daily_price_ingest(
     leave an end open to catch up; any number of runs is a single pass. Stored days are skipped.
     """
     payloads = scan_payloads(spark, data_dir, "price_payloads")
-    store = load_prices(payloads, Warehouse(spark, out_dir), first_run_date, last_run_date)
+    due = fetched_between(payloads, first_run_date, last_run_date)
+    store = load_prices(due, Warehouse(spark, out_dir))
     return store.read().select(*DAY_KEY, *PRICE_VALUES)
 
 
-def load_prices(
-    payloads: DataFrame, warehouse: Warehouse, first: date | None, last: date | None
-) -> Table:
-    """Run the daily price load for the run dates ``first`` to ``last``, and return the store."""
+def load_prices(payloads: DataFrame, warehouse: Warehouse) -> Table:
+    """Append the day before each payload's fetch to the price store, and return the store."""
     store = warehouse.store("daily_prices")
-    comparable = filter_period(store.read(), first and first - timedelta(LAG_DAYS + 1), last)
     yesterday = F.date_sub(utc_date("fetched_at"), LAG_DAYS)
-    with screened_prices(fetched_between(payloads, first, last), warehouse, yesterday) as decoded:
-        store.append_if_absent(as_store_rows(join_indicators(decoded)), comparable)
+    with screened_prices(payloads, warehouse, only_day=yesterday) as decoded:
+        store.append_if_absent(as_store_rows(join_indicators(decoded)))
     store.ensure()
     return store
 
 
-def decode_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def decode_price_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store and return every symbol's whole bar history, from the price feed alone."""
     bars = parse_price_payload(scan_payloads(spark, data_dir, "price_payloads"))
     ordered = sort_series(bars.select(*DAY_KEY, *BAR_VALUES, "fetch_id"))
@@ -73,7 +74,9 @@ def decode_indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_indicator_payload(scan_payloads(spark, data_dir, "price_payloads"))
 
 
-def price_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_history_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add the days that payloads hold but the price store lacks, and return the added rows.
 
     The daily load keeps one day per fetch, so a missed run leaves a hole that only the histories
@@ -81,7 +84,7 @@ def price_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     store = Warehouse(spark, out_dir).working_copy("daily_prices", data_dir)
     fetched = join_indicators(decode_feeds(scan_payloads(spark, data_dir, "price_payloads")))
-    added = store.append_if_absent(as_store_rows(fetched))
+    added = store.append(as_store_rows(new_rows_only(fetched, store.read(), DAY_KEY)))
     return added.selectExpr(*DAY_KEY, *PRICE_VALUES, "row_id AS fetch_id")
 
 

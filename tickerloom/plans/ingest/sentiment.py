@@ -1,6 +1,6 @@
 """Loading news sentiment."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,14 @@ from tickerloom.operators.merging import (
     merge_outcome,
     sentiment_changes,
 )
-from tickerloom.operators.rows import fetched_between, filter_period, filter_run_date
+from tickerloom.operators.rows import fetched_between, filter_run_date
 from tickerloom.schemas import TICKER_KEY
 from tickerloom.sources.quarantine import screened_sentiment
-from tickerloom.sources.sentiment_feed import decode_answers, latest_records, parse_sentiment_payload
+from tickerloom.sources.sentiment_feed import (
+    decode_answers,
+    latest_records,
+    parse_sentiment_payload,
+)
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse, scan_payloads
 
@@ -34,19 +38,17 @@ def daily_sentiment_ingest(
     leave an end open to catch up; any number of runs is a single pass. Stored days are skipped.
     """
     payloads = scan_payloads(spark, data_dir, "sentiment_payloads")
-    store = load_sentiment(payloads, Warehouse(spark, out_dir), first_run_date, last_run_date)
+    due = fetched_between(payloads, first_run_date, last_run_date)
+    store = load_sentiment(due, Warehouse(spark, out_dir))
     return store.read().select(*TICKER_KEY, *RECORD_VALUES)
 
 
-def load_sentiment(
-    payloads: DataFrame, warehouse: Warehouse, first: date | None, last: date | None
-) -> Table:
-    """Run the daily sentiment load for the run dates ``first`` to ``last``, and return the store."""
+def load_sentiment(payloads: DataFrame, warehouse: Warehouse) -> Table:
+    """Append each answer's records for the day of its fetch to the store, and return the store."""
     store = warehouse.store("news_sentiment")
-    comparable = filter_period(store.read(), first and first - timedelta(1), last)
-    with screened_sentiment(fetched_between(payloads, first, last), warehouse) as decoded:
+    with screened_sentiment(payloads, warehouse) as decoded:
         todays = filter_run_date(parse_sentiment_payload(decoded), utc_date("fetched_at"))
-        store.append_if_absent(as_store_rows(latest_records(todays)), comparable)
+        store.append_if_absent(as_store_rows(latest_records(todays)))
     return store
 
 

@@ -10,7 +10,8 @@ SELECT fetch_id, run_date, document,
             WHEN json_type(document) = 'ARRAY' THEN 'empty'
             WHEN json_type(document) != 'OBJECT'
                  OR len(list_filter(json_type(document, '$.*'), lambda kind: kind != 'ARRAY')) > 0
-                 OR len(list_filter(json_type(document, '$.*[*]'), lambda kind: kind != 'OBJECT')) > 0
+                 OR len(list_filter(json_type(document, '$.*[*]'),
+                                    lambda kind: kind != 'OBJECT')) > 0
             THEN 'invalid'
             WHEN len(json_type(document, '$.*[*]')) = 0 THEN 'empty'
             ELSE 'ok' END AS status

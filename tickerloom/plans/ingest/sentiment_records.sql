@@ -6,7 +6,8 @@ WITH lists AS (
     FROM sentiment_answers
     WHERE status = 'ok'
 ), listed AS (
-    SELECT * EXCLUDE (records), generate_subscripts(records, 1) AS position, unnest(records) AS record
+    SELECT * EXCLUDE (records), generate_subscripts(records, 1) AS position,
+           unnest(records) AS record
     FROM lists
 )
 SELECT fetch_id, run_date, position, ticker,

@@ -20,7 +20,9 @@ from tickerloom.schemas import BAR_VALUES, DAY_KEY, PRICE_VALUES
 from tickerloom.sources.warehouse import scan_table
 
 
-def read_prices(spark: SparkSession, data_dir: str, values: Sequence[str] = PRICE_VALUES) -> DataFrame:
+def read_prices(
+    spark: SparkSession, data_dir: str, values: Sequence[str] = PRICE_VALUES
+) -> DataFrame:
     """The current ``values`` of each symbol and day in the price store."""
     return current_prices(scan_table(spark, data_dir, "daily_prices"), values).drop("row_id")
 
@@ -54,4 +56,5 @@ def read_scores(
     keep: Sequence[str] = ("symbol",),
 ) -> DataFrame:
     """The usable logged scores with ``after < date <= through``."""
-    return usable_scores(filter_period(scan_table(spark, data_dir, "direction_scores"), after, through), *keep)
+    log = scan_table(spark, data_dir, "direction_scores")
+    return usable_scores(filter_period(log, after, through), *keep)

@@ -21,10 +21,11 @@ from tickerloom.sources.warehouse import Warehouse
 __all__ = ["walk_forward_refit", "penalty_search", "feed_ablation"]
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
+ALL_INPUTS = (*MODEL_INPUTS, *MACRO_VALUES)
 INPUT_SETS = {
     "prices": tuple(name for name in MODEL_INPUTS if name not in SENTIMENT_VALUES),
     "sentiment": MODEL_INPUTS,
-    "macro": (*MODEL_INPUTS, *MACRO_VALUES),
+    "macro": ALL_INPUTS,
 }
 
 
@@ -40,7 +41,8 @@ def walk_forward_refit(
     keys = ("symbol", "train_end", "test_end", "n_train")
     # A symbol has at most one row per day and fold, so one shuffle serves the whole evaluation.
     scored = score_folds(features, folds, penalty).repartition("symbol")
-    return evaluate_models(scored, keys, threshold).selectExpr(*keys, "n AS n_test", "accuracy", "roc_auc")
+    metrics = evaluate_models(scored, keys, threshold)
+    return metrics.selectExpr(*keys, "n AS n_test", "accuracy", "roc_auc")
 
 
 def penalty_search(
@@ -61,12 +63,15 @@ def feed_ablation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, train_end: date = TRAIN_END
 ) -> DataFrame:
     """How well a pooled next-day model does on prices alone, with sentiment, and with macro too."""
-    labelled = drop_null_rows(next_day_split(read_features(spark, data_dir), train_end), NEXT_LABEL)
-    days = Warehouse(spark, out_dir).table("ablation_features").replace(with_latest_macro(labelled, data_dir))
-    # One row per input set.
+    split = next_day_split(read_features(spark, data_dir), train_end)
+    labelled = with_latest_macro(drop_null_rows(split, NEXT_LABEL), data_dir)
+    days = Warehouse(spark, out_dir).table("ablation_features").replace(labelled)
     models = train_pooled_models(days.where("is_training_data"), NEXT_LABEL, INPUT_SETS)
-    tests = days.where("NOT is_training_data").withColumn("input_set", F.explode(F.lit(list(INPUT_SETS))))
-    scored = predict_direction(tests, F.broadcast(models), key="input_set", inputs=INPUT_SETS["macro"])
+
+    # There is one model per input set, so three rows are broadcast.
+    each_set = F.explode(F.lit(list(INPUT_SETS)))
+    tests = days.where("NOT is_training_data").withColumn("input_set", each_set)
+    scored = predict_direction(tests, F.broadcast(models), key="input_set", inputs=ALL_INPUTS)
     results = evaluate_models(scored.withColumnRenamed(NEXT_LABEL, "actual"), ["input_set"])
     return models.join(results, "input_set", "left").selectExpr(
         "input_set", "n_train", "nvl(n, 0) AS n_test", "train_log_loss", "roc_auc AS test_roc_auc"

@@ -33,7 +33,7 @@ def train_direction_models(
     train_end: date = TRAIN_END,
     penalty: float = PENALTY,
 ) -> DataFrame:
-    """Train, store and return one class-weighted logistic model of the day's direction per symbol."""
+    """Train, store and return each symbol's class-weighted logistic model of a day's direction."""
     models = fit_models(read_features(spark, data_dir, through=train_end), train_end, penalty)
     stored = Warehouse(spark, out_dir).table("direction_models").replace(models)
     return stored.drop("version_id", "trained_at")
@@ -51,8 +51,8 @@ def evaluate_direction_models(
     warehouse = Warehouse(spark, out_dir)
     with cached(read_features(spark, data_dir, through=eval_end)) as features:
         models = warehouse.table("direction_models").replace(fit_models(features, train_end))
-        report = evaluation_report(score_holdout(features, models, train_end, eval_end), train_end, now)
-        return warehouse.table("evaluations").replace(report)
+        scored = score_holdout(features, models, train_end, eval_end)
+        return warehouse.table("evaluations").replace(evaluation_report(scored, train_end, now))
 
 
 def train_next_day_models(
@@ -62,12 +62,14 @@ def train_next_day_models(
     train_end: date = TRAIN_END,
     penalty: float = PENALTY,
 ) -> DataFrame:
-    """Train and store a model of the next day's direction per symbol, and score every day with it."""
+    """Train and store each symbol's model of the next day's direction, and score all its days."""
     warehouse = Warehouse(spark, out_dir)
-    days = warehouse.table("next_day_features").replace(next_day_split(read_features(spark, data_dir), train_end))
+    split = next_day_split(read_features(spark, data_dir), train_end)
+    days = warehouse.table("next_day_features").replace(split)
     fitted = training.train_direction_models(days.where("is_training_data"), NEXT_LABEL, penalty)
     models = warehouse.table("next_day_models").replace(fitted.where("status = 'trained'"))
-    return predict_direction(days, models).select(*DAY_KEY, NEXT_LABEL, "is_training_data", "prob_up")
+    scored = predict_direction(days, models)
+    return scored.select(*DAY_KEY, NEXT_LABEL, "is_training_data", "prob_up")
 
 
 def pooled_direction_model(
@@ -91,12 +93,15 @@ def fit_models(features: DataFrame, train_end: date, penalty: float = PENALTY) -
     Models are numbered and dated by that day, the last one they saw, so that the jobs which score
     with stored versions can use them too.
     """
-    models = training.train_direction_models(filter_period(features, through=train_end), LABEL, penalty)
+    days = filter_period(features, through=train_end)
+    models = training.train_direction_models(days, LABEL, penalty)
     version_id = F.lit(f"{train_end:%Y%m%d}").cast("bigint")
     return tag_rows(models, version_id=version_id, trained_at=utc_midnight(train_end))
 
 
-def score_holdout(features: DataFrame, models: DataFrame, train_end: date, eval_end: date) -> DataFrame:
+def score_holdout(
+    features: DataFrame, models: DataFrame, train_end: date, eval_end: date
+) -> DataFrame:
     """The hold-out days as scored rows.
 
     A symbol has at most one per day, so they are safely partitioned by symbol, and no evaluation
@@ -110,4 +115,5 @@ def evaluation_report(scored: DataFrame, train_end: date, now: datetime | None =
     """Each symbol's hold-out metrics, stamped with the time and an id for its model."""
     model_id = F.concat_ws("/", F.lit("direction"), "symbol", iso_date(F.lit(train_end)))
     stamps = {"model_id": model_id, "evaluation_time": evaluation_time(now)}
-    return evaluate_models(scored).withColumns(stamps).select("symbol", *stamps, "n", "n_up", *METRICS)
+    report = evaluate_models(scored).withColumns(stamps)
+    return report.select("symbol", *stamps, "n", "n_up", *METRICS)

@@ -1,6 +1,6 @@
-"""Checks on landed payloads. Each payload is summed up where it is read; only counts are shuffled."""
+"""Checks on landed payloads. Each is summed up where it is parsed; only counts are shuffled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import safe_date
@@ -40,7 +40,8 @@ def validate_sentiment_payloads(
     warehouse = Warehouse(spark, out_dir)
     records = F.expr("nvl(flatten(map_values(answer)).date, array())")
     undated = F.filter(records, lambda day: F.isnull(safe_date(day)))
-    with screened_sentiment(scan_payloads(spark, data_dir, "sentiment_payloads"), warehouse) as answers:
+    payloads = scan_payloads(spark, data_dir, "sentiment_payloads")
+    with screened_sentiment(payloads, warehouse) as answers:
         report = answers.select(
             "fetch_id",
             "status",
@@ -58,20 +59,19 @@ def indicator_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     days = listed_days(decode_feeds(scan_payloads(spark, data_dir, "price_payloads")))
     feeds = days.feed_days
     totals = days.withColumns(
-        {"any_feed": F.size(F.array_distinct(F.flatten(feeds))), "all_feeds": shared_days(feeds)}
+        {"in_any": F.size(F.array_distinct(F.flatten(feeds))), "in_all": shared_days(feeds)}
     )
-    per_feed = F.transform(
-        feeds,
-        lambda own, slot: F.struct(
-            F.lit(list(FEEDS))[slot].alias("feed"),
-            F.size(own).alias("days_listed"),
-            (totals.any_feed - F.size(own)).alias("days_missing"),
-            (shared_days(F.filter(feeds, lambda _, other: other != slot)) - totals.all_feeds).alias(
-                "days_sole_cause"
-            ),
-        ),
-    )
-    accepted = F.when(totals.bad_feeds == "", per_feed)
-    counts = totals.select("fetch_id", "symbol", F.inline(accepted)).distinct()
+
+    def losses(own_days: Column, position: Column) -> Column:
+        in_all_others = shared_days(F.filter(feeds, lambda _, other: other != position))
+        return F.struct(
+            F.lit(list(FEEDS))[position].alias("feed"),
+            F.size(own_days).alias("days_listed"),
+            (totals.in_any - F.size(own_days)).alias("days_missing"),
+            (in_all_others - totals.in_all).alias("days_sole_cause"),
+        )
+
+    per_feed = F.when(totals.bad_feeds == "", F.transform(feeds, losses))
+    counts = totals.select("fetch_id", "symbol", F.inline(per_feed)).distinct()
     sums = (F.sum(name).alias(name) for name in ("days_listed", "days_missing", "days_sole_cause"))
     return counts.groupBy("symbol", "feed").agg(*sums)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.reshaping import stacked
 from tickerloom.operators.indicators import AVERAGE_SPAN, BAND_SPAN
 from tickerloom.operators.versions import current_bars
 from tickerloom.operators.windows import full_average
@@ -26,7 +27,9 @@ VENDOR_AVERAGES = {"sma": AVERAGE_SPAN, "middle_band": BAND_SPAN}
 VENDOR_TOLERANCE = 0.001
 
 
-def quarantine_bad_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Split the current bars into a clean and a rejected table, and return the rejected ones."""
     warehouse = Warehouse(spark, out_dir)
     bars = current_bars(scan_table(spark, data_dir, "price_bars"))
@@ -46,10 +49,8 @@ def vendor_indicator_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ours = prices.withColumns(
         {f"own_{name}": full_average("close", span) for name, span in VENDOR_AVERAGES.items()}
     )
-    pairs = ", ".join(f"'{name}', {name}, abs({name} - own_{name})" for name in VENDOR_AVERAGES)
-    compared = ours.selectExpr(
-        "symbol", f"stack({len(VENDOR_AVERAGES)}, {pairs}) AS (indicator, vendor, difference)"
-    )
+    pairs = {name: (name, f"abs({name} - own_{name})") for name in VENDOR_AVERAGES}
+    compared = ours.select("symbol", stacked(pairs, "indicator", "vendor", "difference"))
     return compared.groupBy("symbol", "indicator").agg(
         F.count("difference").alias("rows_checked"),
         F.count_if(compared.difference > VENDOR_TOLERANCE * F.abs("vendor")).alias("rows_off"),
@@ -63,7 +64,7 @@ def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     This shows what merging the payloads would overwrite, before anything is changed.
     """
     fetched = join_indicators(decode_feeds(scan_payloads(spark, data_dir, "price_payloads")))
-    both = read_prices(spark, data_dir).alias("stored").join(fetched.alias("fetched"), list(DAY_KEY))
-    pairs = ", ".join(f"'{name}', double(stored.{name}), double(fetched.{name})" for name in PRICE_VALUES)
-    values = f"stack({len(PRICE_VALUES)}, {pairs}) AS (field, stored_value, fetched_value)"
-    return both.selectExpr(*DAY_KEY, values).where("stored_value IS DISTINCT FROM fetched_value")
+    both = read_prices(spark, data_dir).alias("old").join(fetched.alias("new"), list(DAY_KEY))
+    pairs = {name: (f"double(old.{name})", f"double(new.{name})") for name in PRICE_VALUES}
+    values = both.select(*DAY_KEY, stacked(pairs, "field", "stored_value", "fetched_value"))
+    return values.where("stored_value IS DISTINCT FROM fetched_value")

@@ -69,25 +69,28 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     symbol's numbers, so symbols are never paired with the days that they lack.
     """
     prices = scan_table(spark, data_dir, "daily_prices")
-    # One entry per date: bounded by the calendar.
-    calendar = (
-        prices.agg(F.sort_array(F.collect_set("date")).alias("dates"))
-        .selectExpr("dates", "posexplode(dates) AS (number, date)")
-        .selectExpr("date", "number", "get(dates, number - 1) AS eve", "get(dates, number + 1) AS morrow")
+    # One entry per date, so the calendar bounds both the list and the broadcast.
+    dates = prices.agg(F.sort_array(F.collect_set("date")).alias("dates"))
+    calendar = dates.selectExpr("dates", "posexplode(dates) AS (number, date)").selectExpr(
+        "date",
+        "bigint(number) AS number",
+        "get(dates, number - 1) AS day_before",
+        "get(dates, number + 1) AS day_after",
     )
     numbered = prices.select(*DAY_KEY).distinct().join(F.broadcast(calendar), "date")
     gaps = numbered.select(
         "symbol",
-        numbered.morrow.alias("gap_start"),
-        F.lead("eve").over(history()).alias("gap_end"),
-        (F.lead("number").over(history()) - numbered.number - 1).cast("bigint").alias("missing_days"),
+        numbered.day_after.alias("gap_start"),
+        F.lead("day_before").over(history()).alias("gap_end"),
+        (F.lead("number").over(history()) - numbered.number - 1).alias("missing_days"),
     )
     return gaps.where("missing_days > 0")
 
 
 def sentiment_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how many sentiment days meet a price row, and how many stories are lost."""
-    days = all_days(scan_table(spark, data_dir, "daily_prices"), scan_table(spark, data_dir, "news_sentiment"))
+    prices = scan_table(spark, data_dir, "daily_prices")
+    days = all_days(prices, scan_table(spark, data_dir, "news_sentiment"))
     return days.groupBy("symbol").agg(
         F.expr("count_if(traded) AS price_days"),
         F.expr("count_if(has_news) AS sentiment_days"),

@@ -9,6 +9,7 @@ WITH faults AS (
     SELECT fetch_id, count(*) AS days FROM complete_days GROUP BY ALL
 )
 SELECT fetch_id, symbol,
-       CASE WHEN bad_feeds != '' THEN 'invalid' WHEN days IS NULL THEN 'empty' ELSE 'ok' END AS status,
+       CASE WHEN bad_feeds != '' THEN 'invalid' WHEN days IS NULL THEN 'empty'
+           ELSE 'ok' END AS status,
        bad_feeds, coalesce(days, 0) AS complete_days
 FROM faults LEFT JOIN counted USING (fetch_id)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.reshaping import stacked
 from tickerloom.functions.signals import band_position, relative_volatility
 from tickerloom.operators.features import with_close_features, with_signals
 from tickerloom.operators.indicators import price_table, with_indicators
@@ -55,10 +56,10 @@ def ma_crossover_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, signal and direction: how often the next close went the way that it pointed."""
     days = with_signals(with_close_features(read_prices(spark, data_dir)))
-    pairs = ", ".join(f"'{name}', int({name})" for name in DIRECTIONAL_SIGNALS)
+    values = {name: [f"int({name})"] for name in DIRECTIONAL_SIGNALS}
     fired = (
         days.withColumn("outcome", next_day_direction())
-        .selectExpr("symbol", "outcome", f"stack({len(DIRECTIONAL_SIGNALS)}, {pairs}) AS (signal, signal_value)")
+        .select("symbol", "outcome", stacked(values, "signal", "signal_value"))
         .where("outcome IS NOT NULL AND signal_value != 0")
     )
     counted = fired.groupBy("symbol", "signal", "signal_value").agg(
@@ -70,10 +71,11 @@ def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, sketched 5%, 50% and 95% quantiles of four measures across all symbols."""
     prices = read_prices(spark, data_dir)
+    bands = (prices.lower_band, prices.middle_band, prices.upper_band)
     measures = {
         "volume": prices.volume.cast("double"),
         "rsi": prices.rsi,
-        "band_position": band_position(prices.close, prices.lower_band, prices.middle_band, prices.upper_band),
+        "band_position": band_position(prices.close, *bands),
         "relative_volatility": relative_volatility(prices.atr, prices.close),
     }
     sketches = ", ".join(

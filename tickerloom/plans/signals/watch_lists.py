@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.defaults import FORECAST_RUN_DATE, FRESHNESS_RUN_DATE
-from tickerloom.functions.symbols import ticker_to_symbol
 from tickerloom.operators.features import with_signals
 from tickerloom.operators.joins import lookup_by_symbol
 from tickerloom.operators.rows import drop_null_rows, filter_period, stack_results
+from tickerloom.operators.versions import sentiment_by_symbol
 from tickerloom.operators.voting import CALL_COLUMNS, weekly_forecast
 from tickerloom.operators.windows import history
 from tickerloom.plans.inputs import read_features, read_models, read_prices
@@ -54,8 +54,8 @@ def watch_list_freshness(
     dates = ("last_price_date", "last_sentiment_date")
     days = stack_results(
         [
-            prices.select("symbol", prices.date.alias("last_price_date")),
-            news.select(ticker_to_symbol("ticker").alias("symbol"), news.date.alias("last_sentiment_date")),
+            prices.selectExpr("symbol", "date AS last_price_date"),
+            sentiment_by_symbol(news).selectExpr("symbol", "date AS last_sentiment_date"),
         ]
     )
     latest = days.groupBy("symbol").agg(*(F.max(name).alias(name) for name in dates))

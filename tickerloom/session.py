@@ -87,7 +87,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def alongside(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
-    """Run independent steps while the block runs; leaving it waits for them and raises their errors."""
+    """Run independent steps during the block, whose end waits for them and raises their errors."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         yield running

@@ -8,7 +8,7 @@ from tickerloom.functions.json_values import strict_json
 from tickerloom.functions.numbers import safe_number
 from tickerloom.schemas import MACRO_SERIES
 
-STATUS = "CASE WHEN entries IS NULL THEN 'invalid' WHEN size(entries) = 0 THEN 'empty' ELSE 'ok' END"
+STATUS = "nvl2(entries, if(size(entries) > 0, 'ok', 'empty'), 'invalid')"
 
 
 def decode_series(payloads: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def latest_observation(decoded: DataFrame) -> DataFrame:
 
 
 def _data_list(text: Column) -> Column:
-    """The date and value texts of an answer's data list; both null for an entry that is no object."""
+    """The date and value texts of an answer's data list; an entry that is no object is null."""
     regular = strict_json(text, "struct<data: array<struct<date: string, value: string>>>")["data"]
     # Only a list with such an entry needs the slower second attempt.
     mixed = F.transform(

@@ -50,30 +50,26 @@ def decode_feeds(
     ``series``, which holds the listed ``days`` and their ``numbers`` for each known field in turn.
     A key that names no day gives a null day; a missing field or a bad feed gives empty lists.
     """
-    parsed = payloads.withColumn("documents", _parse_documents(F.array(*feeds)))
-    fields = [
-        f"nvl(documents[{position}]['{field}'], map())"
-        for position, feed in enumerate(feeds)
-        for field in FEED_FIELDS[feed]
-    ]
-    faults = [f"nvl2(documents[{position}], null, '{feed}')" for position, feed in enumerate(feeds)]
+    fields, faults = [], []
+    for position, feed in enumerate(feeds):
+        fields += [f"nvl(documents[{position}]['{field}'], map())" for field in FEED_FIELDS[feed]]
+        faults.append(f"nvl2(documents[{position}], null, '{feed}')")
+
+    def as_series(cells: Column) -> Column:
+        days = F.transform(F.map_keys(cells), feed_day)
+        return F.struct(days.alias("days"), F.map_values(cells).alias("numbers"))
+
+    def that_day(cells: Column) -> Column:
+        return F.map_filter(cells, lambda key, _: feed_day(key) == only_day)
 
     by_field = F.expr(f"array({', '.join(fields)})")
-    if only_day is not None:
-        parsed = parsed.withColumn("only_day", only_day)
-        by_field = F.transform(
-            by_field, lambda cells: F.map_filter(cells, lambda key, _: feed_day(key) == parsed.only_day)
-        )
-    series = F.transform(
-        by_field,
-        lambda cells: F.struct(
-            F.transform(F.map_keys(cells), feed_day).alias("days"),
-            F.map_values(cells).alias("numbers"),
-        ),
+    wanted = by_field if only_day is None else F.transform(by_field, that_day)
+    return (
+        payloads.withColumn("documents", _parse_documents(F.array(*feeds)))
+        .withColumn("bad_feeds", F.expr(f"concat_ws(',', {', '.join(faults)})"))
+        .withColumn("series", F.transform(wanted, as_series))
+        .drop("documents")
     )
-    bad_feeds = F.expr(f"concat_ws(',', {', '.join(faults)})")
-    decoded = parsed.withColumns({"bad_feeds": bad_feeds, "series": series})
-    return decoded.drop("documents", "only_day")
 
 
 def join_indicators(decoded: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
@@ -154,7 +150,8 @@ def _cells(decoded: DataFrame) -> DataFrame:
     # The outer form keeps Catalyst from adding an emptiness filter that would parse again.
     return (
         decoded.selectExpr(*origin, "posexplode_outer(series) AS (slot, field)")
-        .selectExpr(*origin, "slot", "inline(arrays_zip(field.days, field.numbers)) AS (date, value)")
+        .selectExpr("*", "inline(arrays_zip(field.days, field.numbers)) AS (date, value)")
+        .drop("field")
         .where("date IS NOT NULL")
         .withColumn("value", nan_to_null(F.col("value")))
     )

@@ -40,7 +40,9 @@ def screened_prices(
     return screened(decode_feeds(payloads, only_day=only_day), warehouse, "price_payloads", FEEDS)
 
 
-def screened_sentiment(payloads: DataFrame, warehouse: Warehouse) -> AbstractContextManager[DataFrame]:
+def screened_sentiment(
+    payloads: DataFrame, warehouse: Warehouse
+) -> AbstractContextManager[DataFrame]:
     """Decoded sentiment answers; the failed ones are set aside."""
     return screened(decode_answers(payloads), warehouse, "sentiment_payloads", ["payload"])
 

@@ -30,8 +30,9 @@ LOADER_NAMES = (
     "SMA",
     "EMA",
 )
-_VALUES = ", ".join(f"`{name}` {'bigint' if name == 'Volume' else 'double'}" for name in LOADER_NAMES)
-SCHEMA = f"date date, {_VALUES}, table string"
+VALUE_COLUMNS = [f"`{name}` {'bigint' if name == 'Volume' else 'double'}" for name in LOADER_NAMES]
+SCHEMA = f"date date, {', '.join(VALUE_COLUMNS)}, table string"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A table is named by this prefix and the URL-encoded symbol, so that any symbol gives a safe path.
 TABLE_PREFIX = "prices_"
@@ -58,7 +59,7 @@ def union_symbols(spark: SparkSession, root: str) -> DataFrame:
     """
     # Left alone, Spark would start one listing task for every folder.
     tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    with default_settings(spark, {LISTING_TASKS: tasks}):
         tables = spark.read.schema(SCHEMA).parquet(files.literal(root))
     symbol = F.url_decode(F.substr("table", F.lit(len(TABLE_PREFIX) + 1)))
     return normalize_names(tables).select(symbol.alias("symbol"), "date", *PRICE_VALUES)

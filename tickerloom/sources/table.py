@@ -87,13 +87,18 @@ class Table:
         with cached(rows):
             return rows.limit(0) if rows.isEmpty() else self._add_batch(rows)
 
-    def append_if_absent(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    def append_if_absent(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose keys are new, so that loading twice equals loading once.
 
-        Pass ``stored`` to probe only the part of the table in which the keys can lie.
+        Only stored rows within the incoming range of the last key, usually the date, are read.
         """
-        known = self.read() if stored is None else stored
-        return self.append(new_rows_only(rows, known, self.keys))
+        if not self.exists():
+            return self.append(rows)
+        ranged = F.col(self.keys[-1])
+        with cached(rows):
+            lowest, highest = rows.agg(F.min(ranged), F.max(ranged)).first()
+            stored = self.read().where(ranged.between(lowest, highest))
+            return self.append(new_rows_only(rows, stored, self.keys))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store new versions of rows, one per key, and return them. No other row is rewritten."""

@@ -2,5 +2,5 @@
 
 None uses a watermark: corrections arrive years late, and no row may be dropped. Every write is an
 upsert in which the highest id wins, so results do not depend on arrival order, batch boundaries,
-repeats, or a batch being replayed after a stop. Run a job again with the same ``out_dir`` to resume.
+repeats, or a batch being replayed after a stop. To resume, pass the same ``out_dir`` again.
 """

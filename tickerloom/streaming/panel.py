@@ -5,7 +5,7 @@ every version of its sentiment. Instead both streams are stacked, and one aggreg
 and day keeps the latest row of either side.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.features import LONG_AVERAGE_ROWS, build_features
@@ -38,7 +38,7 @@ ENOUGH_DAYS = f"count(*) >= {LONG_AVERAGE_ROWS} AND count(sentiment_score) > 0"
 def stream_market_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Upsert the panel rows whose price or sentiment has arrived or changed, and return the panel."""
+    """Upsert the panel rows whose price or sentiment is new or changed, and return the panel."""
     job = StreamJob("market_panel", data_dir, Warehouse(spark, out_dir), pace)
     panel = job.warehouse.table("live_panel", PANEL_SCHEMA, DAY_KEY)
 
@@ -73,16 +73,21 @@ def stream_live_predictions(
 
 def _both_sides(job: StreamJob) -> DataFrame:
     """Price and sentiment rows as one stream, told apart by ``is_price``."""
-    prices = null_non_finite(job.read("daily_prices")).select(*DAY_KEY, "row_id", *PRICE_VALUES)
-    news = sentiment_by_symbol(job.read("news_sentiment")).select(*DAY_KEY, "row_id", *SENTIMENT_VALUES)
+    version = (*DAY_KEY, "row_id")
+    prices = null_non_finite(job.read("daily_prices")).select(*version, *PRICE_VALUES)
+    news = sentiment_by_symbol(job.read("news_sentiment")).select(*version, *SENTIMENT_VALUES)
     return stack_results([tag_rows(prices, is_price=True), tag_rows(news, is_price=False)])
 
 
 def _trading_days(sides: DataFrame) -> DataFrame:
     """Each symbol and day that has a price row, with the latest values of both sides."""
-    latest = sides.groupBy(*DAY_KEY).agg(
-        F.expr("bool_or(is_price) AS traded"),
-        *(F.expr(f"max_by({name}, if(is_price, row_id, null)) AS {name}") for name in PRICE_VALUES),
-        *(F.expr(f"max_by({name}, if(is_price, null, row_id)) AS {name}") for name in SENTIMENT_VALUES),
+
+    def latest(name: str, side: str) -> Column:
+        return F.expr(f"max_by({name}, if({side}, row_id, null)) AS {name}")
+
+    days = sides.groupBy(*DAY_KEY).agg(
+        F.bool_or("is_price").alias("traded"),
+        *(latest(name, "is_price") for name in PRICE_VALUES),
+        *(latest(name, "NOT is_price") for name in SENTIMENT_VALUES),
     )
-    return latest.where("traded").drop("traded")
+    return days.where("traded").drop("traded")

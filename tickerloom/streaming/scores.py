@@ -54,9 +54,10 @@ def stream_weekly_vote(
     calls = job.warehouse.table("standing_calls", STANDING_SCHEMA, ["symbol"])
 
     def recount(scores: DataFrame) -> None:
-        with cached(logged_ballots(scores).select("symbol", *BALLOT)) as cast:
-            standing = calls.resolve(calls.versions().join(cast, "symbol", "left_semi"))
-            ballots = logged_ballots(cast.unionByName(standing.select("symbol", F.inline("ballots"))))
+        with cached(logged_ballots(scores).select("symbol", *BALLOT)) as fresh:
+            standing = calls.resolve(calls.versions().join(fresh, "symbol", "left_semi"))
+            earlier = standing.select("symbol", F.inline("ballots"))
+            ballots = logged_ballots(fresh.unionByName(earlier))
             kept = F.sort_array(F.collect_list(F.struct(*BALLOT))).alias("ballots")
             calls.upsert(weekly_vote(ballots, ["symbol"], kept))
 
