@@ -40,10 +40,17 @@ def balanced_loss(actual, up) -> float:
     return pd.Series(log_losses(actual, up)).groupby(np.asarray(actual)).mean().mean()
 
 
-def descend(features: pd.DataFrame, actual: pd.Series, penalty: float) -> dict:
+def descend_twice(features: pd.DataFrame, actual: pd.Series, penalty: float) -> dict:
+    """The adaptive model: stretching an input by its first weight is to divide its penalty."""
+    terms = descend(features, actual, penalty)["terms"]
+    sizes = pd.Series({term["feature"]: max(abs(term["weight"]), 1e-3) for term in terms})
+    return descend(features[sizes.index], actual, penalty, stretch=sizes)
+
+
+def descend(features: pd.DataFrame, actual: pd.Series, penalty: float, stretch=1.0) -> dict:
     """The class-balanced, penalised logistic model, by accelerated gradient descent."""
-    mean, scale = features.mean(), features.std(ddof=0)
-    used = scale.index[scale >= 1e-9]
+    mean, deviation = features.mean(), features.std(ddof=0)
+    used, scale = deviation.index[deviation >= 1e-9], deviation / stretch
     design = np.column_stack([np.ones(len(features)), ((features - mean) / scale)[used].fillna(0)])
     weights = (0.5 / actual.groupby(actual).transform("size")).to_numpy()
     rose, ridge = (actual == 1).to_numpy(), np.append(0, np.full(len(used), penalty))

@@ -8,7 +8,14 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from tests.brute_force import area_under_roc, balanced_loss, descend, log_losses, probabilities
+from tests.brute_force import (
+    area_under_roc,
+    balanced_loss,
+    descend,
+    descend_twice,
+    log_losses,
+    probabilities,
+)
 from tests.builders import at, day, land, weekdays
 from tests.compare import assert_same, expected
 from tickerloom.defaults import EVAL_END, FOLD_THRESHOLD, PENALTY, TRAIN_END, WEEKLY_FOLDS
@@ -91,7 +98,7 @@ def test_each_symbol_gets_the_optimal_model(spark, data_dir, features):
             assert (np.where(up >= 0.5, 1, -1) == days[LABEL]).all()
         else:
             assert model.status == "trained" and all(term.scale > 0 for term in model.terms)
-            best = descend(days[INPUTS], days[LABEL], PENALTY)
+            best = descend_twice(days[INPUTS], days[LABEL], PENALTY)
             assert up == pytest.approx(probabilities(best, days), abs=1e-5)
             assert model.train_log_loss == pytest.approx(balanced_loss(days[LABEL], up))
             assert model.train_log_loss <= math.log(2)
@@ -127,7 +134,8 @@ def test_evaluation_agrees_with_the_stored_models(spark, data_dir, features, out
 
 def test_models_do_well_on_days_they_never_saw(spark, small_dir):
     assert train_direction_models(spark, small_dir).toPandas().train_log_loss.median() < 0.4
-    assert evaluate_direction_models(spark, small_dir).toPandas().roc_auc.median() > 0.8
+    holdout = evaluate_direction_models(spark, small_dir).toPandas()
+    assert holdout.roc_auc.median() > 0.8 and holdout.accuracy.mean() > 0.95
     refits = walk_forward_refit(spark, small_dir).where("n_train >= 100")
     assert refits.toPandas().accuracy.mean() > 0.75
 
@@ -145,7 +153,7 @@ def test_each_fold_is_tested_by_a_model_of_its_own_past(spark, data_dir, feature
             train = days[days.date <= fold.train_end]
             test = between(days, fold.train_end, fold.test_end)
             if train[LABEL].nunique() == 2 and len(test):
-                up = probabilities(descend(train[INPUTS], train[LABEL], PENALTY), test)
+                up = probabilities(descend_twice(train[INPUTS], train[LABEL], PENALTY), test)
                 accuracy = (np.where(up >= FOLD_THRESHOLD, 1, -1) == test[LABEL]).mean()
                 results = (len(train), len(test), accuracy, area_under_roc(test[LABEL], up))
                 wanted[symbol, fold.train_end, fold.test_end] = pytest.approx(results)

@@ -14,10 +14,16 @@ import numpy as np
 # An input that varies less than this is constant but for floating-point noise.
 MIN_DEVIATION = 1e-9
 
+# A smaller weight counts as this when it sets a penalty, which therefore stays finite.
+MIN_WEIGHT = 1e-3
+
 # Newton's method stops once a full step promises to lower the objective by less than this.
 TOLERANCE = 1e-9
 MAX_EVALUATIONS = 200
 
+# One penalty for all inputs, or one for each.
+Penalty = float | np.ndarray
+
 # A log loss, its gradient and its Hessian. Each is a sum over rows, so parts can be added up.
 Curvature = tuple[float, np.ndarray, np.ndarray]
 
@@ -72,7 +78,7 @@ class Fit:
         return {"intercept": intercept, "terms": terms, "train_log_loss": self.log_loss}
 
 
-def fit(inputs: np.ndarray, is_up: np.ndarray, penalty: float, start: Fit | None = None) -> Fit:
+def fit(inputs: np.ndarray, is_up: np.ndarray, penalty: Penalty, start: Fit | None = None) -> Fit:
     """Fit rows that hold both classes. A similar model as ``start`` only saves evaluations."""
     scaling = Scaling.of(inputs)
     design = scaling.design(inputs)
@@ -86,12 +92,23 @@ def fit(inputs: np.ndarray, is_up: np.ndarray, penalty: float, start: Fit | None
     return Fit(scaling, best, evaluate(best)[0])
 
 
+def refit_adaptively(first: Fit, inputs: np.ndarray, is_up: np.ndarray, penalty: float) -> Fit:
+    """Fit again, with each input's penalty divided by the square of its weight in a first fit.
+
+    An even penalty spreads weight over the many inputs that move with the price level, and those
+    mislead once the price leaves its training range. This step of adaptive ridge regression
+    (Grandvalet, 1998) frees the inputs that carry signal and all but removes the others.
+    """
+    sizes = np.maximum(np.abs(first.coefficients[1:]), MIN_WEIGHT)
+    return fit(inputs, is_up, penalty / sizes**2, start=first)
+
+
 def balancing_weights(is_up: np.ndarray, n_up: int, n_down: int) -> np.ndarray:
     """Row weights under which each class, over all training rows, weighs one half."""
     return np.where(is_up, 0.5 / n_up, 0.5 / n_down)
 
 
-def penalties_for(inputs: int, penalty: float) -> np.ndarray:
+def penalties_for(inputs: int, penalty: Penalty) -> np.ndarray:
     """The penalty on each coefficient: none on the intercept."""
     return np.append(0, np.full(inputs, penalty))
 

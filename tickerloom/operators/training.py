@@ -53,9 +53,9 @@ class _Days:
 
 
 def train_direction_models(
-    training: DataFrame, label: str = LABEL, penalty: float = PENALTY
+    training: DataFrame, label: str = LABEL, penalty: float = PENALTY, adaptive: bool = True
 ) -> DataFrame:
-    """One model per symbol from its training rows.
+    """One model per symbol from its training rows, refined by ``refit_adaptively`` if asked.
 
     A symbol that shows only one class gets the status ``one_class`` and a constant model, which
     predicts that class the more firmly the more rows it has seen.
@@ -65,8 +65,10 @@ def train_direction_models(
     def train(days: _Days) -> Rows:
         counts = {"n_train": len(days), "n_up": int(days.is_up.sum())}
         if days.has_both_classes():
-            model = logistic.fit(days.inputs, days.is_up, penalty).as_row(MODEL_INPUTS)
-            yield {"status": "trained", **counts, **model}
+            model = logistic.fit(days.inputs, days.is_up, penalty)
+            if adaptive:
+                model = logistic.refit_adaptively(model, days.inputs, days.is_up, penalty)
+            yield {"status": "trained", **counts, **model.as_row(MODEL_INPUTS)}
         else:
             intercept = math.log(2 * len(days) + 1) * (1 if counts["n_up"] else -1)
             yield {"status": "one_class", **counts, "intercept": intercept, "terms": []}
@@ -80,12 +82,13 @@ def score_folds(features: DataFrame, folds: Sequence[Fold], penalty: float = PEN
     in_order = sorted(set(folds), key=lambda fold: (fold.train_end, fold.test_end))
 
     def refit(days: _Days) -> Rows:
-        model = None
+        first = None
         for fold in in_order:
             train = days.between(date.min, fold.train_end)
             test = days.between(fold.train_end, fold.test_end)
             if train.has_both_classes() and len(test):
-                model = logistic.fit(train.inputs, train.is_up, penalty, start=model)
+                first = logistic.fit(train.inputs, train.is_up, penalty, start=first)
+                model = logistic.refit_adaptively(first, train.inputs, train.is_up, penalty)
                 yield {
                     "train_end": fold.train_end,
                     "test_end": fold.test_end,

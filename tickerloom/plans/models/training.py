@@ -66,7 +66,9 @@ def train_next_day_models(
     warehouse = Warehouse(spark, out_dir)
     split = next_day_split(read_features(spark, data_dir), train_end)
     days = warehouse.table("next_day_features").replace(split)
-    fitted = training.train_direction_models(days.where("is_training_data"), NEXT_LABEL, penalty)
+    # No input stands out for the next day, so an adaptive penalty would only single out noise.
+    known = days.where("is_training_data")
+    fitted = training.train_direction_models(known, NEXT_LABEL, penalty, adaptive=False)
     models = warehouse.table("next_day_models").replace(fitted.where("status = 'trained'"))
     scored = predict_direction(days, models)
     return scored.select(*DAY_KEY, NEXT_LABEL, "is_training_data", "prob_up")
