@@ -73,13 +73,14 @@ def test_quantile_bins_have_interpolated_edges(spark):
     assert bins == [0, 0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 9, 9]
 
 
-def test_slices_keep_order_and_split_crowded_scores(spark):
-    log_odds = np.random.default_rng(1).normal(0, 8, 20_000)
-    values = [0.0, 5e-324, 1.0, *(1 / (1 + np.exp(-log_odds))).tolist()]
-    levels = frame(spark, "prob_up double", [(value,) for value in set(values)])
-    slices = levels.withColumn("slice", ranking.probability_slice()).orderBy("prob_up").toPandas()
-    assert slices["slice"].is_monotonic_increasing
-    assert slices["slice"].value_counts().max() < 20
+@pytest.mark.parametrize("spread", [1e-6, 8.0])
+def test_slices_keep_order_and_split_crowded_scores(spark, spread):
+    log_odds = np.random.default_rng(1).normal(0, spread, 20_000)
+    values = [0.0, 5e-324, 0.5, 1.0, *(1 / (1 + np.exp(-log_odds))).tolist()]
+    levels = frame(spark, "prob_up double", [(value,) for value in sorted(set(values))])
+    slices = levels.select(ranking.probability_slice()).toPandas().squeeze()
+    assert slices.is_monotonic_increasing
+    assert slices.value_counts().max() < 20
 
 
 @pytest.mark.parametrize("spread", [1e-9, 1.0, 40.0])

@@ -85,6 +85,21 @@ def test_the_solver_recovers_from_a_far_start():
     assert again.coefficients == pytest.approx(best.coefficients, abs=1e-5)
 
 
+def test_wild_inputs_still_give_a_finite_model():
+    chance = np.random.default_rng(5)
+    for rows in [2, 3, 20, 200] * 25:
+        inputs = chance.standard_cauchy((rows, 31)) * 10.0 ** chance.integers(-10, 12, 31)
+        inputs[:, 1:10] = inputs[:, :1]
+        inputs[chance.random(inputs.shape) < 0.2] = np.nan
+        inputs[0, -1] = 1e300
+        is_up = np.append([True, False], inputs[2:, 0] > 0)
+        with np.errstate(over="ignore"):
+            first = logistic.fit(inputs, is_up, 0.001)
+            model = logistic.refit_adaptively(first, inputs, is_up, 0.001).as_row(INPUTS)
+        parts = [term[part] for term in model["terms"] for part in ("mean", "scale", "weight")]
+        assert np.isfinite([model["intercept"], model["train_log_loss"], *parts]).all()
+
+
 def test_each_symbol_gets_the_optimal_model(spark, data_dir, features):
     symbols = features[features.date <= TRAIN_END].groupby("symbol")
     models = train_direction_models(spark, data_dir).collect()

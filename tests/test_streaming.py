@@ -1,5 +1,9 @@
 """Streams end in the same tables however their rows arrive, and touch only what changed."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +15,7 @@ from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.ingest import stream_price_ingest
 from tickerloom.streaming.panel import stream_live_predictions
 from tickerloom.streaming.runner import Pace
+from tickerloom.streaming.scores import stream_weekly_vote
 from tickerloom.streaming.series import stream_indicator_state, stream_window_features
 
 # For each stream: the tables that it follows, those that it looks up, and the one it writes last.
@@ -110,3 +115,33 @@ def test_a_symbol_disappears_with_its_last_usable_bar(spark, tmp_path, out_dir):
 def test_one_stream_can_follow_the_store_that_another_fills(spark, odd_dir, out_dir):
     loaded = stream_price_ingest(spark, odd_dir, out_dir).select("symbol", "date", "close")
     assert_same(stream_window_features(spark, out_dir, out_dir).select(*loaded.columns), loaded)
+
+
+def test_a_running_stream_picks_up_files_even_with_old_timestamps(spark, tmp_path, out_dir):
+    def score(score_id, symbol):
+        return (score_id, symbol, DAYS[0], 1, [(1, 0.9)], LOADED)
+
+    def wait_for_calls(count):
+        calls = Warehouse(spark, out_dir).table("standing_calls", "symbol string")
+        deadline = time.monotonic() + 120
+        while calls.read().count() < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    data_dir = land(tmp_path / "live", "direction_scores", [score(1, "A")])
+    land(tmp_path / "archive", "direction_scores", [score(2, "B")])
+    archived = next((tmp_path / "archive").rglob("part-*"))
+    os.utime(archived, (LOADED.timestamp(), LOADED.timestamp()))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            stream_weekly_vote, spark, data_dir, out_dir, Pace(interval="1 second")
+        )
+        try:
+            wait_for_calls(1)
+            os.link(archived, f"{data_dir}/direction_scores.parquet/restored.parquet")
+            wait_for_calls(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2

@@ -66,12 +66,16 @@ def test_only_new_keys_are_appended_and_no_rows_write_nothing(table, amounts):
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_upserts_are_folded_together_from_time_to_time(table, amounts, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_BATCHES", 2)
-    for change in (amounts(a=9, b=1), amounts(a=3), amounts(c=4), amounts(a=2)):
-        table.upsert(change)
-    assert rows(table.current()) == [("a", 2), ("b", 1), ("c", 4)]
-    assert table.read().count() == 4
+def test_a_table_is_compacted_only_once_its_changes_outweigh_it(table, amounts, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACTION_INTERVAL", 2)
+
+    def upsert(names, amount):
+        table.upsert(amounts(**{f"name {n}": amount for n in range(names)}).coalesce(1))
+        return table.read().count()
+
+    stored_rows = [upsert(500, 1), upsert(1, 2), upsert(1, 3), upsert(500, 4), upsert(1, 5)]
+    assert stored_rows == [500, 501, 502, 1002, 501]
+    assert rows(table.current().groupBy("amount").count()) == [(4, 499), (5, 1)]
 
 
 def test_a_version_column_outranks_the_order_of_writes(table, amounts):
@@ -94,6 +98,10 @@ def test_a_resumed_run_rebuilds_everything_after_a_stale_stage(spark, out_dir, a
     assert attempt("week 1") == []
     warehouse.table("second").replace(amounts(b=2))
     assert attempt("week 1") == ["second", "third"]
+    warehouse.table("second").replace(amounts(b=2))
+    with stopped_while_writing("third"):
+        attempt("week 1")
+    assert attempt("week 1") == ["third"]
     assert attempt("week 10") == ["first", "second", "third"]
 
 

@@ -33,7 +33,7 @@ OUTCOMES = {
 
 # Quantiles per class and sketch accuracy behind an estimated area; see ``estimate_roc_auc``.
 AREA_QUANTILES = 1_000
-AREA_ACCURACY = 10_000
+AREA_ACCURACY = 4_000
 
 
 def logged_probabilities(log: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def confusion_matrix(counts: DataFrame) -> DataFrame:
 
 
 def estimate_roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: exact ``n_up`` and ``n_down``, and ``roc_auc`` to within 0.0012, without sorting.
+    """Per group: exact ``n_up`` and ``n_down``, and ``roc_auc`` to within 0.0015, without sorting.
 
     Each class is stood in for by evenly spaced quantiles from a mergeable sketch. That moves its
     distribution function by at most ``1 / (2 * AREA_QUANTILES) + 1 / AREA_ACCURACY`` anywhere, and

@@ -7,6 +7,7 @@ reaches its optimum in about eight evaluations.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import Any
 
 import numpy as np
@@ -45,11 +46,16 @@ class Scaling:
         mean = origin + np.where(known, inputs - origin, 0).sum(axis=0) / count
         return cls(mean, np.sqrt((np.where(known, inputs - mean, 0) ** 2).sum(axis=0) / count))
 
+    @property
+    def varies(self) -> np.ndarray:
+        """Which inputs can be standardised: those neither constant nor so wild as to overflow."""
+        return np.isfinite(self.deviation) & (self.deviation >= MIN_DEVIATION)
+
     def design(self, inputs: np.ndarray) -> np.ndarray:
         """A column of ones, then the standardised inputs; unknown and constant ones become 0."""
         design = np.zeros((len(inputs), len(self.mean) + 1))
         design[:, 0] = 1
-        usable = np.isfinite(inputs) & (self.deviation >= MIN_DEVIATION)
+        usable = np.isfinite(inputs) & self.varies
         np.divide(inputs - self.mean, self.deviation, out=design[:, 1:], where=usable)
         return design
 
@@ -72,8 +78,7 @@ class Fit:
         parts = zip(names, self.scaling.mean, self.scaling.deviation, weights, strict=True)
         terms = [
             {"feature": name, "mean": mean, "scale": deviation, "weight": weight}
-            for name, mean, deviation, weight in parts
-            if deviation >= MIN_DEVIATION
+            for name, mean, deviation, weight in compress(parts, self.scaling.varies)
         ]
         return {"intercept": intercept, "terms": terms, "train_log_loss": self.log_loss}
 
@@ -88,7 +93,9 @@ def fit(inputs: np.ndarray, is_up: np.ndarray, penalty: Penalty, start: Fit | No
         return curvature(design, is_up, weights, coefficients)
 
     penalties = penalties_for(inputs.shape[1], penalty)
-    best = minimise(evaluate, penalties, start.coefficients if start else np.zeros(len(penalties)))
+    # A start that does worse than a coin may be so saturated that it has no curvature to follow.
+    warm = start is not None and evaluate(start.coefficients)[0] < np.log(2)
+    best = minimise(evaluate, penalties, start.coefficients if warm else np.zeros(len(penalties)))
     return Fit(scaling, best, evaluate(best)[0])
 
 

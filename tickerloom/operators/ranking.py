@@ -26,8 +26,12 @@ def magnitude_slice(value: str) -> Column:
 
 
 def probability_slice() -> Column:
-    """Slices of ``prob_up`` on the log-odds scale, which stay fine where scores crowd at 0 or 1."""
-    return magnitude_slice("prob_up") - magnitude_slice("1 - prob_up")
+    """Slices of ``prob_up`` that get ever finer towards 0, 0.5 and 1.
+
+    That is where scores crowd: a confident model's at the ends, a clueless one's in the middle.
+    """
+    near_0, near_half, near_1 = (magnitude_slice(f"prob_up - {point}D") for point in (0, 0.5, 1))
+    return near_0 + near_half + near_1
 
 
 def score_levels(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,11 +15,17 @@ from tickerloom.functions.probabilities import (
 )
 from tickerloom.operators.features import input_vector
 from tickerloom.operators.joins import asof_join
+from tickerloom.operators.versions import latest_per_key
 from tickerloom.schemas import MODEL_INPUTS
 
 PREDICTION = "predicted_price_direction"
 PROBABILITIES = "predicted_price_direction_probs"
 
+LOG_ODDS = """
+    intercept + aggregate(terms, 0D, (total, t) ->
+        total + coalesce(t.weight * (inputs[t.slot] - t.mean) / t.scale, 0D))
+"""
+
 
 def predict_direction(
     features: DataFrame,
@@ -33,15 +39,22 @@ def predict_direction(
     Adds ``prob_up``, the predicted direction, its ``predicted_prob`` and both labels'
     probabilities as a list. The model's columns other than ``intercept`` and ``terms`` come along.
     """
-    return _score(features.join(_prepare(models, inputs), key), threshold, inputs)
+    rows = features.withColumn("inputs", input_vector(inputs))
+    return _score(rows.join(_prepare(models, inputs), key), threshold)
 
 
 def predict_asof(features: DataFrame, versions: DataFrame) -> DataFrame:
-    """Score each feature row with the highest model version trained before its date (UTC)."""
+    """Score each feature row with the highest model version trained before its date (UTC).
+
+    Days before a symbol's first model are dropped where they lie, ahead of the join's shuffle.
+    """
     known_from = F.date_add(utc_date("trained_at"), 1).alias("known_from")
-    offers = _prepare(versions.select("symbol", known_from, "version_id", "intercept", "terms"))
-    in_force = asof_join(features, offers, "symbol", ["version_id"])
-    return _score(in_force.where("version_id IS NOT NULL"), THRESHOLD, MODEL_INPUTS)
+    dated = versions.select("symbol", known_from, "version_id", "intercept", "terms")
+    offers = _prepare(latest_per_key(dated, ["symbol", "known_from"], "version_id"))
+    starts = dated.groupBy("symbol").agg(F.min("known_from").alias("first_known"))
+    served = features.join(starts, "symbol").where("date >= first_known").drop("first_known")
+    rows = served.withColumn("inputs", input_vector())
+    return _score(asof_join(rows, offers, "symbol", ["version_id"]), THRESHOLD)
 
 
 def _prepare(models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -59,22 +72,13 @@ def _prepare(models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFra
     return models.withColumns({"intercept": F.expr(intercept), "terms": F.expr(terms)})
 
 
-def _score(rows: DataFrame, threshold: Column | float, inputs: Sequence[str]) -> DataFrame:
-    def effect(term: str) -> str:
-        return f"nvl({term}.weight * (inputs[{term}.slot] - {term}.mean) / {term}.scale, 0D)"
-
-    # Spelt out, the usual number of terms is compiled; Spark interprets the fold over any others.
-    usual = " + ".join(effect(f"get(terms, {position})") for position in range(len(inputs)))
-    others = f"slice(terms, {len(inputs) + 1}, size(terms))"
-    fold = f"aggregate({others}, usual, (total, t) -> total + {effect('t')})"
-    log_odds = f"intercept + if(size(terms) > {len(inputs)}, {fold}, usual)"
+def _score(rows: DataFrame, threshold: Column | float) -> DataFrame:
+    """Add the predictions to rows that hold the vector ``inputs`` and a prepared model."""
     up = F.col("prob_up")
+    direction, both = predicted_direction(up, threshold), label_probabilities(up)
     return (
-        rows.withColumn("inputs", input_vector(inputs))
-        .withColumn("usual", F.expr(usual))
-        .withColumn("prob_up", F.expr(f"1 / (1 + exp(-({log_odds})))"))
-        .drop("inputs", "usual", "intercept", "terms")
-        .withColumn(PREDICTION, predicted_direction(up, threshold))
-        .withColumn(PROBABILITIES, label_probabilities(up))
-        .withColumn("predicted_prob", predicted_prob(F.col(PROBABILITIES), F.col(PREDICTION)))
+        rows.withColumn("prob_up", F.expr(f"1 / (1 + exp(-({LOG_ODDS})))"))
+        .withColumns({PREDICTION: direction, PROBABILITIES: both})
+        .withColumn("predicted_prob", predicted_prob(both, direction))
+        .drop("inputs", "intercept", "terms")
     )

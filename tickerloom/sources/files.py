@@ -17,6 +17,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(path) or ()]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """Bytes held under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, name: str) -> None:
     """Create an empty file, and fail if it exists."""
     file_system, path = _locate(spark, name)
@@ -24,5 +30,5 @@ def touch(spark: SparkSession, name: str) -> None:
 
 
 def _locate(spark: SparkSession, name: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

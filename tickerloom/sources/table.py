@@ -23,8 +23,8 @@ from tickerloom.sources import files
 MARKER = "_COMPLETE"
 BATCH = "batch"
 
-# Upserts fold a table into a new snapshot once a read would have to merge this many batches.
-MAX_BATCHES = 32
+# After every so many batches, an upsert checks whether the table is worth compacting.
+COMPACTION_INTERVAL = 32
 
 
 @dataclass
@@ -49,6 +49,10 @@ class Table:
         """Whether any write has completed."""
         return bool(self._batches())
 
+    def snapshot(self) -> int:
+        """The number of the snapshot that readers see; 0 if there is none."""
+        return max((snapshot for snapshot, _ in self._batches()), default=0)
+
     def ensure(self) -> None:
         """Create the table, empty and with its declared schema, if it is missing."""
         if not self.exists():
@@ -101,9 +105,16 @@ class Table:
             return self.append(new_rows_only(rows, stored, self.keys))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store new versions of rows, one per key, and return them. No other row is rewritten."""
-        if len(self._batches()) >= MAX_BATCHES:
-            self.replace(self.current())
+        """Store new versions of rows, one per key, and return them.
+
+        Other rows are rewritten only once the later batches outweigh the first, so compaction
+        never writes more than about twice what the upserts themselves did.
+        """
+        batches = self._batches()
+        if batches and len(batches) % COMPACTION_INTERVAL == 0:
+            first, *later = (files.size(self.spark, self._folder(*batch)) for batch in batches)
+            if sum(later) >= first:
+                self.replace(self.current())
         return self._add_batch(rows)
 
     def pattern(self) -> str:
@@ -112,15 +123,13 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders of older snapshots, which a retention policy may remove."""
-        live = max((snapshot for snapshot, _ in self._batches()), default=0)
+        live = self.snapshot()
         older = sorted({snapshot for snapshot, _ in self._folders() if snapshot < live})
         return [f"{self.path}/snapshot={snapshot}" for snapshot in older]
 
     def _add_batch(self, rows: DataFrame) -> DataFrame:
-        batches = self._batches()
-        if not batches:
+        if not (live := self.snapshot()):
             return self.replace(rows)
-        live = batches[0][0]
         taken = [batch for snapshot, batch in self._folders() if snapshot == live]
         return self._write(rows, live, max(taken) + 1)
 

@@ -77,26 +77,29 @@ class Warehouse:
 
 
 class ResumableRun:
-    """A chain of table rebuilds that, started again under the same id, skips the finished ones."""
+    """A chain of table rebuilds that, started again under the same id, skips the finished ones.
+
+    A stage is marked with the run's id and the snapshots of all stages before it. It therefore no
+    longer counts as finished once any of those has been replaced.
+    """
 
     def __init__(self, warehouse: Warehouse, run_id: str) -> None:
         self.warehouse = warehouse
-        self.run_id = run_id
-        self._resuming = True
+        self._mark = run_id
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Replace a table with ``build()`` and return it. Later stages follow any rebuilt one."""
+        """Replace a table with ``build()``, unless that has been done, and return it."""
         return self.stages({name: build})[name]
 
     def stages(self, builds: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Run stages that do not depend on each other side by side."""
         tables = {name: self.warehouse.table(name) for name in builds}
-        done = {name for name in builds if self._resuming and tables[name].written_by(self.run_id)}
-        self._resuming = done == set(builds)
 
         def finish(name: str) -> DataFrame:
-            table = tables[name]
-            return table.read() if name in done else table.replace(builds[name](), self.run_id)
+            if tables[name].written_by(self._mark):
+                return tables[name].read()
+            return tables[name].replace(builds[name](), self._mark)
 
         results = in_parallel(self.warehouse.spark, *(partial(finish, name) for name in builds))
+        self._mark += "".join(f".{table.snapshot()}" for table in tables.values())
         return dict(zip(builds, results, strict=True))

@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import INPUT_SCHEMAS
-from tickerloom.session import default_settings
+from tickerloom.session import default_settings, is_local
 from tickerloom.sources import files
 from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse
@@ -20,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file whose timestamp is a week behind the newest one that it has seen.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,7 +57,7 @@ class StreamJob:
         # The braces make the path a pattern, without which a single file cannot be streamed.
         plain = f"{files.literal(self.data_dir)}/{{{table_name}.parquet}}"
         reader = spark.readStream.schema(INPUT_SCHEMAS[table_name])
-        paced = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        paced = reader.options(maxFilesPerTrigger=self.pace.files_per_batch, maxFileAge=ANY_AGE)
         return paced.parquet(table.pattern() if table.exists() else plain)
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame], object]) -> None:
@@ -66,9 +69,17 @@ class StreamJob:
             .foreachBatch(lambda rows, _: apply_batch(rows))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with default_settings(self.warehouse.spark, STATE_SETTINGS):
+        with default_settings(self.warehouse.spark, _settings(self.warehouse.spark)):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return STATE_SETTINGS
+    # Each shuffle partition opens a state store, and one machine has no use for Spark's 200.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
