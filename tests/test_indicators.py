@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.builders import at, day, frame, land, stopped_while_writing, weekdays
 from tests.compare import assert_same, expected
 from tickerloom.operators import indicators, recurrences
+from tickerloom.operators.rows import tag_rows
 from tickerloom.plans.indicators.tables import (
     incremental_indicator_update,
     indicator_history,
@@ -38,9 +39,9 @@ def column(df, name):
         ("atr", [None, None, None, 2, 8 / 3]),
     ],
 )
-def test_hand_worked_values(spark, name, wanted):
-    result = getattr(indicators, name)(bars(spark, [10.0, 11.0, 12.0, 12.0, 9.0]), 3)
-    assert column(result, name) == pytest.approx(wanted)
+def test_hand_worked_values_replace_any_earlier_ones(spark, name, wanted):
+    outdated = tag_rows(bars(spark, [10.0, 11.0, 12.0, 12.0, 9.0]), **{name: 99.0})
+    assert column(getattr(indicators, name)(outdated, 3), name) == pytest.approx(wanted)
 
 
 def test_a_price_that_never_moves(spark):

@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -69,6 +70,19 @@ def test_order_batches_repeats_and_a_stop_change_nothing(spark, odd_dir, tmp_pat
     assert_same(job(spark, data_dir, out_dir), expected(odd_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_indicator_state", "stream_live_predictions"])
+def test_long_histories_are_carried_on_in_arrival_order(spark, small_dir, tmp_path, out_dir, name):
+    followed, static, _ = STREAMS[name]
+    for table in static:
+        land(tmp_path, table, pq.read_table(f"{small_dir}/{table}.parquet"))
+    for start, end in pairwise(map(at, ["2000-01-01", "2025-03-10", "2025-03-20", "2030-01-01"])):
+        loaded = [("loaded_at", ">=", start), ("loaded_at", "<", end)]
+        for table in followed:
+            land(tmp_path, table, pq.read_table(f"{small_dir}/{table}.parquet", filters=loaded))
+        result = all_jobs()[name](spark, str(tmp_path), out_dir)
+    assert_same(result, expected(small_dir, name))
+
+
 def test_a_correction_repairs_only_the_rows_within_its_reach(spark, tmp_path, out_dir):
     land(tmp_path, "news_sentiment", [])
     stream_window_features(

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import day, stopped_while_writing
 from tests.compare import assert_same, expected, rows
-from tickerloom.defaults import TRAIN_END
+from tickerloom.defaults import TRAIN_END, Fold
 from tickerloom.plans.forecast.stored_models import (
     combine_weekly_calls,
     landing_to_weekly_calls,
@@ -80,6 +80,13 @@ def test_diagnostics_agree_with_their_stored_reports(spark, request, data, out_d
         assert confusion.predicted_up.sum() == row.tp + row.fp
 
 
+def test_diagnostic_folds_may_lie_beyond_the_holdout(spark, tiny_dir, out_dir, stored):
+    march = Fold(day("2025-03-07"), day("2025-03-14"))
+    summary = model_diagnostics_run(spark, tiny_dir, out_dir, folds=[march]).toPandas()
+    assert stored("fold_metrics").n.max() == 5
+    assert (summary.n_up + summary.n_down).max() <= 21
+
+
 def test_stored_predictions_list_both_probabilities(spark, odd_dir, out_dir, stored):
     predict_latest_week(spark, odd_dir, out_dir)
     for row in stored("predictions").itertuples():

@@ -129,13 +129,12 @@ def best_threshold(points: DataFrame) -> DataFrame:
 
 def with_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The scored rows of the symbols that have a ``threshold``, with it."""
-    per_symbol = thresholds.select("symbol", "threshold")
-    return lookup_by_symbol(scored, per_symbol)
+    return lookup_by_symbol(scored, thresholds.select("symbol", "threshold"))
 
 
-def outcome_counts(threshold: str | float = THRESHOLD) -> list[Column]:
-    """Aggregates that count ``tp``, ``fp``, ``tn`` and ``fn`` at a number or a column's value."""
-    up = f"prob_up >= double({threshold})"
+def outcome_counts(threshold: float = THRESHOLD) -> list[Column]:
+    """Aggregates that count ``tp``, ``fp``, ``tn`` and ``fn`` at a threshold."""
+    up = f"prob_up >= {threshold}D"
     return [
         F.expr(f"count_if(actual = 1 AND {up}) AS tp"),
         F.expr(f"count_if(actual = -1 AND {up}) AS fp"),

@@ -26,6 +26,17 @@ def build_features(panel: DataFrame) -> DataFrame:
     return select_model_inputs(with_signals(with_close_features(filled)), with_label=True)
 
 
+def latest_features(panel: DataFrame, n: int) -> DataFrame:
+    """Each symbol's last ``n`` rows of ``build_features``, from just the rows that they rest on.
+
+    Those are the rows within reach of the longest average, and the latest earlier row with a
+    sentiment score, however old. Keeping the latest rows with and without a score covers both.
+    """
+    marked = panel.withColumn("has_score", F.isnotnull("sentiment_score"))
+    needed = windows.latest_rows(marked, n + LONG_AVERAGE_ROWS - 1, ["symbol", "has_score"])
+    return windows.latest_rows(build_features(needed), n)
+
+
 def with_close_features(days: DataFrame) -> DataFrame:
     """Add moving averages, lags, the daily change, the three-day trend and the label."""
     lagged = days.withColumns(

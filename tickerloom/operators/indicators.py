@@ -98,14 +98,18 @@ def bollinger_bands(
     )
 
 
-def with_indicators(bars: DataFrame) -> DataFrame:
-    """Add all twelve indicators and the ``CARRIED`` averages, with one shuffle."""
+def with_indicators(bars: DataFrame, resume: bool = False) -> DataFrame:
+    """Add all twelve indicators and the ``CARRIED`` averages, with one shuffle.
+
+    With ``resume``, the recursive ones carry on from the values that the leading bars already hold.
+    """
     return _per_history(
         stochastic(bollinger_bands(sma(bars))),
         partial(recurrences.ema, span=AVERAGE_SPAN),
         partial(recurrences.rsi, span=RSI_SPAN),
         partial(recurrences.atr, span=ATR_SPAN),
         lambda columns: recurrences.macd(columns, *MACD_SPANS),
+        resume=resume,
     )
 
 
@@ -132,17 +136,19 @@ def refresh_history(days: DataFrame) -> DataFrame:
     skipped = fill_zero(F.first("bars").over(so_far()) - 1) if stored else 0
     numbered = usable_bars(marked).withColumn("bars", F.row_number().over(history()) + skipped)
     voided = days.where(f"arrived AND NOT ({IS_USABLE})").selectExpr(*bar, "true AS affected")
-    return stack_results([with_indicators(numbered), voided])
+    return stack_results([with_indicators(numbered, resume=True), voided])
 
 
-def _per_history(bars: DataFrame, *steps: Callable[[Columns], Columns]) -> DataFrame:
+def _per_history(
+    bars: DataFrame, *steps: Callable[[Columns], Columns], resume: bool = False
+) -> DataFrame:
     """Run recurrences over each symbol's bars and add, or replace, the columns that they return."""
     no_bars = dict.fromkeys(("high", "low", "close"), np.empty(0))
     outputs = [name for step in steps for name in step(no_bars)]
-    kept = [field for field in bars.schema if field.name not in outputs]
-    schema = StructType(kept + [StructField(name, DoubleType()) for name in outputs])
-    kept_names = [field.name for field in kept]
-    read_names = [name for name in bars.columns if name in no_bars or name in outputs]
+    kept = bars.drop(*outputs)
+    source = bars if resume else kept
+    kept_names = kept.columns
+    read_names = [name for name in source.columns if name in no_bars or name in outputs]
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("date")
@@ -153,4 +159,5 @@ def _per_history(bars: DataFrame, *steps: Callable[[Columns], Columns]) -> DataF
                 result[name] = pa.array(values, from_pandas=True)
         return pa.table(result)
 
-    return bars.groupBy("symbol").applyInArrow(run, schema)
+    schema = StructType([*kept.schema, *(StructField(name, DoubleType()) for name in outputs)])
+    return source.groupBy("symbol").applyInArrow(run, schema)

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.defaults import THRESHOLD, VOTING_DAYS
+from tickerloom.defaults import VOTING_DAYS
 from tickerloom.functions.dates import next_week_bounds
 from tickerloom.functions.probabilities import direction_label, predicted_direction
 from tickerloom.operators.features import select_model_inputs
@@ -23,12 +23,9 @@ CALL = "predicted_weekly_direction"
 CALL_COLUMNS = ("symbol", CALL, "direction_label", "start_date", "end_date")
 
 
-def predict_latest_days(
-    features: DataFrame, models: DataFrame, threshold: Column | float = THRESHOLD
-) -> DataFrame:
-    """Predictions for each symbol's voting days. The label is dropped before scoring."""
-    latest = select_model_inputs(latest_rows(features, VOTING_DAYS), with_label=False)
-    predictions = predict_direction(latest, models, threshold)
+def predict_days(days: DataFrame, models: DataFrame) -> DataFrame:
+    """Daily predictions for feature rows, as they are stored. The label is dropped beforehand."""
+    predictions = predict_direction(select_model_inputs(days, with_label=False), models)
     return predictions.select(*DAY_KEY, PREDICTION, "prob_up", "predicted_prob", PROBABILITIES)
 
 
@@ -64,6 +61,6 @@ def attach_forecast_week(votes: DataFrame, run_date: Column | date) -> DataFrame
     return votes.withColumns({"start_date": monday, "end_date": friday})
 
 
-def weekly_forecast(features: DataFrame, models: DataFrame, run_date: date) -> DataFrame:
-    """Next week's call for each symbol that has features and a model."""
-    return attach_forecast_week(weekly_vote(predict_latest_days(features, models)), run_date)
+def weekly_forecast(voting_days: DataFrame, models: DataFrame, run_date: date) -> DataFrame:
+    """Next week's call for each symbol with a model, from the features of its voting days."""
+    return attach_forecast_week(weekly_vote(predict_days(voting_days, models)), run_date)

@@ -18,15 +18,15 @@ from tickerloom.operators.scoring import PROBABILITIES, predict_direction
 from tickerloom.operators.voting import (
     CALL_COLUMNS,
     attach_forecast_week,
-    predict_latest_days,
+    predict_days,
     weekly_forecast,
     weekly_vote,
 )
 from tickerloom.operators.windows import history, latest_rows
 from tickerloom.plans.ingest.prices import merge_prices
 from tickerloom.plans.ingest.sentiment import merge_sentiment
-from tickerloom.plans.inputs import read_features, read_models
-from tickerloom.plans.models.training import score_holdout
+from tickerloom.plans.inputs import read_features, read_models, read_voting_days
+from tickerloom.plans.models.training import score_period
 from tickerloom.session import checkpointed, in_parallel
 from tickerloom.sources.quarantine import screened_prices, screened_sentiment
 from tickerloom.sources.warehouse import Warehouse, scan_payloads
@@ -43,7 +43,7 @@ def predict_latest_week(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store and return the predictions for each symbol's last seven trading days."""
-    predictions = predict_latest_days(read_features(spark, data_dir), read_models(spark, data_dir))
+    predictions = predict_days(read_voting_days(spark, data_dir), read_models(spark, data_dir))
     return Warehouse(spark, out_dir).table("predictions").replace(predictions).drop(PROBABILITIES)
 
 
@@ -55,7 +55,7 @@ def combine_weekly_calls(
 ) -> DataFrame:
     """Store each symbol's vote, then publish and return all calls for the week after the run."""
     warehouse = Warehouse(spark, out_dir)
-    predictions = predict_latest_days(read_features(spark, data_dir), read_models(spark, data_dir))
+    predictions = predict_days(read_voting_days(spark, data_dir), read_models(spark, data_dir))
     votes = warehouse.table("weekly_votes").replace(weekly_vote(predictions))
     calls = attach_forecast_week(votes, run_date).select(*CALL_COLUMNS)
     return warehouse.table("weekly_calls").replace(calls)
@@ -80,7 +80,7 @@ def tuned_weekly_calls(
     needed = is_latest | ((features.date > train_end) & (features.date <= eval_end))
     days = checkpointed(features.withColumn("needed", needed).where("needed"))
 
-    tuned = best_threshold(roc_points(score_holdout(days, models, train_end, eval_end)))
+    tuned = best_threshold(roc_points(score_period(days, models, train_end, eval_end)))
     thresholds = tuned.select("symbol", "threshold")
     voters = models.join(thresholds, "symbol", "left").fillna({"threshold": THRESHOLD})
     predictions = predict_direction(latest_rows(days, VOTING_DAYS), voters, F.col("threshold"))
@@ -114,6 +114,6 @@ def landing_to_weekly_calls(
             merge_sentiment(decoded, store)
 
     in_parallel(spark, update_prices, update_sentiment)
-    features = read_features(spark, warehouse.root)
-    calls = weekly_forecast(features, read_models(spark, data_dir), run_date)
+    days = read_voting_days(spark, warehouse.root)
+    calls = weekly_forecast(days, read_models(spark, data_dir), run_date)
     return warehouse.table("weekly_calls").replace(calls.select(*CALL_COLUMNS, "last_date"))

@@ -17,20 +17,23 @@ from tickerloom.defaults import (
     FOLD_THRESHOLD,
     FORECAST_RUN_DATE,
     TRAIN_END,
+    VOTING_DAYS,
     WEEKLY_FOLDS,
     Fold,
 )
 from tickerloom.operators import evaluation
 from tickerloom.operators.calibration import calibration_curve
 from tickerloom.operators.features import build_features
+from tickerloom.operators.rows import filter_period
 from tickerloom.operators.voting import (
     CALL_COLUMNS,
     attach_forecast_week,
-    predict_latest_days,
+    predict_days,
     weekly_vote,
 )
+from tickerloom.operators.windows import latest_rows
 from tickerloom.plans.features.panel import read_panel
-from tickerloom.plans.models.training import evaluation_report, fit_models, score_holdout
+from tickerloom.plans.models.training import evaluation_report, fit_models, score_period
 from tickerloom.sources.warehouse import ResumableRun, Warehouse
 
 __all__ = ["weekly_forecast_run", "model_diagnostics_run"]
@@ -53,11 +56,11 @@ def weekly_forecast_run(
     run_id = _run_id("forecast", run_date, symbols, train_end, eval_end, attempt)
     run = ResumableRun(Warehouse(spark, out_dir), run_id)
     features, models = _train(run, data_dir, train_end, symbols)
-    holdout = partial(score_holdout, features, models, train_end, eval_end)
+    holdout = partial(score_period, features, models, train_end, eval_end)
     scored = run.stages(
         {
             "evaluations": lambda: evaluation_report(holdout(), train_end),
-            "predictions": lambda: predict_latest_days(features, models),
+            "predictions": lambda: predict_days(latest_rows(features, VOTING_DAYS), models),
         }
     )
     votes = run.stage("weekly_votes", lambda: weekly_vote(scored["predictions"]))
@@ -85,14 +88,17 @@ def model_diagnostics_run(
     run = ResumableRun(Warehouse(spark, out_dir), run_id)
     features, models = _train(run, data_dir, train_end, symbols)
     trained = models.where("status = 'trained'")
-    holdout = partial(score_holdout, features, trained, train_end, eval_end)
-    scored = run.stage("holdout_scores", holdout).repartition("symbol")
-    points = evaluation.roc_points(scored)
+    after = min(train_end, *(fold.train_end for fold in folds))
+    through = max(eval_end, *(fold.test_end for fold in folds))
+    score = partial(score_period, features, trained, after, through)
+    scored = run.stage("diagnostic_scores", score).repartition("symbol")
+    holdout = filter_period(scored, train_end, eval_end)
+    points = evaluation.roc_points(holdout)
     reports = run.stages(
         {
             "roc_points": lambda: evaluation.roc_curve(points),
             "tuned_metrics": lambda: evaluation.best_threshold(points),
-            "reliability": lambda: calibration_curve(scored),
+            "reliability": lambda: calibration_curve(holdout),
             "fold_metrics": lambda: evaluation.rolling_evaluation(scored, folds, FOLD_THRESHOLD),
         }
     )

@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.defaults import VOTING_DAYS
 from tickerloom.operators.evaluation import usable_scores
-from tickerloom.operators.features import build_features
+from tickerloom.operators.features import build_features, latest_features
 from tickerloom.operators.indicators import usable_bars
 from tickerloom.operators.panel import join_sentiment
 from tickerloom.operators.rows import filter_period
@@ -38,9 +39,12 @@ def read_features(spark: SparkSession, data_dir: str, through: date | None = Non
 
     Features look only backwards, so days after ``through`` can be left out of the scans.
     """
-    sentiment = current_sentiment(scan_table(spark, data_dir, "news_sentiment"))
-    days = join_sentiment(read_prices(spark, data_dir), sentiment)
-    return build_features(filter_period(days, through=through))
+    return build_features(filter_period(_read_days(spark, data_dir), through=through))
+
+
+def read_voting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows of the days that vote on each symbol's next week."""
+    return latest_features(_read_days(spark, data_dir), VOTING_DAYS)
 
 
 def read_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +62,8 @@ def read_scores(
     """The usable logged scores with ``after < date <= through``."""
     log = scan_table(spark, data_dir, "direction_scores")
     return usable_scores(filter_period(log, after, through), *keep)
+
+
+def _read_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    sentiment = current_sentiment(scan_table(spark, data_dir, "news_sentiment"))
+    return join_sentiment(read_prices(spark, data_dir), sentiment)

@@ -51,7 +51,7 @@ def evaluate_direction_models(
     warehouse = Warehouse(spark, out_dir)
     with cached(read_features(spark, data_dir, through=eval_end)) as features:
         models = warehouse.table("direction_models").replace(fit_models(features, train_end))
-        scored = score_holdout(features, models, train_end, eval_end)
+        scored = score_period(features, models, train_end, eval_end)
         return warehouse.table("evaluations").replace(evaluation_report(scored, train_end, now))
 
 
@@ -101,15 +101,13 @@ def fit_models(features: DataFrame, train_end: date, penalty: float = PENALTY) -
     return tag_rows(models, version_id=version_id, trained_at=utc_midnight(train_end))
 
 
-def score_holdout(
-    features: DataFrame, models: DataFrame, train_end: date, eval_end: date
-) -> DataFrame:
-    """The hold-out days as scored rows.
+def score_period(features: DataFrame, models: DataFrame, after: date, through: date) -> DataFrame:
+    """The days with ``after < date <= through`` as scored rows.
 
     A symbol has at most one per day, so they are safely partitioned by symbol, and no evaluation
     step needs a further shuffle.
     """
-    predictions = predict_direction(filter_period(features, train_end, eval_end), models)
+    predictions = predict_direction(filter_period(features, after, through), models)
     return predictions.selectExpr(*DAY_KEY, f"{LABEL} AS actual", "prob_up").repartition("symbol")
 
 

@@ -15,8 +15,8 @@ from tickerloom.operators.joins import lookup_by_symbol
 from tickerloom.operators.rows import drop_null_rows, filter_period, stack_results
 from tickerloom.operators.versions import sentiment_by_symbol
 from tickerloom.operators.voting import CALL_COLUMNS, weekly_forecast
-from tickerloom.operators.windows import history
-from tickerloom.plans.inputs import read_features, read_models, read_prices
+from tickerloom.operators.windows import latest_rows
+from tickerloom.plans.inputs import read_models, read_prices, read_voting_days
 from tickerloom.schemas import DAY_KEY, SIGNALS
 from tickerloom.sources.warehouse import scan_table
 
@@ -25,12 +25,9 @@ __all__ = ["watch_list_signal_screen", "watch_list_weekly_calls", "watch_list_fr
 
 def watch_list_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest close and signals for each watch list entry that has prices."""
-    latest = (
-        with_signals(read_prices(spark, data_dir))
-        .withColumn("next_date", F.lead("date").over(history()))
-        .where("next_date IS NULL")
-        .select(*DAY_KEY, "close", *SIGNALS)
-    )
+    # The crossover also needs the row before the latest.
+    last_two = latest_rows(read_prices(spark, data_dir), 2)
+    latest = latest_rows(with_signals(last_two), 1).select(*DAY_KEY, "close", *SIGNALS)
     screen = lookup_by_symbol(_entries(spark, data_dir), latest)
     return screen.select("list_id", *latest.columns)
 
@@ -39,7 +36,8 @@ def watch_list_weekly_calls(
     spark: SparkSession, data_dir: str, run_date: date = FORECAST_RUN_DATE
 ) -> DataFrame:
     """Next week's call for each watch list entry that has one, with the tally behind it."""
-    calls = weekly_forecast(read_features(spark, data_dir), read_models(spark, data_dir), run_date)
+    days = read_voting_days(spark, data_dir)
+    calls = weekly_forecast(days, read_models(spark, data_dir), run_date)
     shown = (*CALL_COLUMNS, "last_date", "votes", "vote_sum")
     return lookup_by_symbol(_entries(spark, data_dir), calls).select("list_id", *shown)
 

@@ -102,6 +102,6 @@ def alongside(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[F
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps side by side and return their results."""
-    with alongside(spark, *steps) as running:
-        return [step.result() for step in running]
+    """Run independent steps side by side, the first on this thread, and return their results."""
+    with alongside(spark, *steps[1:]) as others:
+        return [step() for step in steps[:1]] + [step.result() for step in others]

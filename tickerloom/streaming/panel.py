@@ -8,13 +8,12 @@ and day keeps the latest row of either side.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.features import LONG_AVERAGE_ROWS, build_features
+from tickerloom.operators.features import LONG_AVERAGE_ROWS, latest_features
 from tickerloom.operators.increments import touched_history
 from tickerloom.operators.panel import join_macro
 from tickerloom.operators.rows import null_non_finite, stack_results, tag_rows
 from tickerloom.operators.scoring import PREDICTION, predict_direction
 from tickerloom.operators.versions import latest_per_key, sentiment_by_symbol
-from tickerloom.operators.windows import latest_rows
 from tickerloom.plans.inputs import read_models
 from tickerloom.schemas import DAY_KEY, MACRO_VALUES, PRICE_VALUES, SENTIMENT_VALUES, value_columns
 from tickerloom.sources.warehouse import Warehouse, scan_table
@@ -64,7 +63,7 @@ def stream_live_predictions(
             days = touched_history(inputs.read(), _trading_days, arrivals, ENOUGH_DAYS)
         else:
             days = _trading_days(arrivals)
-        latest = latest_rows(build_features(days), 1)
+        latest = latest_features(days, 1)
         predictions.upsert(predict_direction(latest, read_models(spark, data_dir)))
 
     job.run(_both_sides(job), rescore)
