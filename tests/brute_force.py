@@ -20,14 +20,14 @@ def rank_distance(values, estimate: float, share: float) -> float:
     return np.abs(positions - share * len(values)).min()
 
 
-def probabilities(model, features: pd.DataFrame) -> np.ndarray:
-    """What a model with an ``intercept`` and ``terms`` gives each feature row."""
+def probabilities(model, features: pd.DataFrame, of=1) -> np.ndarray:
+    """What a model with an ``intercept`` and ``terms`` gives each row for the direction ``of``."""
     log_odds = np.full(len(features), model["intercept"])
     for term in model["terms"]:
         standardised = (features[term["feature"]] - term["mean"]) / term["scale"]
         log_odds += term["weight"] * standardised.fillna(0).to_numpy()
     with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-log_odds))
+        return 1 / (1 + np.exp(-log_odds * np.asarray(of)))
 
 
 def log_losses(actual, up) -> np.ndarray:

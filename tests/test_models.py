@@ -189,9 +189,10 @@ def test_penalty_search_finds_each_optimum_and_marks_the_best(spark, data_dir, f
         assert tried.is_best.tolist() == [True, False, False, False]
         for row in tried.itertuples():
             model = descend(train[INPUTS], train[LABEL], row.penalty)
+            given = probabilities(model, holdout, of=holdout[LABEL])
             losses = (
                 balanced_loss(train[LABEL], probabilities(model, train)),
-                log_losses(holdout[LABEL], probabilities(model, holdout)).mean(),
+                -np.log(np.maximum(given, 1e-15)).mean(),
             )
             assert (row.train_log_loss, row.holdout_log_loss) == pytest.approx(losses, abs=1e-3)
     assert compared == results.ngroups

@@ -18,7 +18,8 @@ from tickerloom.sources.table import Table
 from tickerloom.streaming.runner import Pace
 
 
-def _fold(text: str) -> Fold:
+def fold(text: str) -> Fold:
+    """Read ``TRAIN_END:TEST_END``."""
     return Fold(*map(date.fromisoformat, text.split(":")))
 
 
@@ -33,7 +34,7 @@ READERS: dict[Any, dict[str, Any]] = {
     datetime | None: {"type": datetime.fromisoformat},
     Sequence[float]: {"type": float, "nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
-    Sequence[Fold]: {"type": _fold, "nargs": "+", "metavar": "TRAIN_END:TEST_END"},
+    Sequence[Fold]: {"type": fold, "nargs": "+", "metavar": "TRAIN_END:TEST_END"},
 }
 
 
@@ -68,11 +69,15 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.annotation is Pace:
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         command.add_argument("--interval", help="keep running at this pace, e.g. '5 minutes'")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True, **READERS[parameter.annotation])
+        return
+    flag, reader = f"--{parameter.name.replace('_', '-')}", READERS[parameter.annotation]
+    if parameter.default is parameter.empty:
+        command.add_argument(flag, required=True, **reader)
     else:
-        command.add_argument(flag, default=parameter.default, **READERS[parameter.annotation])
+        shown = "default: %(default)s" if isinstance(
+            parameter.default, date | int | float
+        ) else None
+        command.add_argument(flag, default=parameter.default, help=shown, **reader)

@@ -72,6 +72,10 @@ class Fit:
         """Probability of a rise for each row."""
         return _sigmoid(self.scaling.design(inputs) @ self.coefficients)
 
+    def losses(self, inputs: np.ndarray, is_up: np.ndarray) -> np.ndarray:
+        """Log loss of each row, exact even where its probability is too close to 1 to tell."""
+        return _losses(self.scaling.design(inputs) @ self.coefficients, is_up)
+
     def as_row(self, names: Sequence[str]) -> dict[str, Any]:
         """The model's stored columns, with a term for each input that varies."""
         intercept, *weights = self.coefficients
@@ -126,7 +130,7 @@ def curvature(
     """The weighted log loss of some rows, with its first and second derivatives."""
     log_odds = design @ coefficients
     up = _sigmoid(log_odds)
-    loss = weights @ np.logaddexp(0, np.where(is_up, -log_odds, log_odds))
+    loss = weights @ _losses(log_odds, is_up)
     scaled = design * np.sqrt(weights * up * (1 - up))[:, None]
     return loss, design.T @ (weights * (up - is_up)), scaled.T @ scaled
 
@@ -151,5 +155,9 @@ def minimise(
     raise ArithmeticError(f"no optimum found in {MAX_EVALUATIONS} evaluations")
 
 
+def _losses(log_odds: np.ndarray, is_up: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, np.where(is_up, -log_odds, log_odds))
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

@@ -120,12 +120,11 @@ def compare_penalties(
         model = None
         for penalty in sorted(set(penalties), reverse=True):
             model = logistic.fit(train.inputs, train.is_up, penalty, start=model)
-            up = model.prob_up(holdout.inputs)
-            given = np.maximum(np.where(holdout.is_up, up, 1 - up), PROBABILITY_FLOOR)
+            losses = model.losses(holdout.inputs, holdout.is_up)
             yield {
                 "penalty": penalty,
                 "train_log_loss": model.log_loss,
-                "holdout_log_loss": -np.log(given).mean(),
+                "holdout_log_loss": np.minimum(losses, -math.log(PROBABILITY_FLOOR)).mean(),
             }
 
     columns = "penalty double, train_log_loss double, holdout_log_loss double"
