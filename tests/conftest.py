@@ -11,6 +11,7 @@ from tests.builders import land
 from tests.odd_market import write_odd_market
 from tickerloom.schemas import INPUT_SCHEMAS
 from tickerloom.session import get_session
+from tickerloom.sources import updates
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +63,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make updates treat every table as too large to read whole histories from."""
+    monkeypatch.setattr(updates, "SMALL_TABLE_BYTES", 0)
+
+
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

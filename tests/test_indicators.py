@@ -102,6 +102,13 @@ def corrected_dir(spark, tmp_path):
     return land(tmp_path, "price_bars", history + update)
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_an_update_of_a_large_table_copes_with_odd_bars(spark, odd_dir):
+    result = incremental_indicator_update(spark, odd_dir)
+    assert_same(result, expected(odd_dir, "incremental_indicator_update"))
+
+
+@pytest.mark.usefixtures("large_tables")
 def test_an_update_rewrites_only_what_it_affects(spark, corrected_dir, out_dir):
     result = incremental_indicator_update(spark, corrected_dir, out_dir)
     assert_same(result, expected(corrected_dir, "incremental_indicator_update"))

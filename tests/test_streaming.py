@@ -71,6 +71,7 @@ def test_order_batches_repeats_and_a_stop_change_nothing(spark, odd_dir, tmp_pat
 
 
 @pytest.mark.parametrize("name", ["stream_indicator_state", "stream_live_predictions"])
+@pytest.mark.usefixtures("large_tables")
 def test_long_histories_are_carried_on_in_arrival_order(spark, small_dir, tmp_path, out_dir, name):
     followed, static, _ = STREAMS[name]
     for table in static:
@@ -83,6 +84,7 @@ def test_long_histories_are_carried_on_in_arrival_order(spark, small_dir, tmp_pa
     assert_same(result, expected(small_dir, name))
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_a_correction_repairs_only_the_rows_within_its_reach(spark, tmp_path, out_dir):
     land(tmp_path, "news_sentiment", [])
     stream_window_features(
@@ -102,6 +104,7 @@ def test_a_correction_repairs_only_the_rows_within_its_reach(spark, tmp_path, ou
     assert dict(repaired.groupBy("symbol").count().collect()) == {"NEW": 1, "ALSO": 1, "OLD": 30}
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_withdrawn_sentiment_falls_back_on_a_much_older_score(spark, tmp_path, out_dir):
     term = {"feature": "sentiment_score", "mean": 0.0, "scale": 1.0, "weight": 1.0}
     land(tmp_path, "direction_models", [(1, "A", 0.0, [term], LOADED)])
@@ -114,6 +117,7 @@ def test_withdrawn_sentiment_falls_back_on_a_much_older_score(spark, tmp_path, o
     assert prediction.prob_up == pytest.approx(1 / (1 + np.e))
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_a_symbol_disappears_with_its_last_usable_bar(spark, tmp_path, out_dir):
     data_dir = land(
         tmp_path,

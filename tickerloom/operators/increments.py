@@ -47,7 +47,8 @@ def touched_history(
     unserved = checkpointed(touched.join(served, "symbol", "left_anti"))
     if not (count := unserved.count()):
         return recent
-    return recent.unionByName(rows_of(broadcast_if_small(unserved, count), ~is_recent))
+    older = checkpointed(rows_of(broadcast_if_small(unserved, count), ~is_recent))
+    return recent.unionByName(older)
 
 
 def merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -53,6 +53,10 @@ class Table:
         """The number of the snapshot that readers see; 0 if there is none."""
         return max((snapshot for snapshot, _ in self._batches()), default=0)
 
+    def size(self) -> int:
+        """Bytes held by the snapshot that readers see."""
+        return files.size(self.spark, f"{self.path}/snapshot={self.snapshot()}")
+
     def ensure(self) -> None:
         """Create the table, empty and with its declared schema, if it is missing."""
         if not self.exists():

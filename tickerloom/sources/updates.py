@@ -1,5 +1,7 @@
 """Reading just enough of a per-symbol history table to apply new rows to it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tickerloom.operators.increments import merge_arrivals, touched_history
@@ -7,6 +9,9 @@ from tickerloom.operators.rows import tag_rows
 from tickerloom.session import checkpointed
 from tickerloom.sources.table import Table
 
+# Below this size, reading whole histories is quicker than working out which parts are needed.
+SMALL_TABLE_BYTES = 128 * 2**20
+
 
 def days_to_update(table: Table, arrivals: DataFrame, enough: str) -> DataFrame:
     """The arrivals, one per symbol and day, merged with the stored rows that surround them.
@@ -16,5 +21,13 @@ def days_to_update(table: Table, arrivals: DataFrame, enough: str) -> DataFrame:
     if not table.exists():
         return tag_rows(arrivals, arrived=True)
     arrivals = checkpointed(arrivals)
-    stored = touched_history(table.versions(), table.resolve, arrivals, enough)
-    return merge_arrivals(stored, arrivals)
+    return merge_arrivals(stored_context(table, table.resolve, arrivals, enough), arrivals)
+
+
+def stored_context(
+    table: Table, resolve: Callable[[DataFrame], DataFrame], arrivals: DataFrame, enough: str
+) -> DataFrame:
+    """The table's current rows for the symbols in ``arrivals``, at least as far back as needed."""
+    if table.size() < SMALL_TABLE_BYTES:
+        return resolve(table.versions().join(arrivals, "symbol", "left_semi"))
+    return touched_history(table.versions(), resolve, arrivals, enough)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.features import LONG_AVERAGE_ROWS, latest_features
-from tickerloom.operators.increments import touched_history
 from tickerloom.operators.panel import join_macro
 from tickerloom.operators.rows import null_non_finite, stack_results, tag_rows
 from tickerloom.operators.scoring import PREDICTION, predict_direction
 from tickerloom.operators.versions import latest_per_key, sentiment_by_symbol
 from tickerloom.plans.inputs import read_models
 from tickerloom.schemas import DAY_KEY, MACRO_VALUES, PRICE_VALUES, SENTIMENT_VALUES, value_columns
+from tickerloom.sources.updates import stored_context
 from tickerloom.sources.warehouse import Warehouse, scan_table
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -60,7 +60,7 @@ def stream_live_predictions(
         has_history = inputs.exists()
         arrivals = inputs.upsert(latest_per_key(rows, SIDE_KEY, "row_id"))
         if has_history:
-            days = touched_history(inputs.read(), _trading_days, arrivals, ENOUGH_DAYS)
+            days = stored_context(inputs, _trading_days, arrivals, ENOUGH_DAYS)
         else:
             days = _trading_days(arrivals)
         latest = latest_features(days, 1)
