@@ -29,6 +29,7 @@ from tickerloom.plans.models.experiments import (
 )
 from tickerloom.plans.models.training import (
     evaluate_direction_models,
+    evaluate_next_day_models,
     fit_models,
     pooled_direction_model,
     train_direction_models,
@@ -210,6 +211,18 @@ def test_next_day_models_learn_only_from_what_was_known(spark, data_dir, feature
         assert got.prob_up.to_numpy() == pytest.approx(probabilities(model, days), abs=1e-4)
 
 
+def test_next_day_models_are_evaluated_on_unseen_days(spark, data_dir, features):
+    wanted = {}
+    for symbol, days in features.dropna(subset="next_day_direction").groupby("symbol"):
+        train, test = days[days.trains], days[~days.trains]
+        if train.next_day_direction.nunique() == 2 and len(test):
+            up = probabilities(descend(train[INPUTS], train.next_day_direction, PENALTY), test)
+            accuracy = (np.where(up >= 0.5, 1, -1) == test.next_day_direction).mean()
+            wanted[symbol] = pytest.approx((len(test), accuracy))
+    report = evaluate_next_day_models(spark, data_dir).collect()
+    assert {row.symbol: (row.n, row.accuracy) for row in report} == wanted
+
+
 def test_the_pooled_model_is_the_optimum(spark, data_dir, features):
     train = features[features.date <= TRAIN_END]
     best = descend(train[INPUTS], train[LABEL], PENALTY)

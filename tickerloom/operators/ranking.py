@@ -88,30 +88,23 @@ def areas_under_roc(
     columns of ``levels`` that count its ups and downs. Every column but the keys and ``value`` is
     summed along the way. An area is null unless both classes occur.
     """
-    summed = _sums([*(name for name in levels.columns if name not in (*keys, value)), *areas])
-    in_slice, across = _running([*keys, "slice"], value), _running(keys, "slice")
-    won_in_slice, won_in_all, share = {}, {}, {}
-    for area, (ups, downs) in areas.items():
-        n_up, n_down = F.expr(f"double({ups})"), F.col(downs)
-        won_in_slice[area] = n_up * (F.sum(downs).over(in_slice) - n_down / 2)
-        won_in_all[area] = F.col(area) + n_up * (F.sum(downs).over(across) - n_down)
-        share[area] = F.try_divide(area, n_up * n_down)
-    return (
-        levels.withColumn("slice", slice_number)
-        .withColumns(won_in_slice)
-        .groupBy(*keys, "slice")
-        .agg(*summed)
-        .withColumns(won_in_all)
-        .groupBy(*keys)
-        .agg(*summed)
-        .withColumns(share)
-    )
-
-
-def _running(keys: Sequence[str], order: Column | str) -> WindowSpec:
+    up_to_level, up_to_slice = _running([*keys, "slice"], value), _running(keys, "slice")
+    won_in_slice, won_in_all, share_won = {}, {}, {}
+    for area, (up_column, down_column) in areas.items():
+        ups, downs = F.col(up_column).cast("double"), F.col(down_column)
+        # A level's ups beat the downs below it in its slice, and tie with its own.
+        won_in_slice[area] = ups * (F.sum(downs).over(up_to_level) - downs / 2)
+        # A slice's ups also beat all downs of the slices below.
+        won_in_all[area] = F.col(area) + ups * (F.sum(downs).over(up_to_slice) - downs)
+        share_won[area] = F.try_divide(area, ups * downs)
+
+    counts = [name for name in levels.columns if name not in (*keys, value)]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in (*counts, *areas)]
+    sliced = levels.withColumn("slice", slice_number).withColumns(won_in_slice)
+    slices = sliced.groupBy(*keys, "slice").agg(*sums).withColumns(won_in_all)
+    return slices.groupBy(*keys).agg(*sums).withColumns(share_won)
+
+
+def _running(keys: Sequence[str], order: str) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _sums(names: Sequence[str]) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in names]

@@ -1,4 +1,8 @@
-"""Loading prices and the vendor's indicators."""
+"""Loading prices and the vendor's indicators.
+
+A broken payload never stops a load. The daily load sets it aside; the jobs that go back over the
+same payloads for their histories just pass it by.
+"""
 
 from datetime import date
 

@@ -1,4 +1,7 @@
-"""Loading news sentiment."""
+"""Loading news sentiment.
+
+A failed answer never stops a load. The daily load sets it aside; the merge just passes it by.
+"""
 
 from datetime import date
 

@@ -11,7 +11,7 @@ from tickerloom.operators import training
 from tickerloom.operators.evaluation import evaluate_models
 from tickerloom.operators.features import NEXT_LABEL, next_day_split
 from tickerloom.operators.pooled import train_pooled_models
-from tickerloom.operators.rows import filter_period, tag_rows
+from tickerloom.operators.rows import drop_null_rows, filter_period, tag_rows
 from tickerloom.operators.scoring import predict_direction
 from tickerloom.plans.inputs import read_features
 from tickerloom.schemas import DAY_KEY, LABEL, METRICS, MODEL_INPUTS
@@ -22,6 +22,7 @@ __all__ = [
     "train_direction_models",
     "evaluate_direction_models",
     "train_next_day_models",
+    "evaluate_next_day_models",
     "pooled_direction_model",
 ]
 
@@ -74,6 +75,18 @@ def train_next_day_models(
     return scored.select(*DAY_KEY, NEXT_LABEL, "is_training_data", "prob_up")
 
 
+def evaluate_next_day_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_end: date = TRAIN_END
+) -> DataFrame:
+    """Train the next-day models and return their metrics on every day that they did not learn from.
+
+    No input gives this label away, so these figures, unlike the same-day ones, measure forecasting.
+    """
+    days = train_next_day_models(spark, data_dir, out_dir, train_end)
+    unseen = drop_null_rows(days.where("NOT is_training_data"), NEXT_LABEL)
+    return evaluate_models(unseen.withColumnRenamed(NEXT_LABEL, "actual"))
+
+
 def pooled_direction_model(
     spark: SparkSession,
     data_dir: str,
