@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same, expected
@@ -19,6 +22,11 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_catalogue_describes_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### `(\w+)`", catalogue, re.MULTILINE)) == list(all_jobs())
+
+
 def test_options_reach_the_job(tiny_dir, capsys):
     cli.main(["rolling_fold_metrics", "--data-dir", tiny_dir, "--folds", "2025-02-04:2025-02-20"])
     assert "|2025-02-04|2025-02-05|2025-02-20|" in capsys.readouterr().out
