@@ -5,9 +5,16 @@ import pytest
 from tests.compare import assert_same, expected
 from tickerloom.expected import sql_files
 from tickerloom.jobs import all_jobs
+from tickerloom.operators import joins
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in sql_files()]
+SALTED = (
+    "union_symbol_tables",
+    "watch_list_freshness",
+    "watch_list_signal_screen",
+    "threshold_forward_check",
+)
 NEED_OBSERVATIONS = ("monthly_macro_ingest", "macro_history_backfill")
 
 
@@ -20,6 +27,13 @@ def test_job_matches_its_sql(spark, request, name, data):
     assert_same(JOBS[name](spark, data_dir), wanted)
 
 
+@pytest.mark.parametrize("name", SALTED)
+def test_job_matches_its_sql_when_most_symbols_are_salted(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+    assert_same(JOBS[name](spark, odd_dir), expected(odd_dir, name))
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_OBSERVATIONS])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -6,7 +6,7 @@ from tests.builders import day, frame
 from tests.compare import assert_same, rows
 from tickerloom.operators import joins
 from tickerloom.operators import rows as row_operators
-from tickerloom.operators.versions import earliest_per_key, latest_per_key
+from tickerloom.operators.versions import earliest_per_key, latest_per_key, thin_copies
 from tickerloom.operators.voting import weekly_vote
 from tickerloom.operators.windows import latest_rows
 
@@ -38,6 +38,12 @@ def test_a_version_wins_whole_even_with_nulls(spark):
     assert rows(earliest_per_key(df, ["key"], "id")) == [(1, 1, 5.0)]
 
 
+def test_copies_are_thinned_where_they_are_read(spark):
+    log = spark.range(0, 30_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    counts = thin_copies(log, "id").toPandas().id.value_counts()
+    assert (len(counts), counts[-1]) == (20_001, 4)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_splits_only_busy_symbols_and_changes_no_join(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)

@@ -42,10 +42,10 @@ def logged_probabilities(log: DataFrame) -> DataFrame:
     return scores.where("prob_up BETWEEN 0 AND 1")
 
 
-def usable_scores(log: DataFrame, *keep: str) -> DataFrame:
-    """Each logged score with a probability and a label, once, with the ``keep`` columns."""
+def labelled_scores(log: DataFrame, *keep: str) -> DataFrame:
+    """The log rows with a probability and a label, copies included, with the ``keep`` columns."""
     labelled = logged_probabilities(log).where("actual IN (1, -1)")
-    return labelled.select("score_id", *keep, "actual", "prob_up").distinct()
+    return labelled.select("score_id", *keep, "actual", "prob_up")
 
 
 def evaluate_models(

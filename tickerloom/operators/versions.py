@@ -4,8 +4,10 @@ These are aggregations, not ranking windows, so a key that was loaded a million
 one row in each map task before anything is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,21 @@ def current_models(models: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["symbol"], "version_id")
 
 
+def thin_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Drop the copies of a row that share an Arrow batch, without a shuffle.
+
+    Deduplication of a stream has no map-side step. Run ahead of it, this keeps a row that was
+    written countless times from flooding one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _pick_per_key(
     df: DataFrame, keys: Sequence[str], version: Sequence[str], pick: str
 ) -> DataFrame:

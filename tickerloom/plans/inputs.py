@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.defaults import VOTING_DAYS
-from tickerloom.operators.evaluation import usable_scores
+from tickerloom.operators.evaluation import labelled_scores
 from tickerloom.operators.features import build_features, latest_features
 from tickerloom.operators.indicators import usable_bars
 from tickerloom.operators.panel import join_sentiment
@@ -59,9 +59,9 @@ def read_scores(
     through: date | None = None,
     keep: Sequence[str] = ("symbol",),
 ) -> DataFrame:
-    """The usable logged scores with ``after < date <= through``."""
+    """The usable logged scores with ``after < date <= through``, each once."""
     log = scan_table(spark, data_dir, "direction_scores")
-    return usable_scores(filter_period(log, after, through), *keep)
+    return labelled_scores(filter_period(log, after, through), *keep).distinct()
 
 
 def _read_days(spark: SparkSession, data_dir: str) -> DataFrame:

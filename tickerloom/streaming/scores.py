@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import week_start
-from tickerloom.operators.evaluation import logged_probabilities, outcome_counts, usable_scores
+from tickerloom.operators.evaluation import labelled_scores, logged_probabilities, outcome_counts
+from tickerloom.operators.versions import thin_copies
 from tickerloom.operators.voting import CALL, logged_ballots, weekly_vote
 from tickerloom.schemas import DAY_KEY
 from tickerloom.session import cached
@@ -33,7 +34,8 @@ def stream_weekly_accuracy(
     job = StreamJob("weekly_accuracy", data_dir, Warehouse(spark, out_dir), pace)
     table = job.warehouse.table("weekly_accuracy", ACCURACY_SCHEMA, ["symbol", "week_start"])
     counts = (
-        usable_scores(job.read("direction_scores"), *DAY_KEY)
+        thin_copies(labelled_scores(job.read("direction_scores"), *DAY_KEY), "score_id")
+        .distinct()
         .groupBy("symbol", week_start("date").alias("week_start"))
         .agg(*outcome_counts())
         .selectExpr("*", "(tp + tn) / (tp + fp + tn + fn) AS accuracy")
