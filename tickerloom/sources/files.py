@@ -1,6 +1,9 @@
 """The few file operations that tables need, on whatever file system the session can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +32,18 @@ def touch(spark: SparkSession, name: str) -> None:
     file_system.create(path, False).close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name under ``parent``, and remove it after the block."""
+    name = f"{parent}/tickerloom-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, name)
+    file_system.mkdirs(path)
+    try:
+        yield name
+    finally:
+        file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, name: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
