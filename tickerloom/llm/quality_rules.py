@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import bounded_sample, workspace
-from tickerloom.llm.words import WORD, let, window_hashes, words_of
+from tickerloom.llm.words import WORD, let, shingles, words_of
 
-SYMBOLS = "#*$%&|<>"
+SYMBOL = r"[#*$%&|<>]"
+CAPITAL = r"\p{Lu}"
+NO_LETTER = r"[^\p{L}\s\p{M}]"
 REPEAT_WINDOW = 5
 
 # No rule counts as cheaper than this share of an empty job's time, below which timings are noise.
@@ -39,11 +41,6 @@ def word_chars(words: Column) -> Column:
     return F.length(F.concat_ws("", words))
 
 
-def count_chars(text: Column, members: str) -> Column:
-    """The number of code points in a regular expression's character class."""
-    return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
-
-
 def lines_of(text: Column) -> Column:
     """The lines that hold a word."""
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -57,12 +54,13 @@ def count_repeats(items: Column) -> Column:
 def repeat_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     """The number of words in any run of ``window`` words that the text holds twice or more.
 
-    Sorting the runs' hashes brings equal ones together, so a text of n words takes n log n steps.
+    Sorting the runs brings equal ones together, so a text of n words takes n log n steps.
     """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
-            return run["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return run["words"].isin(before["words"], after["words"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -70,12 +68,16 @@ def repeat_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
         gains = F.transform(starts, lambda at, n: F.least(F.get(starts, n + 1) - at, F.lit(window)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(hashes: Column) -> Column:
-        runs = F.transform(hashes, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
-        repeated = let(let(F.sort_array(runs), repeated_starts), covered)
-        return F.when(count_repeats(hashes) == 0, 0).otherwise(repeated)
+    def count(runs: Column) -> Column:
+        placed = F.transform(runs, lambda run, at: F.struct(run.alias("words"), at.alias("start")))
+        repeated = let(let(F.sort_array(placed), repeated_starts), covered)
+        return F.when(count_repeats(runs) == 0, 0).otherwise(repeated)
+
+    return let(shingles(words, window), count)
+
 
-    return let(window_hashes(words, window), count)
+def _count(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def _stutters(words: Column) -> Column:
@@ -83,7 +85,11 @@ def _stutters(words: Column) -> Column:
 
 
 def _mostly_repeats(items: Column) -> Column:
-    return 2 * count_repeats(items) > F.size(items)
+    return count_repeats(items) > F.size(items) / 2
+
+
+def _mean_length(words: Column) -> Column:
+    return F.try_divide(word_chars(words), F.size(words))
 
 
 RULES = (
@@ -91,13 +97,10 @@ RULES = (
     Rule("repeated_phrases", lambda _, words: repeat_words(words) > F.size(words) / 5),
     Rule("repeated_lines", lambda text, _: let(lines_of(text), _mostly_repeats)),
     Rule("repeated_words", lambda _, words: _stutters(words) > F.size(words) / 3),
-    Rule("too_many_symbols", lambda text, words: count_chars(text, SYMBOLS) > F.size(words) / 10),
-    Rule("shouting", lambda text, words: count_chars(text, r"\p{Lu}") > word_chars(words) / 2),
-    Rule("too_few_letters", lambda text, words: count_chars(text, r"\p{L}") < word_chars(words) / 4),
-    Rule(
-        "odd_word_length",
-        lambda _, words: ~F.try_divide(word_chars(words), F.size(words)).between(2, 20),
-    ),
+    Rule("too_many_symbols", lambda text, words: _count(text, SYMBOL) > F.size(words) / 10),
+    Rule("shouting", lambda text, words: _count(text, CAPITAL) > word_chars(words) / 2),
+    Rule("too_few_letters", lambda text, words: _count(text, NO_LETTER) > 0.75 * word_chars(words)),
+    Rule("odd_word_length", lambda _, words: let(_mean_length(words), lambda n: ~n.between(2, 20))),
 )
 
 
@@ -108,13 +111,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     counts = {
-        "n_words": F.size(words_of(text)),
-        "word_chars": word_chars(words_of(text)),
-        "n_symbols": count_chars(text, SYMBOLS),
-        "n_dup_lines": count_repeats(lines_of(text)),
-        "n_repeat_words": repeat_words(words_of(text)),
+        "n_words": F.size,
+        "word_chars": word_chars,
+        "n_symbols": lambda _: _count(text, SYMBOL),
+        "n_dup_lines": lambda _: count_repeats(lines_of(text)),
+        "n_repeat_words": repeat_words,
     }
-    return docs.withColumns({name: count.cast("long") for name, count in counts.items()})
+
+    def measure(words: Column) -> Column:
+        return F.struct(*(count(words).cast("long").alias(name) for name, count in counts.items()))
+
+    measured = F.transform(F.array(words_of(text)), measure)
+    return docs.drop(*counts).select("*", F.inline_outer(measured))
 
 
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> DataFrame:
