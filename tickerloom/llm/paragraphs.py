@@ -15,7 +15,7 @@ from tickerloom.llm.components import connected_components, with_roots
 from tickerloom.llm.frames import Store
 from tickerloom.llm.hashing import RunHasher, scramble
 from tickerloom.llm.tiles import links_in_buckets
-from tickerloom.llm.words import window_hashes
+from tickerloom.llm.words import shingles
 
 BLOCK_ROWS = 128
 
@@ -73,10 +73,10 @@ def paragraph_components(
 
     Args:
         colliding: Rows of ``bucket``, ``node`` and the bucket's ``lowest`` node.
-        texts: One row of ``node`` and ``words`` for each of those paragraphs.
+        texts: One row of ``node`` and ``excerpt`` for each of those paragraphs.
     """
-    shingles = F.array_distinct(window_hashes(F.col("words"), shingle_words))
-    sets = store(texts.select("node", shingles.alias("shingles")))
+    hashes = F.transform(shingles(F.split("excerpt", " "), shingle_words), lambda s: F.xxhash64(s))
+    sets = store(texts.select("node", F.array_distinct(hashes).alias("shingles")))
 
     common = F.size(F.array_intersect("shingles", "theirs"))
     to_lowest = (
@@ -113,8 +113,8 @@ def _similar_pairs(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float
     sets = pa.concat_arrays([left["shingles"], right["shingles"]])
     sizes, split = pc.list_value_length(sets).to_numpy(), len(left)
     rows = np.repeat(np.arange(len(sets)), sizes)
-    shingles, columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    on_side = np.zeros((2, len(shingles)), bool)
+    distinct, columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    on_side = np.zeros((2, len(distinct)), bool)
     on_side[(rows >= split).astype(int), columns] = True
     on_both = on_side.all(axis=0)
     rows, columns = rows[on_both[columns]], offsets_of(on_both)[columns[on_both[columns]]]

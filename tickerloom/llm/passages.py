@@ -6,14 +6,16 @@ form one *stretch*. Equal windows have equal anchors, so comparing only the stre
 collide finds every repeated window, from about one row for each third of a window's length.
 """
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import offsets_of, ranges
+from tickerloom.llm.batches import lists, map_texts, offsets_of, ranges
 from tickerloom.llm.frames import Store, shared_keys
-from tickerloom.llm.hashing import RunHasher
-from tickerloom.llm.words import window_hashes
+from tickerloom.llm.hashing import RunHasher, hash_words
 
 # An anchor's length as a share of a window's. Shorter ones are sparser, but collide more by chance.
 ANCHOR_SHARE = 0.4
@@ -51,17 +53,25 @@ def triage_stretches(stretches: DataFrame, store: Store) -> tuple[DataFrame, Dat
 
 
 def repeated_windows(stretches: DataFrame, window_words: int, store: Store) -> DataFrame:
-    """Of stretches with their ``words``, the windows that a stretch of an earlier document holds."""
-    hashes = F.posexplode(window_hashes(F.col("words"), window_words)).alias("shift", "node")
+    """Of stretches with their ``excerpt``, the windows that one of an earlier document holds."""
+    hash_windows = partial(_window_hashes, window_words=window_words)
+    hashes = F.posexplode_outer(map_texts("excerpt", hash_windows, "array<long>"))
     windows = store(
-        stretches.select("rank", "digest", "first", "anchor", hashes).selectExpr(
-            "rank", "digest", "first + shift AS first", "anchor", "node"
+        stretches.select("*", hashes.alias("shift", "hash")).selectExpr(
+            "rank", "digest", "first + shift AS first", "anchor", "hash"
         )
     )
-    repeats = shared_keys(windows, ["anchor", "node"], "rank").where("rank > lowest")
+    repeats = shared_keys(windows, ["anchor", "hash"], "rank").where("rank > lowest")
     return repeats.withColumn("size", F.lit(window_words))
 
 
+def _window_hashes(texts: pa.Array, window_words: int) -> pa.ListArray:
+    words, offsets = hash_words(texts)
+    counts = np.diff(offsets) - window_words + 1
+    hashes = RunHasher(words).runs(ranges(offsets[:-1], counts), window_words)
+    return lists(offsets_of(counts), hashes.view(np.int64))
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

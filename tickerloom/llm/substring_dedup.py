@@ -16,7 +16,7 @@ from tickerloom.llm.frames import annotate, shared_keys, stored, workspace
 from tickerloom.llm.hashing import RunHasher, hash_words
 from tickerloom.llm.paragraphs import Banding, paragraph_components
 from tickerloom.llm.passages import find_stretches, repeated_windows, triage_stretches
-from tickerloom.llm.words import WORD, let, words_of
+from tickerloom.llm.words import WORD, words_of
 
 # A span is some words of a document: the position of the first, counted from 0, and their number.
 DOCUMENT = ("rank", "digest")
@@ -146,32 +146,29 @@ def _with_excerpts(units: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each unit's words as an ``excerpt``. A text is split once, however many units it has."""
     fields = [name for name in units.columns if name not in DOCUMENT]
     wanted = units.groupBy(*DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("units"))
-
-    def quote(words: Column, unit: Column) -> Column:
-        excerpt = F.concat_ws(" ", F.slice(words, unit["first"] + 1, unit["size"]))
-        return unit.withField("excerpt", excerpt)
-
-    quoted = let(words_of("text"), lambda words: F.transform("units", lambda u: quote(words, u)))
-    return texts.join(wanted, list(DOCUMENT)).select(*DOCUMENT, F.inline(quoted))
+    return (
+        texts.join(wanted, list(DOCUMENT))
+        .withColumn("words", words_of("text"))
+        .select(*DOCUMENT, "words", F.inline("units"))
+        .selectExpr(*units.columns, "concat_ws(' ', slice(words, first + 1, size)) AS excerpt")
+    )
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    """One row per document, with its spans in order and joined where they touch or overlap."""
-
-    def absorb(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        reach = F.greatest(last["size"], span["first"] + span["size"] - last["first"])
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), last.withField("size", reach))
-        touches = span["first"] <= last["first"] + last["size"]
-        return F.when(touches, extended).otherwise(F.array_append(merged, span))
+    """One row per document, with its spans in order and joined where they touch or overlap.
 
-    ordered = F.sort_array(F.collect_set(F.struct("first", "size")))
+    With starts and ends sorted on their own, a gap opens where a start lies past the end before it.
+    """
     return (
         spans.groupBy(*DOCUMENT)
-        .agg(ordered.cast("array<struct<first:int,size:int>>").alias("spans"))
-        .select(
-            F.struct(*DOCUMENT).alias("key"),
-            F.aggregate("spans", F.slice("spans", 1, 1), absorb).alias("removed"),
+        .agg(F.expr("collect_set(struct(first, first + size AS stop)) AS spans"))
+        .withColumns({"starts": F.sort_array("spans.first"), "stops": F.sort_array("spans.stop")})
+        .selectExpr(
+            "struct(rank, digest) AS key",
+            """zip_with(
+                   filter(starts, (start, n) -> n = 0 OR start > stops[n - 1]),
+                   filter(stops, (stop, n) -> nvl(get(starts, n + 1) > stop, true)),
+                   (start, stop) -> struct(start AS first, stop - start AS size)) AS removed""",
         )
     )
 

@@ -30,16 +30,6 @@ def shingles(words: Column, size: int) -> Column:
     return let(words, over)
 
 
-def window_hashes(words: Column, size: int) -> Column:
-    """A 64-bit hash of each run of ``size`` consecutive words, in order."""
-
-    def over(hashes: Column) -> Column:
-        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - size + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, at: F.xxhash64(F.slice(hashes, at + 1, size)))
-
-    return let(F.transform(words, lambda word: F.xxhash64(word)), over)
-
-
 def first_words(text: Column, count: Column) -> Column:
     """A text up to the end of its ``count``-th word."""
     count = count.cast("int")
