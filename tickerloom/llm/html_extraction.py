@@ -143,12 +143,25 @@ def _tally_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _labelled_tokens(source: str, main_text: str) -> Iterator[tuple[Token, bool]]:
-    """A page's tokens in both views, and whether each lies in the stretch that best fits its label."""
+    """A page's tokens in both views, and whether each lies in the stretch that fits its label."""
     page, wanted = Page(source), {" ".join(block.split()) for block in main_text.split(BLOCK_BREAK)}
-    tokens = page.tokens()
-    positions, blocks = list(tokens), list(_blocks(list(tokens.values())))
+    shown = page.tokens()
+    positions, tokens = list(shown), list(shown.values())
+    blocks = list(_blocks(tokens))
     matched = blocks[best_region(len(text) if text in wanted else -1 for text, _ in blocks)]
-    if matched:
-        first, last = positions[matched[0][1][0]], positions[matched[-1][1][-1]]
-        for at, token in [*tokens.items(), *enumerate(page.bare_tokens())]:
-            yield token, first <= at <= last
+    if not matched:
+        return
+    first, last = matched[0][1][0], matched[-1][1][-1]
+    while first > 0 and _frames_text(tokens[first - 1]):
+        first -= 1
+    while last + 1 < len(tokens) and _frames_text(tokens[last + 1]):
+        last += 1
+    for at, token in [*shown.items(), *enumerate(page.bare_tokens())]:
+        yield token, positions[first] <= at <= positions[last]
+
+
+def _frames_text(token: Token) -> bool:
+    """Whether a token next to a main text still belongs to it, as its first block's tags do."""
+    if token.role == "text":
+        return not token.size
+    return token.role != "container" or token.zone == "article"
