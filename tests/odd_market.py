@@ -33,6 +33,8 @@ BROKEN_JSON = (
     '{"a": {}} and more',
     '{"a": {}}}',
     "{'a': {}}",
+    '{},"Note":"limit"',
+    '{},"closed":true} junk',
 )
 SCORE_TEXTS = (
     "0.5",

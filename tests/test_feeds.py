@@ -105,3 +105,49 @@ def test_the_latest_macro_entry_counts_even_without_a_value(spark):
     assert rows(decoded.select("fetch_id", "status")) == [(1, "ok"), (3, "invalid")]
     latest = macro_feed.latest_observation(decoded).select("fetch_id", "date", "value")
     assert rows(latest) == [(1, day("2025-02-01"), None)]
+
+
+TAILS = (
+    "",
+    " \n",
+    ',"Note":"limit"',
+    ',"more":{}',
+    ',"more":null',
+    ',"closed":true} junk',
+    '},"body":{"again":{}',
+    "}}",
+    ",{}",
+)
+
+
+def is_json(text):
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def test_text_after_a_document_rejects_it_in_every_feed(spark):
+    whole = [number for number, tail in enumerate(TAILS) if is_json("{}" + tail)]
+    assert whole == [0, 1]
+
+    feed = '{"RSI": {"2025-01-02": 5}}'
+    listed = (
+        price_payload(number, f"S{number}", FETCHED, {"2025-01-02": 1}, rsi=feed + tail)
+        for number, tail in enumerate(TAILS)
+    )
+    prices = price_feed.decode_feeds(price_payloads(spark, *listed))
+    news = answers(spark, *('{"A.US": [{"date": "2025-01-02"}]}' + tail for tail in TAILS))
+    series = '{"data": [{"date": "2025-01-01", "value": "1"}]}'
+    listed = [(number, "CPI", series + tail, at(FETCHED)) for number, tail in enumerate(TAILS)]
+    macro = macro_feed.decode_series(frame(spark, INPUT_SCHEMAS["macro_payloads"], listed))
+    for accepted in (
+        prices.where("bad_feeds != 'rsi'"),
+        price_feed.join_indicators(prices),
+        news.where("status != 'invalid'"),
+        sentiment_feed.parse_sentiment_payload(news),
+        macro.where("status != 'invalid'"),
+        macro_feed.parse_macro_payload(macro),
+    ):
+        assert sorted(row.fetch_id for row in accepted.select("fetch_id").collect()) == whole

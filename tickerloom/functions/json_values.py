@@ -15,15 +15,25 @@ def strict_json(text: Column, data_type: str) -> Column:
     """Text parsed as ``data_type``, or null unless all of it is JSON of that shape.
 
     On its own, ``from_json`` keeps the readable part of a damaged document and ignores whatever
-    follows the first value. Parsing the text inside an envelope exposes both.
+    follows the first value. So the text is parsed as the first of two entries of an object, under
+    keys made of its own hash, which it cannot forge. Any more or any less than one value shows.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    schema = f"body {data_type}, closed boolean, corrupt string"
-    # Passing the result through a lambda lets it be inspected three times but parsed once.
-    return F.transform(
-        F.array(F.from_json(envelope, schema, STRICT_OPTIONS)),
-        lambda parsed: F.when(parsed["closed"] & F.isnull(parsed["corrupt"]), parsed["body"]),
-    )[0]
+    schema = f"body map<string, {data_type}>, corrupt string"
+
+    def parse(whole: Column) -> Column:
+        key = F.hex(F.xxhash64(whole))
+        envelope = F.concat(
+            F.lit('{"body":{"'), key, F.lit('":'), whole, F.lit(',"/'), key, F.lit('":null}}')
+        )
+
+        def unwrap(parsed: Column) -> Column:
+            sealed = F.map_keys(parsed["body"]) == F.array(key, F.concat(F.lit("/"), key))
+            return F.when(F.isnull(parsed["corrupt"]) & sealed, F.map_values(parsed["body"])[0])
+
+        return F.transform(F.array(F.from_json(envelope, schema, STRICT_OPTIONS)), unwrap)[0]
+
+    # Passing a value through a lambda lets it be used several times but computed once.
+    return F.transform(F.array(text), parse)[0]
 
 
 def quote_numbers(text: Column, field: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import feed_day
 from tickerloom.functions.json_values import json_number, strict_json
-from tickerloom.functions.numbers import nan_to_null
+from tickerloom.functions.numbers import is_finite_sql, nan_to_null
 from tickerloom.operators.versions import latest_per_key
 from tickerloom.schemas import DAY_KEY
 
@@ -40,6 +40,20 @@ FEED_FIELDS = {
 FEEDS = tuple(FEED_FIELDS)
 BAR_FEEDS, INDICATOR_FEEDS = FEEDS[:1], FEEDS[1:]
 
+# A payload's dated cells in order, the positions where the date changes, and each day's cells.
+CELLS = f"""
+    sort_array(filter(flatten(transform(series, (field, slot) ->
+        zip_with(field.days, field.numbers, (date, number) ->
+            struct(date, slot, if({is_finite_sql("number")}, number, null) AS value)))),
+        cell -> cell.date IS NOT NULL), false)
+"""
+EDGES = "filter(sequence(0, size(cells)), n -> NOT get(cells, n).date <=> get(cells, n - 1).date)"
+DAYS = f"""
+    transform(array({CELLS}), cells -> transform(array({EDGES}), edges ->
+        transform(slice(edges, 2, size(edges)), (stop, k) ->
+            transform(sequence(edges[k], stop - 1), n -> cells[n])))[0])[0]
+"""
+
 
 def decode_feeds(
     payloads: DataFrame, feeds: Sequence[str] = FEEDS, only_day: Column | None = None
@@ -75,25 +89,22 @@ def decode_feeds(
 def join_indicators(decoded: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """One row per symbol and day that all feeds of some payload list, from the latest such fetch.
 
-    This is the inner join of the feeds on the day, done as one aggregation. A bad feed lists no
-    day, so a rejected payload yields nothing.
+    This is the inner join of the feeds on the day. It is done inside each payload, so only whole
+    days are shuffled, once. A bad feed lists no day, so a rejected payload yields nothing.
     """
-    columns = _columns(feeds)
     listed_by_all = " AND ".join(
-        f"listed & {sum(1 << slot for slot in slots)} != 0" for slots in _slots(feeds)
+        f"arrays_overlap(slots, array({', '.join(map(str, slots))}))" for slots in _slots(feeds)
     )
+    values = (
+        f"get(day, int(array_position(slots, {slot})) - 1).value AS {name}"
+        for slot, name in enumerate(_columns(feeds))
+    )
+    # The outer form keeps Catalyst from adding an emptiness filter that would parse again.
     per_fetch = (
-        _cells(decoded)
-        .groupBy(*DAY_KEY, "fetch_id", "fetched_at")
-        .agg(
-            F.expr("bit_or(shiftleft(1, slot)) AS listed"),
-            *(
-                F.expr(f"max(value) FILTER (WHERE slot = {slot}) AS {name}")
-                for slot, name in enumerate(columns)
-            ),
-        )
+        decoded.selectExpr("symbol", "fetch_id", "fetched_at", f"explode_outer({DAYS}) AS day")
+        .withColumn("slots", F.col("day.slot"))
         .where(listed_by_all)
-        .drop("listed")
+        .selectExpr("symbol", "day[0].date AS date", "fetch_id", "fetched_at", *values)
         .withColumn("volume", F.expr("try_cast(volume AS bigint)"))
     )
     return latest_per_key(per_fetch, DAY_KEY, "fetch_id")

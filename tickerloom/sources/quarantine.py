@@ -70,7 +70,7 @@ def screened(
         def set_aside() -> None:
             if count:
                 log.warning("%d rows of %s are rejected; see %s", count, landing, table.path)
-                table.append_if_absent(rejected.distinct())
+                table.append_if_absent(rejected.dropDuplicates(["fetch_id"]))
 
         with alongside(warehouse.spark, set_aside):
             yield slim.drop(*texts)
