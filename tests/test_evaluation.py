@@ -73,14 +73,25 @@ def test_quantile_bins_have_interpolated_edges(spark):
     assert bins == [0, 0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 9, 9]
 
 
-@pytest.mark.parametrize("spread", [1e-6, 8.0])
-def test_slices_keep_order_and_split_crowded_scores(spark, spread):
-    log_odds = np.random.default_rng(1).normal(0, spread, 20_000)
-    values = [0.0, 5e-324, 0.5, 1.0, *(1 / (1 + np.exp(-log_odds))).tolist()]
-    levels = frame(spark, "prob_up double", [(value,) for value in sorted(set(values))])
-    slices = levels.select(ranking.probability_slice()).toPandas().squeeze()
-    assert slices.is_monotonic_increasing
-    assert slices.value_counts().max() < 20
+@pytest.mark.parametrize(("centre", "spread"), [(0, 1e-6), (0, 8.0), (0.85, 1e-6)])
+def test_slices_keep_order_and_split_crowded_scores_evenly(spark, centre, spread):
+    log_odds = np.random.default_rng(1).normal(centre, spread, 20_000)
+    values = sorted({-np.inf, 0.0, 5e-324, 0.5, 1.0, *(1 / (1 + np.exp(-log_odds))).tolist()})
+    levels = ranking.quantile_slices(frame(spark, "prob_up double", zip(values)), "prob_up")
+    slices = levels.toPandas().sort_values("prob_up")["slice"]
+    assert slices.is_monotonic_increasing and slices.nunique() == 16
+    assert slices.value_counts().max() <= 1.5 * len(values) / 16
+
+
+def test_a_million_crowded_scores_are_ranked_exactly(spark):
+    scores = spark.range(10**6).selectExpr(
+        "0.7D + id * 1e-11 AS prob_up", "if(id % 2 = 1, 1, -1) AS actual"
+    )
+    points = evaluation.roc_points(scores, keys=())
+    higher = "1000000 - round((threshold - 0.7D) / 1e-11)"
+    assert points.where(f"tp + fp = {higher} AND tp - fp IN (0, 1)").count() == 10**6
+    area = evaluation.evaluate_models(scores, keys=()).first().roc_auc
+    assert area == pytest.approx(0.500001, abs=1e-12)
 
 
 @pytest.mark.parametrize("spread", [1e-9, 1.0, 40.0])
@@ -155,6 +166,26 @@ def test_isotonic_steps_pool_the_scores_that_are_out_of_order(spark):
     assert [row.calibrated_prob for row in mapped] == [0, 1 / 3, 1 / 3, 1, 1]
 
 
+@pytest.mark.parametrize("highest", [0.5000005, 1.0])
+def test_crowded_scores_in_perfect_order_are_calibrated_without_error(spark, highest):
+    scores = scored(spark, [(highest - n * 1e-8, 1 if n < 50 else -1) for n in range(100)])
+    mapped = calibration.apply_calibration(scores, calibration.learn_calibration(scores))
+    assert rows(mapped.groupBy("actual", "calibrated_prob").count()) == [(-1, 0, 50), (1, 1, 50)]
+
+
+def test_pooling_slice_by_slice_gives_the_exact_isotonic_fit(spark):
+    up = np.linspace(0, 1, 120)
+    rose = np.random.default_rng(3).random(len(up)) < up
+    scores = scored(spark, zip(up.tolist(), np.where(rose, 1, -1).tolist(), strict=True))
+    mapped = calibration.apply_calibration(scores, calibration.learn_calibration(scores))
+    sums, ends = np.cumsum([0, *rose]), range(len(up) + 1)
+    exact = [
+        max(min((sums[b] - sums[a]) / (b - a) for b in ends[n + 1 :]) for a in ends[: n + 1])
+        for n in range(len(up))
+    ]
+    assert mapped.orderBy("prob_up").toPandas().calibrated_prob.tolist() == pytest.approx(exact)
+
+
 def test_recalibration_keeps_order_and_beats_both_baselines(spark, data_dir):
     result = recalibrate_probabilities(spark, data_dir).orderBy("prob_up").toPandas()
     scores = expected(data_dir, "usable_scores").to_pandas()

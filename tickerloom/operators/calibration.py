@@ -1,19 +1,20 @@
 """Checking whether probabilities mean what they say, and correcting those that do not."""
 
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import lookup_by_symbol
-from tickerloom.operators.ranking import running_counts, score_levels
+from tickerloom.operators.ranking import Slicer, quantile_slices, running_counts, score_levels
 
-# Scores are counted into this many cells before a map is learnt, which bounds the rows that any
-# symbol brings to a task. A map therefore cannot tell apart scores within 0.00001 of each other.
-CELLS = 100_000
-CELL = f"bigint(rint(prob_up * {CELLS}))"
+# A block is a run of a symbol's scores from ``start`` on, with its number of rises and of rows.
+BLOCKS = "symbol string, start double, ups bigint, n bigint"
 
 
-def quantile_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
+def quantile_bins(scored: DataFrame, bins: int = 10, slicer: Slicer = quantile_slices) -> DataFrame:
     """Each symbol's score levels with their quantile ``bin``, numbered from 0.
 
     Bins are closed on the right and their edges are interpolated quantiles. Equal scores share a
@@ -22,7 +23,7 @@ def quantile_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
     """
     lower, total = "(n_up + n_down - ups_reached - downs_reached)", "(n_up + n_down)"
     edges_below = f"int(if({lower} = 0, 0, ({bins} * {lower} - 1) div ({total} - 1)))"
-    levels = running_counts(score_levels(scored, ["symbol"]), ["symbol"])
+    levels = running_counts(score_levels(scored, ["symbol"]), ["symbol"], slicer)
     return levels.selectExpr("symbol", "prob_up", "ups", "downs", f"{edges_below} AS bin")
 
 
@@ -35,26 +36,37 @@ def reliability_stats(binned: DataFrame) -> DataFrame:
     )
 
 
-def calibration_curve(scored: DataFrame, bins: int = 10) -> DataFrame:
+def calibration_curve(
+    scored: DataFrame, bins: int = 10, slicer: Slicer = quantile_slices
+) -> DataFrame:
     """Each symbol's reliability table."""
-    return reliability_stats(quantile_bins(scored, bins))
+    return reliability_stats(quantile_bins(scored, bins, slicer))
 
 
 def learn_calibration(scored: DataFrame) -> DataFrame:
     """An isotonic map for each symbol with both classes: the best-fitting rising step function.
 
-    ``steps`` lists, in order, each step's first ``cell`` and its ``share`` of rises.
+    ``steps`` lists, in order, each step's lowest score, ``start``, and its ``share`` of rises.
+    Violators may be pooled in any order, so the exact scores are pooled within slices first. What
+    is left of a slice has rising shares, and n rows allow only about n ** (2 / 3) of those.
     """
-    cells = scored.groupBy("symbol", F.expr(f"{CELL} AS cell")).agg(
-        F.expr("count_if(actual = 1) AS ups"), F.expr("count(*) AS n")
+    levels = quantile_slices(score_levels(scored, ["symbol"]), "prob_up")
+    blocks = levels.selectExpr("symbol", "slice", "prob_up AS start", "ups", "ups + downs AS n")
+    return (
+        _pool(_pool(blocks, "symbol", "slice"), "symbol")
+        .groupBy("symbol")
+        .agg(
+            F.expr("sort_array(collect_list(struct(start, ups / n AS share))) AS steps"),
+            F.expr("sum(ups) BETWEEN 1 AND sum(n) - 1 AS has_both"),
+        )
+        .where("has_both")
+        .drop("has_both")
     )
-    schema = "symbol string, steps array<struct<cell: bigint, share: double>>"
-    return cells.groupBy("symbol").applyInArrow(_pool_adjacent_violators, schema)
 
 
 def apply_calibration(scored: DataFrame, maps: DataFrame) -> DataFrame:
     """The scored rows of the symbols that have a map, with their ``calibrated_prob``."""
-    step = f"greatest(1, size(filter(steps, step -> step.cell <= {CELL})))"
+    step = "greatest(1, size(filter(steps, step -> step.start <= prob_up)))"
     return (
         lookup_by_symbol(scored, maps)
         .withColumn("calibrated_prob", F.expr(f"element_at(steps, {step}).share"))
@@ -62,15 +74,26 @@ def apply_calibration(scored: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
-def _pool_adjacent_violators(cells: pa.Table) -> pa.Table:
-    """Merge neighbouring cells of one symbol until the share of rises only goes up."""
-    ordered = cells.sort_by("cell").to_pydict()
-    blocks: list[tuple[int, int, int]] = []
-    for start, ups, n in zip(ordered["cell"], ordered["ups"], ordered["n"], strict=True):
+def _pool(blocks: DataFrame, *keys: str) -> DataFrame:
+    """Merge each group's neighbouring blocks until the share of rises only goes up."""
+
+    def pool_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        groups = groupby(rows, lambda row: row[: len(keys)])
+        pooled = ((key[0], *block) for key, group in groups for block in _pool_violators(group))
+        for chunk in batched(pooled, 10_000):
+            columns = map(pa.array, zip(*chunk, strict=True))
+            yield pa.record_batch(list(columns), ["symbol", "start", "ups", "n"])
+
+    ordered = blocks.repartition(*keys).sortWithinPartitions(*keys, "start")
+    return ordered.select(*keys, "start", "ups", "n").mapInArrow(pool_groups, BLOCKS)
+
+
+def _pool_violators(rows: Iterable[tuple]) -> list[tuple[float, int, int]]:
+    blocks: list[tuple[float, int, int]] = []
+    for *_, start, ups, n in rows:
         while blocks and blocks[-1][1] * n >= ups * blocks[-1][2]:
             start, earlier_ups, earlier_n = blocks.pop()
             ups, n = ups + earlier_ups, n + earlier_n
         blocks.append((start, ups, n))
-    steps = [{"cell": start, "share": ups / n} for start, ups, n in blocks]
-    learnt = pa.table({"symbol": cells["symbol"][:1], "steps": [steps]})
-    return learnt if 0 < sum(ordered["ups"]) < sum(ordered["n"]) else learnt[:0]
+    return blocks

@@ -14,10 +14,12 @@ from tickerloom.functions.numbers import exact_product
 from tickerloom.functions.probabilities import prob_up, surprise
 from tickerloom.operators.joins import lookup_by_symbol
 from tickerloom.operators.ranking import (
+    Slicer,
     areas_under_roc,
-    probability_slice,
+    quantile_slices,
     running_counts,
     score_levels,
+    single_slice,
 )
 from tickerloom.operators.rows import filter_period
 from tickerloom.schemas import METRICS
@@ -49,14 +51,18 @@ def labelled_scores(log: DataFrame, *keep: str) -> DataFrame:
 
 
 def evaluate_models(
-    scored: DataFrame, keys: Sequence[str] = BY_SYMBOL, threshold: Column | float = THRESHOLD
+    scored: DataFrame,
+    keys: Sequence[str] = BY_SYMBOL,
+    threshold: Column | float = THRESHOLD,
+    slicer: Slicer = quantile_slices,
 ) -> DataFrame:
     """Per group: ``n``, ``n_up`` and the six metrics at a threshold."""
     called_up = (F.col("prob_up") >= threshold).cast("int")
     levels = score_levels(scored, keys).withColumns(
         {"tp": F.col("ups") * called_up, "fp": F.col("downs") * called_up, "loss": _level_loss()}
     )
-    counted = _sum_with_area(levels, keys).selectExpr("*", "downs - fp AS tn", "ups - tp AS fn")
+    summed = _sum_with_area(levels, keys, slicer)
+    counted = summed.selectExpr("*", "downs - fp AS tn", "ups - tp AS fn")
     return _with_metrics(counted).select(*keys, "n", "n_up", *METRICS)
 
 
@@ -66,7 +72,9 @@ def evaluate_at_threshold(scored: DataFrame, thresholds: DataFrame) -> DataFrame
     return evaluate_models(rows, ["symbol", "threshold"], F.col("threshold"))
 
 
-def rolling_evaluation(scored: DataFrame, folds: Sequence[Fold], threshold: float) -> DataFrame:
+def rolling_evaluation(
+    scored: DataFrame, folds: Sequence[Fold], threshold: float, slicer: Slicer = quantile_slices
+) -> DataFrame:
     """The metrics of each symbol in each fold's test window. Folds may overlap."""
     listed = ", ".join(
         f"struct(DATE'{fold.train_end}', DATE'{fold.test_start}', DATE'{fold.test_end}')"
@@ -78,12 +86,14 @@ def rolling_evaluation(scored: DataFrame, folds: Sequence[Fold], threshold: floa
         .selectExpr("*", f"inline(array({listed})) AS ({', '.join(FOLD_COLUMNS)})")
         .where("date BETWEEN test_start AND test_end")
     )
-    return evaluate_models(tested, ["symbol", *FOLD_COLUMNS], threshold).drop("n_up")
+    return evaluate_models(tested, ["symbol", *FOLD_COLUMNS], threshold, slicer).drop("n_up")
 
 
-def roc_points(scored: DataFrame, keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
+def roc_points(
+    scored: DataFrame, keys: Sequence[str] = BY_SYMBOL, slicer: Slicer = quantile_slices
+) -> DataFrame:
     """Per group and distinct score, taken as ``threshold``: the four outcome counts and rates."""
-    points = running_counts(score_levels(scored, keys), keys).selectExpr(
+    points = running_counts(score_levels(scored, keys), keys, slicer).selectExpr(
         "*",
         "prob_up AS threshold",
         "ups_reached AS tp",
@@ -174,13 +184,13 @@ def estimate_roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("sum(if(position = 0 AND actual = -1, n, 0)) AS n_down"),
         )
     )
-    return _sum_with_area(levels, keys).select(*keys, "n_up", "n_down", "roc_auc")
+    return _sum_with_area(levels, keys, single_slice).select(*keys, "n_up", "n_down", "roc_auc")
 
 
-def _sum_with_area(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sum_with_area(levels: DataFrame, keys: Sequence[str], slicer: Slicer) -> DataFrame:
     """Sum each group's score levels, and add their ``roc_auc``."""
     classes = {"roc_auc": ("ups", "downs")}
-    return areas_under_roc(levels, keys, "prob_up", probability_slice(), classes)
+    return areas_under_roc(levels, keys, "prob_up", slicer, classes)
 
 
 def _level_loss() -> Column:

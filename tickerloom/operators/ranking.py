@@ -3,35 +3,44 @@
 A running sum in score order would put a whole group, perhaps a third of all rows, into one task.
 Instead equal scores are first counted into *levels*, and a group's levels are cut into *slices* of
 neighbouring values. Sums run within each slice, and then once more over the slices' totals, of
-which a group has a bounded number. Slices depend on the value alone, so nothing is sampled and a
-retried task sees the same rows.
+which a group has a bounded number.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A slice spans about 0.14% of its values' size.
-SLICES_PER_DOUBLING = 512
+from tickerloom.session import checkpointed
 
-# The base-2 logarithm of any finite double but zero lies within plus or minus this.
-MAX_EXPONENT = 1100
+# Adds to levels a ``slice`` number that never falls as the named column rises.
+Slicer = Callable[[DataFrame, str], DataFrame]
 
+SLICES_PER_PARTITION = 2
+MAX_SLICES = 2**13
 
-def magnitude_slice(value: str) -> Column:
-    """An order-preserving slice number for doubles of any sign and size."""
-    steps = f"(least(log2(abs({value})), {MAX_EXPONENT}) + {MAX_EXPONENT}) * {SLICES_PER_DOUBLING}"
-    return F.expr(f"nvl(int(signum({value}) * {steps}), 0)")
 
+def quantile_slices(levels: DataFrame, value: str) -> DataFrame:
+    """Slice at quantiles of all groups' levels, so that no slice is large however values crowd.
 
-def probability_slice() -> Column:
-    """Slices of ``prob_up`` that get ever finer towards 0, 0.5 and 1.
-
-    That is where scores crowd: a confident model's at the ends, a clueless one's in the middle.
+    The levels are stored and the edges fixed before any use, so a retried task sees the same rows.
+    """
+    levels = checkpointed(levels)
+    partitions = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    edges = levels.approxQuantile(value, [k / count for k in range(1, count)], 0.25 / count) or [0]
+    listed = f"cast(split('{','.join(map(repr, edges))}', ',') AS array<double>)"
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
+    bisection = f"""
+        aggregate(array({strides}), 0, (passed, stride) ->
+            if(get({listed}, passed + stride - 1) <= {value}, passed + stride, passed))
     """
-    near_0, near_half, near_1 = (magnitude_slice(f"prob_up - {point}D") for point in (0, 0.5, 1))
-    return near_0 + near_half + near_1
+    return levels.withColumn("slice", F.expr(bisection))
+
+
+def single_slice(levels: DataFrame, value: str) -> DataFrame:
+    """Leave groups whole. That is for those known to be small, such as a symbol's trading days."""
+    return levels.withColumn("slice", F.lit(0))
 
 
 def score_levels(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,14 +50,14 @@ def score_levels(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def running_counts(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def running_counts(levels: DataFrame, keys: Sequence[str], slicer: Slicer) -> DataFrame:
     """Add to score levels the counts at or above each, and those of the whole group.
 
     These are ``ups_reached`` and ``downs_reached``, and ``n_up`` and ``n_down``.
     """
     best_first = Window.partitionBy(*keys, "slice").orderBy(F.desc("prob_up"))
     in_slice = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = levels.withColumn("slice", probability_slice()).withColumns(
+    sliced = slicer(levels, "prob_up").withColumns(
         {
             "own_ups": F.sum("ups").over(in_slice),
             "own_downs": F.sum("downs").over(in_slice),
@@ -79,7 +88,7 @@ def areas_under_roc(
     levels: DataFrame,
     keys: Sequence[str],
     value: str,
-    slice_number: Column,
+    slicer: Slicer,
     areas: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
     """Per group, the share of up/down pairs whose up row has the higher value, ties counting half.
@@ -100,7 +109,7 @@ def areas_under_roc(
 
     counts = [name for name in levels.columns if name not in (*keys, value)]
     sums = [F.expr(f"sum({name}) AS {name}") for name in (*counts, *areas)]
-    sliced = levels.withColumn("slice", slice_number).withColumns(won_in_slice)
+    sliced = slicer(levels, value).withColumns(won_in_slice)
     slices = sliced.groupBy(*keys, "slice").agg(*sums).withColumns(won_in_all)
     return slices.groupBy(*keys).agg(*sums).withColumns(share_won)
 

@@ -54,7 +54,7 @@ def roc_curve(
 def pooled_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact ROC and precision curve over all symbols and dates.
 
-    The one step without a partitioning key sees only slice totals, under 700,000 for any log.
+    The one step without a partitioning key sees only slice totals, a few thousand for any log.
     """
     points = evaluation.roc_points(read_scores(spark, data_dir, keep=()), keys=())
     return points.selectExpr(

@@ -16,7 +16,7 @@ from tickerloom.operators.features import (
     time_split,
     with_close_features,
 )
-from tickerloom.operators.ranking import areas_under_roc, magnitude_slice
+from tickerloom.operators.ranking import areas_under_roc, quantile_slices
 from tickerloom.operators.rows import filter_period
 from tickerloom.plans.inputs import read_features, read_prices
 from tickerloom.schemas import DAY_KEY, LABEL
@@ -115,6 +115,6 @@ def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for direction, name in zip((1, -1), classes[target], strict=True)
     )
     levels = input_values(days, *targets).groupBy("slot", "value").agg(*counts)
-    areas = areas_under_roc(levels, ["slot"], "value", magnitude_slice("value"), classes)
+    areas = areas_under_roc(levels, ["slot"], "value", quantile_slices, classes)
     rows = {target: (f"{ups} + {downs}", target) for target, (ups, downs) in classes.items()}
     return areas.select(input_name().alias("feature"), stacked(rows, "target", "n", "roc_auc"))

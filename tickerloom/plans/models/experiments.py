@@ -10,6 +10,7 @@ from tickerloom.defaults import EVAL_END, FOLD_THRESHOLD, PENALTY, TRAIN_END, WE
 from tickerloom.operators.evaluation import evaluate_models
 from tickerloom.operators.features import NEXT_LABEL, next_day_split
 from tickerloom.operators.pooled import train_pooled_models
+from tickerloom.operators.ranking import single_slice
 from tickerloom.operators.rows import drop_null_rows
 from tickerloom.operators.scoring import predict_direction
 from tickerloom.operators.training import compare_penalties, score_folds
@@ -41,7 +42,7 @@ def walk_forward_refit(
     keys = ("symbol", "train_end", "test_end", "n_train")
     # A symbol has at most one row per day and fold, so one shuffle serves the whole evaluation.
     scored = score_folds(features, folds, penalty).repartition("symbol")
-    metrics = evaluate_models(scored, keys, threshold)
+    metrics = evaluate_models(scored, keys, threshold, single_slice)
     return metrics.selectExpr(*keys, "n AS n_test", "accuracy", "roc_auc")
 
 

@@ -11,6 +11,7 @@ from tickerloom.operators import training
 from tickerloom.operators.evaluation import evaluate_models
 from tickerloom.operators.features import NEXT_LABEL, next_day_split
 from tickerloom.operators.pooled import train_pooled_models
+from tickerloom.operators.ranking import single_slice
 from tickerloom.operators.rows import drop_null_rows, filter_period, tag_rows
 from tickerloom.operators.scoring import predict_direction
 from tickerloom.plans.inputs import read_features
@@ -84,7 +85,7 @@ def evaluate_next_day_models(
     """
     days = train_next_day_models(spark, data_dir, out_dir, train_end)
     unseen = drop_null_rows(days.where("NOT is_training_data"), NEXT_LABEL)
-    return evaluate_models(unseen.withColumnRenamed(NEXT_LABEL, "actual"))
+    return evaluate_models(unseen.withColumnRenamed(NEXT_LABEL, "actual"), slicer=single_slice)
 
 
 def pooled_direction_model(
@@ -128,5 +129,5 @@ def evaluation_report(scored: DataFrame, train_end: date, now: datetime | None =
     """Each symbol's hold-out metrics, stamped with the time and an id for its model."""
     model_id = F.concat_ws("/", F.lit("direction"), "symbol", iso_date(F.lit(train_end)))
     stamps = {"model_id": model_id, "evaluation_time": evaluation_time(now)}
-    report = evaluate_models(scored).withColumns(stamps)
+    report = evaluate_models(scored, slicer=single_slice).withColumns(stamps)
     return report.select("symbol", *stamps, "n", "n_up", *METRICS)
