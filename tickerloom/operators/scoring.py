@@ -16,15 +16,13 @@ from tickerloom.functions.probabilities import (
 from tickerloom.operators.features import input_vector
 from tickerloom.operators.joins import asof_join
 from tickerloom.operators.versions import latest_per_key
-from tickerloom.schemas import MODEL_INPUTS
+from tickerloom.schemas import DAY_KEY, MODEL_INPUTS
 
 PREDICTION = "predicted_price_direction"
 PROBABILITIES = "predicted_price_direction_probs"
 
-LOG_ODDS = """
-    intercept + aggregate(terms, 0D, (total, t) ->
-        total + coalesce(t.weight * (inputs[t.slot] - t.mean) / t.scale, 0D))
-"""
+EFFECT = "coalesce(t.weight * (inputs[t.slot] - t.mean) / t.scale, 0D)"
+LOG_ODDS = f"intercept + aggregate(terms, 0D, (total, t) -> total + {EFFECT})"
 
 
 def predict_direction(
@@ -43,18 +41,55 @@ def predict_direction(
     return _score(rows.join(_prepare(models, inputs), key), threshold)
 
 
+def with_log_odds(features: DataFrame, models: DataFrame, name: str) -> DataFrame:
+    """Add, as ``name``, the log-odds of a rise by the symbol's model; null if it has none."""
+    prepared = _prepare(models.select("symbol", "intercept", "terms"))
+    rows = features.withColumn("inputs", input_vector()).join(prepared, "symbol", "left")
+    return rows.select(*features.columns, F.expr(LOG_ODDS).alias(name))
+
+
+def explain_predictions(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Each predicted row once per ``feature``, the intercept included.
+
+    ``part`` is what the feature adds to the log-odds, and ``other_parts`` the sum of all the rest.
+    """
+    own_terms = f"aggregate(terms, 0D, (total, t) -> if(t.slot = slot, total + {EFFECT}, total))"
+    parts = f"array_append(transform(inputs, (input, slot) -> {own_terms}), intercept)"
+    others = "aggregate(filter(parts, (part, other) -> other != slot), 0D, (a, b) -> a + b)"
+    rows = features.select(*DAY_KEY, input_vector().alias("inputs"))
+    rows = rows.join(_prepare(models), "symbol")
+    return (
+        _score(rows.withColumn("parts", F.expr(parts)), THRESHOLD)
+        .select("*", F.posexplode_outer("parts").alias("slot", "part"))
+        .withColumn("feature", F.lit([*MODEL_INPUTS, "intercept"])[F.col("slot")])
+        .withColumn("other_parts", F.expr(others))
+        .drop("parts", "slot")
+    )
+
+
 def predict_asof(features: DataFrame, versions: DataFrame) -> DataFrame:
-    """Score each feature row with the highest model version trained before its date (UTC).
+    """Score each feature row with the highest model version trained before its date (UTC)."""
+    rows = features.withColumn("inputs", input_vector())
+    return _score(_with_models_asof(rows, versions, delay_days=1), THRESHOLD)
+
 
-    Days before a symbol's first model are dropped where they lie, ahead of the join's shuffle.
+def predict_runs(runs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Score the ``days`` of past runs, each a list of input vectors, with one row for each day.
+
+    A run uses its symbol's highest model version trained on or before its ``date`` (UTC).
     """
-    known_from = F.date_add(utc_date("trained_at"), 1).alias("known_from")
+    served = _with_models_asof(runs, versions, delay_days=0)
+    return _score(served.withColumn("inputs", F.explode("days")).drop("days"), THRESHOLD)
+
+
+def _with_models_asof(rows: DataFrame, versions: DataFrame, delay_days: int) -> DataFrame:
+    """Rows before a symbol's first model are dropped where they lie, ahead of the shuffle."""
+    known_from = F.date_add(utc_date("trained_at"), delay_days).alias("known_from")
     dated = versions.select("symbol", known_from, "version_id", "intercept", "terms")
     offers = _prepare(latest_per_key(dated, ["symbol", "known_from"], "version_id"))
     starts = dated.groupBy("symbol").agg(F.min("known_from").alias("first_known"))
-    served = features.join(starts, "symbol").where("date >= first_known").drop("first_known")
-    rows = served.withColumn("inputs", input_vector())
-    return _score(asof_join(rows, offers, "symbol", ["version_id"]), THRESHOLD)
+    served = rows.join(starts, "symbol").where("date >= first_known").drop("first_known")
+    return asof_join(served, offers, "symbol", ["version_id"])
 
 
 def _prepare(models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:

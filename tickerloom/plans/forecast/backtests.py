@@ -1,20 +1,27 @@
 """Replaying the past with the model version that was in force on each day, never a later one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.defaults import VOTING_DAYS
 from tickerloom.functions.dates import week_start
 from tickerloom.functions.signals import later_direction
 from tickerloom.operators.evaluation import evaluate_models
-from tickerloom.operators.scoring import PREDICTION, predict_asof
-from tickerloom.operators.voting import CALL, attach_forecast_week, majority
-from tickerloom.operators.windows import history, last_rows, next_week_close
+from tickerloom.operators.features import input_vector
+from tickerloom.operators.ranking import single_slice
+from tickerloom.operators.scoring import PREDICTION, predict_asof, predict_runs
+from tickerloom.operators.voting import CALL, attach_forecast_week, weekly_vote
+from tickerloom.operators.windows import history, last_rows, next_week_close, so_far
 from tickerloom.plans.inputs import read_features
 from tickerloom.schemas import DAY_KEY, LABEL
 from tickerloom.sources.warehouse import scan_table
 
-__all__ = ["score_price_history", "model_version_scorecard", "weekly_call_backtest"]
+__all__ = [
+    "score_price_history",
+    "model_version_scorecard",
+    "weekly_call_backtest",
+    "weekly_strategy_returns",
+]
 
 
 def score_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,31 +32,65 @@ def score_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of each model version over the days on which it was in force."""
     scored = _replay(spark, data_dir).withColumnRenamed(LABEL, "actual")
-    return evaluate_models(scored, ["symbol", "version_id"])
+    return evaluate_models(scored, ["symbol", "version_id"], slicer=single_slice)
 
 
 def weekly_call_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call that each past week's last seven predictions amount to, and whether it came true.
+    """The call that each past Sunday's run would have published, and whether it came true.
 
-    The outcome compares the following week's last close with the close of the week's last day.
+    A symbol takes part after each week in which it traded, once it has a model. The highest version
+    trained by ``run_date`` scores its last seven days. The outcome compares the following week's
+    last close, ``end_close``, with the last one known at the run, ``base_close``.
     """
-    days = _replay(spark, data_dir)
     same_week_follows = week_start(F.lead("date").over(history())).eqNullSafe(week_start("date"))
-    weeks = days.withColumns(
-        {
-            CALL: majority(F.sum(PREDICTION).over(last_rows(VOTING_DAYS))),
-            "actual_weekly_direction": later_direction(days.close, next_week_close()),
-            "ends_week": ~same_week_follows,
-        }
-    ).where("ends_week")
-    return attach_forecast_week(weeks, weeks.date).selectExpr(
+    runs = read_features(spark, data_dir).select(
         "symbol",
+        F.date_add(week_start("date"), 6).alias("run_date"),
+        F.collect_list(input_vector()).over(last_rows(VOTING_DAYS)).alias("days"),
+        F.last("close", ignorenulls=True).over(so_far()).alias("base_close"),
+        next_week_close().alias("end_close"),
+        (~same_week_follows).alias("ends_week"),
+    )
+    versions = scan_table(spark, data_dir, "direction_models")
+    ballots = predict_runs(runs.where("ends_week").withColumn("date", runs.run_date), versions)
+    votes = weekly_vote(ballots, ["symbol", "run_date", "version_id", "base_close", "end_close"])
+    outcome = later_direction(votes.base_close, votes.end_close)
+    return attach_forecast_week(votes, votes.run_date).select(
+        "symbol",
+        "run_date",
         "start_date",
         "end_date",
+        "version_id",
         CALL,
-        "actual_weekly_direction",
-        f"actual_weekly_direction = {CALL} AS hit",
+        "base_close",
+        "end_close",
+        outcome.alias("actual_weekly_direction"),
+        (outcome == votes[CALL]).alias("hit"),
+    )
+
+
+def weekly_strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following all past calls would have earned, against holding the same symbols.
+
+    Positions weigh the same and prices count as stored, without costs or split adjustment. Equity
+    starts at 1 and cannot fall below 0. Only one row per week passes through the compounding.
+    """
+    positions = weekly_call_backtest(spark, data_dir).where("base_close > 0 AND end_close > 0")
+    move, call = positions.end_close / positions.base_close - 1, positions[CALL]
+    weeks = positions.groupBy("run_date").agg(
+        F.count_if(call == 1).alias("n_long"),
+        F.count_if(call == -1).alias("n_short"),
+        F.avg(positions.hit.cast("int")).alias("hit_rate"),
+        F.avg(move * call).alias("strategy_return"),
+        F.avg(move).alias("market_return"),
     )
+    to_date = Window.orderBy("run_date")
+    equities = {
+        f"{name}_equity": F.product(F.expr(f"greatest(0, 1 + {name}_return)")).over(to_date)
+        for name in ("strategy", "market")
+    }
+    peak = F.greatest(F.max("strategy_equity").over(to_date), F.lit(1.0))
+    return weeks.withColumns(equities).withColumn("drawdown", 1 - F.col("strategy_equity") / peak)
 
 
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
