@@ -77,16 +77,16 @@ def stopped_while_writing(table: str, after: int = 0) -> Iterator[None]:
 
     The first ``after`` writes to that table succeed.
     """
-    touch, writes = files.touch, []
+    publish, writes = files.publish, []
 
-    def failing(spark: SparkSession, name: str) -> None:
+    def failing(spark: SparkSession, staged: str, name: str) -> None:
         if f"/{table}/" in name:
             writes.append(name)
             if len(writes) > after:
                 raise OSError("stopped for the test")
-        touch(spark, name)
+        publish(spark, staged, name)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "touch", failing)
+        patch.setattr(files, "publish", failing)
         with pytest.raises(Exception, match="stopped for the test"):
             yield

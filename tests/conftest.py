@@ -11,7 +11,6 @@ from tests.builders import land
 from tests.odd_market import write_odd_market
 from tickerloom.schemas import INPUT_SCHEMAS
 from tickerloom.session import get_session
-from tickerloom.sources import updates
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,12 +64,6 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
-@pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make updates treat every table as too large to read whole histories from."""
-    monkeypatch.setattr(updates, "SMALL_TABLE_BYTES", 0)
-
-
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

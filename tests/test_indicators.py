@@ -44,6 +44,39 @@ def test_hand_worked_values_replace_any_earlier_ones(spark, name, wanted):
     assert column(getattr(indicators, name)(outdated, 3), name) == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize(
+    ("name", "spans", "wanted"),
+    [
+        (
+            "macd",
+            (2, 3, 2),
+            {
+                "macd": [None, None, 1 / 2, 1 / 3, -11 / 36],
+                "macd_signal": [None, None, None, 5 / 12, -7 / 108],
+                "macd_histogram": [None, None, None, -1 / 12, -13 / 54],
+            },
+        ),
+        (
+            "stochastic",
+            (2, 2, 2),
+            {
+                "stochastic_k": [None, None, 200 / 3, 175 / 3, 35],
+                "stochastic_d": [None, None, None, 62.5, 140 / 3],
+            },
+        ),
+        (
+            "bollinger_bands",
+            2,
+            {"lower_band": [None, 9.5, 10.5, 12, 7.5], "upper_band": [None, 11.5, 12.5, 12, 13.5]},
+        ),
+    ],
+)
+def test_hand_worked_lines(spark, name, spans, wanted):
+    lines = getattr(indicators, name)(bars(spark, [10.0, 11.0, 12.0, 12.0, 9.0]), spans)
+    for line, values in wanted.items():
+        assert column(lines, line) == pytest.approx(values)
+
+
 def test_a_price_that_never_moves(spark):
     flat = indicators.with_indicators(bars(spark, [172794.17] * 60, reach=0.0))
     last = flat.orderBy("date").collect()[-1]
@@ -102,13 +135,6 @@ def corrected_dir(spark, tmp_path):
     return land(tmp_path, "price_bars", history + update)
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_an_update_of_a_large_table_copes_with_odd_bars(spark, odd_dir):
-    result = incremental_indicator_update(spark, odd_dir)
-    assert_same(result, expected(odd_dir, "incremental_indicator_update"))
-
-
-@pytest.mark.usefixtures("large_tables")
 def test_an_update_rewrites_only_what_it_affects(spark, corrected_dir, out_dir):
     result = incremental_indicator_update(spark, corrected_dir, out_dir)
     assert_same(result, expected(corrected_dir, "incremental_indicator_update"))

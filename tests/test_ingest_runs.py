@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.dataset as ds
 import pytest
 
 from tests.builders import at, day, land, price_payload, stopped_while_writing
@@ -72,6 +74,19 @@ def test_a_stopped_load_completes_and_a_repeated_one_writes_nothing(
     assert (stored_files(out_dir), stored_files(odd_dir)) == (written, source)
 
 
+@pytest.mark.parametrize("job", [price_corrections_upsert, price_history_backfill])
+def test_a_second_run_on_a_changed_store_equals_a_fresh_one(spark, tmp_path, out_dir, job):
+    def stored(row_id, today):
+        return {"row_id": row_id, "symbol": "A", "date": day(today), "loaded_at": at(today)}
+
+    fetched = {"2025-03-27": 5, "2025-03-28": 6}
+    land(tmp_path, "price_payloads", [price_payload(1, "A", "2025-03-29T08:00", fetched)])
+    data_dir = land(tmp_path, "daily_prices", [stored(10, "2025-03-25")])
+    first = rows(job(spark, data_dir, out_dir))
+    land(tmp_path, "daily_prices", [stored(11, "2025-03-26"), stored(12, "2025-03-27")])
+    assert rows(job(spark, data_dir, out_dir)) == rows(job(spark, data_dir)) != first
+
+
 def test_the_daily_run_resumes_to_the_same_stores_and_ledger(spark, odd_dir, tmp_path):
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
     wanted = daily_ingest_run(spark, odd_dir, unbroken)
@@ -165,7 +180,9 @@ def test_compaction_in_place_orders_histories_and_changes_no_feature(spark, odd_
         Warehouse(spark, out_dir).working_copy(name, odd_dir)
     compacted = compact_price_store(spark, out_dir, out_dir)
     assert scan_table(spark, out_dir, "daily_prices").count() == compacted.count()
-    assert compacted.toPandas().groupby("symbol").date.is_monotonic_increasing.all()
+    month_by_month = ds.dataset(sorted(urlparse(name).path for name in compacted.inputFiles()))
+    histories = month_by_month.to_table().to_pandas().groupby("symbol")
+    assert histories.date.is_monotonic_increasing.all()
     assert_same(read_features(spark, out_dir), expected(odd_dir, "build_model_features"))
 
 

@@ -1,19 +1,23 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tests.builders import frame, weekdays
+from tests.builders import day, frame, weekdays
+from tickerloom.defaults import WEEKLY_FOLDS
 from tickerloom.jobs import all_jobs
 from tickerloom.operators import joins
-from tickerloom.operators.increments import touched_history
+from tickerloom.operators.evaluation import rolling_evaluation
 from tickerloom.operators.indicators import with_indicators
+from tickerloom.operators.ranking import single_slice
 from tickerloom.operators.training import train_direction_models
-from tickerloom.plans.inputs import read_bars, read_features
+from tickerloom.plans.inputs import read_bars, read_features, read_scores
 from tickerloom.session import default_settings
-from tickerloom.sources import macro_feed, price_feed, sentiment_feed
-from tickerloom.sources.warehouse import scan_table
+from tickerloom.sources import macro_feed, price_feed, sentiment_feed, updates
+from tickerloom.sources.layout import BUCKET, BY_HISTORY
+from tickerloom.sources.warehouse import Warehouse, scan_table
 
 JOBS = all_jobs()
 
@@ -54,7 +58,8 @@ def test_all_indicators_share_one_shuffle_and_one_python_pass(spark, tiny_dir, p
 def test_scans_read_only_the_columns_and_dates_they_need(spark, tiny_dir, plan):
     labels = plan(JOBS["forward_direction_labels"](spark, tiny_dir))
     assert "ReadSchema: struct<row_id:bigint,symbol:string,date:date,close:double>" in labels
-    folds = plan(JOBS["rolling_fold_metrics"](spark, tiny_dir))
+    scores = read_scores(spark, tiny_dir, keep=["symbol", "date"])
+    folds = plan(rolling_evaluation(scores, WEEKLY_FOLDS, 0.5, single_slice))
     assert "GreaterThan(date,2025-01-31), LessThanOrEqual(date,2025-02-28)" in folds
     refits = plan(JOBS["penalty_search"](spark, tiny_dir))
     assert refits.count("LessThanOrEqual(date,2025-02-28)") == 2
@@ -62,7 +67,20 @@ def test_scans_read_only_the_columns_and_dates_they_need(spark, tiny_dir, plan):
 
 def test_a_symbols_scores_meet_in_one_task_only_as_slice_totals(spark, tiny_dir, plan):
     keys = shuffle_keys(plan(JOBS["holdout_metrics"](spark, tiny_dir)))
-    assert keys[:3] == ["symbol", "symbol, slice", "symbol, prob_up"]
+    assert keys == ["symbol", "symbol, slice"]
+
+
+def test_the_feeds_of_a_payload_are_joined_before_the_only_shuffle(spark, tiny_dir, plan):
+    decoded = price_feed.decode_feeds(scan_table(spark, tiny_dir, "price_payloads"))
+    assert shuffle_keys(plan(price_feed.join_indicators(decoded))) == ["symbol, date"]
+
+
+def test_a_one_day_load_reads_one_month_of_a_compacted_store(spark, tiny_dir, out_dir, plan):
+    JOBS["compact_price_store"](spark, tiny_dir, out_dir)
+    incoming = frame(spark, "symbol string, date date", [("A", day("2025-02-12"))])
+    text = plan(Warehouse(spark, out_dir).store("daily_prices").near(incoming))
+    assert re.search(r"PartitionFilters: \[[^\]]*date_period#\d+ = 2025-02-01", text)
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
 
 
 def test_no_filter_makes_a_payload_be_parsed_again(spark, tiny_dir, plan):
@@ -78,15 +96,25 @@ def test_no_filter_makes_a_payload_be_parsed_again(spark, tiny_dir, plan):
         assert plan(rows).count("from_json(") == 2
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_an_update_fetches_old_rows_only_where_needed(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_SYMBOLS", broadcast_limit)
+@pytest.mark.parametrize("limit", [0, 10])
+def test_an_old_correction_reads_only_its_own_bucket(spark, out_dir, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(updates, "NAMED_SYMBOLS", limit)
     days, schema = weekdays("2020-01-01", 1000), "symbol string, date date"
-    stored = frame(spark, schema, [(symbol, today) for symbol in "ABCD" for today in days])
+    table = Warehouse(spark, out_dir).table("history", schema, layout=BY_HISTORY)
+    table.replace(frame(spark, schema, [(symbol, today) for symbol in "ABCD" for today in days]))
     arrivals = frame(spark, schema, [("A", days[-1]), ("B", days[-1]), ("C", days[50])])
-    fetched = touched_history(
-        stored, lambda rows: rows, arrivals, "count_if(date < changed_from) > 9"
-    )
+
+    # The files that must stay unread are damaged on purpose.
+    bucket = arrivals.where("symbol = 'C'").select(BY_HISTORY.partitions()[BUCKET]).first()[0]
+    needed = re.compile(f"=2023-01-01/|{BUCKET}={bucket}/")
+    unneeded = [path for path in Path(out_dir).rglob("part-*") if not needed.search(str(path))]
+    assert unneeded
+    for path in unneeded:
+        path.write_bytes(b"not Parquet")
+
+    enough = "count_if(date < changed_from) > 9"
+    fetched = updates.touched_history(table, lambda rows: rows, arrivals, enough)
     counts = dict(fetched.groupBy("symbol").count().collect())
     assert counts.pop("C") == 1000
     assert set(counts) == {"A", "B"} and max(counts.values()) < 100

@@ -1,21 +1,23 @@
 """Streams end in the same tables however their rows arrive, and touch only what changed."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, land, stopped_while_writing, weekdays
-from tests.compare import assert_same, expected
+from tests.builders import at, frame, land, price_payload, stopped_while_writing, weekdays
+from tests.compare import assert_same, expected, rows
 from tickerloom.jobs import all_jobs
 from tickerloom.sources.warehouse import Warehouse
-from tickerloom.streaming.ingest import stream_price_ingest
+from tickerloom.streaming.ingest import stream_price_ingest, stream_sentiment_ingest
 from tickerloom.streaming.panel import stream_live_predictions
-from tickerloom.streaming.runner import Pace
+from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 from tickerloom.streaming.scores import stream_weekly_vote
 from tickerloom.streaming.series import stream_indicator_state, stream_window_features
 
@@ -68,10 +70,11 @@ def test_order_batches_repeats_and_a_stop_change_nothing(spark, odd_dir, tmp_pat
         job(spark, data_dir, out_dir, Pace(files_per_batch=1))
     deliver(0.6, 1.0)
     assert_same(job(spark, data_dir, out_dir), expected(odd_dir, name))
+    keeps_state = any(Path(out_dir).glob("checkpoints/*/state"))
+    assert keeps_state == (name == "stream_macro_ingest")
 
 
 @pytest.mark.parametrize("name", ["stream_indicator_state", "stream_live_predictions"])
-@pytest.mark.usefixtures("large_tables")
 def test_long_histories_are_carried_on_in_arrival_order(spark, small_dir, tmp_path, out_dir, name):
     followed, static, _ = STREAMS[name]
     for table in static:
@@ -84,7 +87,6 @@ def test_long_histories_are_carried_on_in_arrival_order(spark, small_dir, tmp_pa
     assert_same(result, expected(small_dir, name))
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_a_correction_repairs_only_the_rows_within_its_reach(spark, tmp_path, out_dir):
     land(tmp_path, "news_sentiment", [])
     stream_window_features(
@@ -104,7 +106,6 @@ def test_a_correction_repairs_only_the_rows_within_its_reach(spark, tmp_path, ou
     assert dict(repaired.groupBy("symbol").count().collect()) == {"NEW": 1, "ALSO": 1, "OLD": 30}
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_withdrawn_sentiment_falls_back_on_a_much_older_score(spark, tmp_path, out_dir):
     term = {"feature": "sentiment_score", "mean": 0.0, "scale": 1.0, "weight": 1.0}
     land(tmp_path, "direction_models", [(1, "A", 0.0, [term], LOADED)])
@@ -117,7 +118,6 @@ def test_withdrawn_sentiment_falls_back_on_a_much_older_score(spark, tmp_path, o
     assert prediction.prob_up == pytest.approx(1 / (1 + np.e))
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_a_symbol_disappears_with_its_last_usable_bar(spark, tmp_path, out_dir):
     data_dir = land(
         tmp_path,
@@ -135,6 +135,45 @@ def test_one_stream_can_follow_the_store_that_another_fills(spark, odd_dir, out_
     assert_same(stream_window_features(spark, out_dir, out_dir).select(*loaded.columns), loaded)
 
 
+def test_a_follower_gets_no_stopped_write_and_no_row_again_after_compaction(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir)
+    store = warehouse.store("daily_prices")
+
+    def append(symbol):
+        store.append(frame(spark, store.schema, [price(1, symbol, 0, 1.0)]))
+
+    def news(follower):
+        seen, job = [], StreamJob(follower, out_dir, warehouse, CATCH_UP)
+        job.run(job.read("daily_prices"), lambda batch: seen.extend(rows(batch.select("symbol"))))
+        return "".join(symbol for (symbol,) in seen)
+
+    append("A")
+    with stopped_while_writing("daily_prices"):
+        append("X")
+    append("B")
+    assert news("early") == "AB"
+
+    store.compact(store.resolve)
+    for folder in store.superseded():
+        shutil.rmtree(folder)
+    append("C")
+    assert (news("early"), news("late"), news("late")) == ("C", "ABC", "")
+
+
+def test_a_restatement_beats_a_carried_over_row_with_a_higher_id(spark, tmp_path):
+    today = DAYS[0].isoformat()
+    land(tmp_path, "daily_prices", [price(900, "A", 0, 1.0), price(901, "B", 0, 1.0)])
+    root = land(tmp_path, "news_sentiment", [(900, "A.US", DAYS[0], 1, "0.1", LOADED)])
+    for fetch_id, value in ((5, 2), (4, 3)):
+        payload = price_payload(fetch_id, "A", "2025-04-01", {today: value})
+        land(tmp_path, "price_payloads", [payload])
+        body = f'{{"A.US": [{{"date": "{today}", "count": {value}}}]}}'
+        land(tmp_path, "sentiment_payloads", [(fetch_id, 200, body, LOADED)])
+        prices = stream_price_ingest(spark, root, root).select("symbol", "close", "fetch_id")
+        news = stream_sentiment_ingest(spark, root, root).select("news_count", "fetch_id")
+        assert (rows(prices), rows(news)) == ([("A", 2, 5), ("B", 1, None)], [(2, 5)])
+
+
 def test_a_running_stream_picks_up_files_even_with_old_timestamps(spark, tmp_path, out_dir):
     def score(score_id, symbol):
         return (score_id, symbol, DAYS[0], 1, [(1, 0.9)], LOADED)

@@ -66,18 +66,28 @@ def test_only_new_keys_are_appended_and_no_rows_write_nothing(table, amounts):
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_table_is_compacted_only_once_its_changes_outweigh_it(table, amounts, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACTION_INTERVAL", 2)
+def test_a_table_is_rewritten_only_once_its_changes_outweigh_it(table, amounts, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_BATCHES", 3)
 
     def upsert(names, amount):
         table.upsert(amounts(**{f"name {n}": amount for n in range(names)}).coalesce(1))
         return table.read().count()
 
     stored_rows = [upsert(500, 1), upsert(1, 2), upsert(1, 3), upsert(500, 4), upsert(1, 5)]
-    assert stored_rows == [500, 501, 502, 1002, 501]
+    assert stored_rows == [500, 501, 502, 1001, 501]
     assert rows(table.current().groupBy("amount").count()) == [(4, 499), (5, 1)]
 
 
+def test_appends_keep_every_row_in_a_bounded_number_of_folders(table, amounts, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_BATCHES", 4)
+    for amount in range(10):
+        table.append(amounts(a=amount))
+        assert len(table.folders()) <= 4
+    assert rows(table.read()) == [("a", amount) for amount in range(10)]
+    everything = {str(path) for path in Path(table.path).glob("*/*/batch=*")}
+    assert set(table.superseded()) == everything - set(table.folders())
+
+
 def test_a_version_column_outranks_the_order_of_writes(table, amounts):
     table.version = "amount"
     table.upsert(amounts(a=9))
@@ -113,6 +123,19 @@ def test_a_plain_parquet_store_is_carried_over(spark, tmp_path):
     assert scan_table(spark, root, "news_sentiment").count() == 1
 
 
+def test_plain_files_that_land_after_the_carry_over_are_still_read(spark, tmp_path):
+    def record(row_id):
+        return (row_id, "A.US", day("2025-01-02"), row_id, "0.5", at("2025-01-02"))
+
+    warehouse = Warehouse(spark, land(tmp_path, "news_sentiment", [record(1)]))
+    store = warehouse.store("news_sentiment")
+    store.append(frame(spark, store.schema, [(*record(2), 2, None)]))
+    land(tmp_path, "news_sentiment", [record(3)])
+    scanned = scan_table(spark, warehouse.root, "news_sentiment")
+    assert rows(scanned) == [record(1), record(2), record(3)]
+    assert rows(warehouse.store("news_sentiment").read().select(scanned.columns)) == rows(scanned)
+
+
 def test_scratch_folders_lie_under_the_shared_checkpoint_folder():
     def stand_in(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)

@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import day, stopped_while_writing
+from tests.builders import at, day, land, price_payload, stopped_while_writing
 from tests.compare import assert_same, expected, rows
 from tickerloom.defaults import TRAIN_END, Fold
 from tickerloom.plans.forecast.stored_models import (
@@ -48,7 +49,18 @@ def test_a_stopped_forecast_publishes_nothing_and_resumes_where_it_stopped(spark
         weekly_forecast_run(spark, odd_dir, out_dir)
     assert not Warehouse(spark, out_dir).table("weekly_calls").exists()
     assert_same(weekly_forecast_run(spark, odd_dir, out_dir), weekly_forecast_run(spark, odd_dir))
-    assert [path.parent.name for path in Path(out_dir).glob("*/snapshot=2")] == ["predictions"]
+    assert not list(Path(out_dir).glob("*/snapshot=2"))
+
+
+@pytest.mark.parametrize("job", [weekly_forecast_run, model_diagnostics_run])
+def test_a_second_run_on_changed_input_equals_a_fresh_one(spark, tiny_dir, tmp_path, out_dir, job):
+    for name in ("news_sentiment", "macro_indicators"):
+        land(tmp_path, name, pq.read_table(f"{tiny_dir}/{name}.parquet"))
+    for comparison in ("<", ">="):
+        part = [("symbol", comparison, "M")]
+        prices = pq.read_table(f"{tiny_dir}/daily_prices.parquet", filters=part)
+        result = job(spark, land(tmp_path, "daily_prices", prices), out_dir)
+    assert_same(result, job(spark, tiny_dir))
 
 
 def test_another_run_date_or_universe_is_another_run(spark, odd_dir, out_dir):
@@ -124,3 +136,22 @@ def test_the_landing_run_survives_stops(spark, odd_dir, out_dir, stored):
         expected(odd_dir, "landing_to_weekly_calls"),
     )
     assert [len(stored(name)) for name in tables] == sizes
+
+
+def test_a_replayed_landing_run_sees_no_later_payload(spark, tmp_path, out_dir):
+    for name in ("daily_prices", "news_sentiment", "sentiment_payloads"):
+        land(tmp_path, name, [])
+    term = {"feature": "close", "mean": 5.0, "scale": 1.0, "weight": 1.0}
+    land(tmp_path, "direction_models", [(1, "A", 0.0, [term], at("2025-01-05"))])
+    early = price_payload(1, "A", "2025-03-30T08:00", {"2025-03-28": 1})
+    late = price_payload(2, "A", "2025-04-05T08:00", {"2025-03-28": 9, "2025-04-04": 9})
+    data_dir = land(tmp_path, "price_payloads", [early, late])
+
+    def call(run_date=None):
+        row = landing_to_weekly_calls(spark, data_dir, out_dir, run_date).first()
+        return row.direction_label, row.start_date, row.last_date
+
+    latest = ("up", day("2025-04-07"), day("2025-04-04"))
+    assert call() == latest
+    assert call(day("2025-03-30")) == ("down", day("2025-03-31"), day("2025-03-28"))
+    assert Warehouse(spark, out_dir).store("daily_prices").read().count() == 2

@@ -14,13 +14,13 @@ ROWS_PER_SALT = 50_000
 # less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
-# A list of symbols up to this length takes a few tens of megabytes.
-MAX_BROADCAST_SYMBOLS = 1_000_000
+# A list of keys up to this length takes a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
-def broadcast_if_small(symbols: DataFrame, count: int) -> DataFrame:
-    """Mark a list of symbols for broadcast if its counted length allows; else it is shuffled."""
-    return F.broadcast(symbols) if count <= MAX_BROADCAST_SYMBOLS else symbols
+def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a list of keys for broadcast if its counted length allows; else it is shuffled."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
 def new_rows_only(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,17 +15,30 @@ from tickerloom.operators.versions import latest_per_key
 from tickerloom.schemas import DAY_KEY, PRICE_VALUES, TICKER_KEY
 
 RECORD_VALUES = ("news_count", "sentiment_score")
+ABOVE_STORED = "greatest(row_id, stored_id + 1)"
 
 
 def as_store_rows(fetched: DataFrame) -> DataFrame:
     """Number and stamp rows by their fetch, so that repeating a load gives the very same rows."""
-    return fetched.withColumnsRenamed({"fetch_id": "row_id", "fetched_at": "loaded_at"})
+    return fetched.withColumns({"row_id": F.col("fetch_id"), "loaded_at": F.col("fetched_at")})
+
+
+def later_fetches(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows that no stored fetch of their key is as late as, ready to append.
+
+    Rows that were stored without a fetch count as earlier than any, whatever their ``row_id``.
+    """
+    known = stored.groupBy(*keys).agg(
+        F.max("row_id").alias("stored_id"), F.max("fetch_id").alias("stored_fetch")
+    )
+    later = incoming.join(known, list(keys), "left").where("nvl(fetch_id > stored_fetch, true)")
+    return later.withColumn("row_id", F.expr(ABOVE_STORED))
 
 
 def price_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming price rows that are new or differ from the current ones, ready to append."""
     changes = _compare(incoming, stored, DAY_KEY, PRICE_VALUES).where("action != 'unchanged'")
-    return changes.withColumn("row_id", F.expr("greatest(row_id, stored_id + 1)"))
+    return changes.withColumn("row_id", F.expr(ABOVE_STORED))
 
 
 def sentiment_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -36,7 +49,9 @@ def sentiment_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     order of fetch and then ticker, and the last of them is stored again if it would not be on top.
     """
     symbol = ticker_to_symbol("ticker").alias("symbol")
-    ceilings = stored.groupBy(symbol, "date").agg(F.max("row_id").alias("top_stored_id"))
+    days = incoming.select(symbol, "date")
+    stored = stored.select("*", symbol).join(days, list(DAY_KEY), "left_semi")
+    ceilings = stored.groupBy(*DAY_KEY).agg(F.max("row_id").alias("top_stored_id"))
     in_order = Window.partitionBy(*DAY_KEY).orderBy("row_id", "ticker")
     all_spellings = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     changed = F.expr("action != 'unchanged'")

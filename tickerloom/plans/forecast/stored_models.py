@@ -1,6 +1,8 @@
 """Predictions and calls from the stored model versions, without training."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,21 @@ from tickerloom.defaults import (
     TRAIN_END,
     VOTING_DAYS,
 )
+from tickerloom.functions.dates import utc_midnight
 from tickerloom.operators.evaluation import best_threshold, roc_points
-from tickerloom.operators.scoring import PROBABILITIES, predict_direction
+from tickerloom.operators.ranking import single_slice
+from tickerloom.operators.rows import fetched_between
+from tickerloom.operators.scoring import (
+    PREDICTION,
+    PROBABILITIES,
+    explain_predictions,
+    predict_direction,
+)
 from tickerloom.operators.voting import (
+    CALL,
     CALL_COLUMNS,
     attach_forecast_week,
+    majority,
     predict_days,
     weekly_forecast,
     weekly_vote,
@@ -29,15 +41,23 @@ from tickerloom.plans.inputs import read_features, read_models, read_voting_days
 from tickerloom.plans.models.training import score_period
 from tickerloom.session import checkpointed, in_parallel
 from tickerloom.sources.quarantine import screened_prices, screened_sentiment
+from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse, scan_payloads
 
 __all__ = [
     "predict_latest_week",
     "combine_weekly_calls",
     "tuned_weekly_calls",
+    "explain_weekly_calls",
     "landing_to_weekly_calls",
 ]
 
+# For each store: its landing table, how those payloads are screened, and how they are merged.
+MERGES = {
+    "daily_prices": ("price_payloads", screened_prices, merge_prices),
+    "news_sentiment": ("sentiment_payloads", screened_sentiment, merge_sentiment),
+}
+
 
 def predict_latest_week(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -80,7 +100,8 @@ def tuned_weekly_calls(
     needed = is_latest | ((features.date > train_end) & (features.date <= eval_end))
     days = checkpointed(features.withColumn("needed", needed).where("needed"))
 
-    tuned = best_threshold(roc_points(score_period(days, models, train_end, eval_end)))
+    holdout = score_period(days, models, train_end, eval_end)
+    tuned = best_threshold(roc_points(holdout, slicer=single_slice))
     thresholds = tuned.select("symbol", "threshold")
     voters = models.join(thresholds, "symbol", "left").fillna({"threshold": THRESHOLD})
     predictions = predict_direction(latest_rows(days, VOTING_DAYS), voters, F.col("threshold"))
@@ -89,31 +110,52 @@ def tuned_weekly_calls(
     return Warehouse(spark, out_dir).table("tuned_calls").replace(calls)
 
 
+def explain_weekly_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input pushes each of next week's calls, and the call without that input.
+
+    ``contribution`` is the input's mean part of the log-odds on the voting days; positive favours a
+    rise. With the intercept's, a symbol's contributions add up to its mean log-odds.
+    """
+    parts = explain_predictions(read_voting_days(spark, data_dir), read_models(spark, data_dir))
+    return parts.groupBy("symbol", "feature", "version_id").agg(
+        majority(F.sum(PREDICTION)).alias(CALL),
+        F.avg("part").alias("contribution"),
+        majority(F.expr("sum(if(other_parts >= 0, 1, -1))")).alias("direction_without"),
+    )
+
+
 def landing_to_weekly_calls(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_date: date = LANDING_RUN_DATE,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Merge all landed prices and sentiment into the stores, then publish and return the calls.
 
-    Merging again appends nothing, so a stopped run can simply be started again.
+    Merging again appends nothing, so a stopped run can simply be started again. Given a
+    ``run_date``, the run sees nothing that was fetched or loaded after that UTC day. If the stores
+    have already moved past it, it is replayed on scratch copies and leaves them as they are.
     """
     warehouse = Warehouse(spark, out_dir)
-
-    def update_prices() -> None:
-        store = warehouse.working_copy("daily_prices", data_dir)
-        payloads = scan_payloads(spark, data_dir, "price_payloads")
-        with screened_prices(payloads, warehouse) as decoded:
-            merge_prices(decoded, store)
-
-    def update_sentiment() -> None:
-        store = warehouse.working_copy("news_sentiment", data_dir)
-        payloads = scan_payloads(spark, data_dir, "sentiment_payloads")
-        with screened_sentiment(payloads, warehouse) as decoded:
-            merge_sentiment(decoded, store)
-
-    in_parallel(spark, update_prices, update_sentiment)
-    days = read_voting_days(spark, warehouse.root)
-    calls = weekly_forecast(days, read_models(spark, data_dir), run_date)
+    copying = (partial(warehouse.working_copy, name, data_dir) for name in MERGES)
+    copies = in_parallel(spark, *copying)
+    stores = warehouse if run_date is None else _as_of(warehouse, copies, run_date)
+
+    def update(name: str) -> None:
+        landing, screened, merge = MERGES[name]
+        payloads = fetched_between(scan_payloads(spark, data_dir, landing), None, run_date)
+        with screened(payloads, warehouse) as decoded:
+            merge(decoded, stores.store(name))
+
+    in_parallel(spark, *(partial(update, name) for name in MERGES))
+    days = read_voting_days(spark, stores.root)
+    calls = weekly_forecast(days, read_models(spark, data_dir), run_date or LANDING_RUN_DATE)
     return warehouse.table("weekly_calls").replace(calls.select(*CALL_COLUMNS, "last_date"))
+
+
+def _as_of(warehouse: Warehouse, stores: Sequence[Table], run_date: date) -> Warehouse:
+    """The warehouse, or a scratch copy of its stores without the rows loaded after a run date."""
+    too_late = F.col("loaded_at") >= utc_midnight(run_date + timedelta(days=1))
+    if all(store.read().where(too_late).isEmpty() for store in stores):
+        return warehouse
+    scratch = Warehouse(warehouse.spark)
+    for name, store in zip(MERGES, stores, strict=True):
+        scratch.store(name).replace(store.read().where(~too_late))
+    return scratch

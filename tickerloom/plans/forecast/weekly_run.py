@@ -1,11 +1,9 @@
 """The two weekly jobs that train their own models: the forecast and its diagnostics.
 
-Both are chains of stored tables. A run is identified by its dates and symbols; started again with
-the same ones, it repeats only the stages that had not finished. Pass a new ``attempt`` to rebuild
-a finished run, say after the stores were corrected.
+Both are chains of stored tables. A run is identified by its dates, its symbols and the files that
+it reads; started again with the same ones, it repeats only the stages that had not finished.
 """
 
-import hashlib
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -24,6 +22,7 @@ from tickerloom.defaults import (
 from tickerloom.operators import evaluation
 from tickerloom.operators.calibration import calibration_curve
 from tickerloom.operators.features import build_features
+from tickerloom.operators.ranking import single_slice
 from tickerloom.operators.rows import filter_period
 from tickerloom.operators.voting import (
     CALL_COLUMNS,
@@ -34,7 +33,8 @@ from tickerloom.operators.voting import (
 from tickerloom.operators.windows import latest_rows
 from tickerloom.plans.features.panel import read_panel
 from tickerloom.plans.models.training import evaluation_report, fit_models, score_period
-from tickerloom.sources.warehouse import ResumableRun, Warehouse
+from tickerloom.sources.layout import Layout
+from tickerloom.sources.warehouse import STORE_KEYS, ResumableRun, Warehouse, input_digest
 
 __all__ = ["weekly_forecast_run", "model_diagnostics_run"]
 
@@ -47,14 +47,13 @@ def weekly_forecast_run(
     train_end: date = TRAIN_END,
     eval_end: date = EVAL_END,
     symbols: Sequence[str] | None = None,
-    attempt: int = 1,
 ) -> DataFrame:
     """Merge, build features, train, evaluate, predict and vote; publish and return the calls.
 
     The calls appear in one step at the very end, so readers never see those of only some symbols.
     """
-    run_id = _run_id("forecast", run_date, symbols, train_end, eval_end, attempt)
-    run = ResumableRun(Warehouse(spark, out_dir), run_id)
+    inputs = _identify_inputs(spark, data_dir, symbols)
+    run = ResumableRun(Warehouse(spark, out_dir), "forecast", inputs, run_date, train_end, eval_end)
     features, models = _train(run, data_dir, train_end, symbols)
     holdout = partial(score_period, features, models, train_end, eval_end)
     scored = run.stages(
@@ -77,15 +76,14 @@ def model_diagnostics_run(
     eval_end: date = EVAL_END,
     folds: Sequence[Fold] = WEEKLY_FOLDS,
     symbols: Sequence[str] | None = None,
-    attempt: int = 1,
 ) -> DataFrame:
     """Train, tune each symbol's threshold on the hold-out, and store five reports on the models.
 
     The reports are the ROC points, the reliability table, the metrics per fold, and the metrics and
     confusion matrix at the tuned threshold. Returns each symbol's threshold and outcome counts.
     """
-    run_id = _run_id("diagnostics", run_date, symbols, train_end, eval_end, *folds, attempt)
-    run = ResumableRun(Warehouse(spark, out_dir), run_id)
+    settings = (_identify_inputs(spark, data_dir, symbols), run_date, train_end, eval_end, *folds)
+    run = ResumableRun(Warehouse(spark, out_dir), "diagnostics", *settings)
     features, models = _train(run, data_dir, train_end, symbols)
     trained = models.where("status = 'trained'")
     after = min(train_end, *(fold.train_end for fold in folds))
@@ -93,25 +91,25 @@ def model_diagnostics_run(
     score = partial(score_period, features, trained, after, through)
     scored = run.stage("diagnostic_scores", score).repartition("symbol")
     holdout = filter_period(scored, train_end, eval_end)
-    points = evaluation.roc_points(holdout)
+    points = evaluation.roc_points(holdout, slicer=single_slice)
+    by_fold = partial(evaluation.rolling_evaluation, scored, folds, FOLD_THRESHOLD, single_slice)
     reports = run.stages(
         {
-            "roc_points": lambda: evaluation.roc_curve(points),
-            "tuned_metrics": lambda: evaluation.best_threshold(points),
-            "reliability": lambda: calibration_curve(holdout),
-            "fold_metrics": lambda: evaluation.rolling_evaluation(scored, folds, FOLD_THRESHOLD),
+            "roc_points": lambda: points.withColumnsRenamed(evaluation.OUTCOMES),
+            "reliability": lambda: calibration_curve(holdout, slicer=single_slice),
+            "fold_metrics": by_fold,
         }
     )
-    tuned = reports["tuned_metrics"]
+    stored_points = reports["roc_points"].toDF(*points.columns)
+    tuned = run.stage("tuned_metrics", lambda: evaluation.best_threshold(stored_points))
     run.stage("confusion_matrix", lambda: evaluation.confusion_matrix(tuned))
     point = ("threshold", "youden_j", *evaluation.OUTCOMES)
     return tuned.select("symbol", "n_up", "n_down", *point, "accuracy", "roc_auc")
 
 
-def _run_id(job: str, run_date: date, symbols: Sequence[str] | None, *settings: object) -> str:
+def _identify_inputs(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None) -> tuple:
     universe = None if symbols is None else sorted(set(symbols))
-    digest = hashlib.sha256(repr((universe, settings)).encode()).hexdigest()
-    return f"{job}-{run_date}-{digest[:16]}"
+    return input_digest(spark, data_dir, *STORE_KEYS), universe
 
 
 def _train(
@@ -119,5 +117,6 @@ def _train(
 ) -> tuple[DataFrame, DataFrame]:
     """The stages that both jobs share; returns the stored features and models."""
     panel = run.stage("panel", lambda: read_panel(run.warehouse.spark, data_dir, symbols))
-    features = run.stage("features", lambda: build_features(panel))
+    # In date order, the scans for the training and hold-out days skip each other's row groups.
+    features = run.stage("features", lambda: build_features(panel), Layout(order=["date"]))
     return features, run.stage("direction_models", lambda: fit_models(features, train_end))

@@ -18,6 +18,7 @@ from tickerloom.operators.rows import stack_results, tag_rows
 from tickerloom.operators.versions import current_bars, latest_per_key
 from tickerloom.plans.inputs import read_bars
 from tickerloom.schemas import DAY_KEY, INDICATORS
+from tickerloom.sources.layout import BY_HISTORY
 from tickerloom.sources.table import Table
 from tickerloom.sources.updates import days_to_update
 from tickerloom.sources.warehouse import Warehouse, scan_table
@@ -59,7 +60,7 @@ def incremental_indicator_update(
 
 def indicator_history(warehouse: Warehouse) -> Table:
     """The table of every current bar with its indicators, warm-up and unusable bars included."""
-    return warehouse.table("indicator_history", HISTORY_SCHEMA, DAY_KEY, order=["date"])
+    return warehouse.table("indicator_history", HISTORY_SCHEMA, DAY_KEY, layout=BY_HISTORY)
 
 
 def refreshed_history(table: Table, bars: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.rows import null_non_finite, sort_series
+from tickerloom.operators.rows import null_non_finite
 from tickerloom.schemas import DAY_KEY, PRICE_VALUES
 from tickerloom.sources.symbol_tables import append_by_symbol, union_symbols
 from tickerloom.sources.warehouse import Warehouse, scan_table
@@ -16,17 +16,17 @@ def compact_price_store(
 ) -> DataFrame:
     """Rewrite the price store with one row per symbol and day, each history in date order.
 
-    ``rows_removed`` counts the older versions and copies of each row. With ``out_dir`` equal to
-    ``data_dir`` the store is compacted in place, and readers switch over when that is complete.
+    ``rows_removed`` counts the older versions and copies of each row. A month is a folder, whose
+    files are sorted by symbol and date. With ``out_dir`` equal to ``data_dir`` the store is
+    compacted in place: readers switch over when that is complete, and streams see nothing new.
     """
-    stored = null_non_finite(scan_table(spark, data_dir, "daily_prices"))
-    kept = (*PRICE_VALUES, "row_id", "loaded_at")
-    compacted = stored.groupBy(*DAY_KEY).agg(
-        *(F.expr(f"max_by({name}, row_id) AS {name}") for name in kept),
-        F.expr("count(*) - 1 AS rows_removed"),
-    )
-    table = Warehouse(spark, out_dir).table("daily_prices")
-    return table.replace(sort_series(compacted)).drop("loaded_at")
+    warehouse = Warehouse(spark, out_dir)
+    store = warehouse.store("daily_prices")
+    if warehouse.root == data_dir.rstrip("/"):
+        compacted = store.compact(_one_row_per_day)
+    else:
+        compacted = store.replace(_one_row_per_day(scan_table(spark, data_dir, "daily_prices")))
+    return compacted.select(*DAY_KEY, *PRICE_VALUES, "row_id", "rows_removed")
 
 
 def union_symbol_tables(
@@ -36,3 +36,15 @@ def union_symbol_tables(
     root = f"{Warehouse(spark, out_dir).root}/symbol_tables"
     append_by_symbol(null_non_finite(scan_table(spark, data_dir, "daily_prices")), root)
     return union_symbols(spark, root)
+
+
+def _one_row_per_day(stored: DataFrame) -> DataFrame:
+    kept = [name for name in stored.columns if name not in (*DAY_KEY, "rows_removed")]
+    return (
+        null_non_finite(stored)
+        .groupBy(*DAY_KEY)
+        .agg(
+            *(F.expr(f"max_by({name}, row_id) AS {name}") for name in kept),
+            F.expr("count(*) - 1 AS rows_removed"),
+        )
+    )

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_date
-from tickerloom.operators.joins import new_rows_only
 from tickerloom.operators.merging import as_store_rows, merge_outcome, price_changes
-from tickerloom.operators.rows import fetched_between, sort_series
+from tickerloom.operators.rows import fetched_between, sort_series, tag_rows
 from tickerloom.schemas import BAR_VALUES, DAY_KEY, PRICE_VALUES
+from tickerloom.session import cached
 from tickerloom.sources.price_feed import (
     decode_feeds,
     join_indicators,
@@ -88,8 +88,8 @@ def price_history_backfill(
     """
     store = Warehouse(spark, out_dir).working_copy("daily_prices", data_dir)
     fetched = join_indicators(decode_feeds(scan_payloads(spark, data_dir, "price_payloads")))
-    added = store.append(as_store_rows(new_rows_only(fetched, store.read(), DAY_KEY)))
-    return added.selectExpr(*DAY_KEY, *PRICE_VALUES, "row_id AS fetch_id")
+    added = store.append_if_absent(tag_rows(as_store_rows(fetched), action="inserted"))
+    return added.select(*DAY_KEY, *PRICE_VALUES, "fetch_id")
 
 
 def price_corrections_upsert(
@@ -104,4 +104,5 @@ def price_corrections_upsert(
 
 def merge_prices(decoded: DataFrame, store: Table) -> DataFrame:
     """Append whatever the decoded payloads change in the store, and return those rows."""
-    return store.append(price_changes(as_store_rows(join_indicators(decoded)), store.read()))
+    with cached(as_store_rows(join_indicators(decoded))) as incoming:
+        return store.append(price_changes(incoming, store.near(incoming)))

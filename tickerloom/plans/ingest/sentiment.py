@@ -16,6 +16,7 @@ from tickerloom.operators.merging import (
 )
 from tickerloom.operators.rows import fetched_between, filter_run_date
 from tickerloom.schemas import TICKER_KEY
+from tickerloom.session import cached
 from tickerloom.sources.quarantine import screened_sentiment
 from tickerloom.sources.sentiment_feed import (
     decode_answers,
@@ -67,5 +68,5 @@ def sentiment_history_upsert(
 
 def merge_sentiment(decoded: DataFrame, store: Table) -> DataFrame:
     """Append whatever the decoded answers change in the store, and return those rows."""
-    incoming = as_store_rows(latest_records(parse_sentiment_payload(decoded)))
-    return store.append(sentiment_changes(incoming, store.read()))
+    with cached(as_store_rows(latest_records(parse_sentiment_payload(decoded)))) as incoming:
+        return store.append(sentiment_changes(incoming, store.near(incoming, keys=())))

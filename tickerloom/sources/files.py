@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -15,9 +15,13 @@ def literal(path: str) -> str:
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Paths under ``folder`` that match a glob pattern."""
+    """Paths under ``folder`` that match a glob pattern, fetched in one call however many."""
     file_system, path = _locate(spark, f"{literal(folder)}/{pattern}")
-    return [found.getPath().toString() for found in file_system.globStatus(path) or ()]
+    if not (statuses := file_system.globStatus(path)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\t")
+    return joined.split("\t")
 
 
 def size(spark: SparkSession, folder: str) -> int:
@@ -26,12 +30,27 @@ def size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A hash of the names, sizes and times of all files under some paths. No file is opened."""
+    listing = spark.read.load(list(map(literal, paths)), "binaryFile", recursiveFileLookup=True)
+    combined = listing.selectExpr("hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))")
+    return combined.first()[0]
+
+
 def touch(spark: SparkSession, name: str) -> None:
     """Create an empty file, and fail if it exists."""
     file_system, path = _locate(spark, name)
     file_system.create(path, False).close()
 
 
+def publish(spark: SparkSession, staged: str, name: str) -> None:
+    """Rename a finished folder to ``name``, and fail if that exists."""
+    file_system, target = _locate(spark, name)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, staged)[1], target):
+        raise OSError(f"cannot publish {name}; is another job writing the same table?")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new, random name under ``parent``, and remove it after the block."""

@@ -1,30 +1,50 @@
 """A Parquet table that a stopped job cannot damage.
 
 Spark's overwrite mode deletes a folder before it refills it, and its append mode can expose half
-a write. Here every write goes to a new folder, ``snapshot=S/batch=B``, which counts only once a
-marker file says that it is complete. Replacing starts a new snapshot, appending adds a batch to
+a write. Here every write is staged out of sight and then renamed into place, which needs a file
+system that renames folders in one step. Replacing starts a new snapshot, appending adds a batch to
 the latest one, and nothing is ever deleted. A table takes one writer at a time.
+
+A batch lies in ``snapshot=S/since=new/batch=B``. Once there are many, the latest are folded into
+``since=A/batch=B``, which readers take instead of the batches A to B, and which streams pass by.
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.joins import new_rows_only
+from tickerloom.operators.joins import broadcast_if_small, new_rows_only
 from tickerloom.operators.versions import latest_per_key
 from tickerloom.session import cached
 from tickerloom.sources import files
+from tickerloom.sources.layout import BUCKET, PERIOD, PLAIN, Layout
 
-MARKER = "_COMPLETE"
+RUN_MARKER = "_RUN-"
 BATCH = "batch"
+FOLDER_COLUMNS = f"since string, {BATCH} int, {PERIOD} date, {BUCKET} int"
+
+# A table with this many live batches folds some of them before it takes another.
+MAX_BATCHES = 32
+
+
+class Batch(NamedTuple):
+    """The folder that holds the writes ``first`` to ``last`` of a snapshot."""
 
-# After every so many batches, an upsert checks whether the table is worth compacting.
-COMPACTION_INTERVAL = 32
+    snapshot: int
+    first: int
+    last: int
+    folded: bool = False
+
+    def __str__(self) -> str:
+        since = self.first if self.folded else "new"
+        return f"snapshot={self.snapshot}/since={since}/{BATCH}={self.last}"
 
 
 @dataclass
@@ -35,7 +55,6 @@ class Table:
         schema: Declared DDL. Rows are cast to it, and a table not yet written reads as empty.
         keys: Columns that identify a row, for tables that are upserted.
         version: Column whose highest value marks a key's current row; by default the latest write.
-        order: Sort order within each file, which lets scans skip by Parquet statistics.
     """
 
     spark: SparkSession
@@ -43,19 +62,31 @@ class Table:
     schema: str | None = None
     keys: Sequence[str] = ()
     version: str = BATCH
-    order: Sequence[str] = ()
+    layout: Layout = PLAIN
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._batches())
+        return self.snapshot() > 0
 
     def snapshot(self) -> int:
         """The number of the snapshot that readers see; 0 if there is none."""
-        return max((snapshot for snapshot, _ in self._batches()), default=0)
+        return max(self._snapshots(), default=0)
+
+    def run_id(self) -> str | None:
+        """The id under which the latest ``replace`` was made, if it was given one."""
+        marks = files.matching(self.spark, self.path, f"snapshot={self.snapshot()}/{RUN_MARKER}*")
+        return unquote(marks[0].rpartition(f"/{RUN_MARKER}")[2]) if marks else None
 
-    def size(self) -> int:
-        """Bytes held by the snapshot that readers see."""
-        return files.size(self.spark, f"{self.path}/snapshot={self.snapshot()}")
+    def folders(self) -> list[str]:
+        """The folders that readers see."""
+        return [f"{self.path}/{batch}" for batch in _live(self._batches())]
+
+    def superseded(self) -> list[str]:
+        """The folders that a retention policy may remove, once all streams have passed them."""
+        batches = self._batches()
+        folded = sorted(set(batches) - set(_live(batches)))
+        older = [f"snapshot={snapshot}" for snapshot in sorted(self._snapshots())[:-1]]
+        return [f"{self.path}/{folder}" for folder in (*older, *folded)]
 
     def ensure(self) -> None:
         """Create the table, empty and with its declared schema, if it is missing."""
@@ -64,18 +95,39 @@ class Table:
 
     def read(self) -> DataFrame:
         """Every stored row as of now; later writes do not change the result."""
-        return self._scan(self._batches()).drop(BATCH)
+        return self.versions().drop(BATCH)
 
     def current(self) -> DataFrame:
         """One row per key, in its latest version."""
-        batches = self._batches()
+        batches = _live(self._batches())
         rows = self._scan(batches)
         unique = self.version == BATCH and len(batches) <= 1
         return rows.drop(BATCH) if unique else self.resolve(rows)
 
-    def versions(self) -> DataFrame:
-        """Every stored row with its batch number, to be narrowed down before ``resolve``."""
-        return self._scan(self._batches())
+    def versions(self, where: Column | None = None) -> DataFrame:
+        """Stored rows with their batch number. The filter may use the layout's partitions."""
+        return self._scan(_live(self._batches()), where)
+
+    def near(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The ``versions`` that agree with one of ``rows`` in ``keys``, by default the table's own.
+
+        Only the partitions that the rows fall into are read, within their range of the table's last
+        key, usually the date. The rows are read twice.
+        """
+        keys = list(self.keys if keys is None else keys)
+        if not self.exists():
+            return self.versions()
+        ranged, partitions = F.col(self.keys[-1]), self.layout.partitions()
+        count, lowest, highest, *present = rows.agg(
+            F.count("*"), F.min(ranged), F.max(ranged), *map(F.collect_set, partitions.values())
+        ).first()
+        wanted = ranged.between(lowest, highest)
+        for name, values in zip(partitions, present, strict=True):
+            wanted &= F.col(name).isin(values)
+        stored = self.versions(wanted)
+        if not keys:
+            return stored
+        return stored.join(broadcast_if_small(rows.select(*keys), count), keys, "left_semi")
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The latest row of each key among some of the table's ``versions``."""
@@ -83,94 +135,105 @@ class Table:
 
     def replace(self, rows: DataFrame, run_id: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        snapshot = max((snapshot for snapshot, _ in self._folders()), default=0) + 1
-        return self._write(rows, snapshot, 0, run_id)
-
-    def written_by(self, run_id: str) -> bool:
-        """Whether the latest complete ``replace`` was made under this run id."""
-        return bool(set(self._batches()) & set(self._folders(f"/{_marker(run_id)}")))
+        return self._write(rows, Batch(self.snapshot() + 1, 0, 0), run_id)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, all or none, and return them as stored. Without rows nothing is written."""
         with cached(rows):
-            return rows.limit(0) if rows.isEmpty() else self._add_batch(rows)
+            if rows.isEmpty():
+                return rows.limit(0)
+            return self._add_batch(rows, lambda versions: versions.drop(BATCH))
 
     def append_if_absent(self, rows: DataFrame) -> DataFrame:
-        """Append the rows whose keys are new, so that loading twice equals loading once.
-
-        Only stored rows within the incoming range of the last key, usually the date, are read.
-        """
+        """Append the rows whose keys are new, so that loading twice equals loading once."""
         if not self.exists():
             return self.append(rows)
-        ranged = F.col(self.keys[-1])
         with cached(rows):
-            lowest, highest = rows.agg(F.min(ranged), F.max(ranged)).first()
-            stored = self.read().where(ranged.between(lowest, highest))
-            return self.append(new_rows_only(rows, stored, self.keys))
+            return self.append(new_rows_only(rows, self.near(rows, keys=()), self.keys))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store new versions of rows, one per key, and return them.
-
-        Other rows are rewritten only once the later batches outweigh the first, so compaction
-        never writes more than about twice what the upserts themselves did.
-        """
-        batches = self._batches()
-        if batches and len(batches) % COMPACTION_INTERVAL == 0:
-            first, *later = (files.size(self.spark, self._folder(*batch)) for batch in batches)
-            if sum(later) >= first:
-                self.replace(self.current())
-        return self._add_batch(rows)
+        """Store new versions of rows, one per key, and return them. Folds drop older versions."""
+        return self._add_batch(rows, self.resolve)
 
-    def pattern(self) -> str:
-        """A path pattern for the folders of all writes, past and future, for a stream to follow."""
-        return f"{files.literal(self.path)}/snapshot=*/{BATCH}=*"
+    def compact(self, reduce: Callable[[DataFrame], DataFrame], skip: int = 0) -> DataFrame:
+        """Fold all live batches but the first ``skip`` into ``reduce`` of their ``versions``."""
+        batches = _live(self._batches())[skip:]
+        fold = Batch(batches[0].snapshot, batches[0].first, batches[-1].last + 1, folded=True)
+        return self._write(reduce(self._scan(batches)), fold)
 
-    def superseded(self) -> list[str]:
-        """Folders of older snapshots, which a retention policy may remove."""
-        live = self.snapshot()
-        older = sorted({snapshot for snapshot, _ in self._folders() if snapshot < live})
-        return [f"{self.path}/snapshot={snapshot}" for snapshot in older]
+    def follow(self, bookmark: str) -> str:
+        """A path pattern for a stream: the folds that were live when it began, and all new writes.
 
-    def _add_batch(self, rows: DataFrame) -> DataFrame:
-        if not (live := self.snapshot()):
+        Those folds are noted in the folder ``bookmark`` on the first call.
+        """
+        if not files.matching(self.spark, bookmark, "from-*"):
+            latest = _live(self._batches())[-1]
+            files.touch(self.spark, f"{bookmark}/from-{latest.snapshot}-{latest.last}")
+        snapshot, last = map(int, files.matching(self.spark, bookmark, "from-*")[0].split("-")[-2:])
+        then = _live([batch for batch in self._batches(snapshot) if batch.last <= last])
+        wanted = [f"snapshot=*/since=new/{BATCH}=*", *(str(old) for old in then if old.folded)]
+        return f"{files.literal(self.path)}/{{{','.join(wanted)}}}"
+
+    def _add_batch(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write a batch, after folding from the first that the later ones outweigh, if too many.
+
+        A row is thus rewritten only into a batch at least twice as large as the one it was in.
+        """
+        if not (live := _live(self._batches())):
             return self.replace(rows)
-        taken = [batch for snapshot, batch in self._folders() if snapshot == live]
-        return self._write(rows, live, max(taken) + 1)
-
-    def _write(self, rows: DataFrame, snapshot: int, batch: int, run_id: str = "") -> DataFrame:
+        if len(live) >= MAX_BATCHES:
+            sizes = [files.size(self.spark, f"{self.path}/{batch}") for batch in live]
+            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            self.compact(reduce, min(next(outweighed, len(live)), len(live) - 2))
+            live = _live(self._batches())
+        number = live[-1].last + 1
+        return self._write(rows, Batch(live[-1].snapshot, number, number))
+
+    def _write(self, rows: DataFrame, batch: Batch, run_id: str = "") -> DataFrame:
         if self.schema:
             rows = rows.to(StructType.fromDDL(self.schema))
-        if self.order:
-            rows = rows.sortWithinPartitions(*self.order)
-        folder = self._folder(snapshot, batch)
-        rows.write.mode("errorifexists").parquet(folder)
-        files.touch(self.spark, f"{folder}/{_marker(run_id)}")
-        return self.spark.read.schema(rows.schema).parquet(files.literal(folder))
-
-    def _scan(self, batches: Sequence[tuple[int, int]]) -> DataFrame:
-        if not batches:
-            if not self.schema:
-                raise FileNotFoundError(f"no complete table at {self.path}")
-            row = F.lit(None).cast(f"struct<{self.schema}, {BATCH} int>")
-            return self.spark.range(1).select(F.inline(F.array(row))).limit(0)
-        reader = self.spark.read.option("basePath", f"{self.path}/snapshot={batches[0][0]}")
-        if self.schema:
-            reader = reader.schema(f"{self.schema}, {BATCH} int")
-        return reader.parquet(*(files.literal(self._folder(*batch)) for batch in batches))
-
-    def _batches(self) -> list[tuple[int, int]]:
-        """Snapshot and batch number of each complete write of the live snapshot."""
-        complete = self._folders(f"/{MARKER}*")
-        return [folder for folder in complete if folder[0] == complete[-1][0]]
-
-    def _folders(self, holding: str = "") -> list[tuple[int, int]]:
-        paths = files.matching(self.spark, self.path, f"snapshot=*/{BATCH}=*{holding}")
-        numbers = (re.findall(rf"snapshot=(\d+)/{BATCH}=(\d+)", path)[-1] for path in paths)
-        return sorted((int(snapshot), int(batch)) for snapshot, batch in numbers)
-
-    def _folder(self, snapshot: int, batch: int) -> str:
-        return f"{self.path}/snapshot={snapshot}/{BATCH}={batch}"
-
-
-def _marker(run_id: str) -> str:
-    return f"{MARKER}-{quote(run_id, safe='')}" if run_id else MARKER
+        staging, snapshot = f"{self.path}/_staging/{uuid.uuid4().hex}", f"snapshot={batch.snapshot}"
+        target = str(batch) if batch.last else snapshot
+        self.layout.write(rows, staging + str(batch).removeprefix(target))
+        if run_id:
+            files.touch(self.spark, f"{staging}/{RUN_MARKER}{quote(run_id, safe='')}")
+        files.publish(self.spark, staging, f"{self.path}/{target}")
+        written = self.spark.read.schema(rows.schema).parquet(files.literal(f"{self.path}/{batch}"))
+        return written.drop(PERIOD, BUCKET)
+
+    def _scan(self, batches: Sequence[Batch], where: Column | None = None) -> DataFrame:
+        if batches:
+            snapshot = f"{self.path}/snapshot={batches[0].snapshot}"
+            reader = self.spark.read.option("basePath", snapshot)
+            if self.schema:
+                reader = reader.schema(f"{self.schema}, {FOLDER_COLUMNS}")
+            rows = reader.parquet(*(files.literal(f"{self.path}/{batch}") for batch in batches))
+        elif self.schema:
+            row = F.lit(None).cast(f"struct<{self.schema}, {FOLDER_COLUMNS}>")
+            rows = self.spark.range(1).select(F.inline(F.array(row))).limit(0)
+        else:
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        return (rows if where is None else rows.where(where)).drop("since", PERIOD, BUCKET)
+
+    def _snapshots(self) -> list[int]:
+        paths = files.matching(self.spark, self.path, "snapshot=*")
+        return [int(path.rpartition("=")[2]) for path in paths]
+
+    def _batches(self, snapshot: int | None = None) -> list[Batch]:
+        """All folders of a snapshot, by default of the one that readers see."""
+        snapshot = snapshot or self.snapshot()
+        paths = files.matching(self.spark, f"{self.path}/snapshot={snapshot}", f"since=*/{BATCH}=*")
+        names = (re.search(rf"since=(?:new|(\d+))/{BATCH}=(\d+)$", path).groups() for path in paths)
+        return [
+            Batch(snapshot, int(since or last), int(last), folded=since is not None)
+            for since, last in names
+        ]
+
+
+def _live(batches: Sequence[Batch]) -> list[Batch]:
+    """The batches that no fold covers, in order."""
+    live: list[Batch] = []
+    for batch in sorted(batches, key=lambda batch: -batch.last):
+        if not live or batch.last < live[-1].first:
+            live.append(batch)
+    return live[::-1]

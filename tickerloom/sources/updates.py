@@ -1,33 +1,74 @@
 """Reading just enough of a per-symbol history table to apply new rows to it."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickerloom.operators.increments import merge_arrivals, touched_history
-from tickerloom.operators.rows import tag_rows
+from tickerloom.operators.joins import broadcast_if_small
+from tickerloom.operators.rows import stack_results, tag_rows
+from tickerloom.schemas import DAY_KEY
 from tickerloom.session import checkpointed
+from tickerloom.sources.layout import BUCKET
 from tickerloom.sources.table import Table
 
-# Below this size, reading whole histories is quicker than working out which parts are needed.
-SMALL_TABLE_BYTES = 128 * 2**20
+# Stored history that is read ahead of a typical arrival: about 80 trading days.
+LOOKBACK = timedelta(days=120)
+
+# Up to so many symbols are named in a scan's filter, so that it skips the others' row groups.
+NAMED_SYMBOLS = 1_000
 
 
 def days_to_update(table: Table, arrivals: DataFrame, enough: str) -> DataFrame:
     """The arrivals, one per symbol and day, merged with the stored rows that surround them.
 
-    Rows are flagged as ``arrived`` or not. ``enough`` is explained at ``touched_history``.
+    The highest ``row_id`` of a day wins, and ``arrived`` tells whether any row of that day is new.
+    ``enough`` is explained at ``touched_history``.
     """
     if not table.exists():
         return tag_rows(arrivals, arrived=True)
     arrivals = checkpointed(arrivals)
-    return merge_arrivals(stored_context(table, table.resolve, arrivals, enough), arrivals)
+    stored = touched_history(table, table.resolve, arrivals, enough)
+    both = stack_results([tag_rows(stored, arrived=False), tag_rows(arrivals, arrived=True)])
+    values = [name for name in both.columns if name not in (*DAY_KEY, "arrived")]
+    return both.groupBy(*DAY_KEY).agg(
+        *(F.expr(f"max_by({name}, row_id) AS {name}") for name in values),
+        F.bool_or("arrived").alias("arrived"),
+    )
 
 
-def stored_context(
+def touched_history(
     table: Table, resolve: Callable[[DataFrame], DataFrame], arrivals: DataFrame, enough: str
 ) -> DataFrame:
-    """The table's current rows for the symbols in ``arrivals``, at least as far back as needed."""
-    if table.size() < SMALL_TABLE_BYTES:
-        return resolve(table.versions().join(arrivals, "symbol", "left_semi"))
-    return touched_history(table.versions(), resolve, arrivals, enough)
+    """The current stored rows of the symbols in ``arrivals``, as far back as each one needs.
+
+    Most arrivals are new days, for which the latest partitions suffice. Older ones are read only in
+    the buckets of the symbols that need them, because of an old correction or a sparse history.
+
+    Args:
+        table: A table whose layout has buckets.
+        resolve: Reduces stored rows to one per symbol and day.
+        arrivals: The new rows, which are read more than once.
+        enough: An SQL aggregate that tests a symbol's recent rows. It may use ``changed_from``,
+            the date of the symbol's earliest arrival.
+    """
+
+    def rows_of(symbols: DataFrame, period: Column) -> DataFrame:
+        buckets = F.collect_set(table.layout.partitions()[BUCKET])
+        count, present = symbols.agg(F.count("*"), buckets).first()
+        stored = table.versions(period & F.col(BUCKET).isin(present))
+        if count <= NAMED_SYMBOLS:
+            stored = stored.where(stored.symbol.isin([row.symbol for row in symbols.collect()]))
+        return resolve(stored.join(broadcast_if_small(symbols, count), "symbol", "left_semi"))
+
+    touched = checkpointed(arrivals.groupBy("symbol").agg(F.min("date").alias("changed_from")))
+    typical = touched.agg(F.percentile_approx("changed_from", 0.5)).first()[0]
+    if typical is None:
+        return resolve(table.versions(F.lit(False)))
+    recent = checkpointed(rows_of(touched, table.layout.between(typical - LOOKBACK, None)))
+    per_symbol = recent.join(touched, "symbol").groupBy("symbol")
+    served = per_symbol.agg(F.expr(enough).alias("enough")).where("enough")
+    unserved = checkpointed(touched.join(served, "symbol", "left_anti"))
+    earlier = table.layout.between(None, typical - LOOKBACK - timedelta(days=1))
+    return recent.unionByName(rows_of(unserved, earlier))

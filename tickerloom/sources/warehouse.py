@@ -4,33 +4,48 @@ A data folder holds each input as plain Parquet, ``NAME.parquet``, or as a ``Tab
 wrote, ``NAME/``. One job's output folder can therefore be the next job's data folder.
 """
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators.rows import spread_small_scan
+from tickerloom.operators.rows import spread_small_scan, stack_results
 from tickerloom.schemas import DAY_KEY, INPUT_SCHEMAS, SERIES_KEY, TICKER_KEY
 from tickerloom.session import in_parallel, scratch_dir
 from tickerloom.sources import files
+from tickerloom.sources.layout import BY_MONTH, PLAIN, Layout
 from tickerloom.sources.table import BATCH, Table
 
 STORE_KEYS = {"daily_prices": DAY_KEY, "news_sentiment": TICKER_KEY, "macro_indicators": SERIES_KEY}
+STORE_LAYOUTS = {"daily_prices": BY_MONTH, "news_sentiment": Layout("month", order=TICKER_KEY)}
 
-# A row written by a merge records its action. A macro row holds one series and names it.
+# A row that a load wrote names its fetch, and one that a merge wrote its action; a row that was
+# copied in has neither. A compacted price counts its older rows, and a macro row names its series.
+ORIGIN = "fetch_id bigint, action string"
 STORE_SCHEMAS = {
-    "daily_prices": f"{INPUT_SCHEMAS['daily_prices']}, action string",
-    "news_sentiment": f"{INPUT_SCHEMAS['news_sentiment']}, action string",
-    "macro_indicators": f"{INPUT_SCHEMAS['macro_indicators']}, indicator string",
+    "daily_prices": f"{INPUT_SCHEMAS['daily_prices']}, {ORIGIN}, rows_removed bigint",
+    "news_sentiment": f"{INPUT_SCHEMAS['news_sentiment']}, {ORIGIN}",
+    "macro_indicators": f"{INPUT_SCHEMAS['macro_indicators']}, {ORIGIN}, indicator string",
+    "direction_models": f"{INPUT_SCHEMAS['direction_models']}, {ORIGIN}",
 }
 
+# The run id of a store that began from other files is one of these, followed by their digest.
+CARRIED, COPIED = "carried-", "copied-"
+
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Every row of an input table, read with its declared schema."""
+    """Every row of an input table, read with its declared schema.
+
+    Where a store was carried over from plain Parquet that has changed since, both are read.
+    """
     table = Table(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
-    if table.exists():
-        return table.read()
-    return spark.read.schema(table.schema).parquet(files.literal(f"{table.path}.parquet"))
+    if not table.exists():
+        return _scan_plain(spark, data_dir, name)
+    warehouse = Warehouse(spark, data_dir)
+    if _was_carried_over(table) and warehouse.plain_mark(name) not in (None, table.run_id()):
+        return warehouse.carried_over(name).select(*table.read().columns)
+    return table.read()
 
 
 def scan_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,12 +53,22 @@ def scan_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_scan(scan_table(spark, data_dir, name))
 
 
+def input_digest(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes whenever the files behind some input tables do."""
+    paths = []
+    for name in names:
+        stored = Table(spark, f"{data_dir}/{name}").folders()
+        has_plain = not stored or files.matching(spark, data_dir, f"{name}.parquet")
+        paths += [*stored, f"{data_dir}/{name}.parquet"] if has_plain else stored
+    return files.digest(spark, paths)
+
+
 class Warehouse:
     """The folder that a job writes its tables to; without one, a new shared scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or scratch_dir(spark)
+        self.root = (root or scratch_dir(spark)).rstrip("/")
 
     def table(
         self,
@@ -51,55 +76,89 @@ class Warehouse:
         schema: str | None = None,
         keys: Sequence[str] = (),
         version: str = BATCH,
-        order: Sequence[str] = (),
+        layout: Layout = PLAIN,
     ) -> Table:
         """A table of this warehouse; see ``Table`` for the arguments."""
-        return Table(self.spark, f"{self.root}/{name}", schema, keys, version, order)
+        return Table(self.spark, f"{self.root}/{name}", schema, keys, version, layout)
 
     def store(self, name: str) -> Table:
-        """One of the three append-only stores, in which the highest ``row_id`` is current.
+        """One of the append-only stores, in which the highest id is current.
 
-        If the warehouse has held that store as plain Parquet so far, those rows are carried over.
+        If the warehouse also holds that store as plain Parquet, those rows are carried over, and
+        again whenever their files have changed.
         """
-        if files.matching(self.spark, self.root, f"{name}.parquet"):
-            return self.working_copy(name, self.root)
-        return self._store(name)
+        store, mark = self._store(name), self.plain_mark(name)
+        if mark and mark != store.run_id() and (_was_carried_over(store) or not store.exists()):
+            store.replace(self.carried_over(name), mark)
+        return store
 
     def working_copy(self, name: str, data_dir: str) -> Table:
-        """A store that begins as a copy of the one in ``data_dir``, which stays untouched."""
-        store = self._store(name)
-        if not store.exists():
-            store.replace(scan_table(self.spark, data_dir, name))
+        """A store that begins as a copy of the one in ``data_dir``, which stays untouched.
+
+        When that one has changed, the copy is taken anew. Rows that loads have added stay. Those
+        that merges have added were numbered against the old rows, and are left to be merged again.
+        """
+        if data_dir.rstrip("/") == self.root:
+            return self.store(name)
+        store, mark = self._store(name), COPIED + input_digest(self.spark, data_dir, name)
+        if store.run_id() != mark:
+            loaded = store.read().where("fetch_id IS NOT NULL AND action IS NULL")
+            store.replace(stack_results([scan_table(self.spark, data_dir, name), loaded]), mark)
         return store
 
+    def plain_mark(self, name: str) -> str | None:
+        """The run id of a store that holds the plain Parquet as it is now; none without any."""
+        plain = files.matching(self.spark, self.root, f"{name}.parquet")
+        return CARRIED + files.digest(self.spark, plain) if plain else None
+
+    def carried_over(self, name: str) -> DataFrame:
+        """A store's rows in plain Parquet, and all that jobs have added to them."""
+        added = self._store(name).read().where("fetch_id IS NOT NULL OR action IS NOT NULL")
+        return stack_results([_scan_plain(self.spark, self.root, name), added])
+
     def _store(self, name: str) -> Table:
-        return self.table(name, STORE_SCHEMAS[name], STORE_KEYS[name], version="row_id")
+        schema = STORE_SCHEMAS[name]
+        id_column = schema.split()[0]
+        keys, layout = STORE_KEYS.get(name, [id_column]), STORE_LAYOUTS.get(name, PLAIN)
+        return self.table(name, schema, keys, id_column, layout)
 
 
 class ResumableRun:
-    """A chain of table rebuilds that, started again under the same id, skips the finished ones.
+    """A chain of table rebuilds that, started again as the same run, skips the finished ones.
 
-    A stage is marked with the run's id and the snapshots of all stages before it. It therefore no
-    longer counts as finished once any of those has been replaced.
+    A run is identified by its name and ``settings``, among which should be its ``input_digest``.
+    A stage is also marked with the snapshots of all stages before it, and so no longer counts as
+    finished once any of those has been replaced.
     """
 
-    def __init__(self, warehouse: Warehouse, run_id: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, *settings: object) -> None:
         self.warehouse = warehouse
-        self._mark = run_id
+        self._mark = f"{name}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:16]}"
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame], layout: Layout = PLAIN) -> DataFrame:
         """Replace a table with ``build()``, unless that has been done, and return it."""
-        return self.stages({name: build})[name]
+        return self.stages({name: build}, layout)[name]
 
-    def stages(self, builds: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    def stages(
+        self, builds: Mapping[str, Callable[[], DataFrame]], layout: Layout = PLAIN
+    ) -> dict[str, DataFrame]:
         """Run stages that do not depend on each other side by side."""
-        tables = {name: self.warehouse.table(name) for name in builds}
+        tables = {name: self.warehouse.table(name, layout=layout) for name in builds}
 
         def finish(name: str) -> DataFrame:
-            if tables[name].written_by(self._mark):
+            if tables[name].run_id() == self._mark:
                 return tables[name].read()
             return tables[name].replace(builds[name](), self._mark)
 
         results = in_parallel(self.warehouse.spark, *(partial(finish, name) for name in builds))
         self._mark += "".join(f".{table.snapshot()}" for table in tables.values())
         return dict(zip(builds, results, strict=True))
+
+
+def _scan_plain(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = files.literal(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
+def _was_carried_over(store: Table) -> bool:
+    return (store.run_id() or "").startswith(CARRIED)

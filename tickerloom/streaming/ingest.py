@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.merging import RECORD_VALUES, as_store_rows
+from tickerloom.operators.merging import RECORD_VALUES, as_store_rows, later_fetches
 from tickerloom.operators.rows import spread_small_scan
 from tickerloom.schemas import DAY_KEY, PRICE_VALUES, SERIES_KEY, TICKER_KEY
+from tickerloom.session import cached
 from tickerloom.sources.macro_feed import decode_series, parse_macro_payload
 from tickerloom.sources.price_feed import join_indicators
 from tickerloom.sources.quarantine import screened_prices, screened_sentiment
 from tickerloom.sources.sentiment_feed import latest_records, parse_sentiment_payload
+from tickerloom.sources.table import Table
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -27,10 +29,10 @@ def stream_price_ingest(
 
     def load(payloads: DataFrame) -> None:
         with screened_prices(spread_small_scan(payloads), job.warehouse) as decoded:
-            store.upsert(as_store_rows(join_indicators(decoded)))
+            _upsert_fetched(join_indicators(decoded), store)
 
     job.run(job.read("price_payloads"), load)
-    return store.current().selectExpr(*DAY_KEY, *PRICE_VALUES, "row_id AS fetch_id")
+    return store.current().select(*DAY_KEY, *PRICE_VALUES, "fetch_id")
 
 
 def stream_sentiment_ingest(
@@ -42,10 +44,10 @@ def stream_sentiment_ingest(
 
     def load(payloads: DataFrame) -> None:
         with screened_sentiment(spread_small_scan(payloads), job.warehouse) as decoded:
-            store.upsert(as_store_rows(latest_records(parse_sentiment_payload(decoded))))
+            _upsert_fetched(latest_records(parse_sentiment_payload(decoded)), store)
 
     job.run(job.read("sentiment_payloads"), load)
-    return store.current().selectExpr(*TICKER_KEY, *RECORD_VALUES, "row_id AS fetch_id")
+    return store.current().select(*TICKER_KEY, *RECORD_VALUES, "fetch_id")
 
 
 def stream_macro_ingest(
@@ -61,3 +63,8 @@ def stream_macro_ingest(
     )
     job.run(vintages, store.upsert)
     return store.current()
+
+
+def _upsert_fetched(fetched: DataFrame, store: Table) -> None:
+    with cached(as_store_rows(fetched)) as incoming:
+        store.upsert(later_fetches(incoming, store.near(incoming), store.keys))

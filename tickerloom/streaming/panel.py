@@ -1,11 +1,11 @@
 """Keeping the panel and the predictions current as prices and sentiment arrive.
 
 A stream-to-stream outer join would need a watermark and would pair every version of a price with
-every version of its sentiment. Instead both streams are stacked, and one aggregation per symbol
-and day keeps the latest row of either side.
+every version of its sentiment. Instead both streams are stacked, and each micro-batch is merged
+with the stored rows that it touches, so Spark keeps no state.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.features import LONG_AVERAGE_ROWS, latest_features
@@ -15,7 +15,9 @@ from tickerloom.operators.scoring import PREDICTION, predict_direction
 from tickerloom.operators.versions import latest_per_key, sentiment_by_symbol
 from tickerloom.plans.inputs import read_models
 from tickerloom.schemas import DAY_KEY, MACRO_VALUES, PRICE_VALUES, SENTIMENT_VALUES, value_columns
-from tickerloom.sources.updates import stored_context
+from tickerloom.session import cached
+from tickerloom.sources.layout import BY_HISTORY, BY_MONTH
+from tickerloom.sources.updates import touched_history
 from tickerloom.sources.warehouse import Warehouse, scan_table
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -25,7 +27,8 @@ DAY_SCHEMA = (
     f"symbol string, date date, {value_columns(PRICE_VALUES)}, "
     "sentiment_score double, news_count bigint"
 )
-PANEL_SCHEMA = f"{DAY_SCHEMA}, {value_columns(MACRO_VALUES)}"
+PANEL_SCHEMA = f"{DAY_SCHEMA}, {value_columns(MACRO_VALUES)}, price_id bigint, news_id bigint"
+SIDES = {"price_id": PRICE_VALUES, "news_id": SENTIMENT_VALUES}
 SIDE_SCHEMA = f"{DAY_SCHEMA}, is_price boolean, row_id bigint"
 SIDE_KEY = (*DAY_KEY, "is_price")
 LIVE_SCHEMA = f"symbol string, date date, version_id bigint, prob_up double, {PREDICTION} int"
@@ -37,15 +40,21 @@ ENOUGH_DAYS = f"count(*) >= {LONG_AVERAGE_ROWS} AND count(sentiment_score) > 0"
 def stream_market_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Upsert the panel rows whose price or sentiment is new or changed, and return the panel."""
+    """Upsert the panel rows whose price or sentiment is new or changed, and return the panel.
+
+    The stored table has each side's id. A row without a ``price_id`` is sentiment that still waits
+    for its price, and no part of the panel.
+    """
     job = StreamJob("market_panel", data_dir, Warehouse(spark, out_dir), pace)
-    panel = job.warehouse.table("live_panel", PANEL_SCHEMA, DAY_KEY)
+    panel = job.warehouse.table("live_panel", PANEL_SCHEMA, DAY_KEY, layout=BY_MONTH)
 
-    def publish(changed: DataFrame) -> None:
-        panel.upsert(join_macro(changed, scan_table(spark, data_dir, "macro_indicators")))
+    def publish(sides: DataFrame) -> None:
+        with cached(_merge_sides(_with_side_ids(sides))) as arrivals:
+            days = _merge_sides(stack_results([panel.near(arrivals), arrivals]))
+            panel.upsert(join_macro(days, scan_table(spark, data_dir, "macro_indicators")))
 
-    job.run(_trading_days(_both_sides(job)), publish)
-    return panel.current()
+    job.run(_both_sides(job), publish)
+    return panel.current().where("price_id IS NOT NULL").drop(*SIDES)
 
 
 def stream_live_predictions(
@@ -53,14 +62,14 @@ def stream_live_predictions(
 ) -> DataFrame:
     """Score the latest day of each symbol that has new rows, and return all current predictions."""
     job = StreamJob("live_predictions", data_dir, Warehouse(spark, out_dir), pace)
-    inputs = job.warehouse.table("live_inputs", SIDE_SCHEMA, SIDE_KEY, "row_id", order=["date"])
+    inputs = job.warehouse.table("live_inputs", SIDE_SCHEMA, SIDE_KEY, "row_id", BY_HISTORY)
     predictions = job.warehouse.table("live_predictions", LIVE_SCHEMA, ["symbol"])
 
     def rescore(rows: DataFrame) -> None:
         has_history = inputs.exists()
         arrivals = inputs.upsert(latest_per_key(rows, SIDE_KEY, "row_id"))
         if has_history:
-            days = stored_context(inputs, _trading_days, arrivals, ENOUGH_DAYS)
+            days = touched_history(inputs, _trading_days, arrivals, ENOUGH_DAYS)
         else:
             days = _trading_days(arrivals)
         latest = latest_features(days, 1)
@@ -80,13 +89,18 @@ def _both_sides(job: StreamJob) -> DataFrame:
 
 def _trading_days(sides: DataFrame) -> DataFrame:
     """Each symbol and day that has a price row, with the latest values of both sides."""
+    return _merge_sides(_with_side_ids(sides)).where("price_id IS NOT NULL").drop(*SIDES)
+
+
+def _with_side_ids(sides: DataFrame) -> DataFrame:
+    return sides.selectExpr(
+        "*", "if(is_price, row_id, null) AS price_id", "if(is_price, null, row_id) AS news_id"
+    )
 
-    def latest(name: str, side: str) -> Column:
-        return F.expr(f"max_by({name}, if({side}, row_id, null)) AS {name}")
 
-    days = sides.groupBy(*DAY_KEY).agg(
-        F.bool_or("is_price").alias("traded"),
-        *(latest(name, "is_price") for name in PRICE_VALUES),
-        *(latest(name, "NOT is_price") for name in SENTIMENT_VALUES),
+def _merge_sides(rows: DataFrame) -> DataFrame:
+    """One row per symbol and day, with each side's highest id and the values that go with it."""
+    return rows.groupBy(*DAY_KEY).agg(
+        *(F.max(side).alias(side) for side in SIDES),
+        *(F.expr(f"max_by({name}, {side}) AS {name}") for side in SIDES for name in SIDES[side]),
     )
-    return days.where("traded").drop("traded")

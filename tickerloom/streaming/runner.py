@@ -54,11 +54,14 @@ class StreamJob:
         """An input table as a stream of its files, with its declared schema."""
         spark = self.warehouse.spark
         table = Table(spark, f"{self.data_dir}/{table_name}")
-        # The braces make the path a pattern, without which a single file cannot be streamed.
-        plain = f"{files.literal(self.data_dir)}/{{{table_name}.parquet}}"
+        if table.exists():
+            pattern = table.follow(f"{self.warehouse.root}/checkpoints/{self.name}.{table_name}")
+        else:
+            # The braces make the path a pattern, without which a single file cannot be streamed.
+            pattern = f"{files.literal(self.data_dir)}/{{{table_name}.parquet}}"
         reader = spark.readStream.schema(INPUT_SCHEMAS[table_name])
         paced = reader.options(maxFilesPerTrigger=self.pace.files_per_batch, maxFileAge=ANY_AGE)
-        return paced.parquet(table.pattern() if table.exists() else plain)
+        return paced.parquet(pattern, recursiveFileLookup=table.exists())
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame], object]) -> None:
         """Pass each micro-batch's new or changed rows to ``apply_batch``, until the stream ends."""

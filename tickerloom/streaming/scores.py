@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import week_start
 from tickerloom.operators.evaluation import labelled_scores, logged_probabilities, outcome_counts
-from tickerloom.operators.versions import thin_copies
 from tickerloom.operators.voting import CALL, logged_ballots, weekly_vote
 from tickerloom.schemas import DAY_KEY
 from tickerloom.session import cached
+from tickerloom.sources.layout import BY_MONTH
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 __all__ = ["stream_weekly_accuracy", "stream_weekly_vote"]
 
+SCORE_SCHEMA = "score_id bigint, symbol string, date date, actual int, prob_up double"
+SCORE_KEY = ("score_id", "date")
 ACCURACY_SCHEMA = (
     "symbol string, week_start date, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double"
 )
@@ -29,18 +31,22 @@ def stream_weekly_accuracy(
 ) -> DataFrame:
     """Keep each symbol's outcome counts per calendar week as scores are logged, and return them.
 
-    The state remembers every score, so that a copy counts once however late it comes.
+    Each score is stored once, however late a copy comes, and the weeks that a micro-batch touches
+    are counted anew from their months' partitions. Spark keeps no state.
     """
     job = StreamJob("weekly_accuracy", data_dir, Warehouse(spark, out_dir), pace)
+    counted = job.warehouse.table("counted_scores", SCORE_SCHEMA, SCORE_KEY, layout=BY_MONTH)
     table = job.warehouse.table("weekly_accuracy", ACCURACY_SCHEMA, ["symbol", "week_start"])
-    counts = (
-        thin_copies(labelled_scores(job.read("direction_scores"), *DAY_KEY), "score_id")
-        .distinct()
-        .groupBy("symbol", week_start("date").alias("week_start"))
-        .agg(*outcome_counts())
-        .selectExpr("*", "(tp + tn) / (tp + fp + tn + fn) AS accuracy")
-    )
-    job.run(counts, table.upsert)
+    week = ("symbol", week_start("date").alias("week_start"))
+
+    def recount(scores: DataFrame) -> None:
+        counted.append_if_absent(scores.distinct())
+        with cached(scores.select(*week).distinct()) as weeks:
+            days = weeks.selectExpr("symbol", "explode(sequence(week_start, week_start + 6)) date")
+            counts = counted.near(days, DAY_KEY).groupBy(*week).agg(*outcome_counts())
+            table.upsert(counts.selectExpr("*", "(tp + tn) / (tp + fp + tn + fn) AS accuracy"))
+
+    job.run(labelled_scores(job.read("direction_scores"), *DAY_KEY), recount)
     return table.current()
 
 

@@ -13,6 +13,7 @@ from tickerloom.operators.windows import last_rows
 from tickerloom.plans.indicators.tables import indicator_history, refreshed_history
 from tickerloom.schemas import DAY_KEY, value_columns
 from tickerloom.session import cached
+from tickerloom.sources.layout import BY_HISTORY
 from tickerloom.sources.updates import days_to_update
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -35,7 +36,7 @@ def stream_window_features(
 ) -> DataFrame:
     """Keep moving averages, lags, trend and label current as prices arrive, and return them."""
     job = StreamJob("window_features", data_dir, Warehouse(spark, out_dir), pace)
-    features = job.warehouse.table("window_features", FEATURE_SCHEMA, DAY_KEY, order=["date"])
+    features = job.warehouse.table("window_features", FEATURE_SCHEMA, DAY_KEY, layout=BY_HISTORY)
 
     def repair(prices: DataFrame) -> None:
         days = days_to_update(features, current_prices(prices, ["close"]), ENOUGH_CLOSES)
