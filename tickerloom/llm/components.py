@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import whole_groups
-from tickerloom.llm.frames import Store, stored
+from tickerloom.llm.frames import Store, join_summary, stored
 
 EDGES = "node long, root long"
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, store: Store = stored) -> DataFrame:
     edges = store(_regroup(links.toDF("node", "root").mapInArrow(_contract, EDGES)))
     while not _only_stars(edges):
         lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
-        jumped = edges.join(lowest, "root", "left")
+        jumped = join_summary(edges, lowest, ["root"], "left")
         edges = store(_regroup(jumped.select("node", F.coalesce("onward", "root").alias("root"))))
     return edges
 
@@ -36,7 +36,7 @@ def lowest_in_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For distinct rows of ``node`` and ``value``, the lowest ``value`` in each node's component."""
     rooted = with_roots(nodes, components)
     lowest = rooted.groupBy("root").agg(F.min("value").alias("value"))
-    return rooted.drop("value").join(lowest, "root").drop("root")
+    return join_summary(rooted.drop("value"), lowest, ["root"]).drop("root")
 
 
 def with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.components import connected_components, lowest_in_component
-from tickerloom.llm.frames import Store, bounded_sample, stored, workspace
+from tickerloom.llm.frames import Store, bounded_sample, join_summary, stored, workspace
 from tickerloom.llm.multi_index import MultiIndex, as_matrix
 from tickerloom.llm.tiles import links_in_buckets
 
@@ -181,7 +181,7 @@ def _core_links(core: DataFrame) -> DataFrame:
     totals = core.groupBy(*CELL).agg(
         F.sum("copies").alias("everyone"), F.expr("sum(if(resident, copies, 0)) AS residents")
     )
-    return core.join(totals, list(CELL)).selectExpr(
+    return join_summary(core, totals, CELL).selectExpr(
         "node", "pivot AS root", "if(resident, everyone - copies, residents) AS n_links"
     )
 

@@ -48,10 +48,22 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a narrow table with one row per key to rows among which one key may dominate.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a fresh
+    aggregate would need none. Coalescing to no fewer partitions makes Spark forget how it lies.
+    Hashing the summary spares the wider rows a sort.
+    """
+    return rows.join(summary.coalesce(2**24).hint("shuffle_hash"), list(keys), how)
+
+
 def annotate(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """Left-join the other columns of ``facts``, which has one row per value of its ``key``."""
     packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    return _unpack(packed.join(facts, "key", "left"))
+    return _unpack(join_summary(packed, facts, ["key"], "left"))
 
 
 def select_once(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
@@ -66,12 +78,9 @@ def select_once(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
 
 
 def shared_keys(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """The rows whose key occurs with several values of ``member``, and the ``lowest`` of those.
-
-    Keys are reduced before the shuffle and joined back, so adaptive execution can split a hot one.
-    """
-    extremes = rows.groupBy(*keys).agg(F.min(member).alias("lowest"), F.max(member).alias("highest"))
-    return rows.join(extremes.where("lowest < highest").drop("highest"), list(keys))
+    """The rows whose key occurs with several values of ``member``, and the ``lowest`` of those."""
+    spread = rows.groupBy(*keys).agg(F.min(member).alias("lowest"), F.max(member).alias("highest"))
+    return join_summary(rows, spread.where("lowest < highest").drop("highest"), keys)
 
 
 def _exactly(name: str) -> Column:

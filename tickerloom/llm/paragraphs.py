@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import lists, offsets_of, ranges
 from tickerloom.llm.components import connected_components, with_roots
-from tickerloom.llm.frames import Store
+from tickerloom.llm.frames import Store, join_summary
 from tickerloom.llm.hashing import RunHasher, scramble
 from tickerloom.llm.tiles import links_in_buckets
 from tickerloom.llm.words import shingles
@@ -97,7 +97,7 @@ def paragraph_components(
         .agg(F.count("*").alias("components"), F.max(F.struct("count", "root")).alias("largest"))
         .where("components > 1")
     )
-    remaining = members.join(divided, "bucket")
+    remaining = join_summary(members, divided, ["bucket"])
     further = links_in_buckets(
         store(remaining.selectExpr("bucket", "node", "root = largest.root AS settled")),
         ["bucket"],

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import lists, map_texts, offsets_of, ranges
-from tickerloom.llm.frames import Store, shared_keys
+from tickerloom.llm.frames import Store, join_summary, shared_keys
 from tickerloom.llm.hashing import RunHasher, hash_words
 
 # An anchor's length as a share of a window's. Shorter ones are sparser, but collide more by chance.
@@ -48,7 +48,7 @@ def triage_stretches(stretches: DataFrame, store: Store) -> tuple[DataFrame, Dat
     """
     colliding = store(shared_keys(stretches, ["anchor"], "rank").drop("lowest"))
     holders = colliding.groupBy("anchor", "node").agg(F.min("rank").alias("holder"))
-    held = store(colliding.join(holders, ["anchor", "node"]))
+    held = store(join_summary(colliding, holders, ["anchor", "node"]))
     return held.where("rank > holder"), shared_keys(held.where("rank = holder"), ["anchor"], "rank")
 
 

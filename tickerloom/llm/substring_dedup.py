@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import balanced, lists, structs, valid_text
 from tickerloom.llm.components import with_roots
-from tickerloom.llm.frames import annotate, shared_keys, stored, workspace
+from tickerloom.llm.frames import annotate, join_summary, shared_keys, stored, workspace
 from tickerloom.llm.hashing import RunHasher, hash_words
 from tickerloom.llm.paragraphs import Banding, paragraph_components
 from tickerloom.llm.passages import find_stretches, repeated_windows, triage_stretches
@@ -147,7 +147,7 @@ def _with_excerpts(units: DataFrame, texts: DataFrame) -> DataFrame:
     fields = [name for name in units.columns if name not in DOCUMENT]
     wanted = units.groupBy(*DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("units"))
     return (
-        texts.join(wanted, list(DOCUMENT))
+        join_summary(texts, wanted, DOCUMENT)
         .withColumn("words", words_of("text"))
         .select(*DOCUMENT, "words", F.inline("units"))
         .selectExpr(*units.columns, "concat_ws(' ', slice(words, first + 1, size)) AS excerpt")

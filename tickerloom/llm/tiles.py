@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import group_starts, whole_groups
 from tickerloom.llm.components import local_roots
+from tickerloom.llm.frames import join_summary
 
 # Given two blocks of rows, the matrix that tells which pairs are linked.
 Verifier = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
@@ -62,7 +63,7 @@ def _deal(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFra
     block = F.when(settled, opened + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, opened))
     partners = F.when(settled, opened).otherwise(opened + F.col("settled_blocks"))
     return (
-        members.join(blocks.where("population > 1 AND open_blocks > 0"), list(bucket))
+        join_summary(members, blocks.where("population > 1 AND open_blocks > 0"), bucket)
         .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("to"))
         .select(
             *members.columns,
