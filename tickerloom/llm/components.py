@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tickerloom.llm.batches import whole_groups
 from tickerloom.llm.frames import Store, join_summary, stored
 
-EDGES = "node long, root long"
-
 # A task contracts about a million edges at a time.
 CONTRACTION_BYTES = 16 * 2**20
 
@@ -24,7 +22,7 @@ def connected_components(links: DataFrame, store: Store = stored) -> DataFrame:
     task into stars. Long chains at least halve in a pass. A hub is the lower end of its edges
     after the first contraction, and so is only ever aggregated or joined on.
     """
-    edges = store(_regroup(links.toDF("node", "root").mapInArrow(_contract, EDGES)))
+    edges = store(_regroup(_contract(links.toDF("node", "root"), "node", "root")))
     while not _only_stars(edges):
         lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "onward")
         jumped = join_summary(edges, lowest, ["root"], "left")
@@ -57,16 +55,20 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[roots]
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for edges in whole_groups(batches, ["node", "root"], CONTRACTION_BYTES):
-        yield _stars(edges)
+def _contract(edges: DataFrame, *together: str) -> DataFrame:
+    """Turn each task's edges into stars, keeping those that agree in some columns in one batch.
+
+    Sorting fixes the batches, so a retried task gives the very stars that others may have read.
+    """
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, whole_groups(batches, together, CONTRACTION_BYTES))
+
+    return edges.sortWithinPartitions("node", "root").mapInArrow(contract, "node long, root long")
 
 
 def _regroup(edges: DataFrame) -> DataFrame:
-    by_node = edges.repartition("node").sortWithinPartitions("node")
-    return by_node.mapInArrow(
-        lambda batches: map(_stars, whole_groups(batches, ["node"], CONTRACTION_BYTES)), EDGES
-    )
+    return _contract(edges.repartition("node"), "node")
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:

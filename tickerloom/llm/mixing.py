@@ -110,7 +110,7 @@ def _plan(
     sizes = stored(
         docs.select(_mix_key().alias("key"), F.size(words_of("text")).cast("long").alias("size"))
     )
-    draw = F.md5(F.concat_ws(":", F.lit(seed), "key.doc_id"))
+    draw = F.md5(F.concat_ws(":", F.lit(seed), F.coalesce("key.doc_id", "key.digest")))
     # Structs are equal where both hold null, so the null source joins like any other.
     drawn = sizes.withColumns(
         {"origin": F.struct("key.source"), "draw": draw, "range": F.left(draw, F.lit(range_digits))}

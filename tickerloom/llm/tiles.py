@@ -47,7 +47,7 @@ def links_in_buckets(
         _deal(members, bucket, block_rows)
         .join(payload, "node")
         .repartition(*tile)
-        .sortWithinPartitions(*tile, "block")
+        .sortWithinPartitions(*tile, "block", "node")
         .mapInArrow(compare, "node long, root long, n_links long")
     )
 
