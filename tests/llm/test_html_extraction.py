@@ -34,6 +34,8 @@ LAYOUTS = [
     f"<div>{BLURB}</div><div>{LINKS}</div><div>{OPENING}{ENDING}</div><div>{BLURB}</div>{LINKS}",
     f"<table><tr><td>{LINKS}<td>{OPENING}{ENDING}<td>{LINKS}</table><div>{BLURB}</div>",
     f"<form><nav>{LINKS}</nav><div>{OPENING}{ENDING}</div><footer>{BLURB}</footer></form>",
+    f"<p>{CHATTER}</p><main>{LINKS}{OPENING}{ENDING}{LINKS}</main>",
+    f"<article>{BLURB}</article><article>{OPENING}{LINKS}{ENDING}</article><article>{CHATTER}",
 ]
 FRAGMENTS = {
     None: "",

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -52,7 +53,8 @@ class Token(NamedTuple):
     """A tag or a run of text.
 
     Attributes:
-        zone: ``article`` or ``outside`` on a page that marks its article, and else ``unmarked``.
+        zone: ``article`` in the page's marked article, ``outside`` beyond that or beyond its marked
+            main part, and else ``unmarked``.
         linked: Whether most words of the token's block are links.
         role: ``text``, or a tag's part in the layout: ``inline``, ``block`` or ``container``.
         content: The decoded text, or the tag's name.
@@ -106,26 +108,37 @@ class Page:
 
     def tokens(self) -> dict[int, Token]:
         """The tokens by position, zoned, with each piece of furniture reduced to one tag."""
-        shown, resume, positions = [], 0, []
+        shown, positions = self._without(self._is_furniture)
+        words = sum(self._items[at][3] for at in positions if self._items[at][1] == "text")
+        marked = [e for e in shown if e.mark and e.words]
+        marked = [e for e in marked if e.has_headline or e.words >= ARTICLE_SHARE * words]
+        if not marked:
+            return {at: self._token(at, "unmarked") for at in positions}
+
+        main = max(marked, key=lambda e: (e.mark == "article", e.has_headline, e.words))
+        inside, zone = range(main.start + 1, main.stop), "unmarked"
+        if main.mark == "article":
+            zone = "article"
+            _, positions = self._without(lambda e: self._is_furniture(e) or _is_menu(e))
+        return {at: self._token(at, zone if at in inside else "outside") for at in positions}
+
+    def _is_furniture(self, element: Element) -> bool:
+        """Whether an element says so, and does not wrap the headline and most of the text."""
+        wraps_page = element.has_headline and 2 * element.words > self._root.words
+        return element.is_furniture and not (wraps_page and not _mostly_links(element))
+
+    def _without(self, unwanted: Callable[[Element], bool]) -> tuple[list[Element], list[int]]:
+        """The elements and token positions left if unwanted ones keep only their first tag."""
+        shown, positions, resume = [], [], 0
         for element in self._elements:
             if element.start < resume:
                 continue
-            wraps_page = element.has_headline and 2 * element.words > self._root.words
-            if element.is_furniture and not (wraps_page and not _mostly_links(element)):
+            if unwanted(element):
                 positions += range(resume, element.start + 1)
                 resume = element.stop
             else:
                 shown.append(element)
-        positions += range(resume, len(self._items))
-
-        words = sum(size for _, role, _, size in map(self._items.__getitem__, positions) if role == "text")
-        marked = [e for e in shown if e.mark and e.words]
-        marked = [e for e in marked if e.has_headline or e.words >= ARTICLE_SHARE * words]
-        if not marked:
-            return {at: self._token(at, "unmarked") for at in positions}
-        article = max(marked, key=lambda e: (e.mark == "article", e.has_headline, e.words))
-        inside = range(article.start + 1, article.stop)
-        return {at: self._token(at, "article" if at in inside else "outside") for at in positions}
+        return shown, [*positions, *range(resume, len(self._items))]
 
     def _token(self, at: int, zone: str) -> Token:
         block, role, content, size = self._items[at]
@@ -175,6 +188,10 @@ def _mostly_links(element: Element) -> bool:
     return 2 * element.linked_words > element.words
 
 
+def _is_menu(element: Element) -> bool:
+    return element.name in ("div", "ol", "ul") and element.linked_words == element.words > 0
+
+
 def _describe(element: Element, attributes: str, in_article: bool) -> None:
     """Note what an element's name and attributes say that it is for."""
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
