@@ -17,7 +17,7 @@ from tickerloom.llm.substring_dedup import remove_repeated_passages
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, those with a null or empty text among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them."""
     return apply_rules(_packed(docs)).where("kept").select("document.*")
 
 

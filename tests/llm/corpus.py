@@ -40,7 +40,8 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     """Random words, of which no two seeds share a phrase."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    spelled = (chance.choices(SYLLABLES, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, *positions: int, word: str = "edit") -> str:

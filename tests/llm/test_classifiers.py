@@ -14,11 +14,7 @@ from tests.builders import arrow, frame, land
 from tests.compare import assert_same, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tickerloom.llm.learning import SparseRows, labelled_sample
-from tickerloom.llm.quality_classifier import (
-    FactorisationMachine,
-    score_quality,
-    train_quality,
-)
+from tickerloom.llm.quality_classifier import FactorisationMachine, score_quality, train_quality
 from tickerloom.llm.queries import document_quality_scores, document_toxicity, read_corpus_table
 from tickerloom.llm.toxicity import fit_ordinal, score_toxicity, train_toxicity
 
@@ -92,7 +88,8 @@ def test_the_sum_of_squares_identity_gives_the_sum_over_all_pairs():
 
 
 def test_words_and_metadata_interact_as_no_linear_model_allows(spark):
-    listed = [(n, f"{['code', 'verse'][n % 2]} {prose(n, 3)}", f"site{n // 2 % 2}") for n in range(900)]
+    topics = ["code", "verse"]
+    listed = [(n, f"{topics[n % 2]} {prose(n, 3)}", f"site{n // 2 % 2}") for n in range(900)]
     docs = documents(spark, listed).withColumn("quality", F.expr("int(doc_id % 4 IN (0, 3))"))
     model = train_quality(docs, docs.where("doc_id < 700"), metadata=["source"])
     unseen = score_quality(docs.where("doc_id >= 700"), model)
@@ -135,4 +132,5 @@ def test_without_labels_or_documents(spark):
     toxicity, quality = train_toxicity(docs, labels), train_quality(docs, labels)
     assert rows(score_toxicity(docs, toxicity).select("toxic", "severity")) == [(False, 0)]
     assert rows(score_quality(docs, quality).select("score")) == [(0.5,)]
-    assert score_toxicity(nothing, toxicity).collect() == score_quality(nothing, quality).collect() == []
+    assert score_toxicity(nothing, toxicity).collect() == []
+    assert score_quality(nothing, quality).collect() == []

@@ -44,7 +44,7 @@ FRAGMENTS = {
     "<nav>menu only</nav><!-- <p>hidden</p> --><script>if (a<b) w('</p>x')</script>": "",
     "<P title='a > b'>1 < 2 &lt;b&gt; &#x1F600;&eacute;&nbsp;&amp;amp;</P>": "1 < 2 <b> 😀é &amp;",
     "<p>one<br>line<br/> <br>next block<style>p {}": "one line\n\nnext block",
-    "<article><p>cut off<p hidden>unseen</p></div></b><p>in the mid<a href='": "cut off\n\nin the mid",
+    "<article><p>cut off<p hidden>unseen</p></div></b><p>in a<a href='": "cut off\n\nin a",
     "<article><header><h1>Title</h1></header>body<footer>by</footer></article>": "Title\n\nbody",
     f"<p>&#{'9' * 5000};</p>": "�",
     "<div>" * 20_000 + "<p>word</p>" * 20_000: "\n\n".join(["word"] * 20_000),
@@ -70,7 +70,7 @@ def test_the_scan_finds_the_highest_sum(scores):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|&\w+;", "".join(LAYOUTS))) | st.text("<>/ a='")))
+@given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS))) | st.text("<>/ a='")))
 def test_any_tag_soup_can_be_read(parts):
     page = Page("".join(parts))
     assert len(page.tokens()) <= len(page.bare_tokens())

@@ -56,7 +56,8 @@ def test_only_the_seed_changes_the_choice(spark):
 
 
 def test_the_mix_holds_exactly_the_planned_words(spark):
-    listed = SKEWED + SKEWED[:40] + [(None, " a\n\tb  c ", None), (None, None, "a"), (0, "x y", "a")]
+    odd = [(None, " a\n\tb  c ", None), (None, None, "a"), (0, "x y", "a")]
+    listed = SKEWED + SKEWED[:40] + odd
     docs, weights = with_clashes(documents(spark, listed)), repeating_weights([5, 2, 1])
     plan, planned, mixed = plan_mix(docs, weights), Counter(), Counter()
     for row in plan.collect():

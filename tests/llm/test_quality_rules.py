@@ -43,7 +43,8 @@ def test_the_job_matches_its_sql_keeps_good_texts_and_stays_in_the_jvm(spark, ti
     verdicts = quality_rule_verdicts(spark, tiny_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(verdicts))
     assert_same(verdicts, stated(tiny_dir, "quality_rule_verdicts"))
-    judged = verdicts.where("NOT base_failed").join(read_corpus_table(spark, tiny_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, tiny_dir, "labels")
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] >= 0.98
 
 
@@ -79,8 +80,10 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
 def test_rules_are_ordered_by_new_rejections_per_second():
     timed = {"slow": (10, range(50)), "fast": (1, range(20)), "shadowed": (1.5, range(20))}
     timed |= {"rare": (1, [99]), "idle": (0.5, [])}
-    trials = [Trial(Rule(name, F.isnull), cost, frozenset(hit)) for name, (cost, hit) in timed.items()]
-    assert [rule.name for rule in order_rules(trials)] == ["fast", "slow", "rare", "idle", "shadowed"]
+    ordered = order_rules(
+        [Trial(Rule(name, F.isnull), cost, frozenset(hit)) for name, (cost, hit) in timed.items()]
+    )
+    assert [rule.name for rule in ordered] == ["fast", "slow", "rare", "idle", "shadowed"]
 
 
 def test_trials_count_rejections_on_a_bounded_sample(spark):

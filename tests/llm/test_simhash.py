@@ -85,8 +85,8 @@ def test_correlated_bits_share_a_part_and_more_rows_take_wider_parts(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(seed, 40) for seed in range(4))
-    listed = [(5, a, "y"), (5, a, "x"), (5, a, "x"), (9, a), (None, a), (5, b), (None, c), (None, c)]
-    docs = with_clashes(documents(spark, [*listed, (None, d), (3, None), (4, "")]))
+    listed = [(5, a, "y"), (5, a, "x"), (5, a, "x"), (9, a), (None, a), (5, b), (None, c)]
+    docs = with_clashes(documents(spark, [*listed, (None, c), (None, d), (3, None), (4, "")]))
     kept = drop_simhash_duplicates(docs.withColumn("tags", F.create_map("lang", "source")))
     assert kept.columns == [*docs.columns, "tags"]
     assert sorted(rows(kept.select("doc_id", "text", "source")), key=repr) == sorted(

@@ -1,6 +1,7 @@
 """Removal of repeated paragraphs and passages against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -45,7 +46,8 @@ def assert_matches_brute_force(result, texts):
     assert any(lost.values()) and len(found) == len(texts)
     for doc_id, text in texts:
         row, gone = found[doc_id], lost[doc_id]
-        assert [at for start, size in row.removed for at in range(start, start + size)] == sorted(gone)
+        reported = [at for start, size in row.removed for at in range(start, start + size)]
+        assert reported == sorted(gone)
         assert split(row.text) == [word for at, word in enumerate(split(text)) if at not in gone]
         assert row.n_removed_words == len(gone) and (gone or row.text == text)
 
@@ -104,7 +106,7 @@ def test_gaps_close_cleanly_and_odd_rows_have_defined_results(spark):
     docs = with_clashes(documents(spark, [row for row, _ in expected]))
     result = remove_repeated_passages(docs)
     wanted = [(doc_id, text, "mine") for (doc_id, _), text in expected]
-    assert sorted(rows(result.select("doc_id", "text", "key")), key=repr) == sorted(wanted, key=repr)
+    assert Counter(rows(result.select("doc_id", "text", "key"))) == Counter(wanted)
     assert set(result.columns) == {*docs.columns, "n_removed_words"}
 
 

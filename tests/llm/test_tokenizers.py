@@ -83,11 +83,13 @@ def test_the_count_job_agrees_with_the_library_without_a_shuffle(spark, tiny_dir
 
 @pytest.mark.parametrize("n_best", [1, 2, 4, 25])
 def test_the_n_best_are_distinct_spell_the_text_and_score_highest(spark, processor, n_best):
-    texts = [prose(seed, seed) for seed in range(1, 35, 3)] + ["a", "the the the the", "x" + " " * 45]
+    texts = [prose(seed, seed) for seed in range(1, 35, 3)]
+    texts += ["a", "the the the the", "x" + " " * 45]
     texts += ["".join(parts) for parts in product(["an", " ", "\n", "😀𐍈"], repeat=3)]
     encoded = encode_pieces(documents(spark, enumerate(texts)), PIECE_MODEL, n_best)
     ranks = [segmentation(rank).alias(f"rank_{rank}") for rank in range(n_best + 1)]
-    for text, best, others, *paths in encoded.select("text", "score", "alternatives", *ranks).collect():
+    found = encoded.select("text", "score", "alternatives", *ranks).collect()
+    for text, best, others, *paths in found:
         scores, paths = [best, *(other.score for other in others)], list(filter(None, paths))
         assert scores == best_scores(processor, text, n_best)
         assert scores == [sum(map(processor.get_score, path)) for path in paths]

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, store: Store = stored) -> DataFrame:
 
 
 def lowest_in_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """For distinct rows of ``node`` and ``value``, the lowest ``value`` in each node's component."""
+    """For distinct rows of ``node`` and ``value``, the lowest value in each node's component."""
     rooted = with_roots(nodes, components)
     lowest = rooted.groupBy("root").agg(F.min("value").alias("value"))
     return join_summary(rooted.drop("value"), lowest, ["root"]).drop("root")

@@ -56,7 +56,7 @@ def embedding_duplicates(
         vectors = store(_distinct_vectors(rows))
         links = store(_links(vectors, threshold, target_recall, sample_rows, rows_per_cell, store))
         components = connected_components(links.select("node", "root"), store)
-        named = lowest_in_component(vectors.select("node", "value", "content", "copies"), components)
+        named = lowest_in_component(vectors.drop("embedding"), components)
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         facts = stored(
             named.join(degrees, "node", "left")

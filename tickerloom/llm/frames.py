@@ -45,7 +45,7 @@ def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
 
 def row_key() -> Column:
     """A document's id and the hash of its text, which tells apart rows that share or lack an id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    return F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS digest)")
 
 
 def join_summary(

@@ -139,7 +139,8 @@ def _tally_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 total[token[:3]] += token.size
     if total:
         rows = [(*kind, inside[kind], count) for kind, count in total.items()]
-        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), [*KIND, "inside", "total"])
+        columns = map(pa.array, zip(*rows, strict=True))
+        yield pa.record_batch(list(columns), [*KIND, "inside", "total"])
 
 
 def _labelled_tokens(source: str, main_text: str) -> Iterator[tuple[Token, bool]]:

@@ -138,11 +138,11 @@ class Lattice:
     def _incoming(self, node: int) -> list[tuple[float, int, int]]:
         """The edges into a node: what each loses against the best, its source and its id."""
         if node not in self._edges_into:
-            forward, model = self._forward, self._model
+            forward, scores = self._forward.item, self._model.scores.item
             self._edges_into[node] = [
-                (float(forward[node] - (forward[node - size] + model.scores[piece])), node - size, piece)
+                (forward(node) - (forward(node - size) + scores(piece)), node - size, piece)
                 for size, piece in enumerate(self._ending[:, node].tolist(), 1)
-                if piece != model.unknown
+                if piece != self._model.unknown
             ]
         return self._edges_into[node]
 
@@ -158,7 +158,8 @@ class Lattice:
             nodes = nodes + 1
 
         widths = np.diff(characters, append=len(data))
-        ending = np.full((max(len(found), widths.max()), len(data)), model.unknown, model.piece_at.dtype)
+        longest = max(len(found), widths.max())
+        ending = np.full((longest, len(data)), model.unknown, model.piece_at.dtype)
         for level, (nodes, pieces) in zip(ending, found, strict=False):
             level[nodes] = pieces
         missing = ending[widths - 1, characters + widths - 1] == model.unknown

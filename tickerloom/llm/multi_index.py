@@ -43,9 +43,10 @@ class MultiIndex:
         toward = random.choice(points, len(queries)) + random.normal(0, 1e-3, queries.shape)
         toward = unit_rows(toward - queries * (toward * queries).sum(axis=1, keepdims=True))
         neighbours = threshold * queries + np.sqrt(1 - threshold**2) * toward
+        by_half = zip(index.distances(queries), index.distances(neighbours), strict=True)
         detours = sum(
             own[np.arange(len(own)), theirs.argmin(axis=1)] - own.min(axis=1)
-            for own, theirs in zip(index.distances(queries), index.distances(neighbours), strict=True)
+            for own, theirs in by_half
         )
         return replace(index, margin=float(np.quantile(detours, target_recall)))
 

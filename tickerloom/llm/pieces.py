@@ -50,7 +50,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
 
 
 def segmentation(rank: int) -> Column:
-    """The ids of one segmentation from ``encode_pieces``: 0 is the best; null if there are fewer."""
+    """The ids of a segmentation from ``encode_pieces``, the best being 0; null past the last."""
 
     def apply(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["start"] + edit["size"] + 1, F.size(ids))

@@ -37,7 +37,7 @@ WIDE_PROBES = 600
 
 @dataclass(frozen=True)
 class Part:
-    """Some bit positions, and how many of the ``total`` fingerprints have each frequent key there."""
+    """Some bit positions, and how many of the ``total`` fingerprints have each heavy key."""
 
     bits: Sequence[int]
     total: int
@@ -78,8 +78,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, not {max_distance}")
     parts = fit_parts(fingerprints, max_distance)
     schema = "part int, key long, salt long, node long"
-    index = fingerprints.mapInArrow(lambda batches: _index_rows(batches, parts), schema)
-    probes = fingerprints.mapInArrow(lambda batches: _probe_rows(batches, parts, max_distance), schema)
+    index = fingerprints.mapInArrow(lambda rows: _index_rows(rows, parts), schema)
+    probes = fingerprints.mapInArrow(lambda rows: _probe_rows(rows, parts, max_distance), schema)
     return (
         probes.join(index.withColumnRenamed("node", "other"), ["part", "key", "salt"])
         .where(f"node > other AND bit_count(node ^ other) <= {max_distance}")
@@ -154,15 +154,17 @@ def thresholds(nodes: np.ndarray, parts: Sequence[Part], max_distance: int) -> n
     costs = np.full((len(parts), max_distance + 2, len(nodes)), np.inf)
     costs[:, 0] = 0
     for own, part in zip(costs, parts, strict=True):
-        estimate = part.estimator()
+        estimate, keys = part.estimator(), nodes & part.mask
         for radius in range(max_distance + 1):
             if radius <= max_distance // len(parts) or part.probes(radius) <= WIDE_PROBES:
-                found = (ROW_COST + estimate(nodes & part.mask ^ flip) for flip in part.flips(radius))
+                found = (ROW_COST + estimate(keys ^ flip) for flip in part.flips(radius))
                 own[radius + 1] = own[radius] + sum(found)
     return allocate(costs)
 
 
-def _index_rows(batches: Iterable[pa.RecordBatch], parts: Sequence[Part]) -> Iterator[pa.RecordBatch]:
+def _index_rows(
+    batches: Iterable[pa.RecordBatch], parts: Sequence[Part]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch["node"].to_numpy()
         draws = scramble(nodes.view(np.uint64)).view(np.int64)
@@ -183,7 +185,8 @@ def _probe_rows(
                 keys = np.bitwise_xor.outer(probing & part.mask, flips).ravel()
                 salts = _salts(part, keys)
                 owners = probing.repeat(len(flips)).repeat(salts)
-                yield _keyed(number, keys.repeat(salts), ranges(np.zeros_like(salts), salts), owners)
+                each_salt = ranges(np.zeros_like(salts), salts)
+                yield _keyed(number, keys.repeat(salts), each_salt, owners)
 
 
 def _salts(part: Part, keys: np.ndarray) -> np.ndarray:

@@ -80,17 +80,17 @@ def train_quality(
         sample_rows: The most labelled documents whose features are collected for the fit.
         penalty: The L2 penalty on the hashed features, against the summed log loss.
     """
-    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     examples = docs.select("doc_id", _example(docs, metadata).alias("example"))
     features = _map_features(F.col("example"), SparseRows.to_arrow, SPARSE_ROW)
-    sample = labelled_sample(examples, marks, sample_rows)
+    sample = labelled_sample(examples, marks.where("label IN (0, 1)"), sample_rows)
     table = sample.select("doc_id", "label", features.alias("features")).toArrow()
     if not len(table):
         undecided = FactorisationMachine(np.zeros(1), np.zeros(WIDTH), np.zeros((rank, WIDTH)))
         return QualityModel(undecided, metadata)
 
     table = table.sort_by("doc_id")
-    rows = SparseRows.from_arrow(table["features"].chunk(0))
+    rows = SparseRows.from_arrow(table["features"].combine_chunks())
     penalties = np.where(np.arange(WIDTH) < WIDTH - STATISTICS, penalty, penalty / 100)
     return QualityModel(fit_machine(rows, table["label"].to_numpy(), rank, penalties), metadata)
 

@@ -125,7 +125,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return docs.drop(*counts).select("*", F.inline_outer(measured))
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000
+) -> DataFrame:
     """Add ``kept``, and ``rejected_by``: the first rule to reject the text, or null.
 
     Rules are tried on at most ``sample_rows`` texts and then run, on all texts, in the order of
@@ -152,7 +154,7 @@ def cascade(text: Column, rules: Sequence[Rule]) -> Column:
 
 def try_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[Trial]:
     """Time each rule alone on a sample, beyond the time that reading the sample takes."""
-    texts = bounded_sample(docs.select("doc_id", "text"), sample_rows).selectExpr("nvl(text, '') text")
+    texts = bounded_sample(docs.selectExpr("doc_id", "nvl(text, '') AS text"), sample_rows)
     with workspace(docs.sparkSession) as store:
         sample = store(
             texts.withColumns({"words": words_of("text"), "row": F.monotonically_increasing_id()})

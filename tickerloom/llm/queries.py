@@ -39,7 +39,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, in three epochs at most."""
+    """The words that a mix as large as the corpus takes of each document, in up to 3 epochs."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return plan_mix(docs, repeating_weights(SOURCE_WEIGHTS))
 
@@ -72,7 +72,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics, whether it is too short or repetitive, and the cascade's verdict."""
+    """Each document's statistics, whether it is too short or repetitive, and the verdict."""
     return text_statistics(apply_rules(_texts(spark, data_dir))).selectExpr(
         "doc_id",
         "n_words",
@@ -85,7 +85,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+def document_quality_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.7
+) -> DataFrame:
     """Each document's quality score and verdict. A quarter of the ids never lend their label."""
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())

@@ -48,7 +48,7 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: in
 def drop_simhash_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each group of ``simhash_duplicates``: that of the lowest id."""
+    """One unchanged row of each group of ``simhash_duplicates``: that of the lowest id."""
     keepers = _with_keepers(docs, shingle_words, max_distance).where("key = keeper")
     return select_once(docs, row_key(), keepers.select("key").distinct())
 

@@ -65,7 +65,7 @@ def remove_repeated_passages(
         {
             "text": F.when(touched, cut).otherwise(F.col("text")),
             "removed": removed,
-            "n_removed_words": F.aggregate(removed["size"], F.lit(0).cast("long"), lambda a, b: a + b),
+            "n_removed_words": F.aggregate(removed["size"], F.expr("0L"), lambda a, b: a + b),
         }
     )
 
@@ -90,7 +90,8 @@ def _find_gaps(
         distinct = store(distinct.select("node", "one.*"))
         banded = distinct.select("node", F.explode("bands").alias("bucket"))
         colliding = store(shared_keys(banded, ["bucket"], "node"))
-        copied, doubtful = triage_stretches(signatures.select(*DOCUMENT, F.inline("stretches")), store)
+        stretches = signatures.select(*DOCUMENT, F.inline("stretches"))
+        copied, doubtful = triage_stretches(stretches, store)
 
         suspects = distinct.join(colliding, "node", "left_semi").select(*SPAN, "node")
         units = doubtful.select(*SPAN, "node", "anchor").unionByName(suspects, True)

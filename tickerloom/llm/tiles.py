@@ -64,7 +64,8 @@ def _deal(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFra
     partners = F.when(settled, opened).otherwise(opened + F.col("settled_blocks"))
     return (
         join_summary(members, blocks.where("population > 1 AND open_blocks > 0"), bucket)
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("to"))
+        .withColumn("block", block)
+        .withColumn("to", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             *members.columns,
             "block",

@@ -56,8 +56,8 @@ class TokenCounter:
 
     def split(self, text: str, chunk_chars: int) -> Iterator[str]:
         """Cut a text at the first safe boundary after every ``chunk_chars`` characters."""
-        start, lead = 0, ""
-        while self.resume_with is not None and (cut := SAFE_BOUNDARY.search(text, start + chunk_chars)):
+        start, lead, may_cut = 0, "", self.resume_with is not None
+        while may_cut and (cut := SAFE_BOUNDARY.search(text, start + chunk_chars)):
             yield lead + text[start : cut.start()]
             start, lead = cut.end(), self.resume_with
         yield lead + text[start:]

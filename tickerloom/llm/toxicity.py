@@ -6,7 +6,6 @@ P(grade > k) = sigmoid(score - threshold k). Grade 0 is harmless.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -81,12 +80,13 @@ def train_toxicity(
     with workspace(docs.sparkSession) as store:
         sample = store(labelled_sample(examples, grades, sample_rows))
         terms, is_marker = _telling_terms(sample, max_terms)
-        known = map_texts("example", lambda texts: _known_terms(texts, terms).to_arrow(), SPARSE_ROW)
+        known = map_texts("example", lambda part: _known_terms(part, terms).to_arrow(), SPARSE_ROW)
         table = sample.select("doc_id", "label", known.alias("terms")).toArrow().sort_by("doc_id")
     if not pc.max(table["label"]).as_py():
         return ToxicityModel(terms, np.zeros(len(terms)), np.array([np.inf]))
 
-    counts, given = SparseRows.from_arrow(table["terms"].combine_chunks()), table["label"].to_numpy()
+    counts = SparseRows.from_arrow(table["terms"].combine_chunks())
+    given = table["label"].to_numpy()
     rises = np.searchsorted(sorted(marker_steps), counts.times(is_marker), side="right")
     graded = np.where(given > 0, given + rises, 0)
     return ToxicityModel(terms, *fit_ordinal(_damped(counts), graded, len(terms), penalty))
@@ -159,10 +159,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     texts, toxic = F.col("texts"), F.col("toxic")
     apart = _log_likelihood(toxic, texts) + _log_likelihood(total_toxic - toxic, total - texts)
     together = _log_likelihood(F.lit(total_toxic), F.lit(total))
-    count_terms = partial(map_texts, kernel=lambda texts: _count_terms(texts).to_arrow())
+    counted = map_texts("example", lambda part: _count_terms(part).to_arrow(), SPARSE_ROW)
     chosen = (
-        sample.select("label", F.explode(count_terms("example", ddl=SPARSE_ROW)["columns"]))
-        .groupBy(F.col("col").alias("term"))
+        sample.select("label", F.explode(counted["columns"]).alias("term"))
+        .groupBy("term")
         .agg(*tally)
         .select("term", (toxic / texts).alias("purity"), (2 * (apart - together)).alias("evidence"))
         .where((F.col("purity") * total > total_toxic) & (F.col("evidence") >= SIGNIFICANT))
