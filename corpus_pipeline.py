@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. An empty table stays empty throughout.
+the last return the columns that they were given, further ones of any name included. An empty table
+stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,44 @@ from tickerloom.llm.substring_dedup import remove_repeated_passages
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    Only the text counts, so repeated rows stay or go together.
+    """
     return apply_rules(_packed(docs)).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: that of the lowest ``doc_id``."""
+    """Keep one row of each group of copies and near copies: that of the lowest ``doc_id``.
+
+    Null is the highest id, a repeated row stays once, and null and blank texts form one group.
+    """
     return drop_simhash_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document holds, and drop the documents that this empties."""
+    """Cut the passages that an earlier document holds, and drop the documents that this empties.
+
+    Rows of equal id count as one document, and null is the highest id. Null and empty texts stay.
+    ``n_chars`` is counted anew.
+    """
     cut = remove_repeated_passages(_packed(docs))
     return _with_new_text(cut.where("n_removed_words = 0 OR text != ''"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of words. Repeats keep their id."""
+    """Drop or repeat documents until each source has its share of words. Repeats keep their id.
+
+    Null is a source of its own, a repeated row counts each time, and texts without words go.
+    """
     return _with_new_text(mix_sources(_packed(docs), repeating_weights(SOURCE_WEIGHTS)))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row's text into its best SentencePiece ids and three runners-up."""
+    """Turn each row's text into its best SentencePiece ids and three runners-up.
+
+    A null or empty text has no ids. Of the other columns, the id, language and source stay.
+    """
     encoded = encode_pieces(docs, PIECE_MODEL)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "score", "alternatives")

@@ -6,7 +6,16 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, documents, land_documents, prose, split, with_clashes
+from tests.builders import frame
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    land_documents,
+    prose,
+    split,
+    with_clashes,
+)
 from tickerloom.llm.frames import stored
 from tickerloom.llm.queries import PIECE_MODEL
 from tickerloom.llm.vocabulary import read_vocabulary
@@ -46,6 +55,23 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     assert spelled == contents(mixed)
 
 
+@pytest.mark.parametrize(
+    ("name", "wanted_ids"),
+    [
+        ("quality_rules", [1, 1, None]),
+        ("simhash_near_dedup", [1, 2, None]),
+        ("substring_dedup", [1, 1, 2, 3, None, None]),
+        ("source_mixing", [1, 1, None]),
+        ("sentencepiece_encoding", [1, 1, 2, 3, None, None]),
+    ],
+)
+def test_each_stage_alone_takes_nulls_blanks_and_repeats(spark, name, wanted_ids):
+    texts = [(1, PASSAGE), (1, PASSAGE), (2, None), (3, ""), (None, prose(1, 60)), (None, None)]
+    docs = frame(spark, DOCUMENTS, [{"doc_id": doc_id, "text": text} for doc_id, text in texts])
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(docs), "unused")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(wanted_ids)
+
+
 @pytest.mark.parametrize("kept", [[], CLEAN[:1]])
 def test_a_run_over_a_data_folder(spark, tmp_path, kept):
     result = corpus_pipeline.run(spark, land_documents(tmp_path, kept * 2))

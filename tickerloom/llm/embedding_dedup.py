@@ -36,7 +36,8 @@ def embedding_duplicates(
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null
     or non-finite number. Vectors of different lengths are not compared. A repeated row is one more
-    copy. A null ``vec_id`` is linked like any other, but never names a component.
+    copy. A null ``vec_id`` is linked like any other, but never names a component. No rows give
+    none.
 
     Args:
         embeddings: Rows of ``vec_id``, ``embedding`` and ``label``; other columns are ignored.

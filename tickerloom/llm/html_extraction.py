@@ -76,6 +76,10 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     out, also within the article. References are decoded, white space in a block becomes one space,
     and blocks are joined by a blank line. One ``<br>`` is white space, and two end a block. The
     text is empty if the page is null or has no such words. Broken markup is read as far as it goes.
+    Of two stretches with the same score, the first is taken.
+
+    Rows are independent, so repeated rows and null ids need no care, and no rows give none. Other
+    columns pass through, except that the results replace any of their names.
     """
     text = map_texts("html", partial(_main_texts, weights=weights), "string")
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))

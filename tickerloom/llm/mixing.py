@@ -49,7 +49,7 @@ def plan_mix(
 
     A null source is a source of its own, a null text has no words, and a weight that is null or
     not positive gives a target of zero. Repeated rows and null ids count like any others. Columns
-    other than ``doc_id``, ``source`` and ``text`` are ignored.
+    other than ``doc_id``, ``source`` and ``text`` are ignored. No rows give none.
 
     Args:
         range_digits: A source is sorted in 16 ** ``range_digits`` ranges of the hash, which any
@@ -74,7 +74,8 @@ def mix_sources(
     """The mix that ``plan_mix`` describes: each document once for every ``epoch`` that takes it.
 
     Epochs count from 0. Documents of which nothing is taken, empty ones among them, are left out.
-    In each source, the one copy that crosses the target ends at the word that meets it.
+    In each source, the one copy that crosses the target ends at the word that meets it. Other
+    columns pass through; for rows of equal id, source and text, those of one stand for all.
     """
     uses = (
         _plan(docs, weights, share, max_epochs, seed, range_digits)

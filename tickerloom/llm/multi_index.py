@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from tickerloom.llm.batches import lists, offsets_of
 
-KMEANS_ROUNDS = 12
+KMEANS_PASSES = 12
 CALIBRATION_PAIRS = 10_000
 
 
@@ -118,7 +118,7 @@ def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.n
         seeds.append(random.choice(points, p=gaps / gaps.sum()))
         gaps = np.minimum(gaps, ((points - seeds[-1]) ** 2).sum(axis=1))
     centres = np.array(seeds)
-    for _ in range(KMEANS_ROUNDS):
+    for _ in range(KMEANS_PASSES):
         nearest = _squared_distances(points, centres).argmin(axis=1)
         centres = np.array([points[nearest == code].mean(axis=0) for code in np.unique(nearest)])
     return centres

@@ -42,6 +42,9 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
     Texts are not normalized and characters without a piece become bytes, so every segmentation
     decodes to exactly its text. In a BPE model the scores are negated merge ranks, and the best
     path may differ from the one that greedy merging gives.
+
+    Rows are independent, so repeated rows and null ids need no care, and no rows give none. Other
+    columns pass through, except that the results replace any of their names.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be 1 or more, not {n_best}")

@@ -71,7 +71,8 @@ def train_quality(
 ) -> QualityModel:
     """Learn the column ``label`` of ``labels``, 1 for good and 0 for bad, joined on ``doc_id``.
 
-    Other labels are ignored. Without any example the model gives every document a half.
+    Other labels and null ids are ignored, and an id with both labels counts as good. Without any
+    example the model gives every document a half.
 
     Args:
         metadata: Columns of ``docs`` to use as features. Numbers count by their order of magnitude
@@ -96,7 +97,11 @@ def train_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1, the probability of label 1. A null text is scored as empty."""
+    """Add a ``score`` from 0 to 1, the probability of label 1. A null text is scored as empty.
+
+    Rows are independent, so repeated rows and null ids need no care, and no rows give none. Other
+    columns pass through, except that the results replace any of their names.
+    """
 
     def probabilities(rows: SparseRows) -> pa.Array:
         return pa.array(sigmoid(model.machine.log_odds(rows)))

@@ -135,6 +135,9 @@ def apply_rules(
     so it may change which of several broken rules is named, but never ``kept``.
 
     A null text is judged as empty, and a rule that gives null does not reject.
+
+    Rows are independent, so repeated rows and null ids need no care, and no rows give none. Other
+    columns pass through, except that the results replace any of their names.
     """
     ordered = order_rules(try_rules(docs, rules, sample_rows))
     judged = docs.withColumn("rejected_by", cascade(F.col("text"), ordered))

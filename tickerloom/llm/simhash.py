@@ -31,7 +31,7 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: in
 
     Equal fingerprints are searched for once, and the search misses no link. Texts without words
     all have fingerprint zero and so form a group. A null ``doc_id`` is linked like any other, but
-    never names a group. Columns other than ``doc_id`` and ``text`` are ignored.
+    never names a group. Columns other than ``doc_id`` and ``text`` are ignored. No rows give none.
 
     Returns:
         For each row ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (the lowest id
@@ -48,7 +48,11 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: in
 def drop_simhash_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """One unchanged row of each group of ``simhash_duplicates``: that of the lowest id."""
+    """One unchanged row of each group of ``simhash_duplicates``: that of the lowest id.
+
+    A repeated row stays once, and rows that tie in their id are told apart by their values. All
+    columns pass through, whatever their names.
+    """
     keepers = _with_keepers(docs, shingle_words, max_distance).where("key = keeper")
     return select_once(docs, row_key(), keepers.select("key").distinct())
 

@@ -47,6 +47,7 @@ def remove_repeated_passages(
     Repeats within a document stay. Rows of equal id count as one document, and null is the highest
     id. A text that loses nothing, a null one included, is returned as it is; one that loses every
     word becomes empty. A gap closes with a line break if it spanned one, and else with a space.
+    Other columns pass through, unless a result has their name. No rows give none.
 
     Returns:
         The rows with their ``text`` shortened, ``n_removed_words``, and ``removed``: the ``first``

@@ -77,6 +77,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 2048)
 
     The count is that of the tokenizer's own library for the whole text, with no special tokens
     added and no truncation or padding. Both numbers are zero for a null or empty text.
+
+    Rows are independent, so repeated rows and null ids need no care, and no rows give none. Other
+    columns pass through, except that the results replace any of their names.
     """
     counter = TokenCounter.load(tokenizer_path)
     return docs.withColumns(

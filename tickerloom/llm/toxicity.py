@@ -68,7 +68,8 @@ def train_toxicity(
 
     Spark counts the terms of at most ``sample_rows`` labelled documents and picks the ``max_terms``
     most tied to toxicity; only their counts are collected for the fit. Null and negative grades are
-    ignored. Without any toxic example the model finds every text harmless.
+    ignored. Without any toxic example the model finds every text harmless. An id with several
+    labels takes the highest, and null ids are ignored.
 
     Args:
         marker_steps: For labels that only say yes or no. A toxic text rises one grade for each of
@@ -97,6 +98,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``p_toxic`` is the probability of any grade above 0, and ``toxic`` tells whether that is a half
     or more. A null or empty text scores like any other without a known term.
+
+    Rows are independent, so repeated rows and null ids need no care, and no rows give none. Other
+    columns pass through, except that the results replace any of their names.
     """
     return with_fields(docs, map_texts("text", model.predict, SCORES), SCORES)
 
