@@ -1,7 +1,7 @@
 """The daily run: prices and sentiment every day, then the macro series on the first of a month."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import batched
 
@@ -12,7 +12,7 @@ from tickerloom.functions.dates import utc_date, utc_midnight
 from tickerloom.operators.joins import new_rows_only
 from tickerloom.operators.rows import fetched_between, spread_small_scan, stack_results, tag_rows
 from tickerloom.plans.ingest.macro import load_macro
-from tickerloom.plans.ingest.prices import load_prices
+from tickerloom.plans.ingest.prices import LAG_DAYS, load_prices
 from tickerloom.plans.ingest.sentiment import load_sentiment
 from tickerloom.session import checkpointed, in_parallel
 from tickerloom.sources.warehouse import Warehouse, scan_table
@@ -95,7 +95,9 @@ def _load(feed: str, payloads: DataFrame, dates: list[date], warehouse: Warehous
     """
     _, loader = LOADS[feed]
     due = fetched_between(payloads, dates[0], dates[-1]).where(utc_date("fetched_at").isin(dates))
-    stored = loader(spread_small_scan(due), warehouse).read()
+    store = loader(spread_small_scan(due), warehouse)
+    earliest_day = None if feed == "macro" else dates[0] - timedelta(days=LAG_DAYS)
+    stored = store.versions(store.layout.between(earliest_day, None))
 
     fetches = due.selectExpr("fetch_id AS row_id", "fetched_at AS loaded_at").distinct()
     recent = stored.where(stored.loaded_at >= utc_midnight(dates[0]))
