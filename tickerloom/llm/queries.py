@@ -15,6 +15,19 @@ from tickerloom.llm.token_counts import count_tokens
 from tickerloom.llm.toxicity import score_toxicity, train_toxicity
 from tickerloom.sources import files
 
+__all__ = [
+    "embedding_near_duplicates",
+    "deduplicated_passages",
+    "source_mix",
+    "simhash_near_duplicates",
+    "page_main_texts",
+    "document_token_counts",
+    "document_toxicity",
+    "quality_rule_verdicts",
+    "document_quality_scores",
+    "document_segmentations",
+]
+
 PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
 
