@@ -136,6 +136,11 @@ def test_plain_files_that_land_after_the_carry_over_are_still_read(spark, tmp_pa
     assert rows(warehouse.store("news_sentiment").read().select(scanned.columns)) == rows(scanned)
 
 
+def test_a_warehouse_knows_its_own_folder_by_any_spelling(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir)
+    assert warehouse.is_at(f"file://{out_dir}/") and not warehouse.is_at(f"{out_dir}/other")
+
+
 def test_scratch_folders_lie_under_the_shared_checkpoint_folder():
     def stand_in(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: folder)

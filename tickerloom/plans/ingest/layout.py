@@ -22,7 +22,7 @@ def compact_price_store(
     """
     warehouse = Warehouse(spark, out_dir)
     store = warehouse.store("daily_prices")
-    if warehouse.root == data_dir.rstrip("/"):
+    if warehouse.is_at(data_dir):
         compacted = store.compact(_one_row_per_day)
     else:
         compacted = store.replace(_one_row_per_day(scan_table(spark, data_dir, "daily_prices")))

@@ -14,6 +14,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """A path in its one full spelling."""
+    file_system, path = _locate(spark, name)
+    return file_system.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths under ``folder`` that match a glob pattern, fetched in one call however many."""
     file_system, path = _locate(spark, f"{literal(folder)}/{pattern}")

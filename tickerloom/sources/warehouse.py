@@ -68,7 +68,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or scratch_dir(spark)).rstrip("/")
+        self.root = root or scratch_dir(spark)
+
+    def is_at(self, folder: str) -> bool:
+        """Whether a folder is this warehouse's own, however it is spelt."""
+        return files.qualified(self.spark, folder) == files.qualified(self.spark, self.root)
 
     def table(
         self,
@@ -98,7 +102,7 @@ class Warehouse:
         When that one has changed, the copy is taken anew. Rows that loads have added stay. Those
         that merges have added were numbered against the old rows, and are left to be merged again.
         """
-        if data_dir.rstrip("/") == self.root:
+        if self.is_at(data_dir):
             return self.store(name)
         store, mark = self._store(name), COPIED + input_digest(self.spark, data_dir, name)
         if store.run_id() != mark:
