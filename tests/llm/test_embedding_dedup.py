@@ -72,6 +72,16 @@ def test_a_crowd_of_copies_and_a_chain_match_brute_force(spark):
     assert {row.vec_id: row.component_id for row in found} == wanted
 
 
+def test_a_crowd_on_the_border_of_cells_is_counted_exactly_once(spark, monkeypatch):
+    chance, centre = np.random.default_rng(3), np.tile([0.5, 0.5, 0, 0], 2)
+    codebook = np.array([[0.5, 0.5, 0.1, 0], [0.5, 0.5, -0.1, 0]])
+    monkeypatch.setattr(MultiIndex, "fit", lambda *_: MultiIndex(codebook, codebook, margin=1.0))
+    crowd = turned(np.tile(centre, (900, 1)), 1 - chance.exponential(0.004, 900), chance)
+    table, linked = table_and_truth(spark, crowd, np.zeros(len(crowd), int))
+    found = embedding_duplicates(table).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     listed = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

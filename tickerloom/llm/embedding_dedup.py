@@ -16,9 +16,13 @@ from tickerloom.llm.tiles import links_in_buckets
 
 CELL = ("label", "width", "cell")
 
-# Sampled vectors for each codeword, and the least and most rows in a block of a cell.
-ROWS_PER_CODEWORD = 20
-BLOCK_ROWS = (128, 2048)
+# There is at most one codeword for so many sampled vectors.
+ROWS_PER_CODEWORD = 40
+
+# Within these bounds, a block holds the residents of four usual cells.
+BLOCK_ROWS = (128, 1024)
+
+# Vectors whose distances to all codewords are in memory at once.
 ROUTING_ROWS = 2048
 
 
@@ -120,10 +124,9 @@ def _links(
 
     members = store(_cell_members(vectors, index))
     core = store(_cores(members, vectors, threshold, block_rows))
-    flagged = members.join(core.select(*CELL, "node", "pivot"), [*CELL, "node"], "left")
     verified = links_in_buckets(
-        flagged.select(*CELL, "node", "resident", F.col("pivot").isNotNull().alias("settled")),
-        CELL,
+        _meetings(members, core),
+        [*CELL, "with_core"],
         vectors.select("node", "copies", "embedding"),
         partial(_close_pairs, threshold=threshold),
         block_rows,
@@ -177,6 +180,20 @@ def _cores(members: DataFrame, vectors: DataFrame, threshold: float, block_rows:
     )
 
 
+def _meetings(members: DataFrame, core: DataFrame) -> DataFrame:
+    """Two buckets for each cell, which hold every pair that has a resident and is not all core.
+
+    In the first, the residents outside the core meet everyone. In the second, ``with_core``, the
+    visitors outside the core meet its residents.
+    """
+    in_core = core.selectExpr(*CELL, "node", "true AS in_core")
+    placed = members.join(in_core, [*CELL, "node"], "left").fillna(False, "in_core")
+    crowded = join_summary(placed.where("in_core = resident"), core.select(*CELL).distinct(), CELL)
+    first = placed.selectExpr("*", "false AS with_core", "in_core OR NOT resident AS settled")
+    second = crowded.selectExpr("*", "true AS with_core", "in_core AS settled")
+    return first.unionByName(second).drop("in_core")
+
+
 def _core_links(core: DataFrame) -> DataFrame:
     """The links within each core; as in ``_close_pairs``, none between two visitors."""
     totals = core.groupBy(*CELL).agg(
