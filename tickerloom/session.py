@@ -66,17 +66,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block, except those that the session sets itself."""
-    with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, except those that the session sets itself.
+
+    Another thread may withdraw them early, so this is for settings on which no result depends.
+    """
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
         for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            spark.conf.unset(key)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``tuned``, but one thread at a time, so that the settings are sure to hold."""
+    with _settings_lock, tuned(spark, settings):
+        yield
 
 
 @contextmanager

@@ -7,8 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.session import tuned
+
 PERIOD, BUCKET = "date_period", "symbol_bucket"
 
+# A few long histories fill hundreds of folders. Opening those files is worth several tasks, however
+# few bytes there are.
+MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,7 +47,8 @@ class Layout:
             rows = rows.hint("rebalance", *partitions)
         if partitions or self.order:
             rows = rows.sortWithinPartitions(*partitions, *self.order)
-        rows.write.mode("errorifexists").partitionBy(*partitions).parquet(folder)
+        with tuned(rows.sparkSession, MANY_SMALL_FILES if partitions else {}):
+            rows.write.mode("errorifexists").partitionBy(*partitions).parquet(folder)
 
     def between(self, first: date | None, last: date | None) -> Column:
         """A filter for the days from ``first`` to ``last``; either end may be open."""

@@ -66,5 +66,9 @@ def stream_macro_ingest(
 
 
 def _upsert_fetched(fetched: DataFrame, store: Table) -> None:
-    with cached(as_store_rows(fetched)) as incoming:
+    incoming = as_store_rows(fetched)
+    if not store.exists():
+        store.upsert(incoming)
+        return
+    with cached(incoming):
         store.upsert(later_fetches(incoming, store.near(incoming), store.keys))
