@@ -15,7 +15,7 @@ from tickerloom.llm.components import connected_components, with_roots
 from tickerloom.llm.frames import Store, join_summary
 from tickerloom.llm.hashing import RunHasher, scramble
 from tickerloom.llm.tiles import links_in_buckets
-from tickerloom.llm.words import shingles
+from tickerloom.llm.words import shingle_hashes
 
 BLOCK_ROWS = 128
 
@@ -75,7 +75,7 @@ def paragraph_components(
         colliding: Rows of ``bucket``, ``node`` and the bucket's ``lowest`` node.
         texts: One row of ``node`` and ``excerpt`` for each of those paragraphs.
     """
-    hashes = F.transform(shingles(F.split("excerpt", " "), shingle_words), lambda s: F.xxhash64(s))
+    hashes = shingle_hashes(F.split("excerpt", " "), shingle_words)
     sets = store(texts.select("node", F.array_distinct(hashes).alias("shingles")))
 
     common = F.size(F.array_intersect("shingles", "theirs"))

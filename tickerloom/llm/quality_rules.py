@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import bounded_sample, workspace
-from tickerloom.llm.words import WORD, let, shingles, words_of
+from tickerloom.llm.words import WORD, let, shingle_hashes, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
@@ -54,13 +54,13 @@ def count_repeats(items: Column) -> Column:
 def repeat_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     """The number of words in any run of ``window`` words that the text holds twice or more.
 
-    Sorting the runs brings equal ones together, so a text of n words takes n log n steps.
+    Sorting their 64-bit hashes brings equal runs together, so n words take n log n steps.
     """
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
             before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return run["words"].isin(before["words"], after["words"])
+            return run["hash"].isin(before["hash"], after["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -69,11 +69,11 @@ def repeat_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, at: F.struct(run.alias("words"), at.alias("start")))
+        placed = F.transform(runs, lambda run, at: F.struct(run.alias("hash"), at.alias("start")))
         repeated = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(count_repeats(runs) == 0, 0).otherwise(repeated)
 
-    return let(shingles(words, window), count)
+    return let(shingle_hashes(words, window), count)
 
 
 def _count(text: Column, pattern: str) -> Column:

@@ -18,14 +18,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def shingles(words: Column, size: int) -> Column:
-    """Each run of ``size`` consecutive words, joined by spaces, in order."""
+def shingle_hashes(words: Column, size: int) -> Column:
+    """A 64-bit hash of each run of ``size`` consecutive words, in order."""
 
     def over(bound: Column) -> Column:
         firsts = F.slice(bound, 1, F.greatest(F.size(bound) - size + 1, F.lit(0)))
-        return F.transform(
-            firsts, lambda word, at: F.concat_ws(" ", word, *(bound[at + n] for n in range(1, size)))
-        )
+        return F.transform(firsts, lambda _, at: F.xxhash64(*(bound[at + n] for n in range(size))))
 
     return let(words, over)
 
