@@ -14,11 +14,11 @@ from hypothesis import strategies as st
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, components, split
+from tickerloom.llm import tiles
 from tickerloom.llm.batches import balanced, whole_groups
 from tickerloom.llm.components import connected_components, local_roots
 from tickerloom.llm.frames import bounded_sample, workspace
 from tickerloom.llm.hashing import split_words
-from tickerloom.llm.tiles import links_in_buckets
 
 
 @settings(deadline=None)
@@ -77,7 +77,8 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_tiles_compare_each_open_pair_once_in_small_blocks(spark):
+def test_tiles_compare_each_open_pair_once_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "LARGE_BLOCK_ROWS", 12)
     members = [(0, node, node % 3 == 0) for node in range(90)]
     members += [(1, 100, False), (1, 101, False), (2, 102, False), (3, 103, True), (3, 104, True)]
 
@@ -85,7 +86,7 @@ def test_tiles_compare_each_open_pair_once_in_small_blocks(spark):
         assert max(len(left), len(right)) < 30
         return np.add.outer(left["node"].to_numpy(), right["node"].to_numpy()) % 2 == 1
 
-    found = links_in_buckets(
+    found = tiles.links_in_buckets(
         frame(spark, "bucket long, node long, settled boolean", members),
         ["bucket"],
         spark.range(200).selectExpr("id AS node", "2 AS copies"),

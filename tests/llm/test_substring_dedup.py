@@ -85,6 +85,13 @@ def test_planted_passages_and_crowds_of_paragraphs_match_brute_force(spark, monk
     assert_matches_brute_force(result, numbered)
 
 
+def test_a_crowd_around_one_passage_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "_similar_pairs", lambda *_, **__: pytest.fail("compared"))
+    texts = [(n, f"{prose(0, 80)} {' '.join([f'own{n}'] * (n % 4))}") for n in range(200)]
+    texts += [(n, f"{prose(0, 80)} own{n} {prose(n, n % 60)}") for n in range(200, 400)]
+    assert_matches_brute_force(remove_repeated_passages(documents(spark, texts)), texts)
+
+
 def test_the_job_matches_brute_force(spark, tiny_dir):
     texts = sorted(rows(read_corpus_table(spark, tiny_dir, "documents").select("doc_id", "text")))
     assert_matches_brute_force(deduplicated_passages(spark, tiny_dir), texts)

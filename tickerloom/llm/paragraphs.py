@@ -16,11 +16,12 @@ from tickerloom.llm.frames import Store, join_summary
 from tickerloom.llm.hashing import RunHasher, scramble
 from tickerloom.llm.tiles import links_in_buckets
 from tickerloom.llm.words import shingle_hashes
+from tickerloom.operators.rows import stack_results
 
 BLOCK_ROWS = 128
 
 # Shingles that a tile's incidence matrix holds at a time.
-MATRIX_COLUMNS = 2**15
+MATRIX_COLUMNS = 2**12
 
 
 @dataclass(frozen=True)
@@ -62,34 +63,78 @@ class Banding:
         return lists(np.arange(len(starts) + 1) * self.bands, keys.view(np.int64).ravel())
 
 
+def band_collisions(paragraphs: DataFrame) -> DataFrame:
+    """Each ``node`` with those ``bands`` that others share, as ``bucket`` and ``population``."""
+    banded = paragraphs.select("node", F.explode("bands").alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("population"))
+    return join_summary(banded, buckets.where("population > 1"), ["bucket"])
+
+
 def paragraph_components(
     colliding: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, store: Store
 ) -> DataFrame:
     """The components of the colliding paragraphs, linked by a Jaccard of ``threshold`` or more.
 
-    Each paragraph is first verified against the lowest of its bucket, which joins up a group of
-    near copies in linear time. Where a bucket still spans several components, the members outside
-    its largest one are then verified against all members, so that no collision goes unexamined.
+    Each paragraph is first verified against the most typical one of its bucket, which joins up a
+    group of near copies in linear time. Where a bucket still spans several components, the members
+    outside its largest are then verified against all members, so that no link is lost.
 
     Args:
-        colliding: Rows of ``bucket``, ``node`` and the bucket's ``lowest`` node.
+        colliding: The result of ``band_collisions``.
         texts: One row of ``node`` and ``excerpt`` for each of those paragraphs.
     """
     hashes = shingle_hashes(F.split("excerpt", " "), shingle_words)
     sets = store(texts.select("node", F.array_distinct(hashes).alias("shingles")))
+    members = store(_linkable(colliding, sets, threshold))
 
+    pivots = members.groupBy("bucket").agg(F.max("typicality")["node"].alias("pivot"))
     common = F.size(F.array_intersect("shingles", "theirs"))
-    to_lowest = (
-        colliding.where("node != lowest")
-        .select("node", "lowest")
+    to_pivots = (
+        join_summary(members, pivots, ["bucket"])
+        .where("node != pivot")
+        .select("node", "pivot")
         .distinct()
         .join(sets, "node")
-        .join(sets.toDF("lowest", "theirs"), "lowest")
+        .join(sets.toDF("pivot", "theirs"), "pivot")
         .where(common / (F.size("shingles") + F.size("theirs") - common) >= threshold)
     )
-    stars = connected_components(to_lowest.select("node", "lowest"), store)
+    stars = connected_components(to_pivots.select("node", "pivot"), store)
+
+    further = links_in_buckets(
+        store(_divided_buckets(with_roots(members.select("bucket", "node"), stars))),
+        ["bucket"],
+        sets.withColumn("copies", F.lit(1)),
+        partial(_similar_pairs, threshold=threshold),
+        BLOCK_ROWS,
+    )
+    return connected_components(stars.union(further.select("node", "root")), store)
+
+
+def _linkable(colliding: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The collisions of the paragraphs that could reach the threshold, with their ``typicality``.
 
-    members = with_roots(colliding.select("bucket", "node"), stars)
+    A paragraph's similarity to any other is at most the share of its shingles that others hold.
+    That rules out, without comparing them, the many that merely quote the same passage.
+    """
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unique = holders.agg(F.expr("if(count(*) = 1, min(node), null) AS node")).dropna()
+    tallies = [
+        unique.selectExpr("node", "1 AS own"),
+        sets.selectExpr("node", "size(shingles) AS size"),
+        colliding.select("node", "population"),
+    ]
+    shared = F.expr("(sum(size) - count(own)) / sum(size) AS shared")
+    rated = (
+        stack_results(tallies)
+        .groupBy("node")
+        .agg(F.struct(F.sum("population").alias("company"), shared, "node").alias("typicality"))
+        .where(F.col("typicality.shared") >= threshold)
+    )
+    return colliding.select("bucket", "node").join(rated, "node")
+
+
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several roots; those of the commonest root are ``settled``."""
     divided = (
         members.groupBy("bucket", "root")
         .count()
@@ -98,14 +143,7 @@ def paragraph_components(
         .where("components > 1")
     )
     remaining = join_summary(members, divided, ["bucket"])
-    further = links_in_buckets(
-        store(remaining.selectExpr("bucket", "node", "root = largest.root AS settled")),
-        ["bucket"],
-        sets.withColumn("copies", F.lit(1)),
-        partial(_similar_pairs, threshold=threshold),
-        BLOCK_ROWS,
-    )
-    return connected_components(stars.union(further.select("node", "root")), store)
+    return remaining.selectExpr("bucket", "node", "root = largest.root AS settled")
 
 
 def _similar_pairs(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float) -> np.ndarray:

@@ -14,7 +14,7 @@ from tickerloom.llm.batches import balanced, lists, structs, valid_text
 from tickerloom.llm.components import with_roots
 from tickerloom.llm.frames import annotate, join_summary, shared_keys, stored, workspace
 from tickerloom.llm.hashing import RunHasher, hash_words
-from tickerloom.llm.paragraphs import Banding, paragraph_components
+from tickerloom.llm.paragraphs import Banding, band_collisions, paragraph_components
 from tickerloom.llm.passages import find_stretches, repeated_windows, triage_stretches
 from tickerloom.llm.words import WORD, words_of
 
@@ -89,14 +89,13 @@ def _find_gaps(
         paragraphs = signatures.select(*DOCUMENT, F.inline("paragraphs"))
         distinct = paragraphs.groupBy("node").agg(F.min(F.struct(*SPAN, "bands")).alias("one"))
         distinct = store(distinct.select("node", "one.*"))
-        banded = distinct.select("node", F.explode("bands").alias("bucket"))
-        colliding = store(shared_keys(banded, ["bucket"], "node"))
+        colliding = store(band_collisions(distinct))
         stretches = signatures.select(*DOCUMENT, F.inline("stretches"))
         copied, doubtful = triage_stretches(stretches, store)
 
         suspects = distinct.join(colliding, "node", "left_semi").select(*SPAN, "node")
         units = doubtful.select(*SPAN, "node", "anchor").unionByName(suspects, True)
-        excerpts = store(_with_excerpts(units, texts)).withColumn("words", F.split("excerpt", " "))
+        excerpts = store(_with_excerpts(units, texts))
 
         wording = excerpts.where("anchor IS NULL").dropDuplicates(["node"])
         components = paragraph_components(colliding, wording, shingle_words, threshold, store)

@@ -15,13 +15,17 @@ from tickerloom.llm.frames import join_summary
 # Given two blocks of rows, the matrix that tells which pairs are linked.
 Verifier = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
+# A member travels once for each block, so beyond a few blocks they grow, as far as memory allows.
+FEW_BLOCKS = 4
+LARGE_BLOCK_ROWS = 1024
+
 
 def links_in_buckets(
     members: DataFrame, bucket: Sequence[str], payload: DataFrame, verify: Verifier, block_rows: int
 ) -> DataFrame:
     """Verify the pairs within each bucket, and return the links in summary rather than as pairs.
 
-    A bucket is dealt into blocks of about ``block_rows``, and each pair of blocks is a tile that
+    A bucket is dealt into blocks of ``block_rows`` or more, and each pair of blocks is a tile that
     any task can take. No member is dropped, and no task holds more than one tile's matrix.
 
     Args:
@@ -55,10 +59,11 @@ def links_in_buckets(
 def _deal(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
     """Repeat each member for every tile of its block. Blocks of open members are numbered first."""
     settled, opened, draw = F.col("settled"), F.col("open_blocks"), F.xxhash64("node")
+    rows = F.expr(f"greatest({block_rows}, least(count(*) / {FEW_BLOCKS}, {LARGE_BLOCK_ROWS}))")
     blocks = members.groupBy(*bucket).agg(
         F.count("*").alias("population"),
-        F.ceil(F.count_if(~settled) / block_rows).alias("open_blocks"),
-        F.ceil(F.count_if(settled) / block_rows).alias("settled_blocks"),
+        F.ceil(F.count_if(~settled) / rows).alias("open_blocks"),
+        F.ceil(F.count_if(settled) / rows).alias("settled_blocks"),
     )
     block = F.when(settled, opened + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, opened))
     partners = F.when(settled, opened).otherwise(opened + F.col("settled_blocks"))
