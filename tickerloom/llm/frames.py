@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.session import default_settings, scratch_dir, shared_dir
+from tickerloom.session import scratch_dir, shared_dir, tuned
 from tickerloom.sources import files
 
 Store = Callable[[DataFrame], DataFrame]
@@ -21,7 +21,7 @@ def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a table in the shared folder, where they outlive any executor."""
     spark = df.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_dir(spark)
-    with default_settings(spark, RELEASE_SHUFFLES):
+    with tuned(spark, RELEASE_SHUFFLES):
         df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(files.literal(path))
 
