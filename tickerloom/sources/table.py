@@ -16,19 +16,20 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.operators.joins import broadcast_if_small, new_rows_only
 from tickerloom.operators.versions import latest_per_key
-from tickerloom.session import cached
+from tickerloom.session import cached, tuned
 from tickerloom.sources import files
 from tickerloom.sources.layout import BUCKET, PERIOD, PLAIN, Layout
 
 RUN_MARKER = "_RUN-"
 BATCH = "batch"
 FOLDER_COLUMNS = f"since string, {BATCH} int, {PERIOD} date, {BUCKET} int"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A table with this many live batches folds some of them before it takes another.
 MAX_BATCHES = 32
@@ -198,8 +199,12 @@ class Table:
         if run_id:
             files.touch(self.spark, f"{staging}/{RUN_MARKER}{quote(run_id, safe='')}")
         files.publish(self.spark, staging, f"{self.path}/{target}")
-        written = self.spark.read.schema(rows.schema).parquet(files.literal(f"{self.path}/{batch}"))
-        return written.drop(PERIOD, BUCKET)
+        return self._open(self.spark.read.schema(rows.schema), [batch]).drop(PERIOD, BUCKET)
+
+    def _open(self, reader: DataFrameReader, batches: Sequence[Batch]) -> DataFrame:
+        """Spark would list the partitions in one task each; one task for each core is enough."""
+        with tuned(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*(files.literal(f"{self.path}/{batch}") for batch in batches))
 
     def _scan(self, batches: Sequence[Batch], where: Column | None = None) -> DataFrame:
         if batches:
@@ -207,7 +212,7 @@ class Table:
             reader = self.spark.read.option("basePath", snapshot)
             if self.schema:
                 reader = reader.schema(f"{self.schema}, {FOLDER_COLUMNS}")
-            rows = reader.parquet(*(files.literal(f"{self.path}/{batch}") for batch in batches))
+            rows = self._open(reader, batches)
         elif self.schema:
             row = F.lit(None).cast(f"struct<{self.schema}, {FOLDER_COLUMNS}>")
             rows = self.spark.range(1).select(F.inline(F.array(row))).limit(0)
