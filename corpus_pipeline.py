@@ -22,7 +22,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Only the text counts, so repeated rows stay or go together.
     """
-    return apply_rules(_packed(docs)).where("kept").select("document.*")
+    return _unpacked(apply_rules(_packed(docs)).where("kept"), recount=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` is counted anew.
     """
     cut = remove_repeated_passages(_packed(docs))
-    return _with_new_text(cut.where("n_removed_words = 0 OR text != ''"))
+    return _unpacked(cut.where("NOT emptied"), recount=True)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null is a source of its own, a repeated row counts each time, and texts without words go.
     """
-    return _with_new_text(mix_sources(_packed(docs), repeating_weights(SOURCE_WEIGHTS)))
+    mix = mix_sources(_packed(docs), repeating_weights(SOURCE_WEIGHTS))
+    return _unpacked(mix, recount=True)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,11 +82,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, and the whole row where their results cannot replace it."""
-    return docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    """The columns that operators read, and the rest of the row where no result can replace it."""
+    rest = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "source", "text", rest.alias("document"))
 
 
-def _with_new_text(packed: DataFrame) -> DataFrame:
+def _unpacked(packed: DataFrame, recount: bool) -> DataFrame:
     document = F.col("document").withField("text", F.col("text"))
-    document = document.withField("n_chars", F.length("text").cast("long"))
+    if recount:
+        document = document.withField("n_chars", F.length("text").cast("long"))
     return packed.select(document.alias("document")).select("document.*")

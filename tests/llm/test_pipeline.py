@@ -12,13 +12,15 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
     land_documents,
+    plan_of,
     prose,
     split,
     with_clashes,
 )
 from tickerloom.llm.frames import stored
-from tickerloom.llm.queries import PIECE_MODEL
+from tickerloom.llm.queries import PIECE_MODEL, read_corpus_table
 from tickerloom.llm.vocabulary import read_vocabulary
+from tickerloom.session import default_settings
 
 PASSAGE = prose(0, 60)
 CLEAN = [(n, prose(n, 100), "abc"[n % 3]) for n in range(1, 13)]
@@ -72,6 +74,18 @@ def test_each_stage_alone_takes_nulls_blanks_and_repeats(spark, name, wanted_ids
     assert Counter(row.doc_id for row in result.collect()) == Counter(wanted_ids)
 
 
+@pytest.mark.parametrize(
+    ("name", "python_steps"),
+    [("simhash_near_dedup", 0), ("substring_dedup", 1), ("source_mixing", 0)],
+)
+def test_applying_decisions_shuffles_texts_once(spark, tiny_dir, name, python_steps):
+    docs = read_corpus_table(spark, tiny_dir, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_texts = plan_of(result).partition("FileScan")[0]
+    assert above_texts.count("Exchange") == 1 and above_texts.count("Python") == python_steps
+
+
 @pytest.mark.parametrize("kept", [[], CLEAN[:1]])
 def test_a_run_over_a_data_folder(spark, tmp_path, kept):
     result = corpus_pipeline.run(spark, land_documents(tmp_path, kept * 2))

@@ -114,7 +114,8 @@ def test_gaps_close_cleanly_and_odd_rows_have_defined_results(spark):
     result = remove_repeated_passages(docs)
     wanted = [(doc_id, text, "mine") for (doc_id, _), text in expected]
     assert Counter(rows(result.select("doc_id", "text", "key"))) == Counter(wanted)
-    assert set(result.columns) == {*docs.columns, "n_removed_words"}
+    assert set(result.columns) == {*docs.columns, "n_removed_words", "emptied"}
+    assert rows(result.where("emptied").select("doc_id")) == [(2,)]
 
 
 def test_no_documents_give_no_rows(spark):

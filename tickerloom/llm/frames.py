@@ -72,6 +72,8 @@ def select_once(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     Among rows of equal key, the values of the columns besides the text decide, never their order.
     """
     others = F.to_json(F.struct(*(_exactly(name) for name in rows.columns if name != "text")))
+    # Left to the join, this cast would make it shuffle the rows a second time.
+    key = key.cast(facts.schema["key"].dataType)
     packed = rows.select(key.alias("key"), F.struct("*").alias("row"), others.alias("rank"))
     single = packed.groupBy("key").agg(F.min_by("row", "rank").alias("row"))
     return _unpack(single.join(facts, "key"))

@@ -50,8 +50,8 @@ def remove_repeated_passages(
     Other columns pass through, unless a result has their name. No rows give none.
 
     Returns:
-        The rows with their ``text`` shortened, ``n_removed_words``, and ``removed``: the ``first``
-        word and the ``size`` of each gap, counted in words of the original text.
+        The rows with their ``text`` shortened, ``n_removed_words``, whether that ``emptied`` it,
+        and ``removed``: the ``first`` word and ``size`` of each gap, counted in the original text.
     """
     if not 1 <= shingle_words <= min_words or min_words < 2:
         raise ValueError("min_words must be 2 or more, and shingle_words from 1 to min_words")
@@ -60,12 +60,13 @@ def remove_repeated_passages(
     gaps = _find_gaps(texts.select("key.*", "text"), banding, min_words, shingle_words, threshold)
 
     removed = F.coalesce("removed", F.array().cast(gaps.schema["removed"].dataType))
-    touched = F.col("removed").isNotNull()
+    touched, gap = F.col("removed").isNotNull(), F.get("removed", 0)
     cut = F.arrow_udf(_cut_texts, "string")(valid_text(F.when(touched, F.col("text"))), removed)
     return annotate(docs, _document_key(), gaps).withColumns(
         {
             "text": F.when(touched, cut).otherwise(F.col("text")),
             "removed": removed,
+            "emptied": touched & (gap["first"] == 0) & (gap["size"] == F.size(words_of("text"))),
             "n_removed_words": F.aggregate(removed["size"], F.expr("0L"), lambda a, b: a + b),
         }
     )
