@@ -76,7 +76,7 @@ def paragraph_components(
     """The components of the colliding paragraphs, linked by a Jaccard of ``threshold`` or more.
 
     Each paragraph is first verified against the most typical one of its bucket, which joins up a
-    group of near copies in linear time. Where a bucket still spans several components, the members
+    group of near copies in linear time. Where a bucket still spans several such stars, the members
     outside its largest are then verified against all members, so that no link is lost.
 
     Args:
@@ -87,18 +87,19 @@ def paragraph_components(
     sets = store(texts.select("node", F.array_distinct(hashes).alias("shingles")))
     members = store(_linkable(colliding, sets, threshold))
 
-    pivots = members.groupBy("bucket").agg(F.max("typicality")["node"].alias("pivot"))
+    pivots = members.groupBy("bucket").agg(F.max("typicality").alias("pivot"))
     common = F.size(F.array_intersect("shingles", "theirs"))
-    to_pivots = (
+    to_pivots = store(
         join_summary(members, pivots, ["bucket"])
-        .where("node != pivot")
-        .select("node", "pivot")
+        .selectExpr("node", "pivot", "pivot.node AS root")
+        .where("node != root")
         .distinct()
         .join(sets, "node")
-        .join(sets.toDF("pivot", "theirs"), "pivot")
+        .join(sets.toDF("root", "theirs"), "root")
         .where(common / (F.size("shingles") + F.size("theirs") - common) >= threshold)
+        .select("node", "root", "pivot")
     )
-    stars = connected_components(to_pivots.select("node", "pivot"), store)
+    stars = to_pivots.groupBy("node").agg(F.max_by("root", "pivot").alias("root"))
 
     further = links_in_buckets(
         store(_divided_buckets(with_roots(members.select("bucket", "node"), stars))),
@@ -107,7 +108,7 @@ def paragraph_components(
         partial(_similar_pairs, threshold=threshold),
         BLOCK_ROWS,
     )
-    return connected_components(stars.union(further.select("node", "root")), store)
+    return connected_components(to_pivots.drop("pivot").union(further.drop("n_links")), store)
 
 
 def _linkable(colliding: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
