@@ -28,6 +28,10 @@ STEM_LETTERS = 4
 # The likelihood-ratio statistic at which a term is tied to toxicity with p < 0.0001.
 SIGNIFICANT = 15.1
 
+# In a large sample even everyday words are significant. Toxic texts must also hold a term so many
+# times as often as the others do.
+MIN_LIFT = 3
+
 # A word is a marker of toxicity if at least this share of the labelled texts with it are toxic.
 MARKER_PURITY = 0.9
 
@@ -168,8 +172,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
         sample.select("label", F.explode(counted["columns"]).alias("term"))
         .groupBy("term")
         .agg(*tally)
+        .where(toxic * (total - total_toxic) > MIN_LIFT * (texts - toxic) * total_toxic)
         .select("term", (toxic / texts).alias("purity"), (2 * (apart - together)).alias("evidence"))
-        .where((F.col("purity") * total > total_toxic) & (F.col("evidence") >= SIGNIFICANT))
+        .where(F.col("evidence") >= SIGNIFICANT)
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
         .toArrow()
