@@ -123,7 +123,7 @@ def _links(
     block_rows = int(np.clip(4 * largest_label / codewords**2, *BLOCK_ROWS))
 
     members = store(_cell_members(vectors, index))
-    core = store(_cores(members, vectors, threshold, block_rows))
+    core = _cores(store(_near_pivots(members, vectors, threshold, block_rows)), block_rows)
     verified = links_in_buckets(
         _meetings(members, core),
         [*CELL, "with_core"],
@@ -131,7 +131,7 @@ def _links(
         partial(_close_pairs, threshold=threshold),
         block_rows,
     )
-    return verified.unionByName(_core_links(core))
+    return verified.unionByName(core.selectExpr("node", "pivot AS root", "n_links"))
 
 
 def _cell_members(vectors: DataFrame, index: MultiIndex) -> DataFrame:
@@ -154,7 +154,9 @@ def _cell_members(vectors: DataFrame, index: MultiIndex) -> DataFrame:
     )
 
 
-def _cores(members: DataFrame, vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _near_pivots(
+    members: DataFrame, vectors: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
     """The members of each crowded cell within half the threshold's angle of a resident ``pivot``.
 
     By the triangle inequality they are all linked with each other, so a huge group of near copies
@@ -163,7 +165,7 @@ def _cores(members: DataFrame, vectors: DataFrame, threshold: float, block_rows:
     crowded = (
         members.groupBy(*CELL)
         .agg(
-            F.count("*").alias("population"),
+            F.count_if("resident").alias("population"),
             F.min_by("node", F.when(F.col("resident"), F.xxhash64("node"))).alias("pivot"),
         )
         .where(F.col("population") > block_rows)
@@ -180,6 +182,20 @@ def _cores(members: DataFrame, vectors: DataFrame, threshold: float, block_rows:
     )
 
 
+def _cores(near: DataFrame, block_rows: int) -> DataFrame:
+    """The groups near a pivot that exceed a block, with each member's ``n_links`` within its group.
+
+    As in ``_close_pairs``, two visitors are not linked here.
+    """
+    totals = near.groupBy(*CELL).agg(
+        F.count("*").alias("population"),
+        F.sum("copies").alias("everyone"),
+        F.expr("sum(if(resident, copies, 0)) AS residents"),
+    )
+    large = join_summary(near, totals.where(F.col("population") > block_rows), CELL)
+    return large.withColumn("n_links", F.expr("if(resident, everyone - copies, residents)"))
+
+
 def _meetings(members: DataFrame, core: DataFrame) -> DataFrame:
     """Two buckets for each cell, which hold every pair that has a resident and is not all core.
 
@@ -194,16 +210,6 @@ def _meetings(members: DataFrame, core: DataFrame) -> DataFrame:
     return first.unionByName(second).drop("in_core")
 
 
-def _core_links(core: DataFrame) -> DataFrame:
-    """The links within each core; as in ``_close_pairs``, none between two visitors."""
-    totals = core.groupBy(*CELL).agg(
-        F.sum("copies").alias("everyone"), F.expr("sum(if(resident, copies, 0)) AS residents")
-    )
-    return join_summary(core, totals, CELL).selectExpr(
-        "node", "pivot AS root", "if(resident, everyone - copies, residents) AS n_links"
-    )
-
-
 def _dot(left: str, right: str) -> Column:
     products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
