@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import map_texts, valid_text
-from tickerloom.llm.frames import bounded_sample
+from tickerloom.llm.frames import bounded_sample, stored
 from tickerloom.llm.html_tokens import Page, Token
 
 BLOCK_BREAK = "\n\n"
@@ -51,7 +51,7 @@ class TokenWeights:
 
 def label_by_markup(pages: DataFrame, sample_rows: int = 2000) -> DataFrame:
     """Of at most ``sample_rows`` pages, those that mark their article, with it as ``main_text``."""
-    sample = bounded_sample(pages.select("html"), sample_rows)
+    sample = stored(bounded_sample(pages.select("html"), sample_rows))
     return sample.withColumn("main_text", map_texts("html", _marked_texts, "string"))
 
 
