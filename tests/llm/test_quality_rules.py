@@ -16,6 +16,7 @@ from tests.llm.corpus import (
 )
 from tickerloom.llm.quality_rules import (
     RULES,
+    STATISTICS,
     Rule,
     Trial,
     apply_rules,
@@ -77,6 +78,18 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     assert all((row.rejected_by, row.kept) == (row.source, row.source is None) for row in judged)
 
 
+def test_sharing_the_statistics_changes_neither_them_nor_the_verdicts(spark):
+    docs = with_clashes(documents(spark, enumerate([CLEAN, *JUNK.values(), *ODD_TEXTS])))
+    shared, apart = apply_rules(docs, with_statistics=True), text_statistics(apply_rules(docs))
+    assert_same(*(judged.select("doc_id", "kept", *STATISTICS) for judged in (shared, apart)))
+
+
+def test_the_job_hashes_the_phrases_of_a_text_once(spark, tiny_dir):
+    once = text_statistics(read_corpus_table(spark, tiny_dir, "documents"))
+    verdicts = quality_rule_verdicts(spark, tiny_dir)
+    assert plan_of(verdicts).count("xxhash64") == plan_of(once).count("xxhash64") > 0
+
+
 def test_rules_are_ordered_by_new_rejections_per_second():
     timed = {"slow": (10, range(50)), "fast": (1, range(20)), "shadowed": (1.5, range(20))}
     timed |= {"rare": (1, [99]), "idle": (0.5, [])}
@@ -101,4 +114,5 @@ def test_a_rejected_text_meets_no_further_rule(spark):
 
 def test_no_documents_and_no_rules(spark):
     assert apply_rules(documents(spark, [])).collect() == []
+    assert apply_rules(documents(spark, []), with_statistics=True).collect() == []
     assert apply_rules(documents(spark, [(1, None)]), rules=[]).first().kept

@@ -1,8 +1,9 @@
 """Rule-based quality filtering as a short-circuit cascade, in built-in expressions only."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,21 @@ CAPITAL = r"\p{Lu}"
 NO_LETTER = r"[^\p{L}\s\p{M}]"
 REPEAT_WINDOW = 5
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+# A text's array of ``words`` and its statistics, by name. A rule pays only for those that it reads.
+Facts = Mapping[str, Column]
+
 # No rule counts as cheaper than this share of an empty job's time, below which timings are noise.
 TIMER_NOISE = 0.1
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named test of a text and its array of words, neither null, that is true for a bad text."""
+    """A named test of a text and its facts, none of them null, that is true for a bad text."""
 
     name: str
-    rejects: Callable[[Column, Column], Column]
+    rejects: Callable[[Column, Facts], Column]
 
 
 @dataclass(frozen=True)
@@ -88,19 +94,19 @@ def _mostly_repeats(items: Column) -> Column:
     return count_repeats(items) > F.size(items) / 2
 
 
-def _mean_length(words: Column) -> Column:
-    return F.try_divide(word_chars(words), F.size(words))
+def _odd_word_length(_: Column, facts: Facts) -> Column:
+    return let(F.try_divide(facts["word_chars"], facts["n_words"]), lambda n: ~n.between(2, 20))
 
 
 RULES = (
-    Rule("too_few_words", lambda _, words: F.size(words) < 10),
-    Rule("repeated_phrases", lambda _, words: repeat_words(words) > F.size(words) / 5),
+    Rule("too_few_words", lambda _, its: its["n_words"] < 10),
+    Rule("repeated_phrases", lambda _, its: its["n_repeat_words"] > its["n_words"] / 5),
     Rule("repeated_lines", lambda text, _: let(lines_of(text), _mostly_repeats)),
-    Rule("repeated_words", lambda _, words: _stutters(words) > F.size(words) / 3),
-    Rule("too_many_symbols", lambda text, words: _count(text, SYMBOL) > F.size(words) / 10),
-    Rule("shouting", lambda text, words: _count(text, CAPITAL) > word_chars(words) / 2),
-    Rule("too_few_letters", lambda text, words: _count(text, NO_LETTER) > 0.75 * word_chars(words)),
-    Rule("odd_word_length", lambda _, words: let(_mean_length(words), lambda n: ~n.between(2, 20))),
+    Rule("repeated_words", lambda _, its: _stutters(its["words"]) > its["n_words"] / 3),
+    Rule("too_many_symbols", lambda _, its: its["n_symbols"] > its["n_words"] / 10),
+    Rule("shouting", lambda text, its: _count(text, CAPITAL) > its["word_chars"] / 2),
+    Rule("too_few_letters", lambda text, its: _count(text, NO_LETTER) > 0.75 * its["word_chars"]),
+    Rule("odd_word_length", _odd_word_length),
 )
 
 
@@ -109,24 +115,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     All are zero for a null or blank text.
     """
-    text = F.coalesce("text", F.lit(""))
-    counts = {
-        "n_words": F.size,
-        "word_chars": word_chars,
-        "n_symbols": lambda _: _count(text, SYMBOL),
-        "n_dup_lines": lambda _: count_repeats(lines_of(text)),
-        "n_repeat_words": repeat_words,
-    }
-
-    def measure(words: Column) -> Column:
-        return F.struct(*(count(words).cast("long").alias(name) for name, count in counts.items()))
-
-    measured = F.transform(F.array(words_of(text)), measure)
-    return docs.drop(*counts).select("*", F.inline_outer(measured))
+    return _with_statistics(docs)
 
 
 def apply_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    sample_rows: int = 1000,
+    with_statistics: bool = False,
 ) -> DataFrame:
     """Add ``kept``, and ``rejected_by``: the first rule to reject the text, or null.
 
@@ -138,38 +134,47 @@ def apply_rules(
 
     Rows are independent, so repeated rows and null ids need no care, and no rows give none. Other
     columns pass through, except that the results replace any of their names.
+
+    Args:
+        with_statistics: Also add the columns of ``text_statistics``. The rules then read them
+            instead of measuring again, and are ordered by the cost that is left.
     """
-    ordered = order_rules(try_rules(docs, rules, sample_rows))
-    judged = docs.withColumn("rejected_by", cascade(F.col("text"), ordered))
+    ordered = order_rules(try_rules(docs, rules, sample_rows, with_statistics))
+    if with_statistics:
+        judged = _with_statistics(docs, rejected_by=partial(_first_rejection, ordered))
+    else:
+        judged = docs.withColumn("rejected_by", cascade(F.col("text"), ordered))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
 def cascade(text: Column, rules: Sequence[Rule]) -> Column:
     """The name of the first of the rules that rejects a text; those after it are not evaluated."""
     text = F.coalesce(text, F.lit(""))
+    return let(words_of(text), lambda words: _first_rejection(rules, text, _facts(text, words)))
 
-    def first_rejection(words: Column) -> Column:
-        verdicts = (F.when(rule.rejects(text, words), rule.name) for rule in rules)
-        return F.coalesce(*verdicts, F.lit(None).cast("string"))
-
-    return let(words_of(text), first_rejection)
 
+def try_rules(
+    docs: DataFrame, rules: Sequence[Rule], sample_rows: int, with_statistics: bool = False
+) -> list[Trial]:
+    """Time each rule alone on a sample, beyond the time that reading the sample takes.
 
-def try_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[Trial]:
-    """Time each rule alone on a sample, beyond the time that reading the sample takes."""
+    The words, and ``with_statistics`` those too, are computed beforehand and cost no rule anything.
+    """
     texts = bounded_sample(docs.selectExpr("doc_id", "nvl(text, '') AS text"), sample_rows)
+    split = texts.withColumns({"words": words_of("text"), "row": F.monotonically_increasing_id()})
+    facts = _facts(F.col("text"), F.col("words"))
+    known = {name: facts[name] for name in STATISTICS if with_statistics}
+    facts |= {name: F.col(name) for name in known}
     with workspace(docs.sparkSession) as store:
-        sample = store(
-            texts.withColumns({"words": words_of("text"), "row": F.monotonically_increasing_id()})
-        )
+        sample = store(split.withColumns(known))
 
         def run(rule: Rule) -> Trial:
-            rejected = F.when(rule.rejects(F.col("text"), F.col("words")), F.col("row"))
+            rejected = F.when(rule.rejects(F.col("text"), facts), F.col("row"))
             verdicts, start = sample.select(rejected), time.perf_counter()
             rows = frozenset(row for (row,) in verdicts.collect() if row is not None)
             return Trial(rule, time.perf_counter() - start, rows)
 
-        idle = Rule("idle", lambda text, words: F.octet_length(text) < F.size(words))
+        idle = Rule("idle", lambda text, its: F.octet_length(text) < F.size(its["words"]))
         reading = min(run(idle).seconds, run(idle).seconds)
         return [
             Trial(trial.rule, max(trial.seconds - reading, TIMER_NOISE * reading), trial.rejected)
@@ -186,3 +191,37 @@ def order_rules(trials: Sequence[Trial]) -> list[Rule]:
         ordered.append(best.rule)
         gone |= best.rejected
     return ordered
+
+
+def _facts(text: Column, words: Column) -> dict[str, Column]:
+    return {
+        "words": words,
+        "n_words": F.size(words),
+        "word_chars": word_chars(words),
+        "n_symbols": _count(text, SYMBOL),
+        "n_dup_lines": count_repeats(lines_of(text)),
+        "n_repeat_words": repeat_words(words),
+    }
+
+
+def _first_rejection(rules: Sequence[Rule], text: Column, facts: Facts) -> Column:
+    verdicts = (F.when(rule.rejects(text, facts), rule.name) for rule in rules)
+    return F.coalesce(*verdicts, F.lit(None).cast("string"))
+
+
+def _with_statistics(docs: DataFrame, **derived: Callable[[Column, Facts], Column]) -> DataFrame:
+    """Add the statistics and columns ``derived`` from them. A text is split and measured once."""
+    text = F.coalesce("text", F.lit(""))
+
+    def report(words: Column, measured: Column) -> Column:
+        known = {name: measured[name] for name in STATISTICS}
+        known |= {name: of(text, {"words": words, **known}) for name, of in derived.items()}
+        return F.struct(*(value.alias(name) for name, value in known.items()))
+
+    def measure(words: Column) -> Column:
+        facts = _facts(text, words)
+        measured = F.struct(*(facts[name].cast("long").alias(name) for name in STATISTICS))
+        return let(measured, lambda bound: report(words, bound))
+
+    reports = F.transform(F.array(words_of(text)), measure)
+    return docs.drop(*STATISTICS, *derived).select("*", F.inline_outer(reports))

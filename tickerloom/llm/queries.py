@@ -8,7 +8,7 @@ from tickerloom.llm.html_extraction import extract_main_text, fit_token_weights,
 from tickerloom.llm.mixing import plan_mix, repeating_weights
 from tickerloom.llm.pieces import decode_pieces, encode_pieces
 from tickerloom.llm.quality_classifier import score_quality, train_quality
-from tickerloom.llm.quality_rules import apply_rules, text_statistics
+from tickerloom.llm.quality_rules import apply_rules
 from tickerloom.llm.simhash import simhash_duplicates
 from tickerloom.llm.substring_dedup import remove_repeated_passages
 from tickerloom.llm.token_counts import count_tokens
@@ -86,7 +86,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, whether it is too short or repetitive, and the verdict."""
-    return text_statistics(apply_rules(_texts(spark, data_dir))).selectExpr(
+    return apply_rules(_texts(spark, data_dir), with_statistics=True).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",
