@@ -1,5 +1,6 @@
 """Token counts against the tokenizers' libraries, and N-best encoding against enumeration."""
 
+from dataclasses import replace
 from itertools import product
 
 import pyarrow as pa
@@ -12,7 +13,8 @@ from tokenizers import Tokenizer
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashes
-from tickerloom.llm.pieces import decode_pieces, encode_pieces, segmentation
+from tickerloom.llm.lattice import PieceModel
+from tickerloom.llm.pieces import cut_into_words, decode_pieces, encode_pieces, segmentation
 from tickerloom.llm.queries import (
     PIECE_MODEL,
     document_segmentations,
@@ -85,6 +87,7 @@ def test_the_count_job_agrees_with_the_library_without_a_shuffle(spark, tiny_dir
 def test_the_n_best_are_distinct_spell_the_text_and_score_highest(spark, processor, n_best):
     texts = [prose(seed, seed) for seed in range(1, 35, 3)]
     texts += ["a", "the the the the", "x" + " " * 45]
+    texts += ["漢字。かな、текст!", 'f("a1b22");\r\n', "it's--done...?", "e\u0301té,x=1.5"]
     texts += ["".join(parts) for parts in product(["an", " ", "\n", "😀𐍈"], repeat=3)]
     encoded = encode_pieces(documents(spark, enumerate(texts)), PIECE_MODEL, n_best)
     ranks = [segmentation(rank).alias(f"rank_{rank}") for rank in range(n_best + 1)]
@@ -96,6 +99,17 @@ def test_the_n_best_are_distinct_spell_the_text_and_score_highest(spark, process
         assert len(set(map(tuple, paths))) == len(paths) and set(processor.decode(paths)) == {text}
 
 
+def test_no_piece_spans_a_cut_and_texts_without_spaces_are_cut_too(processor):
+    model = PieceModel.load(PIECE_MODEL)
+    special = {processor.unk_id(), processor.bos_id(), processor.eos_id(), *model.byte_ids}
+    surfaces = [model.surfaces[n].as_py() for n in range(len(model.surfaces)) if n not in special]
+    whole, _ = cut_into_words(pa.array(surfaces), replace(model, prefix=b""))
+    assert whole.to_pylist() == surfaces
+
+    words, _ = cut_into_words(pa.array(["漢字。\n" * 50_000]), model)
+    assert {word.decode() for word in words.dictionary.to_pylist()} == set(" 漢字。\n")
+
+
 def test_odd_and_long_texts_come_back_exactly(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 400_000), "ab" * 10_000, " " * 3000]
     encoded = encode_pieces(with_clashes(documents(spark, [(None, t) for t in texts])), PIECE_MODEL)

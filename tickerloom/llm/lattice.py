@@ -9,7 +9,7 @@ ICASSP 1991; Nagata, COLING 1994).
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,12 +17,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from tickerloom.llm.batches import lists
-from tickerloom.llm.vocabulary import (
-    SPACE_MARK,
-    adds_leading_space,
-    keeps_words_apart,
-    read_vocabulary,
-)
+from tickerloom.llm.vocabulary import SPACE_MARK, adds_leading_space, read_vocabulary
 
 # A byte that UTF-8 never holds. It stands before each word, and is that word's first node.
 FENCE = 0xFF
@@ -38,6 +33,8 @@ class PieceModel:
         trie: Holds ``256 * node + byte`` at the position that, plus one, is the child node.
         piece_at: The id that each trie node spells, or ``unknown``.
         byte_ids: The id of each raw byte, for characters that have no piece.
+        separates: At ``256 * byte + next byte``, whether a character starts with the second and no
+            piece holds the two in a row. Every path then passes between them.
     """
 
     surfaces: pa.Array
@@ -47,7 +44,7 @@ class PieceModel:
     byte_ids: np.ndarray
     unknown: int
     prefix: bytes
-    keeps_words_apart: bool
+    separates: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -61,6 +58,7 @@ class PieceModel:
         surfaces = {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
         steps: dict[int, int] = {}
         spelled: dict[int, int] = {}
+        separates = np.tile(_starts_character(np.arange(256)), 256)
         for piece in sorted(set(range(size)) - set(byte_ids)):
             if piece == unknown or model.is_control(piece) or model.is_unused(piece):
                 surfaces[piece] = model.decode([piece]).encode()
@@ -69,6 +67,7 @@ class PieceModel:
             for byte in surfaces[piece]:
                 node = steps.setdefault(256 * node + byte, len(steps) + 1)
             spelled[node] = piece
+            separates[[256 * byte + after for byte, after in pairwise(surfaces[piece])]] = False
 
         piece_at = np.full(len(steps) + 1, unknown, np.min_scalar_type(size))
         piece_at[list(spelled)] = list(spelled.values())
@@ -82,7 +81,7 @@ class PieceModel:
             byte_ids=np.array(byte_ids),
             unknown=unknown,
             prefix=b" " if adds_leading_space(model) else b"",
-            keeps_words_apart=keeps_words_apart(model),
+            separates=separates,
         )
 
 
@@ -149,7 +148,7 @@ class Lattice:
     def _find_edges(self) -> np.ndarray:
         """At ``[size - 1, node]``, the id of the piece of so many bytes that ends at a node."""
         model, data = self._model, self._data
-        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        characters = np.flatnonzero(_starts_character(data))
         nodes, states, found = characters, np.zeros(len(characters), np.int64), []
         while len(nodes):
             states = model.trie.get_indexer(256 * states + data[nodes]) + 1
@@ -186,6 +185,10 @@ class Lattice:
         return forward, last_size, regrets
 
 
+def _starts_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 != 0x80
+
+
 def _unroll(path: tuple | None, words: int) -> list[list[int]]:
     ids: list[list[int]] = [[] for _ in range(words)]
     while path:

@@ -22,7 +22,6 @@ from tickerloom.llm.batches import (
 )
 from tickerloom.llm.lattice import Lattice, PieceModel
 
-SPACE = ord(" ")
 ENCODING = (
     "ids array<int>, score double, alternatives "
     "array<struct<score double, edits array<struct<start int, size int, ids array<int>>>>>"
@@ -82,8 +81,26 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
     return decode(ids)
 
 
+def cut_into_words(texts: pa.Array, model: PieceModel) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts where every path must pass, so that a repeated word needs only one lattice.
+
+    That is wherever no piece can span: in most vocabularies before spaces and around digits, line
+    breaks, punctuation and ideographs. So scripts without spaces fall into short words too.
+    """
+    raw = texts.cast(pa.large_binary()).to_pylist()
+    prefixed = pa.array([text and model.prefix + text for text in raw], pa.large_binary())
+    data, text_offsets = _bytes_of(prefixed)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = model.separates.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words.dictionary_encode(), np.searchsorted(cuts, text_offsets)
+
+
 def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> pa.Array:
-    words, word_offsets = _split_words(texts, model)
+    words, word_offsets = cut_into_words(texts, model)
     lattice, codes = Lattice(model, *_bytes_of(words.dictionary)), words.indices.to_numpy()
     spelled = lattice.best_paths().take(codes)
     id_offsets = spelled.offsets.to_numpy()
@@ -99,21 +116,6 @@ def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> pa.Array:
     )
 
 
-def _split_words(texts: pa.Array, model: PieceModel) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts where every path must pass, so that a repeated word needs only one lattice."""
-    raw = texts.cast(pa.large_binary()).to_pylist()
-    prefixed = pa.array([text and model.prefix + text for text in raw], pa.large_binary())
-    data, text_offsets = _bytes_of(prefixed)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if model.keeps_words_apart:
-        is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return words.dictionary_encode(), np.searchsorted(cuts, text_offsets)
-
-
 def _alternatives(
     lattice: Lattice, words: np.ndarray, id_starts: np.ndarray, score: float, wanted: int
 ) -> Iterator[dict]:
