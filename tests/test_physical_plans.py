@@ -13,6 +13,7 @@ from tickerloom.operators.evaluation import rolling_evaluation
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.ranking import single_slice
 from tickerloom.operators.training import train_direction_models
+from tickerloom.operators.windows import is_among_latest
 from tickerloom.plans.inputs import read_bars, read_features, read_scores
 from tickerloom.session import default_settings
 from tickerloom.sources import macro_feed, price_feed, sentiment_feed, updates
@@ -49,6 +50,13 @@ def test_features_and_training_share_one_shuffle_by_symbol(spark, tiny_dir, plan
     assert "partial_max_by" in text and "SortAggregate" not in text
 
 
+def test_marking_the_latest_days_adds_no_shuffle_or_sort(spark, tiny_dir, plan):
+    features = read_features(spark, tiny_dir)
+    plain, marked = plan(features), plan(features.withColumn("latest", is_among_latest(7)))
+    assert shuffle_keys(marked) == shuffle_keys(plain)
+    assert marked.count("Sort [") == plain.count("Sort [")
+
+
 def test_all_indicators_share_one_shuffle_and_one_python_pass(spark, tiny_dir, plan):
     text = plan(with_indicators(read_bars(spark, tiny_dir)))
     assert shuffle_keys(text) == ["symbol", "symbol, date"]

@@ -37,6 +37,10 @@ def test_calls_follow_the_stored_predictions_and_mostly_the_true_days(
     assert sorted(calls.index) == sorted(n_train.index)
     predicted = stored("predictions").groupby("symbol").predicted_price_direction
     assert made.to_dict() == predicted.agg(vote).to_dict()
+    modelled = features[features.symbol.isin(n_train.index)]
+    voting = (stored("predictions"), modelled.groupby("symbol").tail(7))
+    found, wanted = (sorted(zip(days.symbol, days.date, strict=True)) for days in voting)
+    assert found == wanted
     assert set(calls.start_date) == {day("2025-03-31")}
     assert set(calls.end_date) == {day("2025-04-04")}
     true_votes = features.groupby("symbol").tail(7).groupby("symbol").price_direction.agg(vote)

@@ -92,6 +92,11 @@ def next_week_close() -> Column:
     return last_close.over(weeks.rangeBetween(7, 7))
 
 
+def is_among_latest(n: int) -> Column:
+    """Whether a row is one of its symbol's last ``n``."""
+    return F.lead("date", n).over(history()).isNull()
+
+
 def latest_rows(df: DataFrame, n: int, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The ``n`` rows with the latest dates for each key, or all if it has fewer."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))

@@ -30,7 +30,7 @@ from tickerloom.operators.voting import (
     predict_days,
     weekly_vote,
 )
-from tickerloom.operators.windows import latest_rows
+from tickerloom.operators.windows import is_among_latest
 from tickerloom.plans.features.panel import read_panel
 from tickerloom.plans.models.training import evaluation_report, fit_models, score_period
 from tickerloom.sources.layout import Layout
@@ -38,6 +38,9 @@ from tickerloom.sources.warehouse import STORE_KEYS, ResumableRun, Warehouse, in
 
 __all__ = ["weekly_forecast_run", "model_diagnostics_run"]
 
+# In this order, the scans for the training, hold-out and voting days skip each other's row groups.
+BY_USE = Layout(order=["is_voting_day", "date"])
+
 
 def weekly_forecast_run(
     spark: SparkSession,
@@ -59,7 +62,7 @@ def weekly_forecast_run(
     scored = run.stages(
         {
             "evaluations": lambda: evaluation_report(holdout(), train_end),
-            "predictions": lambda: predict_days(latest_rows(features, VOTING_DAYS), models),
+            "predictions": lambda: predict_days(features.where("is_voting_day"), models),
         }
     )
     votes = run.stage("weekly_votes", lambda: weekly_vote(scored["predictions"]))
@@ -117,6 +120,10 @@ def _train(
 ) -> tuple[DataFrame, DataFrame]:
     """The stages that both jobs share; returns the stored features and models."""
     panel = run.stage("panel", lambda: read_panel(run.warehouse.spark, data_dir, symbols))
-    # In date order, the scans for the training and hold-out days skip each other's row groups.
-    features = run.stage("features", lambda: build_features(panel), Layout(order=["date"]))
+    features = run.stage("features", lambda: _marked_features(panel), BY_USE)
     return features, run.stage("direction_models", lambda: fit_models(features, train_end))
+
+
+def _marked_features(panel: DataFrame) -> DataFrame:
+    """Mark the voting days while histories are sorted anyway, so that a filter can find them."""
+    return build_features(panel).withColumn("is_voting_day", is_among_latest(VOTING_DAYS))
