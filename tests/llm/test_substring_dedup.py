@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +10,66 @@ import pytest
 
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose, split, with_clashes
-from tickerloom.llm import paragraphs
+from tickerloom.llm import line_runs, paragraphs
 from tickerloom.llm.hashing import RunHasher, hash_words
 from tickerloom.llm.paragraphs import Banding
 from tickerloom.llm.queries import deduplicated_passages, read_corpus_table
 from tickerloom.llm.substring_dedup import remove_repeated_passages
 
 
+def shingles(words):
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+
+
+def alike(ours, theirs):
+    return not ours.isdisjoint(theirs) and len(ours & theirs) / len(ours | theirs) >= 0.8
+
+
+def in_lines(text, *sizes):
+    words, edges = text.split(), list(accumulate(sizes, initial=0))
+    return "\n".join(" ".join(words[start:stop]) for start, stop in zip(edges, edges[1:]))
+
+
+def slow_line_runs(text):
+    first, sizes = 0, [len(split(line)) for line in (text or "").split("\n")]
+    for short, block in groupby(sizes, lambda size: size < 50):
+        edges = list(accumulate(block, initial=first))
+        first = edges[-1]
+        if short and edges[-1] - edges[0] >= 50:
+            yield edges[0], edges[-1]
+            for edge in edges:
+                yield from [(edge, stop) for stop in edges if stop - edge >= 50][:1]
+                yield from [(start, edge) for start in edges if edge - start >= 50][-1:]
+
+
 def slow_removals(texts):
     """For texts in the order of their ids, the positions of the words that each must lose."""
-    lost, holders, long_lines = {doc_id: set() for doc_id, _ in texts}, {}, {}
+    lost, holders, lines, runs = {doc_id: set() for doc_id, _ in texts}, {}, {}, {}
     for doc_id, text in texts:
         words, first = split(text), 0
         for at in range(len(words) - 49):
             if holders.setdefault(" ".join(words[at : at + 50]), doc_id) < doc_id:
                 lost[doc_id].update(range(at, at + 50))
         for line in map(split, (text or "").split("\n")):
-            if len(line) >= 50:
-                runs = {tuple(line[at : at + 5]) for at in range(len(line) - 4)}
-                long_lines[doc_id, first, first + len(line)] = runs
+            if line:
+                lines[doc_id, first, first + len(line)] = shingles(line)
             first += len(line)
+        for start, stop in slow_line_runs(text):
+            runs[doc_id, start, stop] = shingles(words[start:stop])
     similar = (
         (one, other)
-        for (one, ours), (other, theirs) in combinations(long_lines.items(), 2)
-        if not ours.isdisjoint(theirs) and len(ours & theirs) / len(ours | theirs) >= 0.8
+        for (one, ours), (other, theirs) in combinations(lines.items(), 2)
+        if alike(ours, theirs)
     )
-    for (doc_id, start, stop), (keeper, *_) in components(long_lines, similar).items():
+    for (doc_id, start, stop), (keeper, *_) in components(lines, similar).items():
         if doc_id > keeper:
             lost[doc_id].update(range(start, stop))
+    for ((keeper, *_), theirs), ((doc_id, start, stop), ours) in combinations(runs.items(), 2):
+        if doc_id > keeper and alike(ours, theirs):
+            lost[doc_id].update(range(start, stop))
+    for doc_id, found in lost.items():
+        windows = (range(at, at + 50) for at in found)
+        lost[doc_id] = set().union(*filter(found.issuperset, windows))
     return lost
 
 
@@ -92,6 +124,41 @@ def test_a_crowd_around_one_passage_is_settled_without_comparing_its_pairs(spark
     assert_matches_brute_force(remove_repeated_passages(documents(spark, texts)), texts)
 
 
+def test_edited_copies_made_of_short_lines_go_whole(spark):
+    # Made-up texts, edited so that no 50 words in a row are left as they were.
+    cases = [([10] * 9, [45]), ([25, 48, 2, 21], [35, 60]), ([1] * 70, [35])]
+    texts = []
+    for seed, (sizes, changes) in enumerate(cases):
+        text = prose(seed, sum(sizes))
+        texts += [in_lines(text, *sizes), in_lines(edited(text, *changes), *sizes)]
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == [texts[0], "", texts[2], "", texts[4], ""]
+
+
+def test_the_minimum_applies_to_the_span_of_adjacent_repeats(spark):
+    one, two, three, own = prose(0, 30), prose(1, 18), prose(2, 2), prose(3, 60)
+    texts = [
+        f"{three}\n{prose(4, 60)}\n{two}\n{prose(5, 60)}\n{one}",
+        f"{own}\n{edited(one, 29)}\n\n{two}\n{three}",
+        f"{one}\n{two}\n{prose(6, 60)}\n{three}",
+    ]
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == [texts[0], own, texts[2]]
+
+
+def test_overlapping_runs_match_brute_force_and_do_not_chain(spark, monkeypatch):
+    monkeypatch.setattr(line_runs, "BLOCK_ROWS", 8)
+    chance, poem, template = random.Random(0), prose(0, 300), prose(1, 160)
+    texts = [in_lines(poem, *[3] * 20), in_lines(poem, *[3] * 100), in_lines(poem, *[4] * 75)]
+    for _ in range(50):
+        changes = chance.sample(range(0, 160, 7), chance.choice([2, 3, 5]))
+        texts.append(in_lines(edited(template, *changes), *chance.choices([8, 10, 20], k=12)))
+    numbered = list(enumerate(texts))
+    result = remove_repeated_passages(documents(spark, numbered), recall=0.999999, max_hashes=128)
+    assert_matches_brute_force(result, numbered)
+    assert 60 <= result.where("doc_id = 1").first().n_removed_words < 70
+
+
 def test_the_job_matches_brute_force(spark, tiny_dir):
     texts = sorted(rows(read_corpus_table(spark, tiny_dir, "documents").select("doc_id", "text")))
     assert_matches_brute_force(deduplicated_passages(spark, tiny_dir), texts)

@@ -7,14 +7,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import lists, offsets_of, ranges
 from tickerloom.llm.components import connected_components, with_roots
 from tickerloom.llm.frames import Store, join_summary
 from tickerloom.llm.hashing import RunHasher, scramble
-from tickerloom.llm.tiles import links_in_buckets
+from tickerloom.llm.tiles import Verifier, links_in_buckets
 from tickerloom.llm.words import shingle_hashes
 from tickerloom.operators.rows import stack_results
 
@@ -70,6 +70,23 @@ def band_collisions(paragraphs: DataFrame) -> DataFrame:
     return join_summary(banded, buckets.where("population > 1"), ["bucket"])
 
 
+def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``node`` with the distinct ``shingles`` of its ``excerpt``."""
+    hashes = shingle_hashes(F.split("excerpt", " "), shingle_words)
+    return texts.select("node", F.array_distinct(hashes).alias("shingles"))
+
+
+def jaccard(ours: str, theirs: str) -> Column:
+    """The Jaccard similarity of two columns of sets."""
+    common = F.size(F.array_intersect(ours, theirs))
+    return common / (F.size(ours) + F.size(theirs) - common)
+
+
+def jaccard_verifier(threshold: float) -> Verifier:
+    """Links the rows of a tile whose ``shingles`` reach the threshold."""
+    return partial(_similar_pairs, threshold=threshold)
+
+
 def paragraph_components(
     colliding: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, store: Store
 ) -> DataFrame:
@@ -83,12 +100,10 @@ def paragraph_components(
         colliding: The result of ``band_collisions``.
         texts: One row of ``node`` and ``excerpt`` for each of those paragraphs.
     """
-    hashes = shingle_hashes(F.split("excerpt", " "), shingle_words)
-    sets = store(texts.select("node", F.array_distinct(hashes).alias("shingles")))
+    sets = store(shingle_sets(texts, shingle_words))
     members = store(_linkable(colliding, sets, threshold))
 
     pivots = members.groupBy("bucket").agg(F.max("typicality").alias("pivot"))
-    common = F.size(F.array_intersect("shingles", "theirs"))
     to_pivots = store(
         join_summary(members, pivots, ["bucket"])
         .selectExpr("node", "pivot", "pivot.node AS root")
@@ -96,7 +111,7 @@ def paragraph_components(
         .distinct()
         .join(sets, "node")
         .join(sets.toDF("root", "theirs"), "root")
-        .where(common / (F.size("shingles") + F.size("theirs") - common) >= threshold)
+        .where(jaccard("shingles", "theirs") >= threshold)
         .select("node", "root", "pivot")
     )
     stars = to_pivots.groupBy("node").agg(F.max_by("root", "pivot").alias("root"))
@@ -105,7 +120,7 @@ def paragraph_components(
         store(_divided_buckets(with_roots(members.select("bucket", "node"), stars))),
         ["bucket"],
         sets.withColumn("copies", F.lit(1)),
-        partial(_similar_pairs, threshold=threshold),
+        jaccard_verifier(threshold),
         BLOCK_ROWS,
     )
     return connected_components(to_pivots.drop("pivot").union(further.drop("n_links")), store)

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import balanced, lists, structs, valid_text
+from tickerloom.llm.batches import balanced, lists, offsets_of, structs, valid_text
 from tickerloom.llm.components import with_roots
 from tickerloom.llm.frames import annotate, join_summary, shared_keys, stored, workspace
 from tickerloom.llm.hashing import RunHasher, hash_words
+from tickerloom.llm.line_runs import find_line_runs, repeated_runs, run_collisions
 from tickerloom.llm.paragraphs import Banding, band_collisions, paragraph_components
 from tickerloom.llm.passages import find_stretches, repeated_windows, triage_stretches
 from tickerloom.llm.words import WORD, words_of
@@ -24,6 +25,7 @@ SPAN = (*DOCUMENT, "first", "size")
 UNIT = "first int, size int, node long"
 SIGNATURES = (
     f"rank long, digest long, paragraphs array<struct<{UNIT}, bands array<long>>>, "
+    f"runs array<struct<{UNIT}, bands array<long>>>, "
     f"stretches array<struct<{UNIT}, anchor long>>"
 )
 LAST_RANK = 2**63 - 1
@@ -39,10 +41,12 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove the paragraphs and passages that repeat those of a document with a lower ``doc_id``.
 
-    A paragraph is a line. Those of ``min_words`` or more are linked if the Jaccard similarity of
-    their word shingles reaches ``threshold``, and each component stays only in its first document.
-    Bands are tuned, within ``max_hashes``, to find a pair at the threshold with the given
-    ``recall``. Verbatim runs of ``min_words`` or more go as well, wherever they start and end.
+    A paragraph is a line of any length. Paragraphs are linked if their words are equal or the
+    Jaccard similarity of their word shingles reaches ``threshold``, and a component repeats in all
+    but its first document. A run of short lines (see ``find_line_runs``) repeats if it is that
+    similar to an earlier document's. Bands are tuned, within ``max_hashes``, to find a pair at the
+    threshold with the given ``recall``. Verbatim runs of ``min_words`` or more repeat wherever they
+    start and end. Repeats that touch or overlap are merged, and go if they span ``min_words``.
 
     Repeats within a document stay. Rows of equal id count as one document, and null is the highest
     id. A text that loses nothing, a null one included, is returned as it is; one that loses every
@@ -88,23 +92,40 @@ def _find_gaps(
     with workspace(texts.sparkSession) as store:
         signatures = store(texts.mapInArrow(sign, SIGNATURES))
         paragraphs = signatures.select(*DOCUMENT, F.inline("paragraphs"))
-        distinct = paragraphs.groupBy("node").agg(F.min(F.struct(*SPAN, "bands")).alias("one"))
-        distinct = store(distinct.select("node", "one.*"))
+        distinct = store(_first_occurrences(paragraphs.where("size(bands) > 0")))
         colliding = store(band_collisions(distinct))
+        runs = store(_first_occurrences(signatures.select(*DOCUMENT, F.inline("runs"))))
+        colliding_runs = store(run_collisions(runs))
         stretches = signatures.select(*DOCUMENT, F.inline("stretches"))
         copied, doubtful = triage_stretches(stretches, store)
 
-        suspects = distinct.join(colliding, "node", "left_semi").select(*SPAN, "node")
+        suspects = _suspects(distinct, colliding, "paragraph")
+        suspects = suspects.union(_suspects(runs, colliding_runs, "run"))
         units = doubtful.select(*SPAN, "node", "anchor").unionByName(suspects, True)
         excerpts = store(_with_excerpts(units, texts))
 
-        wording = excerpts.where("anchor IS NULL").dropDuplicates(["node"])
+        wording = excerpts.where("kind = 'paragraph'").dropDuplicates(["node"])
         components = paragraph_components(colliding, wording, shingle_words, threshold, store)
         clustered = with_roots(paragraphs.select(*SPAN, "node"), components)
         similar = shared_keys(clustered, ["root"], "rank").where("rank > lowest")
         verbatim = repeated_windows(excerpts.where("anchor IS NOT NULL"), min_words, store)
-        spans = similar.select(*SPAN).union(copied.select(*SPAN)).union(verbatim.select(*SPAN))
-        return stored(_merge_spans(spans))
+        wording = excerpts.where("kind = 'run'").dropDuplicates(["node"])
+        repeated = repeated_runs(colliding_runs, wording, shingle_words, threshold, store)
+        edited = signatures.select(*DOCUMENT, F.inline("runs")).join(repeated, "node", "left_semi")
+        spans = (found.select(*SPAN) for found in (similar, edited, copied, verbatim))
+        merged = stored(_merge_spans(reduce(DataFrame.union, spans), min_words))
+        # Pushed into the merge, this filter would sort a document's spans anew for each of them.
+        return merged.where("size(removed) > 0")
+
+
+def _first_occurrences(units: DataFrame) -> DataFrame:
+    firsts = units.groupBy("node").agg(F.min(F.struct(*SPAN, "bands")).alias("one"))
+    return firsts.select("node", "one.*")
+
+
+def _suspects(units: DataFrame, colliding: DataFrame, kind: str) -> DataFrame:
+    suspects = units.join(colliding, "node", "left_semi")
+    return suspects.select(*SPAN, "node", F.lit(kind).alias("kind"))
 
 
 def _signatures(
@@ -117,14 +138,23 @@ def _signatures(
             hashes, line_offsets = hash_words(lines.values)
             hasher, offsets = RunHasher(hashes), line_offsets[lines.offsets.to_numpy()]
 
-            is_long = np.diff(line_offsets) >= min_words
-            starts, sizes = line_offsets[:-1][is_long], np.diff(line_offsets)[is_long]
-            bands = banding.keys(hasher, starts, sizes, shingle_words)
+            has_words = np.diff(line_offsets) > 0
+            starts, sizes = line_offsets[:-1][has_words], np.diff(line_offsets)[has_words]
+            # A line shorter than a shingle gets no bands: it matches its copies by ``node``.
+            banded = sizes >= shingle_words
+            bands = banding.keys(hasher, starts[banded], sizes[banded], shingle_words)
+            bands = lists(offsets_of(banded * banding.bands), bands.values)
             paragraphs = _units(hasher, offsets, starts, sizes, bands=bands)
+            starts, sizes = find_line_runs(line_offsets, offsets, min_words)
+            # Runs overlap, so together they can hold many times the words of the batch.
+            shares = list(balanced(sizes)) or [slice(0)]
+            bands = [banding.keys(hasher, starts[at], sizes[at], shingle_words) for at in shares]
+            runs = _units(hasher, offsets, starts, sizes, bands=pa.concat_arrays(bands))
             starts, sizes, anchors = find_stretches(hasher, offsets, min_words)
             stretches = _units(hasher, offsets, starts, sizes, anchor=anchors)
             keys = {name: rows[name] for name in DOCUMENT}
-            yield pa.record_batch({**keys, "paragraphs": paragraphs, "stretches": stretches})
+            units = {"paragraphs": paragraphs, "runs": runs, "stretches": stretches}
+            yield pa.record_batch(keys | units)
 
 
 def _units(
@@ -156,10 +186,11 @@ def _with_excerpts(units: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
+def _merge_spans(spans: DataFrame, min_words: int) -> DataFrame:
     """One row per document, with its spans in order and joined where they touch or overlap.
 
     With starts and ends sorted on their own, a gap opens where a start lies past the end before it.
+    Joined spans of fewer than ``min_words`` are left out.
     """
     return (
         spans.groupBy(*DOCUMENT)
@@ -172,6 +203,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
                    filter(stops, (stop, n) -> nvl(get(starts, n + 1) > stop, true)),
                    (start, stop) -> struct(start AS first, stop - start AS size)) AS removed""",
         )
+        .withColumn("removed", F.filter("removed", lambda span: span["size"] >= min_words))
     )
 
 

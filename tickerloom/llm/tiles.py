@@ -56,6 +56,37 @@ def links_in_buckets(
     )
 
 
+def later_in_buckets(
+    members: DataFrame, bucket: Sequence[str], payload: DataFrame, verify: Verifier, block_rows: int
+) -> DataFrame:
+    """Each open ``node`` that is linked directly to a member of a lower ``rank``, once per tile.
+
+    Tiles are those of ``links_in_buckets``; the ``payload`` has a ``rank`` in place of ``copies``.
+    """
+    tile = [*bucket, "low_block", "high_block"]
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, tile):
+            bounds = pairwise([*group_starts(rows, tile), len(rows)])
+            yield pa.concat_batches([_later(rows[start:stop], verify) for start, stop in bounds])
+
+    return (
+        _deal(members, bucket, block_rows)
+        .join(payload, "node")
+        .repartition(*tile)
+        .sortWithinPartitions(*tile)
+        .mapInArrow(compare, "node long")
+    )
+
+
+def _later(tile: pa.RecordBatch, verify: Verifier) -> pa.RecordBatch:
+    opened = tile.filter(~tile["settled"].to_numpy(False))
+    if len(opened):
+        follows = np.greater.outer(opened["rank"].to_numpy(), tile["rank"].to_numpy())
+        opened = opened.filter((verify(opened, tile) & follows).any(axis=1))
+    return opened.select(["node"])
+
+
 def _deal(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
     """Repeat each member for every tile of its block. Blocks of open members are numbered first."""
     settled, opened, draw = F.col("settled"), F.col("open_blocks"), F.xxhash64("node")
