@@ -82,6 +82,27 @@ def test_the_article_is_found_in_unseen_layouts(spark, weights, trained):
     assert found == [ARTICLE] * 2 * len(LAYOUTS)
 
 
+def test_a_text_over_several_articles_is_returned_whole(spark, weights):
+    parts = [prose(seed, 60) for seed in range(10, 22)]
+    articles = "".join(f"<article><p>{part}</p></article>" for part in parts)
+    headed = articles.replace("<article>", "<article><h1>Title</h1>", 1)
+    pages = [f"{LINKS}{articles}{LINKS}", f"<main>{articles}</main>", f"{LINKS}{headed}{LINKS}"]
+    text = "\n\n".join(parts)
+    assert extracted(spark, pages, weights) == [text, text, f"Title\n\n{text}"]
+
+
+def test_a_teaser_does_not_displace_the_text_or_become_its_label(spark, weights):
+    teaser, text = f"<p>{prose(4, 20)}</p></article>{LINKS}", OPENING + ENDING
+    pages = [
+        f"<article>{teaser}<main>{text}</main>",
+        f"<article><h1>Teaser</h1>{teaser}<main>{text}</main>",
+        f"<main><div><article>{teaser}</div><div>{text}</div></main>",
+    ]
+    assert extracted(spark, pages, weights) == [ARTICLE] * 3
+    labelled = label_by_markup(frame(spark, "html string", zip(pages)))
+    assert labelled.where("main_text IS NOT NULL").isEmpty()
+
+
 def test_odd_and_broken_pages(spark, weights):
     assert extracted(spark, FRAGMENTS, weights) == list(FRAGMENTS.values())
 

@@ -107,7 +107,9 @@ def _main_texts(sources: pa.Array, weights: TokenWeights) -> pa.Array:
 
 def _marked_texts(sources: pa.Array) -> pa.Array:
     def marked_text(source: str) -> str | None:
-        return _render([t for t in Page(source).tokens().values() if t.zone == "article"]) or None
+        tokens = [t for t in Page(source).tokens().values() if t.zone != "outside"]
+        in_doubt = any(t.zone == "unmarked" for t in tokens)
+        return None if in_doubt else _render(tokens) or None
 
     return pa.array(map(marked_text, sources.to_pylist()), pa.string())
 

@@ -45,7 +45,7 @@ FURNITURE_NAMES = set(
 # A name that starts like this tells about an element's surroundings or topic, not what it is.
 QUALIFIERS = ("category", "has", "no", "tag", "with")
 
-# An article without the page's headline must hold this share of its words, or it is only a teaser.
+# Articles beside the one with the headline must hold this share of the words, or they are teasers.
 ARTICLE_SHARE = 0.1
 
 
@@ -53,8 +53,8 @@ class Token(NamedTuple):
     """A tag or a run of text.
 
     Attributes:
-        zone: ``article`` in the page's marked article, ``outside`` beyond that or beyond its marked
-            main part, and else ``unmarked``.
+        zone: ``article`` in the page's leading article, ``unmarked`` where else the markup
+            allows for main text, and ``outside`` where it does not.
         linked: Whether most words of the token's block are links.
         role: ``text``, or a tag's part in the layout: ``inline``, ``block`` or ``container``.
         content: The decoded text, or the tag's name.
@@ -109,18 +109,35 @@ class Page:
     def tokens(self) -> dict[int, Token]:
         """The tokens by position, zoned, with each piece of furniture reduced to one tag."""
         shown, positions = self._without(self._is_furniture)
-        words = sum(self._items[at][3] for at in positions if self._items[at][1] == "text")
-        marked = [e for e in shown if e.mark and e.words]
-        marked = [e for e in marked if e.has_headline or e.words >= ARTICLE_SHARE * words]
-        if not marked:
-            return {at: self._token(at, "unmarked") for at in positions}
-
-        main = max(marked, key=lambda e: (e.mark == "article", e.has_headline, e.words))
-        inside, zone = range(main.start + 1, main.stop), "unmarked"
-        if main.mark == "article":
-            zone = "article"
+        zones = self._zones([e for e in shown if e.words], positions)
+        if any(e.mark == "article" and e.words for e in shown):
             _, positions = self._without(lambda e: self._is_furniture(e) or _is_menu(e))
-        return {at: self._token(at, zone if at in inside else "outside") for at in positions}
+        return {at: self._token(at, zones.get(at, "outside")) for at in positions}
+
+    def _zones(self, worded: list[Element], positions: list[int]) -> dict[int, str]:
+        """The zones of the positions that may hold main text, which can span several articles."""
+        articles = [e for e in worded if e.mark == "article"]
+        mains = [e for e in worded if e.mark == "main"]
+        landmarks = mains + [e for e in worded if e.name == "h1"]
+        lead = max(articles, key=lambda e: (e.has_headline, e.words), default=None)
+        if not lead or not self._leads(lead, landmarks, positions):
+            return dict.fromkeys(_inside(mains + articles) if mains else positions, "unmarked")
+
+        zones = dict.fromkeys(_inside([lead]), "article")
+        others = _inside(articles).intersection(positions).difference(zones)
+        further = [at for at in others if self._items[at][0].name in TEXT_BLOCKS]
+        if further and self._words(further) >= ARTICLE_SHARE * self._words(positions):
+            zones |= dict.fromkeys(others, "unmarked")
+        return zones
+
+    def _leads(self, article: Element, landmarks: list[Element], positions: list[int]) -> bool:
+        """Whether an article has all words, or a headline while no landmark stands apart."""
+        if article.has_headline:
+            return all(e.start < article.stop and article.start < e.stop for e in landmarks)
+        return not self._words([at for at in positions if not article.start <= at < article.stop])
+
+    def _words(self, positions: list[int]) -> int:
+        return sum(self._items[at][3] for at in positions if self._items[at][1] == "text")
 
     def _is_furniture(self, element: Element) -> bool:
         """Whether an element says so, and does not wrap the headline and most of the text."""
@@ -184,6 +201,15 @@ class Page:
                 self._blocks.pop()
 
 
+def _inside(elements: list[Element]) -> set[int]:
+    """The positions after the first tag of any of the elements, each visited once."""
+    positions, resume = set(), 0
+    for element in sorted(elements, key=lambda e: e.start):
+        positions.update(range(max(element.start + 1, resume), element.stop))
+        resume = max(resume, element.stop)
+    return positions
+
+
 def _mostly_links(element: Element) -> bool:
     return 2 * element.linked_words > element.words
 
