@@ -1,5 +1,8 @@
 """Row operators and joins."""
 
+from datetime import timedelta
+from itertools import product
+
 import pytest
 
 from tests.builders import day, frame
@@ -8,7 +11,7 @@ from tickerloom.operators import joins
 from tickerloom.operators import rows as row_operators
 from tickerloom.operators.versions import earliest_per_key, latest_per_key
 from tickerloom.operators.voting import weekly_vote
-from tickerloom.operators.windows import latest_rows
+from tickerloom.operators.windows import latest_rows, next_week_close
 
 JANUARY = [day(f"2025-01-{number:02}") for number in range(1, 11)]
 
@@ -75,3 +78,27 @@ def test_short_histories_vote_whole_and_a_tie_is_down(spark):
     predictions = frame(spark, "symbol string, date date, predicted_price_direction int", listed)
     calls = weekly_vote(latest_rows(predictions, 7)).select("symbol", "votes", "direction_label")
     assert rows(calls) == [("LONG", 7, "up"), ("SHORT", 1, "up"), ("TIED", 6, "down")]
+
+
+def test_next_weeks_close_skips_weekends_gaps_and_missing_closes(spark):
+    calendar = [day("2024-12-23") + timedelta(offset) for offset in range(35)]
+    histories = {
+        f"S{step}-{missing}": {
+            today: None if today.weekday() >= missing else 100.0 - number
+            for number, today in enumerate(calendar[::step])
+        }
+        for step, missing in product((1, 2, 3, 8, 15), range(8))
+    }
+
+    def by_calendar(closes, today):
+        week = [closes.get(today + timedelta(7 - today.weekday() + offset)) for offset in range(5)]
+        return next((close for close in reversed(week) if close is not None), None)
+
+    listed = [
+        (symbol, today, close, by_calendar(closes, today))
+        for symbol, closes in histories.items()
+        for today, close in closes.items()
+    ]
+    days = frame(spark, "symbol string, date date, close double", [row[:3] for row in listed])
+    found = days.withColumn("end_close", next_week_close())
+    assert sorted(map(tuple, found.collect())) == sorted(listed)

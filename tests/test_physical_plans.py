@@ -13,7 +13,7 @@ from tickerloom.operators.evaluation import rolling_evaluation
 from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.ranking import single_slice
 from tickerloom.operators.training import train_direction_models
-from tickerloom.operators.windows import is_among_latest
+from tickerloom.operators.windows import is_among_latest, next_week_close
 from tickerloom.plans.inputs import read_bars, read_features, read_scores
 from tickerloom.session import default_settings
 from tickerloom.sources import macro_feed, price_feed, sentiment_feed, updates
@@ -44,6 +44,12 @@ def shuffle_keys(text):
     return [re.sub(r"#\d+L?", "", keys) for keys in exchanges]
 
 
+def window_orders(text):
+    """The partitioning and order of the plan's windows, each once."""
+    found = re.findall(r"- Window \[.*?\], (\[.*\])$", text, re.MULTILINE)
+    return {re.sub(r"#\d+L?| ASC NULLS FIRST|[\[\]]", "", keys) for keys in found}
+
+
 def test_features_and_training_share_one_shuffle_by_symbol(spark, tiny_dir, plan):
     text = plan(train_direction_models(read_features(spark, tiny_dir)))
     assert shuffle_keys(text) == ["symbol", "symbol, date", "symbol, date"]
@@ -57,6 +63,17 @@ def test_marking_the_latest_days_adds_no_shuffle_or_sort(spark, tiny_dir, plan):
     assert marked.count("Sort [") == plain.count("Sort [")
 
 
+def test_next_weeks_close_adds_no_shuffle_or_sort(spark, tiny_dir, plan):
+    features = read_features(spark, tiny_dir)
+    plain, labelled = plan(features), plan(features.withColumn("end_close", next_week_close()))
+    assert shuffle_keys(labelled) == shuffle_keys(plain)
+    assert labelled.count("Sort [") == plain.count("Sort [")
+
+
+def test_a_backtest_keeps_its_voting_days_in_date_order(spark, tiny_dir, plan):
+    assert window_orders(plan(JOBS["weekly_call_backtest"](spark, tiny_dir))) == {"symbol, date"}
+
+
 def test_all_indicators_share_one_shuffle_and_one_python_pass(spark, tiny_dir, plan):
     text = plan(with_indicators(read_bars(spark, tiny_dir)))
     assert shuffle_keys(text) == ["symbol", "symbol, date"]

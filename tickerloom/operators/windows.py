@@ -10,11 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import week_start
+from tickerloom.functions.dates import next_week_bounds
 from tickerloom.functions.signals import crossover, later_direction
 
 LAGGED_CLOSES = {"prev_close": 1, "prev_close_2": 2, "prev_close_3": 3}
 
+# The following week's Friday is at most this many days ahead, and so at most this many rows.
+NEXT_WEEK_REACH = 11
+
 
 def history() -> WindowSpec:
     """A symbol's rows in date order."""
@@ -86,10 +89,18 @@ def next_day_direction() -> Column:
 
 
 def next_week_close() -> Column:
-    """The last known close from Monday to Friday of the following calendar week."""
-    weeks = Window.partitionBy("symbol").orderBy(F.unix_date(week_start("date")))
-    last_close = F.expr("max_by(close, if(close IS NOT NULL AND weekday(date) < 5, date, null))")
-    return last_close.over(weeks.rangeBetween(7, 7))
+    """The last known close from Monday to Friday of the following calendar week.
+
+    Needs one row per symbol and day. It looks ahead in date order, since a window ordered by week
+    would sort the rows again, with all that other windows have added to them.
+    """
+    window, (monday, friday) = history(), next_week_bounds("date")
+
+    def close_ahead(rows: int) -> Column:
+        in_next_week = F.lead("date", rows).over(window).between(monday, friday)
+        return F.when(in_next_week, F.lead("close", rows).over(window))
+
+    return F.coalesce(*(close_ahead(rows) for rows in range(NEXT_WEEK_REACH, 0, -1)))
 
 
 def is_among_latest(n: int) -> Column:
