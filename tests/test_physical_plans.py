@@ -74,6 +74,14 @@ def test_a_backtest_keeps_its_voting_days_in_date_order(spark, tiny_dir, plan):
     assert window_orders(plan(JOBS["weekly_call_backtest"](spark, tiny_dir))) == {"symbol, date"}
 
 
+def test_strategy_returns_reorder_only_the_weekly_totals(spark, tiny_dir, plan):
+    text = plan(JOBS["weekly_strategy_returns"](spark, tiny_dir))
+    compounding, weeks = text.split("Exchange SinglePartition")
+    assert window_orders(compounding) == {"run_date"}
+    assert "HashAggregate(keys=[run_date#" in weeks.split("Exchange")[0]
+    assert window_orders(weeks) == {"symbol, date"}
+
+
 def test_all_indicators_share_one_shuffle_and_one_python_pass(spark, tiny_dir, plan):
     text = plan(with_indicators(read_bars(spark, tiny_dir)))
     assert shuffle_keys(text) == ["symbol", "symbol, date"]
